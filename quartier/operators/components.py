@@ -1,0 +1,82 @@
+"""Connected components of a graph of any size and shape."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quartier.operators.joins import look_up
+from quartier.sources.scratch import materialize
+
+# The most edges that a task holds in memory at once.
+EDGES_PER_CHUNK = 4_000_000
+
+
+def _contract(seed: int, chunk_edges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The work of one task: map each node of its edges to one root per component of those edges.
+
+    The functions are nested so that they travel with the task, and executors need not install this package.
+    """
+
+    def roots(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        edges = pa.Table.from_batches(batches)
+        ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
+        # Roots are picked by a one-to-one scramble of the ids. By the ids themselves, a chain that is
+        # numbered in order would lose only one node per pass.
+        lots = (ends.view(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
+        lots = (lots ^ (lots >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+        _, first_seen, ranks = np.unique(lots, return_index=True, return_inverse=True)
+        nodes = ends[first_seen]
+        parent = np.arange(len(nodes))
+        left, right = np.split(ranks, 2)
+        while (apart := left != right).any():
+            left, right = left[apart], right[apart]
+            np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(parent, grandparent := parent[parent]):
+                parent = grandparent
+            left, right = parent[left], parent[right]
+        return pa.record_batch({"node": nodes, "root": nodes[parent]})
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, size = [], 0
+        for batch in batches:
+            chunk.append(batch)
+            size += batch.num_rows
+            if size >= chunk_edges:
+                yield roots(chunk)
+                chunk, size = [], 0
+        if size:
+            yield roots(chunk)
+
+    return task
+
+
+def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -> DataFrame:
+    """Label each ``node`` of the edges (``a``, ``b``), two non-null bigints, with a ``component``.
+
+    In each pass every task contracts the part of the graph that it sees. A node that got different roots in
+    different tasks links those roots, and these links are the smaller graph of the next pass. A constant
+    share of the nodes goes each time, so the passes grow with the logarithm of the size, not with the length
+    of the chains. The edges of a hub are split between tasks, and a node has at most one root per chunk.
+    """
+    levels = []
+    for seed in count(1):
+        both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
+        contracted = both_ways.mapInArrow(_contract(seed, chunk_edges), "node bigint, root bigint")
+        roots = materialize(contracted.groupBy("node").agg(F.collect_set("root").alias("roots")), "components")
+        levels.append(roots.selectExpr("node", "array_min(roots) AS component"))
+        contested = roots.where("size(roots) > 1")
+        if contested.isEmpty():
+            break
+        edges = contested.selectExpr("array_min(roots) AS a", "explode(roots) AS b").where("a != b").distinct()
+
+    labels = levels.pop()
+    while levels:
+        merged = look_up(levels.pop(), labels.toDF("component", "merged_into"), "component")
+        labels = merged.selectExpr("node", "coalesce(merged_into, component) AS component")
+    return labels

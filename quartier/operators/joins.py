@@ -1,0 +1,85 @@
+"""Joins that stay balanced when one key holds a large part of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quartier.functions.base import quoted
+from quartier.sources.scratch import materialize
+
+# The session setting, and its default, for the most bytes of stored data that may be broadcast.
+BROADCAST_SETTING = "spark.quartier.broadcastBytes"
+BROADCAST_BYTES = 16 * 2**20
+
+# A key is hot from this many rows. Beyond the hottest ones, no key can hold a thousandth of a table.
+HOT_KEY_ROWS = 100_000
+MAX_HOT_KEYS = 1_000
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's size of a frame, which comes from the size of its files and errs high after joins."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(df: DataFrame) -> bool:
+    return estimated_bytes(df) <= int(df.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Ask for a broadcast join if the frame's size allows it, and leave it to a shuffle join if not."""
+    return F.broadcast(df) if is_small(df) else df
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Share rows out by key ahead of a step whose work is far greater than its input.
+
+    The number of partitions is stated, since adaptive execution would merge them by their small size.
+    """
+    spark = df.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(tasks, *keys)
+
+
+def first_per_key(lookup: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """One row per non-null key of a lookup table: the first that was loaded, which has the lowest ``id``."""
+    firsts = [F.expr(f"min_by({name}, id) AS {name}") for name in map(quoted, columns)]
+    return lookup.where(F.isnotnull(key)).groupBy(key).agg(*firsts)
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Join to a lookup table, without shuffling ``rows`` if the table is small."""
+    return rows.join(broadcast_if_small(lookup), on, how)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Join to an aggregate that grows with the data.
+
+    The aggregate is stored first. Its measured size then decides on a broadcast. Beyond that size adaptive
+    execution splits the hot keys of ``rows``, which it cannot do in a join placed directly on an aggregate.
+    """
+    return look_up(rows, materialize(summary, "summary"), on, how)
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
+    """The most frequent non-null values of a column, among those that fill at least ``min_rows`` rows."""
+    counts = df.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") >= min_rows)
+    return [row[key] for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+
+def left_join_many(rows: DataFrame, partners: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Left join to a large table in which one key may have any number of rows.
+
+    Adaptive execution cannot split the right side of a left join. Hot keys are sure to have partners, so
+    they take an inner join of their own, where either side can be split or broadcast at run time.
+    """
+    if is_small(partners):
+        return rows.join(F.broadcast(partners), key, "left")
+    hot = hot_keys(partners, key, hot_rows)
+    if not hot:
+        return rows.join(partners, key, "left")
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    ordinary = rows.where(~is_hot).join(partners.where(~is_hot), key, "left")
+    return ordinary.unionByName(join_summary(partners.where(is_hot), rows.where(is_hot), key, "inner"))

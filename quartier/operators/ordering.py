@@ -1,0 +1,60 @@
+"""Positions and running totals over a whole table, without sorting it in one task."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quartier.functions.base import ColumnOrName
+from quartier.operators.joins import look_up
+from quartier.sources.literal import literal_table
+from quartier.sources.scratch import materialize
+
+SLICE = "_slice"
+
+
+def in_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Cut the ordered rows into consecutive slices of about equal size, numbered in the column ``SLICE``.
+
+    The cuts differ from one evaluation to the next, so a result that is read twice must be stored first.
+    """
+    return df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+
+
+def with_running_counts(
+    df: DataFrame, order: Sequence[ColumnOrName], counts: Mapping[str, Column], within: str | None = None
+) -> DataFrame:
+    """Add the running total of each integer expression of ``counts`` by its name, and ``final_<name>``.
+
+    Totals start afresh for each value of the non-null text column ``within``. Each slice adds up its own
+    rows and is then shifted by the sum of the slices before it; only those sums are collected.
+    """
+    grouped = df.withColumn("_group", F.col(within) if within else F.lit(""))
+    sliced = materialize(in_slices(grouped, ["_group", *order]), "ordered")
+    slice_sums = sliced.groupBy("_group", SLICE).agg(F.array(*map(F.sum, counts.values()))).collect()
+
+    reached = defaultdict(lambda: [0] * len(counts))
+    starts = []
+    for group, number, sums in sorted(slice_sums):
+        starts.append((group, number, reached[group]))
+        reached[group] = [before + added for before, added in zip(reached[group], sums)]
+    offsets = literal_table(
+        df.sparkSession,
+        [(group, number, before, reached[group]) for group, number, before in starts],
+        f"_group string, {SLICE} int, _before array<bigint>, _final array<bigint>",
+    )
+
+    so_far = Window.partitionBy("_group", SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = []
+    for place, (name, count) in enumerate(counts.items()):
+        totals.append((F.col("_before")[place] + F.sum(count).over(so_far)).alias(name))
+        totals.append(F.col("_final")[place].alias(f"final_{name}"))
+    return look_up(sliced, offsets, ["_group", SLICE], "inner").select(*df.columns, *totals)
+
+
+def with_position(df: DataFrame, order: Sequence[ColumnOrName], within: str | None = None) -> DataFrame:
+    """Number the rows from 1 in a new column ``pos``."""
+    return with_running_counts(df, order, {"pos": F.lit(1)}, within).drop("final_pos")

@@ -1,0 +1,98 @@
+"""File operations through Hadoop, so that any location Spark can read works: HDFS, object stores, local."""
+
+from __future__ import annotations
+
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Entry:
+    """One file or subfolder of a folder."""
+
+    name: str
+    path: str
+    is_folder: bool
+    modified_ms: int
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def literal_path(path: str) -> str:
+    """Escape a path so that Spark's readers do not take it for a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
+    """The direct children of a folder."""
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        raise FileNotFoundError(folder)
+    entries = []
+    for status in system.listStatus(location):
+        path = status.getPath().toString()
+        entries.append(Entry(path.rsplit("/", 1)[1], path, status.isDirectory(), status.getModificationTime()))
+    return entries
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Make a new folder that goes away when the application ends. An existing path is refused."""
+    system, location = _resolve(spark, path)
+    if system.exists(location) or not system.mkdirs(location):
+        raise OSError(f"cannot make a new folder at {path}")
+    system.deleteOnExit(location)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    system, old = _resolve(spark, source)
+    _, new = _resolve(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+def set_modified(spark: SparkSession, path: str, modified_ms: int) -> None:
+    system, location = _resolve(spark, path)
+    system.setTimes(location, modified_ms, -1)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

@@ -1,0 +1,42 @@
+"""Scratch space in the cluster's shared checkpoint folder."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quartier.sources import files
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="quartier-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make an empty shared folder that lasts until the application ends."""
+    path = f"{_shared_folder(spark)}/quartier-{label}-{uuid.uuid4().hex}"
+    files.make_temporary_folder(spark, path)
+    return path
+
+
+def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute a frame once into a scratch table and read it back.
+
+    The result has no lineage, survives the loss of executors, is read column by column, and has a measured
+    size on which join strategies can rely.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark, label)}/rows"
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    return spark.read.schema(df.schema).parquet(path)
