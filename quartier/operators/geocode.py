@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from quartier.functions import geo
-from quartier.functions.base import quoted
+from quartier.functions.base import ColumnOrName, quoted
 from quartier.functions.csv_text import whole_number
 from quartier.functions.text import locality_key, town_key, words
 from quartier.operators.columns import normalize_columns, normalize_name, require_columns
 from quartier.operators.joins import broadcast_if_small
-from quartier.sources.scratch import materialize
 
 GEOCODE_COLUMNS = ("code_postal", "nom_de_la_commune", "c_insee", "c_iris", "c_qualite_iris", "codgeo")
 BEST_MATCH_COLUMNS = ("nom_de_la_commune", "c_insee", "dept", "c_iris", "c_qualite_iris", "codgeo", "n_candidates")
@@ -158,71 +157,93 @@ def geocode(
     return with_all_matches(prepared, postcodes, neighbourhoods, roles.normalized())
 
 
-def _candidate(code_iris: Column, is_default: bool) -> Column:
-    """A possible geocode, as a struct that sorts the best one first."""
+def _communes_by_town(postcodes: DataFrame) -> DataFrame:
+    """One row per postcode and town key, with one of its communes and any ``_rivals`` of another code."""
+    town = ["code_postal", "commune_key"]
+    commune = "struct(min(id) AS id, min_by(nom_de_la_commune, id) AS name, c_insee, count(*) AS n_rows)"
+    return (
+        keyed_communes(postcodes)
+        .repartition(*town)
+        .groupBy(*town, "c_insee")
+        .agg(F.expr(f"{commune} AS commune"))
+        .groupBy(*town)
+        .agg(F.collect_list("commune").alias("communes"))
+        .selectExpr(*town, "communes[0]", "slice(communes, 2, size(communes))")
+        .toDF("_town_cp", "_town_key", "_commune", "_rivals")
+    )
+
+
+def _labels_by_commune(neighbourhoods: DataFrame) -> DataFrame:
+    """One row per commune and locality key, with its best neighbourhood code and its number of rows."""
+    best_code = F.min_by("code_iris", F.struct(geo.match_grade("depcom", "code_iris"), "id"))
+    return (
+        keyed_neighbourhoods(neighbourhoods)
+        .repartition("iris_key")
+        .groupBy("depcom", "iris_key")
+        .agg(F.struct(best_code.alias("code_iris"), F.count("*").alias("n_rows")))
+        .toDF("_label_commune", "_label_key", "_label")
+    )
+
+
+def _map_key(c_insee: ColumnOrName) -> Column:
+    """A commune code in a form that can key a map even if it is null."""
+    return F.array(c_insee)
+
+
+def _candidate(commune: Column, label: Column) -> Column:
+    """What a commune offers an address, as a struct that sorts the best offer first."""
     return F.struct(
-        geo.match_grade("c_insee", code_iris).alias("grade"),
-        "id",
-        F.lit(is_default).alias("is_default"),
-        "nom_de_la_commune",
-        "c_insee",
-        code_iris.alias("code_iris"),
+        geo.match_grade(commune["c_insee"], label["code_iris"]).alias("grade"),
+        commune.alias("commune"),
+        label["code_iris"].alias("code_iris"),
+        (commune["n_rows"] * F.coalesce(label["n_rows"], F.lit(1))).alias("n_matches"),
     )
 
 
 class BestMatch:
     """Gives each address exactly one geocode: of all that ``geocode`` finds, the best graded, then the first.
 
-    The choice depends only on postcode, town and locality, so it is made once on the lookup tables. Applying
-    it takes two joins on unique keys and no aggregation, and so works on streams too.
+    The lookup tables are reduced to unique keys, so addresses are neither multiplied nor aggregated, and may
+    be a stream. The rare town whose rows name several communes also fetches its locality in all communes,
+    and chooses within the row.
     """
 
     def __init__(self, postcodes: DataFrame, neighbourhoods: DataFrame):
-        communes = keyed_communes(postcodes).select("id", "code_postal", "commune_key", "nom_de_la_commune", "c_insee")
-        towns = communes.groupBy(F.col("code_postal").alias("_town_cp"), F.col("commune_key").alias("_town_key")).agg(
-            F.min(_candidate(F.lit(None).cast("string"), is_default=True)).alias("_town_best"),
-            F.count("*").alias("_town_rows"),
-        )
-        labels = (
-            keyed_neighbourhoods(neighbourhoods)
-            .groupBy("depcom", "iris_key")
-            .agg(
-                F.min_by("code_iris", F.struct(geo.match_grade("depcom", "code_iris"), "id")).alias("code_iris"),
-                F.expr("count(*) - 1 AS repeats"),
-            )
-        )
-        # An address of an unknown town has a null commune, which equals that of a neighbourhood without one.
-        unknown_town = postcodes.sparkSession.sql("SELECT CAST(NULL AS bigint) AS id")
-        places = (
-            communes.unionByName(unknown_town, allowMissingColumns=True)
-            .join(labels, F.expr("c_insee <=> depcom"))
-            .groupBy("code_postal", "commune_key", "iris_key")
-            .agg(F.min(_candidate(F.col("code_iris"), is_default=False)), F.sum("repeats"))
-            .toDF("_place_cp", "_place_town", "_place_key", "_place_best", "_place_repeats")
-        )
-        self._towns = broadcast_if_small(towns)
-        self._places = broadcast_if_small(materialize(places, "places"))
+        labels = _labels_by_commune(neighbourhoods)
+        by_commune = F.map_from_entries(F.collect_list(F.struct(_map_key("_label_commune"), "_label")))
+        namesakes = labels.groupBy("_label_key").agg(by_commune).toDF("_namesake_key", "_namesakes")
+        self._towns = broadcast_if_small(_communes_by_town(postcodes))
+        self._labels = broadcast_if_small(labels)
+        self._namesakes = broadcast_if_small(namesakes)
 
     def __call__(self, addresses: DataFrame) -> DataFrame:
         """Add ``BEST_MATCH_COLUMNS`` to rows that have ``cp``, ``ville`` and ``lieu_dit``."""
-        addresses = require_columns(addresses, ("cp", "ville", "lieu_dit")).drop(*BEST_MATCH_COLUMNS)
+        require_columns(addresses, ("cp", "ville", "lieu_dit"))
         keys = {"_cp": _postcode(addresses, "cp"), "_town": town_key("ville"), "_locality": locality_key("lieu_dit")}
-        same_town = F.expr("_cp <=> _town_cp AND _town = _town_key")
-        same_place = F.expr("_town_cp <=> _place_cp AND _town_key <=> _place_town AND _locality = _place_key")
-        matched = (
+        offers = {
+            "_first": _candidate(F.col("_commune"), F.col("_label")),
+            "_others": F.transform("_rivals", lambda rival: _candidate(rival, F.col("_namesakes")[_map_key(rival["c_insee"])])),
+        }
+        chosen = (
             addresses.withColumns(keys)
-            .join(self._towns, same_town, "left")
-            .join(self._places, same_place, "left")
-            .withColumn("_best", F.least("_place_best", "_town_best"))
+            .join(self._towns, F.expr("_cp <=> _town_cp AND _town = _town_key"), "left")
+            .join(self._labels, F.expr("_commune.c_insee <=> _label_commune AND _locality = _label_key"), "left")
+            .join(self._namesakes, F.expr("if(size(_rivals) > 0, _locality, NULL) = _namesake_key"), "left")
+            .withColumns(offers)
+            .selectExpr(
+                *(quoted(name) for name in addresses.columns if name not in BEST_MATCH_COLUMNS),
+                "least(_first, array_min(_others)) AS _best",
+                "coalesce(aggregate(_others.n_matches, _first.n_matches, (sum, n) -> sum + n), _label.n_rows, 1) AS _n",
+            )
         )
-        c_insee, c_iris = F.col("_best.c_insee"), geo.iris_suffix("_best.code_iris")
-        return matched.select(
-            *map(quoted, addresses.columns),
-            "_best.nom_de_la_commune",
+        c_insee, c_iris = F.col("_best.commune.c_insee"), geo.iris_suffix("_best.code_iris")
+        values = (
+            F.col("_best.commune.name"),
             c_insee,
-            geo.dept_of(c_insee).alias("dept"),
-            c_iris.alias("c_iris"),
-            F.coalesce("_best.grade", F.lit(geo.GRADE_UNMATCHED)).alias("c_qualite_iris"),
-            geo.area_code(c_insee, c_iris).alias("codgeo"),
-            F.expr("coalesce(_town_rows, 1) + coalesce(_place_repeats, 0) AS n_candidates"),
+            geo.dept_of(c_insee),
+            c_iris,
+            F.col("_best.grade"),
+            geo.area_code(c_insee, c_iris),
+            F.col("_n"),
         )
+        return chosen.withColumns(dict(zip(BEST_MATCH_COLUMNS, values))).drop("_best", "_n")

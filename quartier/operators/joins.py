@@ -14,6 +14,9 @@ from quartier.sources.scratch import materialize
 BROADCAST_SETTING = "spark.quartier.broadcastBytes"
 BROADCAST_BYTES = 16 * 2**20
 
+# The usual size of a Parquet row group, which only one task can read.
+ROW_GROUP_BYTES = 128 * 2**20
+
 # A key is hot from this many rows. Beyond the hottest ones, no key can hold a thousandth of a table.
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
@@ -43,6 +46,14 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(tasks, *keys)
 
 
+def balanced(table: DataFrame, key: str = "id") -> DataFrame:
+    """Share out a table that is too large for one task but may be a single Parquet row group.
+
+    A larger table is already read by many tasks, and is not shuffled.
+    """
+    return spread(table, key) if 2**20 < estimated_bytes(table) <= ROW_GROUP_BYTES else table
+
+
 def first_per_key(lookup: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per non-null key of a lookup table: the first that was loaded, which has the lowest ``id``."""
     firsts = [F.expr(f"min_by({name}, id) AS {name}") for name in map(quoted, columns)]

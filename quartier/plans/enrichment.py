@@ -17,6 +17,7 @@ from quartier.operators import areas, demographics, reports
 from quartier.operators.columns import require_columns
 from quartier.operators.demographics import GEOCODE_LINK_COLUMNS, AgeSexOptions
 from quartier.operators.geocode import STANDARD_ROLES, geocode
+from quartier.operators.joins import balanced
 from quartier.plans.inputs import DATA_YEAR, Inputs
 from quartier.sources.ingest import LOADED, ingest_folder
 from quartier.sources.literal import literal_table
@@ -53,13 +54,13 @@ class Enrichment:
         options: AgeSexOptions | None = None,
         report_year: int = reports.REPORT_YEAR,
     ):
-        self.customers = customers
         self.lookups = lookups
         self.store = store
         self.options = options or AgeSexOptions()
         self.report_year = report_year
         needed = [*STANDARD_ROLES.bound().values(), *self.options.needed_columns()]
         require_columns(customers, dict.fromkeys(needed), "the customer file")
+        self.customers = balanced(customers, self.options.customer_key)
 
     def _save(self, table: str, rows: DataFrame, export: bool) -> DataFrame:
         stored = self.store.replace(table, rows)
@@ -74,7 +75,7 @@ class Enrichment:
         return self.store.replace(report, reports.long_form(sheets, dict(zip(tables, stored))))
 
     def geocode_customers(self, export: bool = True) -> DataFrame:
-        rows = geocode(self.customers, self.lookups.postcodes, self.lookups.neighbourhoods)
+        rows = geocode(self.customers, *self.lookups.open("postcodes", "neighbourhoods"))
         return self._save(GEOCODED_TABLE, rows, export)
 
     def geocode_report(self) -> DataFrame:
@@ -83,7 +84,7 @@ class Enrichment:
 
     def estimate_age_sex(self, export: bool = True) -> DataFrame:
         geocoded = self.store.read(GEOCODED_TABLE, GEOCODE_LINK_COLUMNS)
-        census, first_names = self.lookups.census, self.lookups.first_names
+        census, first_names = self.lookups.open("census", "first_names")
         rows = demographics.estimate_age_sex(self.customers, geocoded, census, first_names, self.options)
         return self._save(AGE_SEX_TABLE, rows, export)
 
@@ -157,15 +158,17 @@ def enrich_folder(
         logger.warning("no file of %s was loaded as '%s', so there are no customers", folder, customer_table)
         customers = literal_table(spark, [], CUSTOMER_SCHEMA)
     options = AgeSexOptions(current_year=current_year)
-    enrichment = Enrichment(customers, lookups or Tables(read_fresh, **table_names), results, options)
+    enrichment = Enrichment(customers, lookups or Tables(spark, read_fresh, **table_names), results, options)
     enrichment.run()
     return enrichment.all_reports()
 
 
-def enrichment_of(spark: SparkSession, data_dir: str, output: str | None = None) -> Enrichment:
+def enrichment_of(
+    spark: SparkSession, data_dir: str, output: str | None = None, current_year: int = DATA_YEAR
+) -> Enrichment:
     """The enrichment of a data folder's customers."""
     tables = Tables.in_folder(spark, data_dir)
-    return Enrichment(tables.customers, tables, Store(spark, output), AgeSexOptions(current_year=DATA_YEAR))
+    return Enrichment(tables.customers, tables, Store(spark, output), AgeSexOptions(current_year=current_year))
 
 
 def _geocoded(spark: SparkSession, data_dir: str, output: str | None) -> Enrichment:

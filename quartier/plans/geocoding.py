@@ -11,7 +11,7 @@ from quartier.functions.base import or_unknown
 from quartier.functions.text import locality_key, town_key
 from quartier.operators import geocode_repair
 from quartier.operators.geocode import BEST_MATCH_COLUMNS, BestMatch, geocode
-from quartier.operators.joins import join_summary
+from quartier.operators.joins import balanced, join_summary
 from quartier.operators.sketches import stratified_sample
 from quartier.plans.inputs import Inputs
 from quartier.sources.scratch import materialize
@@ -22,7 +22,7 @@ CHANGES_TABLE = "geocode_changes"
 
 
 def _geocodes(customers: DataFrame, best_match: BestMatch) -> DataFrame:
-    return best_match(customers).select("id", "id_client", *BEST_MATCH_COLUMNS)
+    return best_match(balanced(customers)).select("id", "id_client", *BEST_MATCH_COLUMNS)
 
 
 def store_geocodes(store: Store, customers: DataFrame, best_match: BestMatch) -> DataFrame:
@@ -32,7 +32,7 @@ def store_geocodes(store: Store, customers: DataFrame, best_match: BestMatch) ->
 
 def refresh_geocodes(store: Store, customers: DataFrame, new_edition: BestMatch) -> DataFrame:
     """Bring the stored geocodes up to a new edition of the lookup tables, and list the customers affected."""
-    changes = geocode_repair.geocode_changes(store.read(GEOCODES_TABLE), new_edition(customers))
+    changes = geocode_repair.geocode_changes(store.read(GEOCODES_TABLE), _geocodes(customers, new_edition))
     stored_changes = store.replace(CHANGES_TABLE, changes)
     store_geocodes(store, customers, new_edition)
     return stored_changes
@@ -47,7 +47,7 @@ def geocode_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_full_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geocode the contact file, splitting title and names where ``top_tnp`` says that they share a field."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return geocode(inputs.contacts, inputs.postcodes, inputs.neighbourhoods, full_names=F.col("top_tnp") == 1)
+    return geocode(balanced(inputs.contacts), inputs.postcodes, inputs.neighbourhoods, full_names=F.col("top_tnp") == 1)
 
 
 def place_keys(spark: SparkSession, data_dir: str) -> DataFrame:

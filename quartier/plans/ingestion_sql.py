@@ -30,7 +30,7 @@ FROM csv_records WHERE trim(record_text, ' ') <> '')"""
 
 FILES = f"""(
 SELECT f.*, lower(file_name[:-5]) AS table_name, coalesce(n_rows, 0) AS n_rows,
-       len(names) > 0 AND '' NOT IN names AND list_unique(names) = len(names)
+       len(names) > 0 AND NOT list_contains(names, '') AND list_unique(names) = len(names)
            AND coalesce(NOT unclosed AND widest <= len(names), true)
            AND file_id = min(file_id) OVER (PARTITION BY lower(file_name)) AS loaded
 FROM {_HEADERS} f

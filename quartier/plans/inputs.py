@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from quartier.operators.demographics import GEOCODE_LINK_COLUMNS, AgeSexOptions, with_age_and_sex
 from quartier.operators.geocode import BestMatch, geocode
+from quartier.operators.joins import balanced
 from quartier.operators.profile import with_best_age_and_sex
 from quartier.sources.archive import restore_folder
 from quartier.sources.drop_folder import CsvFile, inspect_folder
@@ -17,29 +18,37 @@ from quartier.sources.tables import Tables
 # The year to which the ages in a data folder refer.
 DATA_YEAR = 2024
 
+_GEOCODING = ("customers", "postcodes", "neighbourhoods")
+_AGE_LOOKUPS = ("census", "first_names")
+
 
 class Inputs(Tables):
+    """``Tables`` with the first steps of most jobs."""
+
     @cached_property
     def best_match(self) -> BestMatch:
-        return BestMatch(self.postcodes, self.neighbourhoods)
+        return BestMatch(*self.open("postcodes", "neighbourhoods"))
 
     def drop_folder(self) -> str:
         """The archived drop folder, restored to scratch space."""
-        return restore_folder(self.csv_files, self.csv_records)
+        return restore_folder(*self.open("csv_files", "csv_records"))
 
     def inspected_files(self) -> list[CsvFile]:
-        return inspect_folder(self.csv_files.sparkSession, self.drop_folder())
+        return inspect_folder(self.spark, self.drop_folder())
 
     def located(self) -> DataFrame:
         """Each customer once, with their best geocode."""
-        return self.best_match(self.customers)
+        self.open(*_GEOCODING)
+        return self.best_match(balanced(self.customers))
 
     def geocoded(self) -> DataFrame:
         """Each customer once per combination of matches."""
-        return geocode(self.customers, self.postcodes, self.neighbourhoods)
+        customers, postcodes, neighbourhoods = self.open(*_GEOCODING)
+        return geocode(balanced(customers), postcodes, neighbourhoods)
 
     def people(self) -> DataFrame:
         """The ``located`` customers with their best known age and sex."""
+        self.open(*_GEOCODING, *_AGE_LOOKUPS)
         return with_best_age_and_sex(self.located(), self.census, self.first_names, DATA_YEAR)
 
     def geocode_links(self) -> DataFrame:
@@ -48,5 +57,6 @@ class Inputs(Tables):
 
     def estimates(self, **options) -> DataFrame:
         """The customers with their age and sex estimates, under the given ``AgeSexOptions``."""
+        self.open(*_GEOCODING, *_AGE_LOOKUPS)
         chosen = AgeSexOptions(current_year=DATA_YEAR, **options)
-        return with_age_and_sex(self.customers, self.geocode_links(), self.census, self.first_names, chosen)
+        return with_age_and_sex(balanced(self.customers), self.geocode_links(), self.census, self.first_names, chosen)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quartier.concurrency import run_concurrently
+
 TABLE_NAMES = {
     "customers": "table_entree",
     "contacts": "fichier_tnp",
@@ -40,16 +43,22 @@ class Tables:
     ``names`` overrides the stored name of a part, for example ``customers="clients_2024"``.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame], **names: str):
+    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame], **names: str):
         unknown = sorted(names.keys() - TABLE_NAMES.keys())
         if unknown:
             raise ValueError(f"unknown tables {unknown}; choose from {sorted(TABLE_NAMES)}")
+        self.spark = spark
         self._read = read
         self._names = TABLE_NAMES | names
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str, **names: str) -> Tables:
-        return cls(lambda name: spark.read.parquet(table_path(data_dir, name)), **names)
+        return cls(spark, lambda name: spark.read.parquet(table_path(data_dir, name)), **names)
+
+    def open(self, *parts: str) -> list[DataFrame]:
+        """Several tables at once. Opening one lists its files and reads a footer, so they go side by side."""
+        run_concurrently(self.spark, [partial(getattr, self, part) for part in parts if part not in vars(self)])
+        return [getattr(self, part) for part in parts]
 
     def __getattr__(self, part: str) -> DataFrame:
         if part not in TABLE_NAMES:
