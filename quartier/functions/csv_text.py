@@ -42,24 +42,24 @@ def split_fields(record: ColumnOrName) -> Column:
     return F.when(has_quotes, F.transform(raw_fields, _unquote)).otherwise(F.split(record, ","))
 
 
-def unless_missing(field: ColumnOrName) -> Column:
-    """A field's text, or null if it spells a missing value."""
-    spellings = F.split(F.lit(",".join(MISSING_VALUES)), ",")
-    return F.when(~F.array_contains(spellings, as_column(field)), as_column(field))
+def typed_value(field: str, data_type: DataType) -> Column:
+    """A field as text or as a number of the given type; null if it is missing or does not fit.
 
-
-def typed_value(field: ColumnOrName, data_type: DataType) -> Column:
-    """A field as text or as a number of the given type; null if it is missing or does not fit."""
-    field = as_column(field)
+    ``field`` is an SQL expression, which keeps the planning of a file with hundreds of columns quick.
+    """
     if isinstance(data_type, StringType):
-        return unless_missing(field)
-    if isinstance(data_type, IntegralType):
-        return F.when(field.rlike(INTEGER), field.try_cast(data_type))
-    value = field.try_cast(data_type)
+        return F.expr(f"if({field} IN {MISSING_VALUES}, NULL, {field})")
+    number = f"try_cast({field} AS {data_type.simpleString()})"
     if isinstance(data_type, DecimalType):
         # Scaling a value such as 1e-999999999 exactly would take minutes.
-        value = F.when(field.try_cast("double") == 0, F.lit(0).cast(data_type)).otherwise(value)
-    return F.when(field.rlike(NUMBER), value)
+        number = f"if(double({field}) = 0, CAST(0 AS {data_type.simpleString()}), {number})"
+    pattern = INTEGER if isinstance(data_type, IntegralType) else NUMBER
+    return F.expr(f"if({field} RLIKE r'{pattern}', {number}, NULL)")
+
+
+def unless_missing(field: str) -> Column:
+    """The text of a field, given as an SQL expression, or null if it spells a missing value."""
+    return typed_value(field, StringType())
 
 
 def whole_number(value: ColumnOrName) -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -32,12 +34,14 @@ def _indicator_names(indicators: DataFrame) -> list[str]:
 def area_points(indicators: DataFrame, columns: Sequence[str] = LIKENESS_INDICATORS) -> DataFrame:
     """Each ``codgeo`` that has all the indicators, with ``point``, their z-scores. A constant one is 0."""
     areas = materialize(area_indicators(indicators, columns).dropna(), "areas")
-    # Moments are rounded so that the order in which they were summed leaves no trace in the points.
-    moments = ", ".join(f"array(avg(double({name})), stddev_pop(double({name})))" for name in columns)
-    found = areas.agg(F.expr(f"array({moments})")).first()[0]
-    scores = (
-        f"(double({name}) - {mean:.12e}D) / {spread:.12e}D" if spread else "0D" for name, (mean, spread) in zip(columns, found)
-    )
+    # Decimal sums are exact, so the order in which the rows were added leaves no trace in the points.
+    exact = (f"CAST({name} AS decimal(18, 4))" for name in columns)
+    sums = ", ".join(f"array(sum({value}), sum({value} * {value}))" for value in exact)
+    n_areas, found = areas.agg(F.count("*"), F.expr(f"array({sums})")).first()
+    scores = []
+    for name, (total, squares) in zip(columns, found):
+        variance = n_areas and Fraction(squares) / n_areas - (Fraction(total) / n_areas) ** 2
+        scores.append(f"({name} - {float(total / n_areas)!r}D) / {math.sqrt(variance)!r}D" if variance else "0D")
     return areas.selectExpr("codgeo", f"array({', '.join(scores)}) AS point")
 
 

@@ -19,8 +19,8 @@ def _customer_fields() -> list[StructField]:
     return [field for field in StructType.fromDDL(CUSTOMER_SCHEMA) if field.name != "id"]
 
 
-def _field(name: str) -> Column:
-    return F.expr(f"get(fields, place_of_{name})")
+def _field(name: str) -> str:
+    return f"get(fields, place_of_{name})"
 
 
 def _is_no_integer(name: str) -> Column:

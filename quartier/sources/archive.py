@@ -63,7 +63,7 @@ def archived_table(listing: DataFrame, records: DataFrame, file_name: str, schem
     header = listing.where(F.col("file_name") == file_name).select("file_id", names)
     parsed = look_up(records, header, "file_id", "inner").withColumn("fields", split_fields("record_text"))
     values = (
-        typed_value(F.expr(f"get(fields, int(array_position(names, '{field.name}')) - 1)"), field.dataType).alias(field.name)
+        typed_value(f"get(fields, int(array_position(names, '{field.name}')) - 1)", field.dataType).alias(field.name)
         for field in StructType.fromDDL(schema)
     )
     return parsed.select(F.col("record_id").alias("id"), *values)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartier.functions.csv_text import has_odd_quotes, is_strictly_quoted
-from quartier.operators.joins import look_up
+from quartier.operators.joins import look_up, spread
 from quartier.sources import files
 from quartier.sources.scratch import materialize
 
@@ -57,10 +57,12 @@ def _count_within_blocks(lines: DataFrame) -> DataFrame:
     """Count the records that a block has begun up to each line, had it started outside or inside quotes."""
     so_far = Window.partitionBy(_BLOCK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        lines.withColumns({"odd": has_odd_quotes("line"), "filled": F.expr(r"btrim(line, ' \r') != ''")})
+        spread(lines, *_BLOCK)
+        .withColumns({"odd": has_odd_quotes("line"), "filled": F.expr(r"btrim(line, ' \r') != ''")})
         .withColumn("flipped", (F.count_if("odd").over(so_far) % 2 == 1) != F.col("odd"))
         .withColumns(
             {
+                "size": F.octet_length("line") + 1,
                 "if_outside": F.count_if(F.expr("filled AND NOT flipped")).over(so_far),
                 "if_inside": F.count_if(F.expr("filled AND flipped")).over(so_far),
             }
@@ -88,6 +90,7 @@ def _number_lines(counted: DataFrame) -> DataFrame:
         "records_before + if(inside, if_inside, if_outside) - 1 AS record_no",
         "odd OR inside != flipped AS spans",
         "filled",
+        "size",
         "block_no",
         "line_no",
         "line",
@@ -99,7 +102,7 @@ def _join_lines(spanning: DataFrame, max_bytes: int) -> DataFrame:
 
     Two unclosed quotes look like one such record, so it must be strictly well formed to count.
     """
-    too_long = spanning.groupBy(_RECORD).agg(F.sum(F.octet_length("line") + 1).alias("size"))
+    too_long = spanning.groupBy(_RECORD).agg(F.sum("size").alias("size"))
     too_long = too_long.where(F.col("size") > max_bytes).drop("size")
     lines = F.array_sort(F.collect_list(F.struct("block_no", "line_no", "line")))["line"]
     joined = spanning.join(too_long, _RECORD, "anti").groupBy(_RECORD).agg(F.array_join(lines, "\n").alias("line"))

@@ -80,7 +80,7 @@ class CsvFile:
     def typed_rows(self) -> DataFrame:
         """``id`` and each field in its inferred type, with missing values as null."""
         values = (
-            csv_text.typed_value(F.expr(f"get(fields, {place})"), column.stored_type)
+            csv_text.typed_value(f"get(fields, {place})", column.stored_type)
             for place, column in enumerate(self.columns)
         )
         return self._fields().select("id", *values).toDF("id", *self.stored_names)
@@ -89,7 +89,7 @@ class CsvFile:
         """``id`` and the other columns of a declared schema, found by name. What does not fit is null."""
         places = {column.name: place for place, column in enumerate(self.columns)}
         values = (
-            csv_text.typed_value(F.expr(f"get(fields, {places.get(field.name, -1)})"), field.dataType).alias(field.name)
+            csv_text.typed_value(f"get(fields, {places.get(field.name, -1)})", field.dataType).alias(field.name)
             for field in schema
             if field.name != "id"
         )
