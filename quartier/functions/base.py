@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,11 +20,6 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(quoted(value)) if isinstance(value, str) else value
 
 
-def add_up(values: Iterable[ColumnOrName]) -> Column:
-    """The sum of several columns; null if any of them is."""
-    return reduce(operator.add, map(as_column, values))
-
-
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """A quotient in double precision; null where the denominator is 0."""
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))

@@ -17,6 +17,7 @@ LOOK_ALIKES = {"ø": "o", "‘": "'", "’": "'", "\N{EN DASH}": "-", "\N{NO-BRE
 # The key of a missing town name.
 NO_TOWN = "none"
 
+_COMMONEST = {"é": "e", "É": "e", "è": "e", "ê": "e", "ë": "e", "â": "a", "ô": "o", "ç": "c", "œ": "oe"}
 _LATIN_BLOCKS = (range(0x00C0, 0x0250), range(0x1E00, 0x1F00))
 _ACCENTS_AFTER_LATIN_LETTER = r"[\x{300}-\x{36f}](?<=\p{IsLatin}.)[\x{300}-\x{36f}]*"
 
@@ -36,14 +37,17 @@ _FOLDS = _single_character_folds()
 def fold(text: ColumnOrName) -> Column:
     """Lower-case a text and reduce Latin letters and typographic punctuation to ASCII.
 
-    Accents go whether composed or combining; other scripts stay. ASCII text skips the costly part.
+    Accents go whether composed or combining; other scripts stay. Plain replacements of the commonest
+    letters settle most French text, and only what is then still not ASCII takes the costly general way.
     """
+    for letter, plain in _COMMONEST.items():
+        text = F.replace(text, F.lit(letter), F.lit(plain))
     lowered = F.lower(text)
     folded = F.regexp_replace(lowered, _ACCENTS_AFTER_LATIN_LETTER, "")
     folded = F.translate(folded, "".join(_FOLDS), "".join(_FOLDS.values()))
     for ligature, letters in LIGATURES.items():
         folded = F.replace(folded, F.lit(ligature), F.lit(letters))
-    return F.when(F.octet_length(text) == F.length(text), lowered).otherwise(folded)
+    return F.when(F.octet_length(lowered) == F.length(lowered), lowered).otherwise(folded)
 
 
 def place_key(name: ColumnOrName) -> Column:

@@ -12,18 +12,24 @@ Sets of fields are bit masks throughout.
 
 from __future__ import annotations
 
+from collections import Counter
+from functools import partial
+from itertools import product
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quartier.concurrency import run_concurrently
 from quartier.functions.contact import mail_key, phone_key
 from quartier.functions.text import bare_key
 from quartier.operators.columns import with_column_once
-from quartier.operators.joins import join_summary, look_up, spread
+from quartier.operators.joins import balanced, join_summary, look_up
 from quartier.sources.literal import literal_table
 from quartier.sources.scratch import materialize
 
 FIELDS = ("first_name", "surname", "address", "email", "phone")
+_PLACES = range(len(FIELDS))
 
 # Where the fit starts: the chance that each field agrees for the same person, the same home and strangers.
 _FIRST_GUESS = ((0.9, 0.9, 0.8, 0.8, 0.8), (0.01, 0.8, 0.8, 0.01, 0.1), (0.01, 0.001, 0.0001, 0.001, 0.001))
@@ -44,24 +50,37 @@ def _field_values() -> list[Column]:
     return [filled(F.col("prenom")), filled(F.col("nom")), address, mail_key("email"), phone_key("tel")]
 
 
+def _hashed(rows: DataFrame) -> DataFrame:
+    """Each ``id`` with the set of its ``filled`` fields, and their ``hashes``."""
+    filled = " + ".join(f"if(fields[{place}] IS NULL, 0, {1 << place})" for place in _PLACES)
+    hashes = ", ".join(f"if(fields[{place}] IS NULL, NULL, xxhash64(fields[{place}], {place}))" for place in _PLACES)
+    values = with_column_once(balanced(rows), "fields", F.array(*_field_values()))
+    return materialize(values.selectExpr("id", f"{filled} AS filled", f"array({hashes}) AS hashes"), "fields")
+
+
+def _also_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Blank the hashes that no row of ``others`` has. They cannot agree, and most are of that kind."""
+    singles = rows.select("id", "filled", F.posexplode("hashes").alias("place", "hash"))
+    known = join_summary(singles, others.select(F.explode("hashes").alias("hash")).distinct(), "hash", "semi")
+    hashes = ", ".join(f"max(if(place = {place}, hash, NULL))" for place in _PLACES)
+    return known.groupBy("id", "filled").agg(F.expr(f"array({hashes}) AS hashes"))
+
+
 def _agreement_keys(rows: DataFrame) -> DataFrame:
-    """One row per ``id`` and set of its filled fields, with a ``key`` that hashes their values."""
-    places = range(len(FIELDS))
-    filled = " + ".join(f"if(fields[{place}] IS NULL, 0, {1 << place})" for place in places)
-    chosen = ", ".join(f"if(agreed & {1 << place} > 0, hash_{place}, 0L)" for place in places)
+    """One row per ``id`` and non-empty set of its hashed fields, with a ``key`` for their values together."""
+    hashed = " + ".join(f"if(hashes[{place}] IS NULL, 0, {1 << place})" for place in _PLACES)
+    key = " ^ ".join(f"if(agreed & {1 << place} > 0, hashes[{place}], 0L)" for place in _PLACES)
     return (
-        with_column_once(spread(rows, "id"), "fields", F.array(*_field_values()))
-        .selectExpr("id", f"{filled} AS filled", *(f"xxhash64(fields[{place}]) AS hash_{place}" for place in places))
-        .withColumn("agreed", F.expr(f"explode(sequence(0, {2 ** len(FIELDS) - 1}))"))
-        .where("agreed & filled = agreed")
-        .selectExpr("id", "filled", "agreed", f"xxhash64({chosen}) AS key")
+        rows.withColumn("agreed", F.expr(f"explode(sequence(1, {2 ** len(FIELDS) - 1}))"))
+        .where(f"agreed & ({hashed}) = agreed")
+        .selectExpr("id", "filled", "agreed", f"{key} AS key")
     )
 
 
 def exact_counts(at_least: dict[Pattern, int]) -> dict[Pattern, int]:
     """From the pairs that agree on at least a set of the comparable fields, to those that agree on just it."""
     counts = dict(at_least)
-    for bit in (1 << place for place in range(len(FIELDS))):
+    for bit in (1 << place for place in _PLACES):
         for comparable, agreed in counts:
             if not agreed & bit:
                 counts[comparable, agreed] -= counts.get((comparable, agreed | bit), 0)
@@ -79,14 +98,21 @@ class Linkage:
 
     def __init__(self, contacts: DataFrame, customers: DataFrame):
         self._contacts = contacts
-        holders = _agreement_keys(customers).groupBy("agreed", "key", F.col("filled").alias("customer_filled"))
+        left, right = run_concurrently(contacts.sparkSession, [partial(_hashed, contacts), partial(_hashed, customers)])
+        holders = _agreement_keys(_also_in(right, left)).groupBy("agreed", "key", F.col("filled").alias("customer_filled"))
         holders = holders.agg(F.count("*").alias("n"), F.min("id").alias("customer_id"))
-        agreements = join_summary(_agreement_keys(contacts), holders, ["agreed", "key"], "inner")
+        agreements = join_summary(_agreement_keys(left), holders, ["agreed", "key"], "inner")
         self._agreements = materialize(
             agreements.selectExpr("id", "filled & customer_filled AS comparable", "agreed", "n", "customer_id"), "agreements"
         )
+
         sums = self._agreements.groupBy("comparable", "agreed").agg(F.sum(F.col("n").cast("decimal(38, 0)")))
-        self.pair_counts = exact_counts({(comparable, agreed): int(n) for comparable, agreed, n in sorted(sums.collect())})
+        tallies = (sums, left.groupBy("filled").count(), right.groupBy("filled").count())
+        agreeing, *by_filled = run_concurrently(contacts.sparkSession, [tally.collect for tally in tallies])
+        at_least = Counter({(comparable, agreed): int(n) for comparable, agreed, n in agreeing})
+        for (contact_filled, n_contacts), (customer_filled, n_customers) in product(*by_filled):
+            at_least[contact_filled & customer_filled, 0] += n_contacts * n_customers
+        self.pair_counts = exact_counts(dict(sorted(at_least.items())))
         self._fit()
 
     def _class_chances(self) -> np.ndarray:

@@ -35,4 +35,4 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column behind a generator, so that later filters read it instead of repeating its work."""
-    return df.select("*", F.explode(F.array(value)).alias(name))
+    return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartier.functions.base import add_up, ratio
+from quartier.functions.base import quoted, ratio
 from quartier.functions.text import fold, pooled_name
 from quartier.operators.census import ADULT_BANDS, adult_counts
-from quartier.operators.columns import require_columns
+from quartier.operators.columns import require_columns, with_column_once
 from quartier.operators.joins import first_per_key, look_up
 
 # The years that the name table covers, in columns n1913 to n2014.
@@ -100,17 +100,17 @@ def with_band_chances(located: DataFrame, first_names: DataFrame, census: DataFr
     )
 
     joined = look_up(by_pooled_name(located, name_rates), adult_counts(census), "codgeo")
-    scores = [F.expr(f"_rates[{place}] * adults[{place}]") for place in range(len(ADULT_BANDS))]
-    chances = F.when(F.col("_total") > 0, F.array(*(score / F.col("_total") for score in scores)))
-    return joined.withColumn("_total", add_up(scores)).select(*located.columns, chances.alias("band_chances"))
+    scores = [f"_rates[{place}] * adults[{place}]" for place in range(len(ADULT_BANDS))]
+    chances = f"if(_total > 0, array({', '.join(f'{score} / _total' for score in scores)}), NULL) AS band_chances"
+    return with_column_once(joined, "_total", F.expr(" + ".join(scores))).selectExpr(*map(quoted, located.columns), chances)
 
 
 def likeliest_band(scored: DataFrame) -> DataFrame:
     """Reduce ``band_chances`` to the best ``band`` and its ``probability``; a tie goes to the youngest."""
     place = F.expr("int(array_position(band_chances, probability))")
     return (
-        scored.withColumn("probability", F.array_max("band_chances"))
-        .where("probability IS NOT NULL")
+        scored.where("band_chances IS NOT NULL")
+        .withColumn("probability", F.array_max("band_chances"))
         .withColumn("band", F.element_at(F.lit(list(ADULT_BANDS)), place))
         .drop("band_chances")
     )

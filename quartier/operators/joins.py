@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartier.functions.base import quoted
@@ -36,14 +36,17 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if is_small(df) else df
 
 
+def task_count(spark: SparkSession) -> int:
+    """The partitions of a shuffle that should keep the whole cluster busy."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Share rows out by key ahead of a step whose work is far greater than its input.
 
     The number of partitions is stated, since adaptive execution would merge them by their small size.
     """
-    spark = df.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return df.repartition(tasks, *keys)
+    return df.repartition(task_count(df.sparkSession), *keys)
 
 
 def balanced(table: DataFrame, key: str = "id") -> DataFrame:
@@ -51,7 +54,9 @@ def balanced(table: DataFrame, key: str = "id") -> DataFrame:
 
     A larger table is already read by many tasks, and is not shuffled.
     """
-    return spread(table, key) if 2**20 < estimated_bytes(table) <= ROW_GROUP_BYTES else table
+    if not 2**19 < estimated_bytes(table) <= ROW_GROUP_BYTES:
+        return table
+    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, key)
 
 
 def first_per_key(lookup: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

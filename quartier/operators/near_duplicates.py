@@ -6,10 +6,10 @@ as when many people share a long address, its texts are paired by their rarest g
 filter of Chaudhuri, Ganti and Kaushik 2006), which misses nothing.
 """
 
-from __future__ import annotations
-
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,17 +34,36 @@ def _grams(text: str) -> str:
     return f"array_distinct(transform(sequence(1, length({text}) - 2), i -> substring({text}, i, 3)))"
 
 
-def _with_bands(texts: DataFrame, threshold: float) -> DataFrame:
-    """Add ``bands``: hashes of which two texts of one postcode very likely share one if they are similar."""
+def _with_signatures(texts: DataFrame, threshold: float) -> DataFrame:
+    """Add ``bands``, of which two similar texts very likely share one, and ``bitmap``, a bit per gram.
+
+    The function is nested so that it travels with the task, and executors need not install this package.
+    """
     n_bands = 1 if threshold == 1 else math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**HASHES_PER_BAND)))
-    seeds = (range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND) for band in range(n_bands))
-    bands = (f"xxhash64(cp, {', '.join(f'min(hash(gram, {seed}))' for seed in band)})" for band in seeds)
-    return (
-        texts.selectExpr("*", "explode(sequence(1, length(text) - 2)) AS i")
-        .selectExpr("*", "hash(substring(text, i, 3)) AS gram")
-        .groupBy(texts.columns)
-        .agg(F.expr(f"array({', '.join(bands)}) AS bands"))
-    )
+    multipliers = np.random.default_rng(0).integers(2**32, size=(n_bands, HASHES_PER_BAND), dtype=np.uint32) | 1
+
+    @F.arrow_udf("bands array<bigint>, bitmap bigint")
+    def sign(batch: pa.Array) -> pa.Array:
+        def mix(values: np.ndarray) -> np.ndarray:
+            values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+            values = (values ^ values >> 27) * 0x94D049BB133111EB
+            return values ^ values >> 31
+
+        words = batch.to_pylist()
+        letters = np.frombuffer("".join(words).encode() + b"  ", np.uint8).astype(np.uint64)
+        n_grams = np.array([len(word) - 2 for word in words])
+        ends = np.cumsum(n_grams + 2)
+        grams = mix(np.delete(letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:], np.r_[ends - 2, ends - 1]))
+        starts, short_grams = np.cumsum(n_grams) - n_grams, grams.astype(np.uint32)
+        bands = np.zeros((len(multipliers), len(words)), np.uint64)
+        for band, of_band in zip(bands, multipliers):
+            for multiplier in of_band:
+                band[:] = mix(band + np.minimum.reduceat(short_grams * multiplier, starts))
+        by_text = pa.ListArray.from_arrays(np.arange(len(words) + 1) * len(bands), bands.T.ravel().view(np.int64))
+        bitmaps = np.bitwise_or.reduceat(np.uint64(1) << (grams >> 58), starts).view(np.int64)
+        return pa.StructArray.from_arrays([by_text, pa.array(bitmaps)], ["bands", "bitmap"])
+
+    return texts.withColumn("signature", sign("text")).select(*texts.columns, "signature.*")
 
 
 def _rare_gram_buckets(texts: DataFrame, threshold: float) -> DataFrame:
@@ -75,7 +94,8 @@ def _every_tile(size: str) -> Column:
 
 
 def _candidates(texts: DataFrame, threshold: float, crowded_band: int) -> DataFrame:
-    buckets = _shared(texts.selectExpr("text_id", "explode(bands) AS bucket"))
+    bands = texts.selectExpr("text_id", "cp", "explode(bands) AS band")
+    buckets = _shared(bands.selectExpr("text_id", "xxhash64(cp, band) AS bucket"))
     crowded = buckets.where(F.col("count") >= crowded_band)
     if not crowded.isEmpty():
         by_rare_grams = _shared(_rare_gram_buckets(texts.join(crowded, "text_id", "semi"), threshold))
@@ -87,9 +107,12 @@ def _candidates(texts: DataFrame, threshold: float, crowded_band: int) -> DataFr
 
 
 def _similar(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    pairs = look_up(candidates, texts.selectExpr("text_id AS text_a", "text AS a"), "text_a", "inner")
-    pairs = look_up(pairs, texts.selectExpr("text_id AS text_b", "text AS b", "cp", "copies"), "text_b", "inner")
-    grams = pairs.selectExpr("*", f"{_grams('a')} AS grams_a", f"{_grams('b')} AS grams_b")
+    pairs = look_up(candidates, texts.selectExpr("text_id AS text_a", "text AS a", "bitmap AS bitmap_a"), "text_a", "inner")
+    pairs = look_up(pairs, texts.selectExpr("text_id AS text_b", "text AS b", "bitmap", "cp", "copies"), "text_b", "inner")
+    # Each bit in which the bitmaps differ is a gram that only one text has; too many rule the pair out.
+    differing = "bit_count(bitmap_a ^ bitmap)"
+    possible = pairs.where(f"{differing} * {1 + threshold} <= (length(a) + length(b)) * {1 - threshold}")
+    grams = possible.selectExpr("*", f"{_grams('a')} AS grams_a", f"{_grams('b')} AS grams_b")
     sizes = F.expr("struct(size(grams_a) AS a, size(grams_b) AS b, size(array_intersect(grams_a, grams_b)) AS shared)")
     return (
         with_column_once(grams, "n", sizes)
@@ -110,13 +133,13 @@ def near_duplicates(customers: DataFrame, threshold: float = 0.8, crowded_band:
     rows = with_column_once(spread(customers.where("cp IS NOT NULL"), "id"), "text", text)
     rows = materialize(rows.where(F.length("text") >= MIN_GRAMS + 2).select("id", "cp", "text"), "entries")
     texts = rows.groupBy("cp", "text").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
-    texts = materialize(_with_bands(texts, threshold), "texts")
+    texts = materialize(_with_signatures(texts, threshold), "texts")
 
     repeated = texts.where("copies > 1")
     candidates = _candidates(texts, threshold, crowded_band).union(repeated.select("text_id", "text_id"))
     similar = _similar(candidates, texts, threshold)
 
-    copies = look_up(rows, repeated.drop("bands"), ["cp", "text"], "inner")
+    copies = look_up(rows, repeated.drop("bands", "bitmap"), ["cp", "text"], "inner")
     firsts = copies.selectExpr("text_id AS text_a", "id AS copy_a")
     seconds = copies.select(F.col("text_id").alias("text_b"), _every_tile("copies"), F.col("id").alias("copy_b"))
     halves = similar.join(firsts, "text_a", "left").withColumn("a", F.coalesce("copy_a", "text_a"))

@@ -96,5 +96,5 @@ def unmatched_towns(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_audit_sample(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """A repeatable, weighted sample of customers per dept and match grade, to be checked by hand."""
     located = Inputs.in_folder(spark, data_dir).located()
-    rows = located.select("id", or_unknown("dept").alias("dept"), "c_qualite_iris", "codgeo")
+    rows = materialize(located.select("id", or_unknown("dept").alias("dept"), "c_qualite_iris", "codgeo"), "strata")
     return stratified_sample(rows, ["dept", "c_qualite_iris"], size).select(*rows.columns, "stratum_size", "weight")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartier.functions.csv_text import has_odd_quotes, is_strictly_quoted
-from quartier.operators.joins import look_up, spread
+from quartier.operators.joins import look_up, task_count
 from quartier.sources import files
 from quartier.sources.scratch import materialize
 
@@ -55,10 +55,11 @@ def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def _count_within_blocks(lines: DataFrame) -> DataFrame:
     """Count the records that a block has begun up to each line, had it started outside or inside quotes."""
-    so_far = Window.partitionBy(_BLOCK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    # Blocks keep the even spread that the scan gave them; hashing so few large groups would pile some up.
+    placed = lines.withColumn("task", F.spark_partition_id()).repartitionById(task_count(lines.sparkSession), "task")
+    so_far = Window.partitionBy(*_BLOCK, "task").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        spread(lines, *_BLOCK)
-        .withColumns({"odd": has_odd_quotes("line"), "filled": F.expr(r"btrim(line, ' \r') != ''")})
+        placed.withColumns({"odd": has_odd_quotes("line"), "filled": F.expr(r"btrim(line, ' \r') != ''")})
         .withColumn("flipped", (F.count_if("odd").over(so_far) % 2 == 1) != F.col("odd"))
         .withColumns(
             {

@@ -109,9 +109,11 @@ def first_line(error: Exception) -> str:
 def _field_statistics(records: DataFrame) -> list[Row]:
     """One row per file and header field, with its ``name``, and one per file and field place, without."""
     fields = F.coalesce(csv_text.split_fields("text"), F.array(F.lit(None)))
-    is_number = F.col("value").rlike(csv_text.NUMBER)
+    # Whatever can start a number sorts before a colon, which spares most text the pattern.
+    is_number = (F.col("value") < ":") & F.col("value").rlike(csv_text.NUMBER)
     return (
-        records.select("file_no", "record_no", F.posexplode(fields).alias("place", "field"))
+        records.withColumn("fields", fields)
+        .select("file_no", "record_no", F.posexplode("fields").alias("place", "field"))
         .where(F.col("place") <= MAX_COLUMNS)
         .withColumn("value", csv_text.unless_missing("field"))
         .withColumn("number", F.when(is_number, F.col("value").cast("double")))

@@ -37,13 +37,17 @@ def take_in_records(records: DataFrame, listing: DataFrame, store: Store) -> Dat
     def take_in(batch: DataFrame, batch_no: int) -> None:
         judged = intake.judge_records(batch, listing)
 
-        def append(table: str, rows: DataFrame) -> None:
-            rows.write.mode("overwrite").parquet(store.path("streams", table, f"batch_no={batch_no}"))
-
-        added = judged.selectExpr("file_name", "verdict", "1", "record_id", "record_id")
+        def append(table: str, rows: DataFrame) -> DataFrame:
+            folder = store.path("streams", table, f"batch_no={batch_no}")
+            rows.write.mode("overwrite").parquet(folder)
+            return store.spark.read.schema(rows.schema).parquet(files.literal_path(folder))
+
+        writes = [partial(append, "customers", intake.accepted(judged)), partial(append, "quarantine", intake.rejected(judged))]
+        good, bad = run_concurrently(batch.sparkSession, writes)
+        stored = good.withColumn("verdict", F.lit(intake.OK)).unionByName(bad, allowMissingColumns=True)
         summed = (
             totals.read()
-            .union(added)
+            .union(stored.selectExpr("file_name", "verdict", "1", "record_id", "record_id"))
             .groupBy("file_name", "verdict")
             .agg(
                 F.sum("n_records").alias("n_records"),
@@ -51,14 +55,7 @@ def take_in_records(records: DataFrame, listing: DataFrame, store: Store) -> Dat
                 F.max("last_record_id").alias("last_record_id"),
             )
         )
-        run_concurrently(
-            batch.sparkSession,
-            [
-                partial(append, "customers", intake.accepted(judged)),
-                partial(append, "quarantine", intake.rejected(judged)),
-                partial(totals.merge, summed, batch_no),
-            ],
-        )
+        totals.merge(summed, batch_no)
 
     catch_up(records.writeStream.foreachBatch(take_in), store, "record_intake")
     return totals.read()
