@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import quartier
 from quartier.plans.enrichment import enrich_folder, enrichment_of
+from quartier.session import session_builder
 from quartier.sources.ingest import FAILED, ingest_folder
 from quartier.sources.store import Store
 from quartier.sources.tables import TABLE_NAMES, Tables
@@ -35,7 +36,7 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("quartier").getOrCreate()
+    return session_builder().getOrCreate()
 
 
 def _table_binding(text: str) -> tuple[str, str]:

@@ -9,6 +9,9 @@ from quartier.functions.base import ColumnOrName, as_column
 
 MIN_PHONE_DIGITS = 9
 
+# A client key, mail address or phone on more customer rows than this is a placeholder, not somebody's.
+PLACEHOLDER_ROWS = 20
+
 
 def client_key(id_client: ColumnOrName) -> Column:
     """The client number without outer spaces. Case and leading zeros matter."""

@@ -21,9 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartier.concurrency import run_concurrently
-from quartier.functions.contact import mail_key, phone_key
+from quartier.functions.contact import PLACEHOLDER_ROWS, mail_key, phone_key
 from quartier.functions.text import bare_key
-from quartier.operators.columns import with_column_once
 from quartier.operators.joins import balanced, join_summary, look_up
 from quartier.sources.literal import literal_table
 from quartier.sources.scratch import materialize
@@ -51,11 +50,24 @@ def _field_values() -> list[Column]:
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    """Each ``id`` with the set of its ``filled`` fields, and their ``hashes``."""
-    filled = " + ".join(f"if(fields[{place}] IS NULL, 0, {1 << place})" for place in _PLACES)
-    hashes = ", ".join(f"if(fields[{place}] IS NULL, NULL, xxhash64(fields[{place}], {place}))" for place in _PLACES)
-    values = with_column_once(balanced(rows), "fields", F.array(*_field_values()))
-    return materialize(values.selectExpr("id", f"{filled} AS filled", f"array({hashes}) AS hashes"), "fields")
+    """Each ``id`` with a hash of each of its ``FIELDS``; null where the field is."""
+    values = balanced(rows).select("id", *_field_values()).toDF("id", *FIELDS)
+    hashes = (f"if({field} IS NULL, NULL, xxhash64({field}, '{field}')) AS {field}" for field in FIELDS)
+    return materialize(values.selectExpr("id", *hashes), "fields")
+
+
+def _placeholders(hashed: DataFrame) -> DataFrame:
+    counts = hashed.select(F.expr("stack(2, email, phone) AS hash")).groupBy("hash").count()
+    return materialize(counts.where(F.col("count") > PLACEHOLDER_ROWS), "placeholders")
+
+
+def _comparable(hashed: DataFrame, placeholders: DataFrame) -> DataFrame:
+    """Each ``id`` with the set of its ``filled`` fields and their ``hashes``. A placeholder fills nothing."""
+    for field in ("email", "phone"):
+        marked = look_up(hashed, placeholders.toDF(field, "holders"), field)
+        hashed = marked.withColumn(field, F.expr(f"if(holders IS NULL, {field}, NULL)")).drop("holders")
+    filled = " + ".join(f"if({field} IS NULL, 0, {1 << place})" for place, field in enumerate(FIELDS))
+    return hashed.selectExpr("id", f"{filled} AS filled", f"array({', '.join(FIELDS)}) AS hashes")
 
 
 def _also_in(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -99,6 +111,8 @@ class Linkage:
     def __init__(self, contacts: DataFrame, customers: DataFrame):
         self._contacts = contacts
         left, right = run_concurrently(contacts.sparkSession, [partial(_hashed, contacts), partial(_hashed, customers)])
+        placeholders = _placeholders(right)
+        left, right = _comparable(left, placeholders), _comparable(right, placeholders)
         holders = _agreement_keys(_also_in(right, left)).groupBy("agreed", "key", F.col("filled").alias("customer_filled"))
         holders = holders.agg(F.count("*").alias("n"), F.min("id").alias("customer_id"))
         agreements = join_summary(_agreement_keys(left), holders, ["agreed", "key"], "inner")
@@ -166,7 +180,7 @@ class Linkage:
         best = F.expr(
             "max_by(struct(customer_id, agrees_on, probability, n), struct(probability, bit_count(agreed), -customer_id))"
         )
-        scored = look_up(self._agreements.where("agreed > 0"), self._pattern_table(), ["comparable", "agreed"])
+        scored = look_up(self._agreements, self._pattern_table(), ["comparable", "agreed"])
         return self._contacts.join(scored.groupBy("id").agg(best.alias("best")), "id", "left").selectExpr(
             "id",
             "best.customer_id",

@@ -17,8 +17,8 @@ def value_counts(df: DataFrame, key: str, name: str = "counts") -> DataFrame:
 
 def value_shares(df: DataFrame, key: str, name: str = "share") -> DataFrame:
     """Each value's fraction of the rows; the fractions sum to 1."""
-    total = df.agg(F.count(key)).scalar()
-    return value_counts(df, key, name).withColumn(name, ratio(name, total))
+    counts = value_counts(df, key, name)
+    return counts.withColumn(name, ratio(name, counts.agg(F.sum(name)).scalar()))
 
 
 def crosstab(df: DataFrame, key: str, across: str, columns: Mapping[str, str]) -> DataFrame:

@@ -67,7 +67,9 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -
     levels = []
     for seed in count(1):
         both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
-        contracted = both_ways.mapInArrow(_contract(seed, chunk_edges), "node bigint, root bigint")
+        # Sorted, a task that runs again after the loss of an executor cuts the same chunks as before.
+        in_order = both_ways.sortWithinPartitions("a", "b")
+        contracted = in_order.mapInArrow(_contract(seed, chunk_edges), "node bigint, root bigint")
         roots = materialize(contracted.groupBy("node").agg(F.collect_set("root").alias("roots")), "components")
         levels.append(roots.selectExpr("node", "array_min(roots) AS component"))
         contested = roots.where("size(roots) > 1")

@@ -11,7 +11,6 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from quartier.functions import geo
 from quartier.functions.base import ColumnOrName, quoted
@@ -76,11 +75,26 @@ def split_full_name(customers: DataFrame, full_name: str = "nom", where: Column
     return customers.withColumns(columns)
 
 
+def _postcode(df: DataFrame, name: str | None) -> Column:
+    """A column of postcodes as integers, however it is typed."""
+    if name is None:
+        return F.lit(None).cast("int")
+    return F.col(name) if dict(df.dtypes).get(name) in ("int", "bigint") else whole_number(name)
+
+
+def _text(name: str | None) -> Column:
+    return (F.col(name) if name else F.lit(None)).cast("string")
+
+
 def keyed_communes(postcodes: DataFrame) -> DataFrame:
     """The postcode table with full commune codes, and the key of each name in ``commune_key``."""
     require_columns(postcodes, ("code_postal", "nom_de_la_commune", "code_commune_insee"), "the postcode table")
     return postcodes.withColumns(
-        {"commune_key": town_key("nom_de_la_commune"), "c_insee": geo.pad_commune_code("code_commune_insee")}
+        {
+            "code_postal": _postcode(postcodes, "code_postal"),
+            "commune_key": town_key("nom_de_la_commune"),
+            "c_insee": geo.pad_commune_code("code_commune_insee"),
+        }
     )
 
 
@@ -91,16 +105,6 @@ def keyed_neighbourhoods(neighbourhoods: DataFrame) -> DataFrame:
     return neighbourhoods.withColumns({**codes, "iris_key": locality_key("lib_iris")})
 
 
-def _postcode(customers: DataFrame, name: str | None) -> Column:
-    if name is None:
-        return F.lit(None).cast("int")
-    return F.col(name) if isinstance(customers.schema[name].dataType, IntegralType) else whole_number(name)
-
-
-def _text(name: str | None) -> Column:
-    return (F.col(name) if name else F.lit(None)).cast("string")
-
-
 def join_commune(customers: DataFrame, postcodes: DataFrame, roles: Roles = STANDARD_ROLES) -> DataFrame:
     """Add ``code_postal``, ``nom_de_la_commune`` and ``c_insee``, once per matching row of ``postcodes``."""
     communes = keyed_communes(postcodes).select("code_postal", "nom_de_la_commune", "c_insee", "commune_key")

@@ -74,8 +74,8 @@ def nearest_town_names(located: DataFrame, postcodes: DataFrame, max_distance: i
     )
     return (
         look_up(misspelt, communes, "cp", "inner")
-        .withColumn("distance", F.levenshtein("town_key", "commune_key", max_distance))
-        .where("distance >= 0")
+        .withColumn("distance", F.levenshtein("town_key", "commune_key"))
+        .where(F.col("distance") <= max_distance)
         .groupBy("cp", "town_key", "n_customers")
         .agg(F.expr("min(struct(distance, commune.*)) AS best"))
         .select("cp", "town_key", "best.nom_de_la_commune", "best.c_insee", "best.distance", "n_customers")

@@ -5,14 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartier.functions.contact import client_key, mail_key, phone_key
+from quartier.functions.contact import PLACEHOLDER_ROWS, client_key, mail_key, phone_key
 from quartier.functions.text import bare_key, place_key
 from quartier.operators.columns import with_column_once
 from quartier.operators.components import connected_components
-from quartier.operators.joins import join_summary
-
-# A client key, mail address or phone on more rows than this is a placeholder, not somebody's.
-PLACEHOLDER_ROWS = 20
+from quartier.operators.joins import balanced, join_summary
 
 CONTACT_COLUMNS = ("civilite", "prenom", "nom", "email", "tel")
 ADDRESS_COLUMNS = ("adresse", "cp", "ville", "codgeo", "c_qualite_iris")
@@ -50,7 +47,7 @@ def households(located: DataFrame) -> DataFrame:
 
 def _keys_by_kind(rows: DataFrame, keys: list[Column]) -> DataFrame:
     """One row per ``id`` and key, with the key's place in the list as its ``kind``."""
-    return rows.select("id", F.posexplode(F.array(*keys)).alias("kind", "key"))
+    return balanced(rows).withColumn("keys", F.array(*keys)).select("id", F.posexplode("keys").alias("kind", "key"))
 
 
 def identity_clusters(customers: DataFrame, placeholder_rows: int = PLACEHOLDER_ROWS) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quartier.functions.text import bare_key
 from quartier.operators.columns import with_column_once
-from quartier.operators.joins import join_summary, look_up, spread
+from quartier.operators.joins import balanced, join_summary, look_up, spread
 from quartier.sources.scratch import materialize
 
 # Shorter texts say too little to be compared.
@@ -26,9 +26,12 @@ HASHES_PER_BAND = 6
 MISS_RATE = 0.01
 
 # The texts in a band from which it counts as crowded, and the rows of a group that one task pairs up.
-CROWDED_BAND = 100
+CROWDED_BAND = 500
 ROWS_PER_TILE = 500
 
+# What a text takes into its buckets.
+_SUMMARY = ("text_id", "bitmap", "length")
+
 
 def _grams(text: str) -> str:
     return f"array_distinct(transform(sequence(1, length({text}) - 2), i -> substring({text}, i, 3)))"
@@ -63,19 +66,20 @@ def _with_signatures(texts: DataFrame, threshold: float) -> DataFrame:
         bitmaps = np.bitwise_or.reduceat(np.uint64(1) << (grams >> 58), starts).view(np.int64)
         return pa.StructArray.from_arrays([by_text, pa.array(bitmaps)], ["bands", "bitmap"])
 
-    return texts.withColumn("signature", sign("text")).select(*texts.columns, "signature.*")
+    signed = texts.withColumn("signature", sign("text"))
+    return signed.selectExpr(*texts.columns, "length(text) AS length", "signature.*")
 
 
 def _rare_gram_buckets(texts: DataFrame, threshold: float) -> DataFrame:
     """Put each text in one bucket for each of its rarest grams; so many that similar texts must share one."""
-    grams = texts.selectExpr("text_id", "cp", f"explode({_grams('text')}) AS gram")
-    grams = grams.selectExpr("text_id", "xxhash64(cp, gram) AS bucket")
+    grams = texts.selectExpr(*_SUMMARY, "cp", f"explode({_grams('text')}) AS gram")
+    grams = grams.selectExpr(*_SUMMARY, "xxhash64(cp, gram) AS bucket")
     of_text = Window.partitionBy("text_id")
     return (
         join_summary(grams, grams.groupBy("bucket").count(), "bucket")
         .withColumns({"rarity": F.row_number().over(of_text.orderBy("count", "bucket")), "n": F.count("*").over(of_text)})
         .where(f"(n - rarity + 1) / n >= {threshold}D")
-        .select("text_id", "bucket")
+        .select(*_SUMMARY, "bucket")
     )
 
 
@@ -94,25 +98,24 @@ def _every_tile(size: str) -> Column:
 
 
 def _candidates(texts: DataFrame, threshold: float, crowded_band: int) -> DataFrame:
-    bands = texts.selectExpr("text_id", "cp", "explode(bands) AS band")
-    buckets = _shared(bands.selectExpr("text_id", "xxhash64(cp, band) AS bucket"))
+    bands = texts.selectExpr(*_SUMMARY, "cp", "explode(bands) AS band")
+    buckets = _shared(bands.selectExpr(*_SUMMARY, "xxhash64(cp, band) AS bucket"))
     crowded = buckets.where(F.col("count") >= crowded_band)
     if not crowded.isEmpty():
         by_rare_grams = _shared(_rare_gram_buckets(texts.join(crowded, "text_id", "semi"), threshold))
         buckets = buckets.where(F.col("count") < crowded_band).unionByName(by_rare_grams)
-    left = buckets.select("bucket", _own_tile("text_id", "count"), F.col("text_id").alias("text_a"))
-    right = buckets.select("bucket", _every_tile("count"), F.col("text_id").alias("text_b"))
-    pairs = spread(left, "bucket", "tile").join(right, ["bucket", "tile"])
-    return pairs.where("text_a < text_b").select("text_a", "text_b").distinct()
+    left = spread(buckets.select("*", _own_tile("text_id", "count")), "bucket", "tile").alias("a")
+    right = buckets.select("*", _every_tile("count")).alias("b")
+    # Each bit in which the bitmaps differ is a gram that only one text has; too many rule the pair out.
+    is_possible = f"bit_count(a.bitmap ^ b.bitmap) * {1 + threshold}D <= (a.length + b.length) * {1 - threshold}D"
+    pairs = left.join(right, ["bucket", "tile"]).where(f"a.text_id < b.text_id AND {is_possible}")
+    return pairs.selectExpr("a.text_id AS text_a", "b.text_id AS text_b").distinct()
 
 
 def _similar(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    pairs = look_up(candidates, texts.selectExpr("text_id AS text_a", "text AS a", "bitmap AS bitmap_a"), "text_a", "inner")
-    pairs = look_up(pairs, texts.selectExpr("text_id AS text_b", "text AS b", "bitmap", "cp", "copies"), "text_b", "inner")
-    # Each bit in which the bitmaps differ is a gram that only one text has; too many rule the pair out.
-    differing = "bit_count(bitmap_a ^ bitmap)"
-    possible = pairs.where(f"{differing} * {1 + threshold} <= (length(a) + length(b)) * {1 - threshold}")
-    grams = possible.selectExpr("*", f"{_grams('a')} AS grams_a", f"{_grams('b')} AS grams_b")
+    pairs = look_up(candidates, texts.selectExpr("text_id AS text_a", "text AS a"), "text_a", "inner")
+    pairs = look_up(pairs, texts.selectExpr("text_id AS text_b", "text AS b", "cp", "copies"), "text_b", "inner")
+    grams = pairs.selectExpr("*", f"{_grams('a')} AS grams_a", f"{_grams('b')} AS grams_b")
     sizes = F.expr("struct(size(grams_a) AS a, size(grams_b) AS b, size(array_intersect(grams_a, grams_b)) AS shared)")
     return (
         with_column_once(grams, "n", sizes)
@@ -130,7 +133,7 @@ def near_duplicates(customers: DataFrame, threshold: float = 0.8, crowded_band:
     if not 0.7 <= threshold <= 1:
         raise ValueError("the threshold must be from 0.7 to 1")
     text = F.concat(bare_key("prenom"), bare_key("nom"), bare_key("adresse"))
-    rows = with_column_once(spread(customers.where("cp IS NOT NULL"), "id"), "text", text)
+    rows = with_column_once(balanced(customers).where("cp IS NOT NULL"), "text", text)
     rows = materialize(rows.where(F.length("text") >= MIN_GRAMS + 2).select("id", "cp", "text"), "entries")
     texts = rows.groupBy("cp", "text").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
     texts = materialize(_with_signatures(texts, threshold), "texts")
@@ -139,7 +142,7 @@ def near_duplicates(customers: DataFrame, threshold: float = 0.8, crowded_band:
     candidates = _candidates(texts, threshold, crowded_band).union(repeated.select("text_id", "text_id"))
     similar = _similar(candidates, texts, threshold)
 
-    copies = look_up(rows, repeated.drop("bands", "bitmap"), ["cp", "text"], "inner")
+    copies = look_up(rows, repeated.select("cp", "text", "text_id", "copies"), ["cp", "text"], "inner")
     firsts = copies.selectExpr("text_id AS text_a", "id AS copy_a")
     seconds = copies.select(F.col("text_id").alias("text_b"), _every_tile("copies"), F.col("id").alias("copy_b"))
     halves = similar.join(firsts, "text_a", "left").withColumn("a", F.coalesce("copy_a", "text_a"))

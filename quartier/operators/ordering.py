@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,37 +23,48 @@ def in_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
-def with_running_counts(
-    df: DataFrame, order: Sequence[ColumnOrName], counts: Mapping[str, Column], within: str | None = None
-) -> DataFrame:
-    """Add the running total of each integer expression of ``counts`` by its name, and ``final_<name>``.
+def with_running_counts(df: DataFrame, order: Sequence[ColumnOrName], counts: Mapping[str, Column]) -> DataFrame:
+    """Add the running total of each non-null integer expression of ``counts`` by its name, and ``final_<name>``.
 
-    Totals start afresh for each value of the non-null text column ``within``. Each slice adds up its own
-    rows and is then shifted by the sum of the slices before it; only those sums are collected.
+    Each slice adds up its own rows and is then shifted by the sum of the slices before it; only those sums
+    are collected.
     """
-    grouped = df.withColumn("_group", F.col(within) if within else F.lit(""))
-    sliced = materialize(in_slices(grouped, ["_group", *order]), "ordered")
-    slice_sums = sliced.groupBy("_group", SLICE).agg(F.array(*map(F.sum, counts.values()))).collect()
-
-    reached = defaultdict(lambda: [0] * len(counts))
-    starts = []
-    for group, number, sums in sorted(slice_sums):
-        starts.append((group, number, reached[group]))
-        reached[group] = [before + added for before, added in zip(reached[group], sums)]
-    offsets = literal_table(
-        df.sparkSession,
-        [(group, number, before, reached[group]) for group, number, before in starts],
-        f"_group string, {SLICE} int, _before array<bigint>, _final array<bigint>",
-    )
+    sliced = materialize(in_slices(df, order), "ordered")
+    reached, starts = [0] * len(counts), []
+    for number, sums in sorted(sliced.groupBy(SLICE).agg(F.array(*map(F.sum, counts.values()))).collect()):
+        starts.append((number, reached))
+        reached = [before + added for before, added in zip(reached, sums)]
+    offsets = literal_table(df.sparkSession, starts, f"{SLICE} int, _before array<bigint>")
 
-    so_far = Window.partitionBy("_group", SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = []
+    so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {}
     for place, (name, count) in enumerate(counts.items()):
-        totals.append((F.col("_before")[place] + F.sum(count).over(so_far)).alias(name))
-        totals.append(F.col("_final")[place].alias(f"final_{name}"))
-    return look_up(sliced, offsets, ["_group", SLICE], "inner").select(*df.columns, *totals)
+        totals[name] = F.col("_before")[place] + F.sum(count).over(so_far)
+        totals[f"final_{name}"] = F.lit(reached[place])
+    return look_up(sliced, offsets, SLICE, "inner").withColumns(totals).drop(SLICE, "_before")
 
 
-def with_position(df: DataFrame, order: Sequence[ColumnOrName], within: str | None = None) -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Number the rows from 1 in a new column ``pos``."""
-    return with_running_counts(df, order, {"pos": F.lit(1)}, within).drop("final_pos")
+    return with_running_counts(df, order, {"pos": F.lit(1)}).drop("final_pos")
+
+
+def stored_place() -> Column:
+    """Where a row of a Parquet table that Spark wrote lies: its task, that task's file, and its row in it."""
+    return F.expr(
+        r"""named_struct(
+            'task', int(regexp_extract(_metadata.file_name, r'^part-(\d+)')),
+            'file', int(regexp_extract(_metadata.file_name, r'.*c(\d+)[.]')),
+            'row', _metadata.row_index)"""
+    )
+
+
+def with_stored_position(rows: DataFrame, table: str, place: str) -> DataFrame:
+    """Add ``pos`` to rows of tables that were stored sorted, without sorting them again.
+
+    The column ``table`` tells the tables apart, and ``place`` holds each row's ``stored_place``.
+    """
+    keyed = rows.withColumn("_file", F.struct(f"{place}.task", f"{place}.file"))
+    earlier = F.sum("count").over(Window.partitionBy(table).orderBy("_file")) - F.col("count")
+    offsets = keyed.groupBy(table, "_file").count().select(table, "_file", earlier.alias("_before"))
+    return look_up(keyed, offsets, [table, "_file"]).selectExpr(*rows.columns, f"_before + {place}.row + 1 AS pos")

@@ -8,13 +8,14 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartier.functions import person
 from quartier.operators import aggregates
-from quartier.operators.ordering import with_position
+from quartier.operators.ordering import stored_place, with_stored_position
 
 # The year in which the age report counts ages.
 REPORT_YEAR = 2023
@@ -105,18 +106,14 @@ def with_report_age(estimates: DataFrame, report_year: int = REPORT_YEAR) -> Dat
     return aged.withColumn("tranche_age", person.age_band("age"))
 
 
-def long_form(sheets: Mapping[str, Sheet], summaries: Mapping[str, DataFrame]) -> DataFrame:
-    """Several summaries in one table of ``sheet``, ``label``, ``series``, ``value`` and the label's ``pos``."""
+def long_form(stored_sheets: Mapping[str, DataFrame]) -> DataFrame:
+    """Stored summaries in one table of ``sheet``, ``label``, ``series``, ``value`` and the label's ``pos``."""
 
-    def labelled(name: str) -> DataFrame:
-        label, *figures = summaries[name].columns
+    def labelled(name: str, summary: DataFrame) -> DataFrame:
+        label, *figures = summary.columns
         series = ", ".join(f"'{figure.capitalize()}', double({figure})" for figure in figures)
-        return summaries[name].selectExpr(
-            f"'{name}' AS sheet",
-            f"string({label}) AS label",
-            f"map({series}) AS figures",
-            f"double({sheets[name].rank}) AS rank",
-        )
-
-    numbered = with_position(reduce(DataFrame.union, map(labelled, sheets)), ["rank", "label"], within="sheet")
-    return numbered.select("sheet", "label", F.explode("figures").alias("series", "value"), "pos")
+        return summary.select(F.lit(name), F.expr(f"string({label})"), F.expr(f"map({series})"), stored_place())
+
+    rows = reduce(DataFrame.union, starmap(labelled, stored_sheets.items())).toDF("sheet", "label", "figures", "place")
+    numbered = with_stored_position(rows, "sheet", "place")
+    return numbered.selectExpr("sheet", "label", "explode(figures) AS (series, value)", "pos")

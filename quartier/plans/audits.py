@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quartier.functions.text import locality_key, town_key
 from quartier.operators import audits, quality
 from quartier.operators.aggregates import value_counts
+from quartier.operators.joins import balanced
 from quartier.plans.inputs import DATA_YEAR, Inputs
 from quartier.sources.store import Store
 from quartier.sources.tables import TABLE_NAMES
@@ -19,14 +20,14 @@ def customer_quality_check(spark: SparkSession, data_dir: str, output: str | Non
     """Every rule that each customer row breaks; stored in ``quality_findings``, with ``quality_counts``."""
     inputs = Inputs.in_folder(spark, data_dir)
     store = Store(spark, output)
-    findings = store.replace("quality_findings", quality.find_problems(inputs.customers, inputs.postcodes))
+    findings = store.replace("quality_findings", quality.find_problems(balanced(inputs.customers), inputs.postcodes))
     store.replace("quality_counts", value_counts(findings, "rule", "n_rows"))
     return findings
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, distinct values, longest value and dominant value of each column of the customer file."""
-    return quality.profile_columns(Inputs.in_folder(spark, data_dir).customers.drop("id"))
+    return quality.profile_columns(balanced(Inputs.in_folder(spark, data_dir).customers).drop("id"))
 
 
 def lookup_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,10 +69,20 @@ class Enrichment:
         return stored
 
     def _publish(self, report: str, sheets: Mapping[str, reports.Sheet], rows: DataFrame) -> DataFrame:
-        tables = {name: sheet.summarize(rows) for name, sheet in sheets.items()}
-        tables |= {f"{name}_detail": rows.select(*sheet.detail) for name, sheet in sheets.items()}
-        stored = run_concurrently(self.store.spark, [partial(self.store.replace, *table) for table in tables.items()])
-        return self.store.replace(report, reports.long_form(sheets, dict(zip(tables, stored))))
+        spark, replace = self.store.spark, self.store.replace
+
+        def store_sheet(name: str) -> DataFrame:
+            return replace(name, sheets[name].summarize(rows))
+
+        def store_summaries() -> DataFrame:
+            stored = run_concurrently(spark, [partial(store_sheet, name) for name in sheets])
+            return replace(report, reports.long_form(dict(zip(sheets, stored))))
+
+        def store_details() -> None:
+            for name, sheet in sheets.items():
+                replace(f"{name}_detail", rows.selectExpr(*sheet.detail))
+
+        return run_concurrently(spark, [store_summaries, store_details])[0]
 
     def geocode_customers(self, export: bool = True) -> DataFrame:
         rows = geocode(self.customers, *self.lookups.open("postcodes", "neighbourhoods"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quartier.functions.base import utc_month
 from quartier.operators import history
 from quartier.operators.geocode import BestMatch
+from quartier.operators.joins import balanced
 from quartier.plans.inputs import Inputs
 from quartier.sources.keyed_table import REMOVED, KeyedTable
 from quartier.sources.scratch import materialize
@@ -42,13 +43,14 @@ class ClientRegister:
         located = self._best_match(movements.where("id_client IS NOT NULL"))
         return located.withColumns({"last_mvt_id": F.col("mvt_id"), REMOVED: history.is_closure()})
 
-    def merge(self, movements: DataFrame, batch_no: int | None = None) -> None:
+    def merge(self, movements: DataFrame) -> None:
         """Merge one batch of movements."""
-        self._table.merge(self._changes(movements), batch_no)
+        self._table.merge(self._changes(movements))
 
     def merge_by_month(self, movements: DataFrame) -> None:
         """Merge a backlog in batches, one per UTC month of receipt. It is geocoded and cut up in one pass."""
-        backlog = materialize(self._changes(movements).withColumn("month", utc_month("recu_ts")), "backlog", ["month"])
+        changes = self._changes(balanced(movements, "mvt_id")).withColumn("month", utc_month("recu_ts"))
+        backlog = materialize(changes, "backlog", partition_by=["month"])
         for (month,) in sorted(backlog.select("month").distinct().collect()):
             self._table.merge(backlog.where(F.col("month") == month))
 

@@ -1,0 +1,20 @@
+"""A Spark session with settings that suit these jobs. The library works on any other session too."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+# A run is a few hundred short stages, so the time spent on planning and compiling each one adds up.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Do not note the Python call site of every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Compile generated code once, and without looking for session jars that are never added.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    """A builder with ``SETTINGS``. Master, memory and ``spark.checkpoint.dir`` are left to the cluster."""
+    return SparkSession.builder.appName("quartier").config(map=SETTINGS)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quartier.sources import files
+
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 
 # A file whose fields may hold line breaks is read by a single task, so none may grow without bound.
@@ -19,10 +21,10 @@ def write_csv(df: DataFrame, folder: str) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_FILE,
-    ).csv(folder)
+    ).csv(files.replaceable(df.sparkSession, folder))
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read an export. An empty field is null; a header or value that does not fit the schema is an error."""
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(folder)
+    return reader.csv(files.literal_path(folder))

@@ -1,9 +1,9 @@
 """Reading CSV files in parallel, with their records numbered in file order.
 
 Spark's own reader must choose between splitting a file and allowing line breaks inside quotes, and numbers
-no rows. Here every file is split. Whether a block starts inside a quoted field depends only on the number of
-quotes before it, so each block counts its records for both cases, and a running sum over the blocks picks
-the right one.
+no rows. Here every large file is split. Whether a block starts inside a quoted field depends only on the
+number of quotes before it, so each block counts its records for both cases, and a running sum over the blocks
+picks the right one.
 """
 
 from __future__ import annotations
@@ -19,11 +19,16 @@ from quartier.operators.joins import look_up, task_count
 from quartier.sources import files
 from quartier.sources.scratch import materialize
 
+# Spark would not split a file of this size anyway, so it is cut into records by a single pattern.
+SMALL_FILE_BYTES = 4 * 2**20
+
 # A record that spans lines and is longer than this is taken for a quote that was never closed.
 MAX_RECORD_BYTES = 64 * 2**20
 
 _BLOCK = ["file_no", "piece", "start"]
 _RECORD = ["file_no", "record_no"]
+_IS_FILLED = r"btrim(line, ' \r') != ''"
+_WHOLE_RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[files.Entry]:
@@ -40,17 +45,14 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[files.Entry]:
     return sorted(found, key=lambda entry: (entry.modified_ms, entry.name))
 
 
-def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    def of_file(file_no: int, path: str) -> DataFrame:
-        return spark.read.text(files.literal_path(path), lineSep="\n").selectExpr(
-            f"{file_no} AS file_no",
-            "_metadata.file_name AS piece",
-            "_metadata.file_block_start AS start",
-            "value AS line",
-        )
-
-    lines = reduce(DataFrame.union, (of_file(*numbered) for numbered in enumerate(paths)))
-    return lines.withColumn("line_no", F.monotonically_increasing_id())
+def _lines(spark: SparkSession, path: str, file_no: int) -> DataFrame:
+    return spark.read.text(files.literal_path(path), lineSep="\n").selectExpr(
+        f"{file_no} AS file_no",
+        "_metadata.file_name AS piece",
+        "_metadata.file_block_start AS start",
+        "monotonically_increasing_id() AS line_no",
+        "value AS line",
+    )
 
 
 def _count_within_blocks(lines: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def _count_within_blocks(lines: DataFrame) -> DataFrame:
     placed = lines.withColumn("task", F.spark_partition_id()).repartitionById(task_count(lines.sparkSession), "task")
     so_far = Window.partitionBy(*_BLOCK, "task").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        placed.withColumns({"odd": has_odd_quotes("line"), "filled": F.expr(r"btrim(line, ' \r') != ''")})
+        placed.withColumns({"odd": has_odd_quotes("line"), "filled": F.expr(_IS_FILLED)})
         .withColumn("flipped", (F.count_if("odd").over(so_far) % 2 == 1) != F.col("odd"))
         .withColumns(
             {
@@ -99,26 +101,57 @@ def _number_lines(counted: DataFrame) -> DataFrame:
 
 
 def _join_lines(spanning: DataFrame, max_bytes: int) -> DataFrame:
-    """Put together the records that span lines.
-
-    Two unclosed quotes look like one such record, so it must be strictly well formed to count.
-    """
-    too_long = spanning.groupBy(_RECORD).agg(F.sum("size").alias("size"))
-    too_long = too_long.where(F.col("size") > max_bytes).drop("size")
+    """Put together the records that span lines. One that is too long has no ``line``."""
+    too_long = spanning.groupBy(_RECORD).agg(F.sum("size").alias("size")).where(f"size > {max_bytes}").drop("size")
     lines = F.array_sort(F.collect_list(F.struct("block_no", "line_no", "line")))["line"]
     joined = spanning.join(too_long, _RECORD, "anti").groupBy(_RECORD).agg(F.array_join(lines, "\n").alias("line"))
-    checked = joined.withColumn("line", F.when(is_strictly_quoted(F.rtrim("line", F.lit("\r"))), F.col("line")))
-    return checked.unionByName(too_long, allowMissingColumns=True)
+    return joined.unionByName(too_long, allowMissingColumns=True)
+
 
+def _records_of_large_files(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    numbered = _number_lines(materialize(_count_within_blocks(lines), "lines"))
+    single = numbered.where("filled AND NOT spans").select(*_RECORD, "line")
+    joined = materialize(_join_lines(numbered.where("spans"), max_record_bytes), "records")
+    return single.unionByName(joined)
 
-def read_records(spark: SparkSession, paths: Sequence[str], max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+
+def _records_of_small_file(spark: SparkSession, path: str, file_no: int) -> DataFrame:
+    text = "trim(LEADING '\N{BYTE ORDER MARK}' FROM value)"
+    records = f"filter(regexp_extract_all({text}, r'{_WHOLE_RECORD}', 0), line -> {_IS_FILLED})"
+    # The pattern's results have a replacement character wherever the bytes were not UTF-8.
+    undamaged = f"transform({records}, line -> if(contains(line, '\N{REPLACEMENT CHARACTER}'), NULL, line))"
+    return (
+        spark.read.text(files.literal_path(path), wholetext=True)
+        .selectExpr(f"posexplode(if(is_valid_utf8(value), {records}, {undamaged}))")
+        .selectExpr(f"{file_no} AS file_no", "bigint(pos) AS record_no", "col AS line")
+    )
+
+
+class CsvRecords:
     """The records of some CSV files, without blank lines.
 
-    ``file_no`` is the file's place in ``paths``. ``record_no`` is 0 for the header and then rises without
+    ``file_no`` is the file's place in ``entries``. ``record_no`` is 0 for the header and then rises without
     gaps. ``text`` is null for a record with an unclosed quote or with bytes that are not UTF-8.
     """
-    lines = _number_lines(materialize(_count_within_blocks(_lines(spark, paths)), "lines"))
-    single = lines.where("filled AND NOT spans").select(*_RECORD, "line")
-    joined = materialize(_join_lines(lines.where("spans"), max_record_bytes), "records")
-    text = F.when(F.is_valid_utf8("line"), F.rtrim("line", F.lit("\r")))
-    return single.unionByName(joined).select(*_RECORD, text.alias("text"))
+
+    def __init__(self, spark: SparkSession, entries: Sequence[files.Entry], max_record_bytes: int = MAX_RECORD_BYTES):
+        self._small, lines = {}, []
+        for file_no, entry in enumerate(entries):
+            if entry.is_folder or entry.size > SMALL_FILE_BYTES:
+                lines.append(_lines(spark, entry.path, file_no))
+            else:
+                self._small[file_no] = _records_of_small_file(spark, entry.path, file_no)
+        self._large = _records_of_large_files(reduce(DataFrame.union, lines), max_record_bytes) if lines else None
+
+        # Two unclosed quotes look like one record that spans lines, so such a record must be flawless to count.
+        text = F.rtrim("line", F.lit("\r"))
+        is_suspect = has_odd_quotes("line") | F.col("line").contains("\n")
+        self._text = F.when(F.is_valid_utf8("line") & (~is_suspect | is_strictly_quoted(text)), text).alias("text")
+
+    def of_all_files(self) -> DataFrame:
+        parts = [part for part in (*self._small.values(), self._large) if part is not None]
+        return reduce(DataFrame.union, parts).select(*_RECORD, self._text)
+
+    def of_file(self, file_no: int) -> DataFrame:
+        records = self._small[file_no] if file_no in self._small else self._large.where(f"file_no = {file_no}")
+        return records.select("record_no", self._text)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructType
 
 from quartier.functions import csv_text
-from quartier.sources.csv_reader import list_csv_files, read_records
+from quartier.sources.csv_reader import CsvRecords, list_csv_files
 from quartier.sources.files import Entry
 
 # The three kinds of column, under their SQL names.
@@ -113,7 +113,7 @@ def _field_statistics(records: DataFrame) -> list[Row]:
     is_number = (F.col("value") < ":") & F.col("value").rlike(csv_text.NUMBER)
     return (
         records.withColumn("fields", fields)
-        .select("file_no", "record_no", F.posexplode("fields").alias("place", "field"))
+        .select("file_no", "record_no", F.posexplode_outer("fields").alias("place", "field"))
         .where(F.col("place") <= MAX_COLUMNS)
         .withColumn("value", csv_text.unless_missing("field"))
         .withColumn("number", F.when(is_number, F.col("value").cast("double")))
@@ -173,8 +173,8 @@ def _inspect(spark: SparkSession, entries: Sequence[Entry]) -> list[CsvFile]:
     if not entries:
         return []
     try:
-        records = read_records(spark, [entry.path for entry in entries])
-        statistics = sorted(_field_statistics(records), key=lambda row: row.place)
+        records = CsvRecords(spark, entries)
+        statistics = sorted(_field_statistics(records.of_all_files()), key=lambda row: row.place)
     except SPARK_ERRORS as error:
         if len(entries) == 1:
             return [CsvFile(entries[0].name, first_line(error))]
@@ -183,7 +183,7 @@ def _inspect(spark: SparkSession, entries: Sequence[Entry]) -> list[CsvFile]:
         _describe(
             entry.name,
             [row for row in statistics if row.file_no == file_no],
-            records.where(f"file_no = {file_no} AND record_no > 0"),
+            records.of_file(file_no).where("record_no > 0"),
         )
         for file_no, entry in enumerate(entries)
     ]

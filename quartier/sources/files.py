@@ -15,6 +15,7 @@ class Entry:
     name: str
     path: str
     is_folder: bool
+    size: int
     modified_ms: int
 
 
@@ -47,7 +48,8 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     entries = []
     for status in system.listStatus(location):
         path = status.getPath().toString()
-        entries.append(Entry(path.rsplit("/", 1)[1], path, status.isDirectory(), status.getModificationTime()))
+        name = path.rsplit("/", 1)[1]
+        entries.append(Entry(name, path, status.isDirectory(), status.getLen(), status.getModificationTime()))
     return entries
 
 
@@ -64,6 +66,15 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """Return a path that Spark may overwrite: one that is absent, empty, or an earlier output of Spark's."""
+    if not exists(spark, path) or exists(spark, f"{path}/_SUCCESS"):
+        return path
+    if not all(entry.name.startswith(("part-", "_")) for entry in list_folder(spark, path)):
+        raise FileExistsError(f"{path} holds files that are no earlier output, so it is not replaced")
+    return path
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     system, old = _resolve(spark, source)

@@ -70,7 +70,10 @@ class KeyedTable:
         return not self._parts()
 
     def merge(self, changes: DataFrame, batch_no: int | None = None) -> None:
-        """Apply a batch of changes. A stream passes its own ``batch_no``, and a replayed one is ignored."""
+        """Apply a batch of changes.
+
+        A stream that is the table's only writer passes its own ``batch_no``, and a replayed one is ignored.
+        """
         parts = self._parts()
         last = parts[-1][0] if parts else -1
         batch_no = last + 1 if batch_no is None else batch_no

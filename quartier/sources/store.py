@@ -62,8 +62,12 @@ class Store:
     def read(self, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
         if not self.exists(name):
             raise LookupError(f"no table '{name}' in {self.location}")
+        return self._current(name).select(*columns)
+
+    def _current(self, name: str) -> DataFrame:
+        # The session remembers a table's files, which a stream or another session may have replaced.
         self.spark.catalog.refreshTable(self._catalog_name(name))
-        return self.spark.table(self._catalog_name(name)).select(*columns)
+        return self.spark.table(self._catalog_name(name))
 
     def create_if_absent(self, name: str, schema: StructType) -> None:
         """Create an empty table. An existing one keeps its schema and rows."""
@@ -73,8 +77,9 @@ class Store:
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table, schema included, and return the stored rows."""
-        df.write.saveAsTable(self._catalog_name(name), "parquet", "overwrite", path=self._table_path(name))
-        return self.read(name)
+        folder = files.replaceable(self.spark, self._table_path(name))
+        df.write.saveAsTable(self._catalog_name(name), "parquet", "overwrite", path=folder)
+        return self._current(name)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows by column name, all or none. Columns that they lack are null; others are an error."""

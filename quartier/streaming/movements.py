@@ -27,7 +27,7 @@ _SESSION_SCHEMA = f"id_client string, session_id bigint, opening {_MOVEMENT}, cl
 def track_addresses(movements: DataFrame, best_match: BestMatch, store: Store) -> DataFrame:
     """Keep a ``ClientRegister`` up with a stream of movements, and return the current clients."""
     register = ClientRegister(store, best_match)
-    catch_up(movements.writeStream.foreachBatch(register.merge), store, "clients")
+    catch_up(movements.writeStream.foreachBatch(lambda batch, _: register.merge(batch)), store, "clients")
     return register.clients().selectExpr(
         "id_client", "last_mvt_id AS mvt_id", "event_ts", "cp", "ville", "c_qualite_iris", "codgeo"
     )

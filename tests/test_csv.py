@@ -10,15 +10,25 @@ import pytest
 
 from quartier import Store, ingest_folder
 from quartier.plans import ingestion, ingestion_sql
-from quartier.sources import drop_folder, files, ingest
+from quartier.sources import csv_reader, drop_folder, files, ingest
 from quartier.sources.archive import restore_folder
 from quartier.sources.csv_export import read_csv, write_csv
-from quartier.sources.csv_reader import read_records
 from quartier.sources.drop_folder import inspect_folder
 from tests import odd_tables
 from tests.compare import assert_same_rows, run_sql
 
-SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": 257, "spark.sql.files.openCostInBytes": 0}
+
+@pytest.fixture
+def in_blocks(configure, monkeypatch):
+    """Makes every file count as large, and cuts it every 257 bytes."""
+    monkeypatch.setattr(csv_reader, "SMALL_FILE_BYTES", -1)
+    configure({"spark.sql.files.maxPartitionBytes": 257, "spark.sql.files.openCostInBytes": 0})
+
+
+@pytest.fixture(params=["whole", "in_blocks"])
+def either_way(request):
+    if request.param == "in_blocks":
+        request.getfixturevalue("in_blocks")
 
 
 @pytest.fixture
@@ -41,7 +51,7 @@ def awkward_texts(draw: random.Random, count: int) -> list[str]:
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_file_cut_into_many_blocks_is_read_whole_and_in_order(spark, configure, drop, line_end):
+def test_a_file_is_read_completely_and_in_order(spark, either_way, drop, line_end):
     draw = random.Random(line_end)
     rows = [awkward_texts(draw, 3) for _ in range(300)]
     rows[100][1] = "a field that spans many blocks\n" * 60
@@ -49,15 +59,19 @@ def test_a_file_cut_into_many_blocks_is_read_whole_and_in_order(spark, configure
     for row in rows:
         csv.writer(record := io.StringIO()).writerow(row)
         lines += [record.getvalue().removesuffix("\r\n"), *[""] * (draw.random() < 0.1)]
-    configure(SMALL_BLOCKS)
     (file,) = inspect_folder(spark, drop({"t.csv": line_end.join(lines)}))
     assert (file.error, file.stored_names) == (None, ["a", "b", "c"])
     assert sorted(file.text_rows().collect()) == [(number, *row) for number, row in enumerate(rows, start=1)]
 
 
-def test_a_runaway_quote_is_not_gathered(spark, drop):
+def test_a_lone_text_at_the_end_of_a_long_file_decides_the_type(spark, drop):
+    (file,) = inspect_folder(spark, drop({"t.csv": "floor\n" + "1234567\n" * 400_000 + "5F\n"}))
+    assert (file.n_rows, file.columns[0].sql_type) == (400_001, "VARCHAR(255)")
+
+
+def test_a_runaway_quote_is_not_gathered(spark, in_blocks, drop):
     folder = drop({"t.csv": 'a\n"short\none"\n"' + "line\n" * 100 + '"\nlast\n'})
-    records = read_records(spark, [f"{folder}/t.csv"], max_record_bytes=100)
+    records = csv_reader.CsvRecords(spark, csv_reader.list_csv_files(spark, folder), max_record_bytes=100).of_file(0)
     assert [row.text for row in records.orderBy("record_no").collect()] == ["a", '"short\none"', None, "last"]
 
 
@@ -75,7 +89,7 @@ def test_types_are_inferred_from_all_values_and_widened(spark, drop):
     ]
 
 
-def test_bad_files_are_reported_and_stop_no_other(spark, drop):
+def test_bad_files_are_reported_and_stop_no_other(spark, either_way, drop):
     faults = {
         "wide.csv": ("a\n1\n1,2\n", "record 2 has more fields"),
         "cut.csv": ('a\n1\n"x', "record 2 has an unclosed quote"),
@@ -95,7 +109,7 @@ def test_bad_files_are_reported_and_stop_no_other(spark, drop):
 
 def test_a_file_that_vanishes_stops_no_other(spark, drop, monkeypatch):
     folder = drop({"kept.csv": "a\n1\n"})
-    listing = [files.Entry(name, f"{folder}/{name}", False, 0) for name in ("gone.csv", "kept.csv")]
+    listing = [files.Entry(name, f"{folder}/{name}", False, 4, 0) for name in ("gone.csv", "kept.csv")]
     monkeypatch.setattr(drop_folder, "list_csv_files", lambda *_: listing)
     gone, kept = inspect_folder(spark, folder)
     assert gone.error and (kept.error, kept.n_rows) == (None, 1)
@@ -161,3 +175,10 @@ def test_an_export_survives_both_readers_and_replaces_the_last(spark, table, tmp
         with path.open(encoding="utf-8", newline="") as handle:
             by_python += [(row["first"], int(row["number"]), row["last"]) for row in csv.DictReader(handle)]
     assert sorted(by_python, key=lambda row: row[1]) == [(a or "", n, b or "") for a, n, b in rows]
+
+
+def test_an_export_does_not_replace_other_files(spark, drop):
+    folder = drop({"notes.txt": "keep me"})
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), folder)
+    assert Path(folder, "notes.txt").exists()

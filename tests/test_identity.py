@@ -84,7 +84,7 @@ def test_near_duplicates_at_one_crowded_address_with_many_copies(table):
     names += [name[:-1] for name in names[:100]] + [names[0]] * 600
     rows = [(n, name, "", address, 1000, None, None, None, None) for n, name in enumerate(names)]
     true = similar_pairs((n, 1000, name + address) for n, name in enumerate(names))
-    assert_finds_nearly_all(near_duplicates(table(PERSON_SCHEMA, *rows)).collect(), true)
+    assert_finds_nearly_all(near_duplicates(table(PERSON_SCHEMA, *rows), crowded_band=100).collect(), true)
 
 
 def families(draw: random.Random, n_people: int) -> list[list]:

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quartier.operators import joins
-from quartier.operators.ordering import with_running_counts
+from quartier.operators.ordering import stored_place, with_running_counts, with_stored_position
 from quartier.plans import audits, customer_base, demographics, enrichment, geocoding, identity, movements, sheets
+from quartier.sources.scratch import materialize
 from tests.compare import assert_same_rows, run_sql
 from tests.sql_pairs import JOBS
 
@@ -97,12 +98,21 @@ def test_left_join_with_hot_partners_equals_the_plain_join(spark, configure):
         assert_same_rows(joins.left_join_many(rows, partners, "key", hot_rows), plain)
 
 
-def test_running_counts_cross_slices_and_restart_per_group(spark, configure):
+def test_running_counts_cross_slices(spark, configure):
     configure(NOTHING_IS_SMALL)
-    rows = spark.range(1000).selectExpr("id", "if(id % 10 = 0, 'few', 'many') AS part")
-    counted = with_running_counts(rows, [F.desc("id")], {"pos": F.lit(1), "sum": F.col("id")}, within="part").collect()
-    for part in ("few", "many"):
-        found = sorted((row for row in counted if row.part == part), key=lambda row: -row.id)
-        assert [row.pos for row in found] == list(range(1, len(found) + 1))
-        assert [row.sum for row in found] == list(accumulate(row.id for row in found))
-        assert {row.final_sum for row in found} == {found[-1].sum}
+    counted = with_running_counts(spark.range(1000), [F.desc("id")], {"pos": F.lit(1), "sum": F.col("id")})
+    found = sorted(counted.collect(), reverse=True)
+    assert [row.pos for row in found] == list(range(1, 1001))
+    assert [row.sum for row in found] == list(accumulate(row.id for row in found))
+    assert {row.final_sum for row in found} == {found[-1].sum}
+
+
+def test_stored_positions_cross_files_and_restart_per_table(spark, configure):
+    configure(NOTHING_IS_SMALL | {"spark.sql.files.maxRecordsPerFile": 30})
+    sizes = {"few": 3, "many": 1000}
+    few, many = (
+        materialize(spark.range(size).orderBy(F.desc("id")), name).select("id", F.lit(name), stored_place())
+        for name, size in sizes.items()
+    )
+    found = with_stored_position(few.union(many).toDF("id", "name", "place"), "name", "place").collect()
+    assert len(found) == 1003 and all(row.pos == sizes[row.name] - row.id for row in found)
