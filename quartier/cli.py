@@ -6,6 +6,7 @@ import argparse
 import importlib
 import inspect
 import logging
+import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -13,13 +14,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 import quartier
-from quartier.plans.enrichment import enrich_folder, enrichment_of
+from quartier.plans.enrichment import enrich_folder, enrichment_of, publish_results
 from quartier.session import session_builder
+from quartier.sources.database import Database
 from quartier.sources.ingest import FAILED, ingest_folder
 from quartier.sources.store import Store
 from quartier.sources.tables import TABLE_NAMES, Tables
 
 _JOB_PACKAGES = ("quartier.plans.", "quartier.streaming.")
+_LOGIN_VARIABLES = {"user": "QUARTIER_DB_USER", "password": "QUARTIER_DB_PASSWORD"}
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -65,6 +68,12 @@ def _enrich(args: argparse.Namespace) -> int:
     return 0
 
 
+def _publish(args: argparse.Namespace) -> int:
+    login = {name: os.environ[variable] for name, variable in _LOGIN_VARIABLES.items() if variable in os.environ}
+    publish_results(Store(_session(), args.output), Database(args.url, login))
+    return 0
+
+
 def _job(args: argparse.Namespace) -> int:
     job = available_jobs()[args.name]
     if args.output and "output" not in inspect.signature(job).parameters:
@@ -95,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "load a folder of CSV files, enrich its customers and publish the reports")
     ingest = command("ingest", _ingest, "load a folder of CSV files into typed tables")
     enrich = command("enrich", _enrich, "enrich the customers of a Parquet data folder and publish the reports")
+    publish = command("publish", _publish, "copy a store's three enriched tables to a relational database")
     job = command("job", _job, "run one ready-made job on a Parquet data folder")
     command("jobs", _list_jobs, "list the ready-made jobs")
 
@@ -103,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("folder", help="the folder of CSV files")
     for added in (enrich, job):
         added.add_argument("data_dir", help="the folder of Parquet tables")
-    for added in (run, ingest, enrich):
+    for added in (run, ingest, enrich, publish):
         added.add_argument("output", help="the location of the store")
     for added in (run, enrich):
         added.add_argument("--year", type=int, default=date.today().year, help="the year to which ages refer")
@@ -113,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     ingest.add_argument("--replace", action="store_true", help="replace the tables instead of appending to them")
     enrich.add_argument("--resume", action="store_true", help="keep the stages that the last run finished")
+    publish.add_argument("url", help=f"the JDBC URL; the login is in {' and '.join(_LOGIN_VARIABLES.values())}")
     job.add_argument("--output", help="the location of the store, for a job that keeps one")
     job.add_argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
     return parser

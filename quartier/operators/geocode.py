@@ -121,12 +121,7 @@ def join_iris(located: DataFrame, neighbourhoods: DataFrame, roles: Roles = STAN
     return keyed.join(broadcast_if_small(labels), same_place, "left").drop("_commune", "_locality", "iris_key")
 
 
-def with_all_matches(
-    customers: DataFrame, postcodes: DataFrame, neighbourhoods: DataFrame, roles: Roles = STANDARD_ROLES
-) -> DataFrame:
-    """Add ``GEOCODE_COLUMNS`` to the columns as they are, with one row per combination of matches."""
-    located = join_commune(customers.drop("code_iris", *GEOCODE_COLUMNS), postcodes, roles)
-    matched = join_iris(located, neighbourhoods, roles)
+def _with_area_codes(matched: DataFrame) -> DataFrame:
     c_iris = geo.iris_suffix("code_iris")
     return matched.withColumns(
         {
@@ -137,6 +132,14 @@ def with_all_matches(
     ).drop("code_iris")
 
 
+def with_all_matches(
+    customers: DataFrame, postcodes: DataFrame, neighbourhoods: DataFrame, roles: Roles = STANDARD_ROLES
+) -> DataFrame:
+    """Add ``GEOCODE_COLUMNS`` to the columns as they are, with one row per combination of matches."""
+    located = join_commune(customers.drop("code_iris", *GEOCODE_COLUMNS), postcodes, roles)
+    return _with_area_codes(join_iris(located, neighbourhoods, roles))
+
+
 def geocode(
     customers: DataFrame,
     postcodes: DataFrame,
@@ -251,3 +254,9 @@ class BestMatch:
             F.col("_n"),
         )
         return chosen.withColumns(dict(zip(BEST_MATCH_COLUMNS, values))).drop("_best", "_n")
+
+    def within_commune(self, addresses: DataFrame) -> DataFrame:
+        """Add ``c_iris``, ``c_qualite_iris`` and ``codgeo`` to rows whose ``c_insee`` was found some other way."""
+        same_place = F.expr("c_insee <=> _label_commune AND _locality = _label_key")
+        matched = addresses.withColumn("_locality", locality_key("lieu_dit")).join(self._labels, same_place, "left")
+        return _with_area_codes(matched.selectExpr(*map(quoted, addresses.columns), "_label.code_iris"))

@@ -5,13 +5,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartier.functions import geo
 from quartier.functions.base import or_unknown, ratio
-from quartier.functions.text import NO_TOWN, locality_key, loose_key, town_key
-from quartier.operators.geocode import keyed_communes
+from quartier.functions.text import NO_TOWN, locality_key, loose_key, place_key, town_key
+from quartier.operators.geocode import BestMatch, keyed_communes
 from quartier.operators.joins import join_summary, look_up
 from quartier.operators.ordering import with_running_counts
 from quartier.sources.scratch import materialize
@@ -20,7 +20,7 @@ from quartier.sources.scratch import materialize
 GRADE_COUNTS = {"n_iris": geo.GRADE_IRIS, "n_commune_only": geo.GRADE_COMMUNE, "n_unmatched": geo.GRADE_UNMATCHED}
 
 
-def count_grades() -> list:
+def count_grades() -> list[Column]:
     """The aggregates of ``GRADE_COUNTS``."""
     return [F.expr(f"count_if(c_qualite_iris = {grade}) AS {name}") for name, grade in GRADE_COUNTS.items()]
 
@@ -35,7 +35,7 @@ def match_rates(located: DataFrame) -> DataFrame:
 
 
 def _unmatched_pairs(located: DataFrame) -> DataFrame:
-    unmatched = located.where(F.col("c_qualite_iris") == geo.GRADE_UNMATCHED)
+    unmatched = located.where("c_insee IS NULL")
     return unmatched.groupBy("cp", town_key("ville").alias("town_key")).agg(F.count("*").alias("n_customers"))
 
 
@@ -131,6 +131,40 @@ def iris_from_street(located: DataFrame) -> DataFrame:
     )
 
 
+def repair_geocodes(located: DataFrame, postcodes: DataFrame, best_match: BestMatch) -> DataFrame:
+    """Each customer's geocode after all the repairs, with the ``commune_method`` and ``iris_method`` behind it.
+
+    The commune comes from ``with_fallback_commune``, or else from the nearest name. The locality is then
+    looked up in that commune, and whoever still has no neighbourhood gets that of their street.
+    """
+    street = ("type_voie_long", "lib_voie")
+    rows = with_fallback_commune(located.select("id", "cp", "ville", "lieu_dit", *street, "c_insee"), postcodes)
+    rows = materialize(rows, "communes")
+    respelt = nearest_town_names(rows, postcodes).selectExpr("cp", "town_key", "c_insee AS nearest")
+    rows = join_summary(rows.withColumn("town_key", place_key("ville")), respelt, ["cp", "town_key"])
+    communes = rows.selectExpr(
+        "id",
+        "lieu_dit",
+        *street,
+        "coalesce(c_insee, nearest) AS c_insee",
+        "if(c_insee IS NULL AND nearest IS NOT NULL, 'nearest_name', method) AS commune_method",
+    )
+    by_locality = materialize(best_match.within_commune(communes), "localities")
+    by_street = iris_from_street(by_locality).selectExpr("id", "c_iris AS voted")
+    iris_method = (
+        F.when(F.col("c_qualite_iris") == geo.GRADE_IRIS, "locality")
+        .when(F.isnotnull("voted"), "street")
+        .otherwise("none")
+    )
+    return by_locality.join(by_street, "id", "left").select(
+        "id",
+        "c_insee",
+        "commune_method",
+        geo.area_code("c_insee", F.coalesce("voted", "c_iris")).alias("codgeo"),
+        iris_method.alias("iris_method"),
+    )
+
+
 def geocode_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The customers whose area or grade differs between two geocodings, and whether they gained or lost."""
     old = before.selectExpr("id", "codgeo AS old_codgeo", "c_qualite_iris AS old_grade")

@@ -9,7 +9,7 @@ from quartier.functions import geo
 from quartier.functions.base import or_unknown, utc_month
 from quartier.operators.areas import area_indicators
 from quartier.operators.geocode import BestMatch
-from quartier.operators.joins import look_up
+from quartier.operators.joins import balanced, look_up
 from quartier.operators.ordering import SLICE, in_slices
 
 # The mvt_type of a movement that closes a client. Any other, null included, states the client's details.
@@ -49,7 +49,7 @@ def address_spells(movements: DataFrame, best_match: BestMatch) -> DataFrame:
     slice can reach beyond it, and only those are then brought together.
     """
     is_open = ~is_closure()
-    stays = best_match(movements.where("id_client IS NOT NULL")).select(
+    stays = best_match(balanced(movements, "mvt_id").where("id_client IS NOT NULL")).select(
         "id_client",
         F.col("event_ts").alias("valid_from"),
         F.col("mvt_id").alias("first_mvt_id"),

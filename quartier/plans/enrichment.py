@@ -19,6 +19,7 @@ from quartier.operators.demographics import GEOCODE_LINK_COLUMNS, AgeSexOptions
 from quartier.operators.geocode import STANDARD_ROLES, geocode
 from quartier.operators.joins import balanced
 from quartier.plans.inputs import DATA_YEAR, Inputs
+from quartier.sources.database import Database
 from quartier.sources.ingest import LOADED, ingest_folder
 from quartier.sources.literal import literal_table
 from quartier.sources.run_log import RunLog
@@ -173,6 +174,12 @@ def enrich_folder(
     return enrichment.all_reports()
 
 
+def publish_results(store: Store, database: Database) -> None:
+    """Replace the three enriched tables of a relational database with those of a store."""
+    for table in (GEOCODED_TABLE, AGE_SEX_TABLE, AREA_PROFILE_TABLE):
+        database.replace(table, store.read(table))
+
+
 def enrichment_of(
     spark: SparkSession, data_dir: str, output: str | None = None, current_year: int = DATA_YEAR
 ) -> Enrichment:

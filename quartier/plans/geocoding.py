@@ -82,6 +82,12 @@ def iris_from_street(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocode_repair.iris_from_street(Inputs.in_folder(spark, data_dir).located())
 
 
+def geocode_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's geocode after loose rules, nearest names and street votes, with the method that gave it."""
+    inputs = Inputs.in_folder(spark, data_dir)
+    return geocode_repair.repair_geocodes(inputs.located(), inputs.postcodes, inputs.best_match)
+
+
 def match_rate_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full, commune-only, failed and ambiguous matches per postal dept."""
     return geocode_repair.match_rates(Inputs.in_folder(spark, data_dir).located())

@@ -46,10 +46,12 @@ JOIN {COMMUNES} r ON r.code_postal = t.cp
 WHERE nom_de_la_commune IS NOT NULL AND c_insee IS NOT NULL AND distance <= 2
 QUALIFY row_number() OVER (PARTITION BY cp, t.town_key ORDER BY distance, r.id) = 1"""
 
-NEIGHBOURHOODS_BY_STREET = f"""
+
+def _street_votes(located: str) -> str:
+    return f"""
 WITH residents AS (
     SELECT *, [c_insee, {place_key("type_voie_long")}, {place_key("lib_voie")}] AS street
-    FROM {LOCATED} WHERE lib_voie <> ''),
+    FROM {located} WHERE lib_voie <> ''),
 winners AS (
     SELECT street, c_iris, count(*) AS n_votes, count(*) / sum(count(*)) OVER (PARTITION BY street) AS vote_share
     FROM residents WHERE c_qualite_iris = 1 GROUP BY street, c_iris
@@ -57,6 +59,24 @@ winners AS (
 SELECT id, c_insee, w.c_iris, c_insee || w.c_iris AS codgeo, n_votes, vote_share
 FROM residents JOIN winners w USING (street) WHERE c_qualite_iris = 2"""
 
+
+NEIGHBOURHOODS_BY_STREET = _street_votes(LOCATED)
+
+REPAIRED_GEOCODES = f"""
+WITH placed AS (
+    SELECT t.id, locality_key, type_voie_long, lib_voie, coalesce(f.c_insee, n.c_insee) AS c_insee,
+           if(method = 'none' AND n.c_insee IS NOT NULL, 'nearest_name', method) AS commune_method
+    FROM {LOCATED} t JOIN ({FALLBACK_COMMUNES}) f USING (id)
+    LEFT JOIN ({NEAREST_TOWN_NAMES}) n ON n.cp = t.cp AND n.town_key = if(ville IS NULL, NULL, t.town_key)),
+by_locality AS (
+    SELECT p.*, coalesce(right(code_iris, 4), '0000') AS c_iris,
+           CASE WHEN c_insee IS NULL THEN 8 WHEN code_iris IS NULL THEN 2 ELSE 1 END AS c_qualite_iris
+    FROM placed p LEFT JOIN ref_iris i ON c_insee IS NOT DISTINCT FROM depcom AND locality_key = {place_key("lib_iris")}
+    QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY c_qualite_iris, i.id) = 1)
+SELECT id, l.c_insee, commune_method, concat(l.c_insee, coalesce(v.c_iris, l.c_iris)) AS codgeo,
+       CASE WHEN c_qualite_iris = 1 THEN 'locality' WHEN v.c_iris IS NULL THEN 'none' ELSE 'street' END AS iris_method
+FROM by_locality l LEFT JOIN ({_street_votes("by_locality")}) v USING (id)"""
+
 GRADE_COUNTS = """count(*) FILTER (c_qualite_iris = 1) AS n_iris, count(*) FILTER (c_qualite_iris = 2) AS n_commune_only,
        count(*) FILTER (c_qualite_iris = 8) AS n_unmatched"""
 

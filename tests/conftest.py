@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -60,6 +61,13 @@ def empty_dir(tmp_path_factory, small_dir) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("empty"), small_dir, {})
 
 
+@pytest.fixture
+def database_url(spark, tmp_path) -> str:
+    """A new Derby database inside the tests' own JVM; no server is started."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the end of the test."""

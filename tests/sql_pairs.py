@@ -53,6 +53,7 @@ JOBS = [
     (geocoding.geocode_fallback, geocoding_sql.FALLBACK_COMMUNES),
     (geocoding.town_fuzzy_match, geocoding_sql.NEAREST_TOWN_NAMES),
     (geocoding.iris_from_street, geocoding_sql.NEIGHBOURHOODS_BY_STREET),
+    (geocoding.geocode_repaired, geocoding_sql.REPAIRED_GEOCODES),
     (geocoding.match_rate_by_dept, geocoding_sql.MATCH_RATES),
     (geocoding.unmatched_towns, geocoding_sql.UNMATCHED_TOWNS),
     (demographics.area_mean_age, demographics_sql.AREA_AGES),

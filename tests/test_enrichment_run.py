@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from quartier import Store, enrich_folder
+from quartier import Database, Store, enrich_folder
 from quartier.cli import main
 from quartier.operators import reports
 from quartier.operators.census import BAND_AGES
@@ -31,16 +31,18 @@ def write_folder(folder: Path, contents: dict[str, str]) -> str:
     return str(folder)
 
 
-def test_a_folder_of_csv_files_becomes_all_tables_and_a_rerun_doubles_nothing(spark, tmp_path):
+def test_a_folder_of_csv_files_becomes_all_tables_and_a_rerun_doubles_nothing(spark, tmp_path, database_url):
     folder, output = write_folder(tmp_path / "drop", CSV_FILES), str(tmp_path / "out")
     first = enrich_folder(spark, folder, output, 2024, customers="clients").toArrow()
     assert main(["run", folder, output, "--year", "2024", "--table", "customers=clients"]) == 0
+    assert main(["publish", output, database_url]) == 0
 
     store = Store(spark, output)
     assert sum(store.read(report).count() for report in ("geocode_report", "age_report", "area_report")) == first.num_rows
     assert Store(spark, store.path("loaded")).read("clients").count() == 2
     for name in (enrichment.GEOCODED_TABLE, enrichment.AGE_SEX_TABLE, enrichment.AREA_PROFILE_TABLE):
         assert_same_rows(read_csv(spark, store.path("csv", name), store.read(name).schema), store.read(name))
+        assert_same_rows(Database(database_url).read(spark, name), store.read(name))
     for name, sheet in (reports.GEOCODE_SHEETS | reports.AGE_SHEETS | reports.AREA_SHEETS).items():
         detail = store.read(f"{name}_detail")
         assert store.exists(name) and tuple(detail.columns) == sheet.detail and detail.count() == 2

@@ -1,6 +1,5 @@
 """The store, keyed tables, scratch space and JDBC."""
 
-import uuid
 from types import SimpleNamespace
 
 import pytest
@@ -88,10 +87,8 @@ def test_tables_can_be_given_other_names(spark, small_dir):
         Tables.in_folder(spark, small_dir, custmers="x")
 
 
-def test_database_replace_append_and_split_read(spark, table, tmp_path):
-    # Derby runs inside the test's own JVM; no server is started.
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database = Database(f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true", max_connections=3)
+def test_database_replace_append_and_split_read(spark, table, database_url):
+    database = Database(database_url, max_connections=3)
     rows = [(1, "007"), (1, "007"), (None, ""), (50, None), (900, "é  "), (-4, "x" * 5000)]
     database.replace("t", table("obsolete int", (1,)))
     for _ in range(2):
