@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 import quartier
 from quartier.plans.enrichment import enrich_folder, enrichment_of, publish_results
-from quartier.session import session_builder
 from quartier.sources.database import Database
 from quartier.sources.ingest import FAILED, ingest_folder
 from quartier.sources.store import Store
 from quartier.sources.tables import TABLE_NAMES, Tables
+from quartier.toolkit.session import session_builder
 
 _JOB_PACKAGES = ("quartier.plans.", "quartier.streaming.")
 _LOGIN_VARIABLES = {"user": "QUARTIER_DB_USER", "password": "QUARTIER_DB_PASSWORD"}
@@ -52,7 +52,8 @@ def _table_binding(text: str) -> tuple[str, str]:
 def _run(args: argparse.Namespace) -> int:
     spark, names = _session(), dict(args.table)
     lookups = Tables.in_folder(spark, args.lookups, **names) if args.lookups else None
-    enrich_folder(spark, args.folder, args.output, args.year, lookups, **names).groupBy("sheet").count().show(truncate=False)
+    rows = enrich_folder(spark, args.folder, args.output, args.year, lookups, **names)
+    rows.groupBy("sheet").count().orderBy("sheet").show(truncate=False)
     return 0
 
 

@@ -11,8 +11,8 @@ from quartier.functions.text import pooled_name
 from quartier.models.regression import fit_linear
 from quartier.operators.census import ADULT_BANDS, BAND_AGES, adult_counts
 from quartier.operators.first_names import with_band_chances
-from quartier.operators.joins import join_summary, look_up
-from quartier.sources.scratch import materialize
+from quartier.toolkit.joins import join_summary, look_up
+from quartier.toolkit.scratch import materialize
 
 # The expected adult age given both name and area, given the name alone and given the area alone. The last
 # two get their own coefficients where they have to stand in for the first.
@@ -56,7 +56,11 @@ def predict_ages(
         F.when(~held_out, person.plausible_age("age_declare")).alias("known_age"),
     )
     rows = look_up(with_band_chances(rows, first_names, census, current_year), adult_counts(census), "codgeo")
-    features = {"by_both": _mean_adult_age("band_chances"), "by_area": _mean_adult_age("adults"), "name": pooled_name("prenom")}
+    features = {
+        "by_both": _mean_adult_age("band_chances"),
+        "by_area": _mean_adult_age("adults"),
+        "name": pooled_name("prenom"),
+    }
     rows = materialize(rows.withColumns(features).drop("band_chances", "adults", "prenom", "codgeo"), "age-features")
 
     model = fit_linear(rows, F.col("known_age"), FEATURES)
@@ -66,9 +70,8 @@ def predict_ages(
         .groupBy("name")
         .agg(F.expr(f"sum(known_age - fitted) / (count(*) + {NAME_PRIOR_WEIGHT}) AS correction"))
     )
+    corrected = F.expr(f"least(greatest(fitted + coalesce(correction, 0), {person.MIN_AGE}), {person.MAX_AGE})")
+    baseline = F.coalesce("e_age", rows.agg(F.avg("known_age")).scalar())
     return join_summary(rows, corrections, "name").select(
-        "id",
-        "held_out",
-        F.coalesce("e_age", rows.agg(F.avg("known_age")).scalar()).alias("baseline_age"),
-        F.expr(f"least(greatest(fitted + coalesce(correction, 0), {person.MIN_AGE}), {person.MAX_AGE}) AS predicted_age"),
+        "id", "held_out", baseline.alias("baseline_age"), corrected.alias("predicted_age")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quartier.models.regression import LinearModel, fit_linear, is_held_out
 from quartier.operators.areas import area_indicators, with_customer_counts
 from quartier.operators.census import inhabited_areas
-from quartier.sources.scratch import materialize
+from quartier.toolkit.scratch import materialize
 
 # The indicators of income, households, education and housing by which areas resemble each other.
 LIKENESS_INDICATORS = ("rev", "tx_seul", "tx_fammono", "tx_coupaenf", "et_niv2", "propr", "locat_hlm", "h_ind")
@@ -66,7 +66,8 @@ def segment_areas(points: DataFrame, n_segments: int = 6) -> DataFrame:
 def impute_income(indicators: DataFrame) -> DataFrame:
     """Each area's income ``rev`` as predicted from its other indicators, and ``rev_filled`` without gaps."""
     features = [name for name in _indicator_names(indicators) if name not in INCOME_INDICATORS]
-    areas = materialize(area_indicators(indicators, ["id", "rev", *features]).withColumn("held_out", is_held_out()), "areas")
+    areas = area_indicators(indicators, ["id", "rev", *features])
+    areas = materialize(areas.withColumn("held_out", is_held_out()), "areas")
     model = fit_linear(areas.where("NOT held_out"), F.col("rev"), features) or LinearModel(0.0)
     predicted = areas.select("codgeo", "held_out", "rev", model.prediction().alias("predicted_rev"))
     return predicted.withColumn("rev_filled", F.coalesce(F.col("rev").cast("double"), "predicted_rev"))
@@ -78,7 +79,9 @@ def predict_demand(located: DataFrame, indicators: DataFrame, census: DataFrame)
     Customers per inhabitant are a Poisson regression on the indicators.
     """
     features = _indicator_names(indicators)
-    inhabited = inhabited_areas(census).selectExpr("codgeo", "double(population) AS population", "ln(population) AS exposure")
+    inhabited = inhabited_areas(census).selectExpr(
+        "codgeo", "double(population) AS population", "ln(population) AS exposure"
+    )
     areas = area_indicators(indicators, ["id", *features]).join(inhabited, "codgeo")
     areas = materialize(with_customer_counts(areas, located).withColumn("held_out", is_held_out()), "areas")
 
@@ -88,4 +91,6 @@ def predict_demand(located: DataFrame, indicators: DataFrame, census: DataFrame)
     else:
         model = fit_linear(training, F.col("n_customers"), features, family="poisson", offsetCol="exposure", tol=1e-4)
     rate = F.exp(F.least(F.greatest(model.prediction(), F.lit(-20.0)), F.lit(20.0)))
-    return areas.select("codgeo", "held_out", "population", "n_customers", (rate * F.col("population")).alias("predicted_customers"))
+    return areas.select(
+        "codgeo", "held_out", "population", "n_customers", (rate * F.col("population")).alias("predicted_customers")
+    )

@@ -12,9 +12,9 @@ from quartier.functions.base import ratio
 from quartier.functions.text import pooled_name
 from quartier.operators.aggregates import value_counts
 from quartier.operators.first_names import BIRTH_YEARS, pooled_births
-from quartier.operators.joins import look_up
-from quartier.sources.literal import literal_table
-from quartier.sources.scratch import materialize
+from quartier.toolkit.joins import look_up
+from quartier.toolkit.literal import literal_table
+from quartier.toolkit.scratch import materialize
 
 # Up to this many names, 40 MB of rates, the iterations run in memory. Beyond it each is a Spark job.
 MAX_NAMES_IN_MEMORY = 50_000
@@ -27,7 +27,8 @@ def _name_rates(customers: DataFrame, first_names: DataFrame) -> DataFrame:
     births = pooled_births(first_names)
     yearly = look_up(births, births.groupBy("year").agg(F.sum("births").alias("all_births")), "year")
     by_year = F.map_from_entries(F.collect_list(F.struct("year", ratio("births", "all_births"))))
-    bearers = value_counts(customers, "prenom").groupBy(pooled_name("prenom").alias("name")).agg(F.sum("counts").alias("bearers"))
+    spellings = value_counts(customers, "prenom")
+    bearers = spellings.groupBy(pooled_name("prenom").alias("name")).agg(F.sum("counts").alias("bearers"))
     years = f"sequence({BIRTH_YEARS[0]}, {BIRTH_YEARS[-1]})"
     return (
         yearly.groupBy("name")
@@ -47,7 +48,9 @@ def _step_in_memory(names: DataFrame) -> Step:
 def _step_on_spark(names: DataFrame) -> Step:
     def step(shares: np.ndarray) -> np.ndarray:
         weighed = names.withColumn("weights", F.zip_with("rates", F.lit(shares), lambda rate, share: rate * share))
-        scaled = weighed.selectExpr("weights", "bearers / aggregate(weights, 0D, (sum, weight) -> sum + weight) AS scale")
+        scaled = weighed.selectExpr(
+            "weights", "bearers / aggregate(weights, 0D, (sum, weight) -> sum + weight) AS scale"
+        )
         totals = scaled.select("scale", F.posexplode("weights")).groupBy("pos").agg(F.expr("sum(scale * col)"))
         return np.array([total for _, total in sorted(totals.collect())])
 

@@ -20,12 +20,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartier.concurrency import run_concurrently
 from quartier.functions.contact import PLACEHOLDER_ROWS, mail_key, phone_key
 from quartier.functions.text import bare_key
-from quartier.operators.joins import balanced, join_summary, look_up
-from quartier.sources.literal import literal_table
-from quartier.sources.scratch import materialize
+from quartier.toolkit.concurrency import run_concurrently
+from quartier.toolkit.joins import balanced, join_summary, look_up
+from quartier.toolkit.literal import literal_table
+from quartier.toolkit.scratch import materialize
 
 FIELDS = ("first_name", "surname", "address", "email", "phone")
 _PLACES = range(len(FIELDS))
@@ -89,7 +89,7 @@ def _agreement_keys(rows: DataFrame) -> DataFrame:
     )
 
 
-def exact_counts(at_least: dict[Pattern, int]) -> dict[Pattern, int]:
+def _exact_counts(at_least: dict[Pattern, int]) -> dict[Pattern, int]:
     """From the pairs that agree on at least a set of the comparable fields, to those that agree on just it."""
     counts = dict(at_least)
     for bit in (1 << place for place in _PLACES):
@@ -105,28 +105,38 @@ def _as_bits(patterns: list[Pattern]) -> tuple[np.ndarray, np.ndarray]:
     return bits[:, 1], bits[:, 0] - bits[:, 1]
 
 
+def _agreements(contacts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per contact and pattern, the ``n`` customers who agree on at least its fields, and the first of them."""
+    holders = (
+        _agreement_keys(_also_in(customers, contacts))
+        .groupBy("agreed", "key", F.col("filled").alias("customer_filled"))
+        .agg(F.count("*").alias("n"), F.min("id").alias("customer_id"))
+    )
+    joined = join_summary(_agreement_keys(contacts), holders, ["agreed", "key"], "inner")
+    return joined.selectExpr("id", "filled & customer_filled AS comparable", "agreed", "n", "customer_id")
+
+
+def _count_pairs(agreements: DataFrame, contacts: DataFrame, customers: DataFrame) -> dict[Pattern, int]:
+    """The number of pairs with each pattern. There are at most 243 patterns."""
+    sums = agreements.groupBy("comparable", "agreed").agg(F.sum(F.col("n").cast("decimal(38, 0)")))
+    tallies = (sums, contacts.groupBy("filled").count(), customers.groupBy("filled").count())
+    agreeing, *by_filled = run_concurrently(contacts.sparkSession, [tally.collect for tally in tallies])
+    at_least = Counter({(comparable, agreed): int(n) for comparable, agreed, n in agreeing})
+    for (contact_filled, n_contacts), (customer_filled, n_customers) in product(*by_filled):
+        at_least[contact_filled & customer_filled, 0] += n_contacts * n_customers
+    return _exact_counts(dict(sorted(at_least.items())))
+
+
 class Linkage:
     """Fits the model on two files with the customer columns. ``chances`` holds the learned agreement rates."""
 
     def __init__(self, contacts: DataFrame, customers: DataFrame):
-        self._contacts = contacts
-        left, right = run_concurrently(contacts.sparkSession, [partial(_hashed, contacts), partial(_hashed, customers)])
-        placeholders = _placeholders(right)
-        left, right = _comparable(left, placeholders), _comparable(right, placeholders)
-        holders = _agreement_keys(_also_in(right, left)).groupBy("agreed", "key", F.col("filled").alias("customer_filled"))
-        holders = holders.agg(F.count("*").alias("n"), F.min("id").alias("customer_id"))
-        agreements = join_summary(_agreement_keys(left), holders, ["agreed", "key"], "inner")
-        self._agreements = materialize(
-            agreements.selectExpr("id", "filled & customer_filled AS comparable", "agreed", "n", "customer_id"), "agreements"
-        )
-
-        sums = self._agreements.groupBy("comparable", "agreed").agg(F.sum(F.col("n").cast("decimal(38, 0)")))
-        tallies = (sums, left.groupBy("filled").count(), right.groupBy("filled").count())
-        agreeing, *by_filled = run_concurrently(contacts.sparkSession, [tally.collect for tally in tallies])
-        at_least = Counter({(comparable, agreed): int(n) for comparable, agreed, n in agreeing})
-        for (contact_filled, n_contacts), (customer_filled, n_customers) in product(*by_filled):
-            at_least[contact_filled & customer_filled, 0] += n_contacts * n_customers
-        self.pair_counts = exact_counts(dict(sorted(at_least.items())))
+        hashed = run_concurrently(contacts.sparkSession, [partial(_hashed, contacts), partial(_hashed, customers)])
+        placeholders = _placeholders(hashed[1])
+        contacts, customers = (_comparable(rows, placeholders) for rows in hashed)
+        self._contacts = hashed[0].select("id")
+        self._agreements = materialize(_agreements(contacts, customers), "agreements")
+        self.pair_counts = _count_pairs(self._agreements, contacts, customers)
         self._fit()
 
     def _class_chances(self) -> np.ndarray:
@@ -177,9 +187,8 @@ class Linkage:
         ``n_candidates`` counts the customers who cannot be told from that one. A contact who agrees with
         nobody on anything has no customer and probability 0.
         """
-        best = F.expr(
-            "max_by(struct(customer_id, agrees_on, probability, n), struct(probability, bit_count(agreed), -customer_id))"
-        )
+        merit = F.expr("struct(probability, bit_count(agreed), -customer_id)")
+        best = F.max_by(F.struct("customer_id", "agrees_on", "probability", "n"), merit)
         scored = look_up(self._agreements, self._pattern_table(), ["comparable", "agreed"])
         return self._contacts.join(scored.groupBy("id").agg(best.alias("best")), "id", "left").selectExpr(
             "id",

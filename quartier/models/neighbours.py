@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartier.operators.joins import spread
-from quartier.sources.scratch import materialize
+from quartier.toolkit.joins import spread
+from quartier.toolkit.scratch import materialize
 
 MAX_PIVOTS = 4096
 PROBED_CELLS = 16
@@ -54,10 +54,12 @@ def _search(filed: DataFrame, n_nearest: int) -> DataFrame:
             nearest = np.argsort(squared, axis=1)[:, :kept]
             others.append(places[members[nearest]].ravel())
             distances.append(np.sqrt(np.take_along_axis(squared, nearest, axis=1)).ravel())
-        return pa.table({"place": places.repeat(kept), "other": np.concatenate(others), "distance": np.concatenate(distances)})
+        return pa.table(
+            {"place": places.repeat(kept), "other": np.concatenate(others), "distance": np.concatenate(distances)}
+        )
 
-    probes = filed.select("place", "point", F.posexplode("cells").alias("rank", "cell"))
-    return spread(probes, "cell").groupBy("cell").applyInArrow(search_cell, "place bigint, other bigint, distance double")
+    probes = spread(filed.select("place", "point", F.posexplode("cells").alias("rank", "cell")), "cell")
+    return probes.groupBy("cell").applyInArrow(search_cell, "place bigint, other bigint, distance double")
 
 
 def nearest_neighbours(points: DataFrame, key: str, k: int = 5, probed_cells: int = PROBED_CELLS) -> DataFrame:

@@ -12,9 +12,9 @@ from quartier.functions import geo
 from quartier.functions.base import head_count
 from quartier.operators.census import ADULT_BANDS
 from quartier.operators.first_names import adult_band
-from quartier.operators.joins import first_per_key, look_up
-from quartier.sources.literal import literal_table
-from quartier.sources.scratch import materialize
+from quartier.toolkit.joins import first_per_key, look_up
+from quartier.toolkit.literal import literal_table
+from quartier.toolkit.scratch import materialize
 
 DIMENSIONS = ["band", "sex", "dept"]
 

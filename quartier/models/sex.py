@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from quartier.functions import person
 from quartier.functions.text import pooled_name
-from quartier.operators.joins import look_up
-from quartier.sources.scratch import materialize
+from quartier.toolkit.joins import look_up
+from quartier.toolkit.scratch import materialize
 
 ENDING_LENGTHS = (1, 2, 3)
 
@@ -30,7 +30,8 @@ class SexModel:
     def __init__(self, customers: DataFrame):
         sex = person.declared_sex("sexe")
         declared = customers.where(sex.isNotNull()).groupBy(pooled_name("prenom").alias("_name"))
-        self._names = materialize(declared.agg(F.count_if(sex == "F").alias("_women"), F.count("*").alias("_people")), "names")
+        names = declared.agg(F.count_if(sex == "F").alias("_women"), F.count("*").alias("_people"))
+        self._names = materialize(names, "names")
         # For an ending each name counts once, since an unseen name is more like a rare one than a common one.
         endings = (
             self._names.where("_name IS NOT NULL")

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from quartier.functions import person
 from quartier.operators.areas import area_indicators
 from quartier.operators.census import inhabited_areas
-from quartier.operators.joins import first_per_key, look_up
-from quartier.sources.scratch import materialize
+from quartier.toolkit.joins import first_per_key, look_up
+from quartier.toolkit.scratch import materialize
 
 # The rate columns of each dimension, from the bottom rung to the top.
 LADDERS = {
@@ -56,9 +56,8 @@ def _class_at(score: str, classes: Sequence[str], thresholds: Sequence[float] |
 
 def _national_figures(areas: DataFrame, given: Mapping[str, Sequence[float]]) -> tuple[float | None, dict, dict]:
     """The mean income, and for each dimension its national shares and the thresholds that reproduce them."""
-    means = areas.agg(
-        *(F.expr(f"try_divide(sum({name} * people), sum(if({name} IS NULL, 0, people))) AS {name}") for name in ["rev", *_RATES])
-    ).first()
+    by_people = "try_divide(sum({0} * people), sum(if({0} IS NULL, 0, people))) AS {0}"
+    means = areas.selectExpr(*map(by_people.format, ["rev", *_RATES])).first()
     shares = {}
     for dimension, ladder in LADDERS.items():
         weights = given.get(dimension) or [means[rate] or 0.0 for rate in ladder]
@@ -91,7 +90,9 @@ def class_scores(
     """
     figures = (f"if({name} >= 0, double({name}), NULL) AS {name}" for name in ["rev", *_RATES])
     areas = area_indicators(indicators, ["rev", *_RATES]).join(inhabited_areas(census), "codgeo", "left")
-    areas = materialize(areas.selectExpr("codgeo", "coalesce(bigint(ceil(population)), 0) AS people", *figures), "areas")
+    areas = materialize(
+        areas.selectExpr("codgeo", "coalesce(bigint(ceil(population)), 0) AS people", *figures), "areas"
+    )
     mean_income, shares, limits = _national_figures(areas.where("people > 0"), national_shares or {})
     limits |= thresholds or {}
 

@@ -1 +1 @@
-"""DataFrame transformations. They take their tables as arguments and know nothing of folders or stores."""
+"""DataFrame transformations. They take their tables as arguments, and write nothing but scratch tables."""

@@ -12,8 +12,8 @@ from quartier.functions.base import quoted, ratio
 from quartier.operators.aggregates import value_counts
 from quartier.operators.census import area_ages, inhabited_areas
 from quartier.operators.columns import require_columns
-from quartier.operators.joins import first_per_key, look_up
-from quartier.operators.ordering import with_running_counts
+from quartier.toolkit.joins import first_per_key, look_up
+from quartier.toolkit.ordering import with_running_counts
 
 # The indicators of income, housing, education, occupation and households that describe an area's people.
 PROFILE_INDICATORS = (
@@ -77,7 +77,8 @@ def customers_against_population(
 ) -> DataFrame:
     """Each indicator's mean over customers and over inhabitants, and the first as an index on the second."""
     areas = area_indicators(indicators, columns).join(inhabited_areas(census), "codgeo", "left")
-    values = with_customer_counts(areas, located).unpivot(["n_customers", "population"], list(columns), "indicator", "value")
+    areas = with_customer_counts(areas, located)
+    values = areas.unpivot(["n_customers", "population"], list(columns), "indicator", "value")
 
     def mean_by(weight: str):
         return ratio(F.expr(f"sum(double(value) * {weight})"), F.sum(weight))
@@ -128,7 +129,9 @@ def prospect_areas(located: DataFrame, census: DataFrame, per_dept: int = 5) ->
     shortfall = F.expr("population * dept_customers - n_customers * dept_population")
     return (
         with_customer_counts(areas, located)
-        .withColumns({"dept_customers": F.sum("n_customers").over(dept), "dept_population": F.sum("population").over(dept)})
+        .withColumns(
+            {"dept_customers": F.sum("n_customers").over(dept), "dept_population": F.sum("population").over(dept)}
+        )
         .where("dept_customers > 0")
         .withColumn("pos", F.row_number().over(dept.orderBy(shortfall.desc(), "codgeo")))
         .where(F.col("pos") <= per_dept)

@@ -15,8 +15,8 @@ from quartier.operators.areas import area_indicators, customers_per_area
 from quartier.operators.census import area_ages
 from quartier.operators.first_names import name_ages
 from quartier.operators.geocode import with_all_matches
-from quartier.operators.joins import look_up
-from quartier.sources.scratch import materialize
+from quartier.toolkit.joins import look_up
+from quartier.toolkit.scratch import materialize
 
 
 def repeated_keys(lookup: DataFrame, key_1: ColumnOrName, key_2: ColumnOrName | None = None) -> DataFrame:
@@ -30,13 +30,17 @@ def repeated_keys(lookup: DataFrame, key_1: ColumnOrName, key_2: ColumnOrName |
     )
     return (
         keyed.groupBy("key_1", "key_2")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("n_rows"), F.count_distinct("content").alias("n_variants"))
+        .agg(
+            F.min("id").alias("first_id"), F.count("*").alias("n_rows"), F.count_distinct("content").alias("n_variants")
+        )
         .where("n_rows > 1")
         .select("first_id", "key_1", "key_2", "n_rows", "n_variants")
     )
 
 
-def row_inflation(customers: DataFrame, postcodes: DataFrame, neighbourhoods: DataFrame, indicators: DataFrame) -> DataFrame:
+def row_inflation(
+    customers: DataFrame, postcodes: DataFrame, neighbourhoods: DataFrame, indicators: DataFrame
+) -> DataFrame:
     """The customers that fill several rows of the geocoded, area or age table, with their count in each.
 
     The area and age tables are not built: their rows are counted from the repeats of their join keys.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quartier.functions import geo
 from quartier.functions.base import head_count, ratio
 from quartier.operators.columns import require_columns
-from quartier.operators.joins import first_per_key, look_up
+from quartier.toolkit.joins import first_per_key, look_up
 
 # The census age bands, each with the age that stands for it.
 BAND_AGES = {

@@ -13,7 +13,7 @@ from quartier.functions.base import as_column, quoted
 from quartier.operators.census import with_area_age
 from quartier.operators.columns import require_columns
 from quartier.operators.first_names import with_name_age
-from quartier.operators.joins import join_summary, left_join_many
+from quartier.toolkit.joins import join_summary, left_join_many
 
 # What the estimates need from a geocoded table.
 GEOCODE_LINK_COLUMNS = ("id_client", "c_insee", "c_iris", "c_qualite_iris", "codgeo")

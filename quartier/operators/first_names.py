@@ -9,7 +9,7 @@ from quartier.functions.base import quoted, ratio
 from quartier.functions.text import fold, pooled_name
 from quartier.operators.census import ADULT_BANDS, adult_counts
 from quartier.operators.columns import require_columns, with_column_once
-from quartier.operators.joins import first_per_key, look_up
+from quartier.toolkit.joins import first_per_key, look_up
 
 # The years that the name table covers, in columns n1913 to n2014.
 BIRTH_YEARS = range(1913, 2015)
@@ -102,7 +102,8 @@ def with_band_chances(located: DataFrame, first_names: DataFrame, census: DataFr
     joined = look_up(by_pooled_name(located, name_rates), adult_counts(census), "codgeo")
     scores = [f"_rates[{place}] * adults[{place}]" for place in range(len(ADULT_BANDS))]
     chances = f"if(_total > 0, array({', '.join(f'{score} / _total' for score in scores)}), NULL) AS band_chances"
-    return with_column_once(joined, "_total", F.expr(" + ".join(scores))).selectExpr(*map(quoted, located.columns), chances)
+    totalled = with_column_once(joined, "_total", F.expr(" + ".join(scores)))
+    return totalled.selectExpr(*map(quoted, located.columns), chances)
 
 
 def likeliest_band(scored: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from quartier.functions.base import ColumnOrName, quoted
 from quartier.functions.csv_text import whole_number
 from quartier.functions.text import locality_key, town_key, words
 from quartier.operators.columns import normalize_columns, normalize_name, require_columns
-from quartier.operators.joins import broadcast_if_small
+from quartier.toolkit.joins import broadcast_if_small
 
 GEOCODE_COLUMNS = ("code_postal", "nom_de_la_commune", "c_insee", "c_iris", "c_qualite_iris", "codgeo")
 BEST_MATCH_COLUMNS = ("nom_de_la_commune", "c_insee", "dept", "c_iris", "c_qualite_iris", "codgeo", "n_candidates")
@@ -229,7 +229,9 @@ class BestMatch:
         keys = {"_cp": _postcode(addresses, "cp"), "_town": town_key("ville"), "_locality": locality_key("lieu_dit")}
         offers = {
             "_first": _candidate(F.col("_commune"), F.col("_label")),
-            "_others": F.transform("_rivals", lambda rival: _candidate(rival, F.col("_namesakes")[_map_key(rival["c_insee"])])),
+            "_others": F.transform(
+                "_rivals", lambda rival: _candidate(rival, F.col("_namesakes")[_map_key(rival["c_insee"])])
+            ),
         }
         chosen = (
             addresses.withColumns(keys)

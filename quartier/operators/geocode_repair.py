@@ -12,9 +12,9 @@ from quartier.functions import geo
 from quartier.functions.base import or_unknown, ratio
 from quartier.functions.text import NO_TOWN, locality_key, loose_key, place_key, town_key
 from quartier.operators.geocode import BestMatch, keyed_communes
-from quartier.operators.joins import join_summary, look_up
-from quartier.operators.ordering import with_running_counts
-from quartier.sources.scratch import materialize
+from quartier.toolkit.joins import join_summary, look_up
+from quartier.toolkit.ordering import with_running_counts
+from quartier.toolkit.scratch import materialize
 
 # The column that counts the addresses of each match grade.
 GRADE_COUNTS = {"n_iris": geo.GRADE_IRIS, "n_commune_only": geo.GRADE_COMMUNE, "n_unmatched": geo.GRADE_UNMATCHED}
@@ -89,7 +89,9 @@ def with_fallback_commune(located: DataFrame, postcodes: DataFrame) -> DataFrame
     postcode alone. The last two count only if they point to a single commune.
     """
     communes = keyed_communes(postcodes).where("c_insee IS NOT NULL")
-    communes = communes.select("id", "c_insee", F.col("code_postal").alias("cp"), loose_key("nom_de_la_commune").alias("_loose"))
+    communes = communes.select(
+        "id", "c_insee", F.col("code_postal").alias("cp"), loose_key("nom_de_la_commune").alias("_loose")
+    )
 
     def only_commune(key: str, name: str) -> DataFrame:
         return communes.groupBy(key).agg(F.expr(f"if(min(c_insee) = max(c_insee), min(c_insee), NULL) AS {name}"))

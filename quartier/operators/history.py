@@ -9,8 +9,8 @@ from quartier.functions import geo
 from quartier.functions.base import or_unknown, utc_month
 from quartier.operators.areas import area_indicators
 from quartier.operators.geocode import BestMatch
-from quartier.operators.joins import balanced, look_up
-from quartier.operators.ordering import SLICE, in_slices
+from quartier.toolkit.joins import balanced, look_up
+from quartier.toolkit.ordering import SLICE, in_slices
 
 # The mvt_type of a movement that closes a client. Any other, null included, states the client's details.
 CLOSURE = "S"
@@ -26,7 +26,8 @@ def _join_up(pieces: DataFrame) -> DataFrame:
     A piece whose ``next`` is known has ended, and nothing is joined to its end.
     """
     in_order = Window.partitionBy("id_client", SLICE).orderBy("valid_from", "first_mvt_id")
-    continues = F.lag(F.isnull("next"), 1, False).over(in_order) & F.lag("codgeo").over(in_order).eqNullSafe(F.col("codgeo"))
+    same_area = F.lag("codgeo").over(in_order).eqNullSafe(F.col("codgeo"))
+    continues = same_area & F.lag(F.isnull("next"), 1, False).over(in_order)
     following = F.lead(F.struct("valid_from", "c_insee", "codgeo")).over(in_order)
     return (
         pieces.withColumns({"starts": ~continues, "next": F.coalesce("next", following)})
@@ -63,9 +64,8 @@ def address_spells(movements: DataFrame, best_match: BestMatch) -> DataFrame:
     return (
         _join_up(ends_together)
         .where("codgeo IS NOT NULL")
-        .selectExpr(
-            "first_mvt_id", "id_client", "codgeo", "c_insee", "valid_from", "next.valid_from AS valid_to", "n_movements", "next"
-        )
+        .withColumn("valid_to", F.col("next.valid_from"))
+        .select("first_mvt_id", "id_client", "codgeo", "c_insee", "valid_from", "valid_to", "n_movements", "next")
     )
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from quartier.functions.contact import PLACEHOLDER_ROWS, client_key, mail_key, phone_key
 from quartier.functions.text import bare_key, place_key
 from quartier.operators.columns import with_column_once
-from quartier.operators.components import connected_components
-from quartier.operators.joins import balanced, join_summary
+from quartier.toolkit.components import connected_components
+from quartier.toolkit.joins import balanced, join_summary
 
 CONTACT_COLUMNS = ("civilite", "prenom", "nom", "email", "tel")
 ADDRESS_COLUMNS = ("adresse", "cp", "ville", "codgeo", "c_qualite_iris")
@@ -31,9 +31,10 @@ def golden_records(located: DataFrame) -> DataFrame:
 def households(located: DataFrame) -> DataFrame:
     """One row per commune, street address and surname, with its entries and distinct first names."""
     keys = F.struct(*(bare_key(name).alias(name) for name in ("adresse", "nom", "prenom")))
-    members = with_column_once(located.where("c_insee IS NOT NULL"), "keys", keys).select("id", "c_insee", "codgeo", "keys.*")
     return (
-        members.where("adresse != '' AND nom != ''")
+        with_column_once(located.where("c_insee IS NOT NULL"), "keys", keys)
+        .select("id", "c_insee", "codgeo", "keys.*")
+        .where("adresse != '' AND nom != ''")
         .groupBy("c_insee", "adresse", "nom")
         .agg(
             F.min("id").alias("household_id"),

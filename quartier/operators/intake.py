@@ -8,8 +8,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from quartier.functions import csv_text
 from quartier.operators.columns import with_column_once
-from quartier.operators.joins import look_up
 from quartier.sources.schemas import CUSTOMER_SCHEMA
+from quartier.toolkit.joins import look_up
 
 DELIVERY_PREFIX = "Entree_"
 OK = "ok"
@@ -36,11 +36,13 @@ def judge_records(records: DataFrame, listing: DataFrame, prefix: str = DELIVERY
     """
     deliveries = listing.where(F.col("file_name").startswith(prefix) & F.col("file_name").endswith(".csv"))
     names = F.coalesce(csv_text.split_fields(F.lower("header_line")), F.array())
-    places = (f"int(array_position(names, '{field.name}')) - 1 AS place_of_{field.name}" for field in _customer_fields())
+    places = (
+        f"int(array_position(names, '{field.name}')) - 1 AS place_of_{field.name}" for field in _customer_fields()
+    )
     headers = deliveries.withColumn("names", names).selectExpr("file_id", "file_name", "size(names) AS width", *places)
 
-    filled = records.where(F.trim("record_text") != "")
-    parsed = with_column_once(look_up(filled, headers, "file_id", "inner"), "fields", csv_text.split_fields("record_text"))
+    filled = look_up(records.where(F.trim("record_text") != ""), headers, "file_id", "inner")
+    parsed = with_column_once(filled, "fields", csv_text.split_fields("record_text"))
     verdict = (
         F.when(csv_text.has_odd_quotes("record_text"), "bad_quotes")
         .when(F.expr("size(fields) > width"), "too_many_fields")
@@ -54,7 +56,9 @@ def judge_records(records: DataFrame, listing: DataFrame, prefix: str = DELIVERY
 
 def accepted(judged: DataFrame) -> DataFrame:
     """The good records as typed customer rows, with the file and record that they came from."""
-    values = (csv_text.typed_value(_field(field.name), field.dataType).alias(field.name) for field in _customer_fields())
+    values = (
+        csv_text.typed_value(_field(field.name), field.dataType).alias(field.name) for field in _customer_fields()
+    )
     return judged.where(F.col("verdict") == OK).select("record_id", "file_name", *values)
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from quartier.functions.text import bare_key
 from quartier.operators.columns import with_column_once
-from quartier.operators.joins import balanced, join_summary, look_up, spread
-from quartier.sources.scratch import materialize
+from quartier.toolkit.joins import balanced, join_summary, look_up, spread
+from quartier.toolkit.scratch import materialize
 
 # Shorter texts say too little to be compared.
 MIN_GRAMS = 10
@@ -77,7 +77,9 @@ def _rare_gram_buckets(texts: DataFrame, threshold: float) -> DataFrame:
     of_text = Window.partitionBy("text_id")
     return (
         join_summary(grams, grams.groupBy("bucket").count(), "bucket")
-        .withColumns({"rarity": F.row_number().over(of_text.orderBy("count", "bucket")), "n": F.count("*").over(of_text)})
+        .withColumns(
+            {"rarity": F.row_number().over(of_text.orderBy("count", "bucket")), "n": F.count("*").over(of_text)}
+        )
         .where(f"(n - rarity + 1) / n >= {threshold}D")
         .select(*_SUMMARY, "bucket")
     )

@@ -15,8 +15,8 @@ from quartier.functions import person
 from quartier.functions.base import or_unknown, ratio
 from quartier.operators.areas import with_indicators
 from quartier.operators.demographics import with_estimated_age
-from quartier.operators.joins import first_per_key, look_up
-from quartier.sources.scratch import materialize
+from quartier.toolkit.joins import first_per_key, look_up
+from quartier.toolkit.scratch import materialize
 
 VIEW_INDICATORS = ("rev", "propr", "et_niv2", "tx_fammono")
 VIEW_COLUMNS = (
@@ -31,7 +31,9 @@ CHILD_CHANCES = ("p_1enf", "p_2enf", "p_m5", "p_5_10", "p_10_15", "p_15_20")
 GEO_LEVELS = {"commune": "c_insee", "dept": "dept", "region": "region", "zone": "region_9"}
 
 
-def with_best_age_and_sex(located: DataFrame, census: DataFrame, first_names: DataFrame, current_year: int) -> DataFrame:
+def with_best_age_and_sex(
+    located: DataFrame, census: DataFrame, first_names: DataFrame, current_year: int
+) -> DataFrame:
     """Add the age estimates, and ``age`` and ``sex``: as declared where that is usable, else as estimated."""
     return with_estimated_age(located, census, first_names, current_year).withColumns(
         {
@@ -112,11 +114,12 @@ def geo_rollup(view: DataFrame) -> DataFrame:
 def age_pyramid(people: DataFrame) -> DataFrame:
     """Women, men and people of unknown sex per ``region`` and age band, with empty bands shown as 0."""
     sexes = {"femme": "sex = 'F'", "homme": "sex = 'H'", "inconnu": "sex IS NULL"}
-    cells = people.where("region IS NOT NULL").groupBy("region", or_unknown(person.age_band("age")).alias("band"), "sex")
     counts = (F.expr(f"sum(if(band = tranche_age AND {test}, count, 0)) AS {name}") for name, test in sexes.items())
     in_band = F.expr(" + ".join(sexes))
     return (
-        cells.count()
+        people.where("region IS NOT NULL")
+        .groupBy("region", or_unknown(person.age_band("age")).alias("band"), "sex")
+        .count()
         .withColumn("tranche_age", F.explode(F.lit([*person.AGE_BANDS, "unknown"])))
         .groupBy("region", "tranche_age")
         .agg(*counts)

@@ -9,7 +9,7 @@ from quartier.functions import person
 from quartier.functions.base import quoted
 from quartier.functions.text import is_blank
 from quartier.operators.columns import require_columns
-from quartier.operators.joins import look_up
+from quartier.toolkit.joins import look_up
 
 CHECKED_COLUMNS = ("id", "prenom", "ville", "id_client", "cp", "age_declare", "sexe")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quartier.functions import person
 from quartier.operators import aggregates
-from quartier.operators.ordering import stored_place, with_stored_position
+from quartier.toolkit.ordering import stored_place, with_stored_position
 
 # The year in which the age report counts ages.
 REPORT_YEAR = 2023

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartier.operators.aggregates import value_counts
-from quartier.operators.components import connected_components
 from quartier.operators.geocode import keyed_communes
-from quartier.operators.joins import look_up
+from quartier.toolkit.components import connected_components
+from quartier.toolkit.joins import look_up
 
 
 def postal_zones(postcodes: DataFrame, customers: DataFrame) -> DataFrame:

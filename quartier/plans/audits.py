@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from quartier.functions.text import locality_key, town_key
 from quartier.operators import audits, quality
 from quartier.operators.aggregates import value_counts
-from quartier.operators.joins import balanced
 from quartier.plans.inputs import DATA_YEAR, Inputs
 from quartier.sources.store import Store
 from quartier.sources.tables import TABLE_NAMES
+from quartier.toolkit.joins import balanced
 
 
 def customer_quality_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,16 @@
 """DuckDB SQL for the results of ``quartier.plans.audits``."""
 
-from quartier.plans.inputs_sql import AREA_AGES, INDICATORS, LOCATED, MATCHES, NAME_AGES, PAIRED, fold, place_key, town_key
+from quartier.plans.inputs_sql import (
+    AREA_AGES,
+    INDICATORS,
+    LOCATED,
+    MATCHES,
+    NAME_AGES,
+    PAIRED,
+    fold,
+    place_key,
+    town_key,
+)
 
 _CELLS = """(
 FROM (SELECT id, COLUMNS(* EXCLUDE id)::VARCHAR FROM table_entree)
@@ -21,7 +31,8 @@ UNION ALL SELECT id, 'bad_sex' FROM table_entree WHERE sexe <> 'H' AND sexe <> '
 UNION ALL SELECT DISTINCT id, 'too_long' FROM {_CELLS} WHERE length(value) > 255
 UNION ALL (SELECT id, 'repeated_client_key' FROM table_entree WHERE trim(id_client, ' ') <> ''
            QUALIFY id > min(id) OVER (PARTITION BY id_client))
-UNION ALL (SELECT id, 'repeated_row' FROM {_contents("table_entree")} QUALIFY id > min(id) OVER (PARTITION BY content))"""
+UNION ALL (SELECT id, 'repeated_row' FROM {_contents("table_entree")}
+           QUALIFY id > min(id) OVER (PARTITION BY content))"""
 
 COLUMN_PROFILES = f"""
 SELECT column_name, coalesce(sum(n) FILTER (value IS NULL), 0)::BIGINT AS n_null,
@@ -46,13 +57,15 @@ UNION ALL {_repeated_keys("table_prenoms", "lower(prenom)")}"""
 
 INFLATED_CUSTOMERS = f"""
 SELECT * FROM (SELECT id, count(*) AS n_geocoded FROM {MATCHES} GROUP BY id)
-JOIN (SELECT g.id, count(*) AS n_area_rows FROM {MATCHES} g LEFT JOIN maj_references USING (codgeo) GROUP BY g.id) USING (id)
+JOIN (SELECT g.id, count(*) AS n_area_rows FROM {MATCHES} g LEFT JOIN maj_references USING (codgeo) GROUP BY g.id)
+     USING (id)
 JOIN (SELECT id, count(*) AS n_age_rows FROM {PAIRED} GROUP BY id) USING (id)
 WHERE n_geocoded > 1 OR n_area_rows > 1 OR n_age_rows > 1"""
 
 CLIENT_KEY_OUTCOMES = f"""
 WITH located AS {LOCATED}
-SELECT CASE WHEN donors = 0 THEN 'none' WHEN NOT is_own THEN 'foreign' WHEN donors = 1 THEN 'own' ELSE 'mixed' END AS status,
+SELECT CASE WHEN donors = 0 THEN 'none' WHEN NOT is_own THEN 'foreign'
+            WHEN donors = 1 THEN 'own' ELSE 'mixed' END AS status,
        count(*) AS n_customers, count(*) FILTER (is_wrong) AS n_wrong_area, count(*) FILTER (grade < 8) AS n_geocodable
 FROM (SELECT t.id, t.c_qualite_iris AS grade, count(d.id) AS donors, bool_or(d.id = t.id) AS is_own,
              bool_or(d.codgeo <> t.codgeo) AS is_wrong
@@ -78,5 +91,6 @@ SELECT name_key,
                  IN (SELECT regexp_replace({fold("prenom")}, '[^a-z]', '', 'g') FROM table_prenoms) THEN 'spelling'
             ELSE 'unknown' END AS reason,
        n_customers
-FROM (SELECT {fold("prenom")} AS name_key, count(*) AS n_customers FROM table_entree WHERE prenom IS NOT NULL GROUP BY 1)
+FROM (SELECT {fold("prenom")} AS name_key, count(*) AS n_customers
+      FROM table_entree WHERE prenom IS NOT NULL GROUP BY 1)
 LEFT JOIN {NAME_AGES} USING (name_key) WHERE e_age_prenom IS NULL"""

@@ -1,6 +1,15 @@
 """DuckDB SQL for the exact results of ``quartier.plans.customer_base``."""
 
-from quartier.plans.inputs_sql import AGE_BAND_LABELS, AREA_AGES, COMMUNES, INDICATORS, LOCATED, PROFILES, age_band, first_rows
+from quartier.plans.inputs_sql import (
+    AGE_BAND_LABELS,
+    AREA_AGES,
+    COMMUNES,
+    INDICATORS,
+    LOCATED,
+    PROFILES,
+    age_band,
+    first_rows,
+)
 
 CUSTOMER_VIEW = f"""
 SELECT id, id_client, c_insee, dept, region, region_9, codgeo, c_qualite_iris, e_age_geo, e_age_prenom, e_age,
@@ -14,14 +23,16 @@ LEFT JOIN {first_rows("enfants", "sexe_age")} USING (sexe_age)"""
 
 GEO_ROLLUP = f"""
 SELECT geo_level, coalesce(code, 'unknown') AS code, count(*) AS n_customers, count(DISTINCT id_client) AS n_clients,
-       avg((sex = 'F')::INT) AS share_female, avg(age) AS mean_age, avg(rev) AS mean_rev, median(rev::DOUBLE) AS median_rev
+       avg((sex = 'F')::INT) AS share_female, avg(age) AS mean_age, avg(rev) AS mean_rev,
+       median(rev::DOUBLE) AS median_rev
 FROM (SELECT *, unnest(['commune', 'dept', 'region', 'zone', 'total']) AS geo_level,
              unnest([c_insee, dept, region, region_9, 'all']) AS code FROM {PROFILES})
 GROUP BY 1, 2"""
 
 AGE_PYRAMID = f"""
-SELECT region, tranche_age, count(*) FILTER (inside AND sex = 'F') AS femme, count(*) FILTER (inside AND sex = 'H') AS homme,
-       count(*) FILTER (inside AND sex IS NULL) AS inconnu, avg(inside::INT) AS share_of_region
+SELECT region, tranche_age, count(*) FILTER (inside AND sex = 'F') AS femme,
+       count(*) FILTER (inside AND sex = 'H') AS homme, count(*) FILTER (inside AND sex IS NULL) AS inconnu,
+       avg(inside::INT) AS share_of_region
 FROM (SELECT *, tranche_age = coalesce({age_band("age")}, 'unknown') AS inside
       FROM {PROFILES}, unnest({AGE_BAND_LABELS} || ['unknown']) b(tranche_age))
 WHERE region IS NOT NULL GROUP BY region, tranche_age"""
@@ -29,7 +40,8 @@ WHERE region IS NOT NULL GROUP BY region, tranche_age"""
 COMMUNE_PENETRATION = f"""
 WITH communes AS (
     SELECT c_insee, n_customers,
-           (SELECT sum(population)::DOUBLE FROM {AREA_AGES} WHERE length(codgeo) = 9 AND left(codgeo, 5) = c_insee) AS population
+           (SELECT sum(population)::DOUBLE FROM {AREA_AGES}
+            WHERE length(codgeo) = 9 AND left(codgeo, 5) = c_insee) AS population
     FROM (SELECT c_insee, count(*) AS n_customers FROM {LOCATED} WHERE c_insee IS NOT NULL GROUP BY c_insee))
 SELECT *, if(population > 0, 1000 * n_customers / population, NULL) AS per_1000,
        100 * per_1000 / (SELECT 1000 * sum(n_customers) / sum(population) FROM communes WHERE population > 0)

@@ -79,7 +79,8 @@ def name_age_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_age_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """An area age for every customer, falling back from neighbourhood to commune, dept and country."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return census.with_nearest_area_age(inputs.located(), inputs.census).select("id", "geo_level", "e_age_geo", "n_areas")
+    aged = census.with_nearest_area_age(inputs.located(), inputs.census)
+    return aged.select("id", "geo_level", "e_age_geo", "n_areas")
 
 
 def age_band_posterior(spark: SparkSession, data_dir: str) -> DataFrame:

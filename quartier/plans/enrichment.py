@@ -10,22 +10,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartier.concurrency import run_concurrently
 from quartier.functions.base import as_column
 from quartier.functions.csv_text import whole_number
 from quartier.operators import areas, demographics, reports
 from quartier.operators.columns import require_columns
 from quartier.operators.demographics import GEOCODE_LINK_COLUMNS, AgeSexOptions
 from quartier.operators.geocode import STANDARD_ROLES, geocode
-from quartier.operators.joins import balanced
 from quartier.plans.inputs import DATA_YEAR, Inputs
 from quartier.sources.database import Database
 from quartier.sources.ingest import LOADED, ingest_folder
-from quartier.sources.literal import literal_table
 from quartier.sources.run_log import RunLog
 from quartier.sources.schemas import CUSTOMER_SCHEMA
 from quartier.sources.store import Store
 from quartier.sources.tables import TABLE_NAMES, Tables
+from quartier.toolkit.concurrency import run_concurrently
+from quartier.toolkit.joins import balanced
+from quartier.toolkit.literal import literal_table
 
 logger = logging.getLogger(__name__)
 

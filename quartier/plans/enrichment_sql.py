@@ -17,7 +17,8 @@ FROM {ESTIMATES}"""
 def _series(series: str, *sheets: str, figure: str = "value") -> str:
     def rows(sheet: str) -> str:
         summary, order = sheets_sql.SHEETS[sheet]
-        return f"""SELECT '{sheet}' AS sheet, label::VARCHAR AS label, '{series}' AS series, {figure}::DOUBLE AS value, pos
+        return f"""
+SELECT '{sheet}' AS sheet, label::VARCHAR AS label, '{series}' AS series, {figure}::DOUBLE AS value, pos
 FROM (SELECT *, row_number() OVER (ORDER BY {order}) AS pos FROM ({summary}) s(label, value))"""
 
     return "\nUNION ALL ".join(map(rows, sheets))
@@ -38,7 +39,9 @@ GEOCODE_REPORT = sheets_sql.SOURCES + _GEOCODE_ROWS
 AGE_REPORT = f"{sheets_sql.SOURCES} SELECT * EXCLUDE (series) FROM ({_AGE_ROWS})"
 AREA_REPORT = f"{sheets_sql.SOURCES} SELECT * EXCLUDE (series) FROM ({_AREA_ROWS})"
 
-_DELIVERED_TEXTS = ", ".join(f"v['{name}'] AS {name}" for name in ("civilite", "prenom", "nom", "lieu_dit", "ville", "id_client"))
+_DELIVERED_TEXTS = ", ".join(
+    f"v['{name}'] AS {name}" for name in ("civilite", "prenom", "nom", "lieu_dit", "ville", "id_client")
+)
 
 REPORTS_OF_DELIVERY = f"""
 WITH table_entree AS (

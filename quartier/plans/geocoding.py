@@ -11,11 +11,11 @@ from quartier.functions.base import or_unknown
 from quartier.functions.text import locality_key, town_key
 from quartier.operators import geocode_repair
 from quartier.operators.geocode import BEST_MATCH_COLUMNS, BestMatch, geocode
-from quartier.operators.joins import balanced, join_summary
 from quartier.operators.sketches import stratified_sample
 from quartier.plans.inputs import Inputs
-from quartier.sources.scratch import materialize
 from quartier.sources.store import Store
+from quartier.toolkit.joins import balanced, join_summary
+from quartier.toolkit.scratch import materialize
 
 GEOCODES_TABLE = "geocodes"
 CHANGES_TABLE = "geocode_changes"
@@ -59,8 +59,9 @@ def place_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         (inputs.postcodes, "nom_de_la_commune", town_key),
         (inputs.neighbourhoods, "lib_iris", locality_key),
     )
-    counted = (table.groupBy(name).count().select(F.lit(name), name, key(name), "count") for table, name, key in sources)
-    spellings = materialize(reduce(DataFrame.union, counted).toDF("source", "raw_value", "place_key", "n_rows"), "spellings")
+    counted = (rows.groupBy(name).count().select(F.lit(name), name, key(name), "count") for rows, name, key in sources)
+    spellings = reduce(DataFrame.union, counted).toDF("source", "raw_value", "place_key", "n_rows")
+    spellings = materialize(spellings, "spellings")
     per_key = spellings.groupBy("source", "place_key").agg(F.count("*").alias("n_spellings"))
     return join_summary(spellings, per_key, ["source", "place_key"]).select(*spellings.columns, "n_spellings")
 

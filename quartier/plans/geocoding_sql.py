@@ -22,7 +22,8 @@ GROUP BY source, raw_value, place_key"""
 def _loose_key(name: str) -> str:
     words = f"(regexp_extract_all({place_key(name)}, '[a-z0-9]+') || ['cedex'])"
     spelt_out = "lambda w: CASE w WHEN 'st' THEN 'saint' WHEN 'ste' THEN 'sainte' ELSE w END"
-    return f"nullif(array_to_string(list_transform({words}[:list_position({words}, 'cedex') - 1], {spelt_out}), ' '), '')"
+    kept = f"{words}[:list_position({words}, 'cedex') - 1]"
+    return f"nullif(array_to_string(list_transform({kept}, {spelt_out}), ' '), '')"
 
 
 FALLBACK_COMMUNES = f"""
@@ -34,9 +35,9 @@ tried AS (
         (SELECT if(count(DISTINCT r.c_insee) = 1, min(r.c_insee), NULL) FROM coded r WHERE r.code_postal = t.cp)
     ] AS finds
     FROM (SELECT *, {_loose_key("ville")} AS loose FROM {LOCATED}) t)
-SELECT id, if(found IS NULL, 'none', ['strict', 'loose', 'town_only', 'postcode_only'][list_position(finds, found)]) AS method,
-       found AS c_insee
-FROM (SELECT *, list_any_value(finds) AS found FROM tried)"""
+SELECT id, coalesce(['strict', 'loose', 'town_only', 'postcode_only'][rule], 'none') AS method, found AS c_insee
+FROM (SELECT *, list_any_value(finds) AS found, if(found IS NULL, NULL, list_position(finds, found)) AS rule
+      FROM tried)"""
 
 NEAREST_TOWN_NAMES = f"""
 SELECT cp, t.town_key, nom_de_la_commune, c_insee, levenshtein(t.town_key, r.town_key)::INT AS distance, n_customers
@@ -77,7 +78,8 @@ SELECT id, l.c_insee, commune_method, concat(l.c_insee, coalesce(v.c_iris, l.c_i
        CASE WHEN c_qualite_iris = 1 THEN 'locality' WHEN v.c_iris IS NULL THEN 'none' ELSE 'street' END AS iris_method
 FROM by_locality l LEFT JOIN ({_street_votes("by_locality")}) v USING (id)"""
 
-GRADE_COUNTS = """count(*) FILTER (c_qualite_iris = 1) AS n_iris, count(*) FILTER (c_qualite_iris = 2) AS n_commune_only,
+GRADE_COUNTS = """
+       count(*) FILTER (c_qualite_iris = 1) AS n_iris, count(*) FILTER (c_qualite_iris = 2) AS n_commune_only,
        count(*) FILTER (c_qualite_iris = 8) AS n_unmatched"""
 
 MATCH_RATES = f"""

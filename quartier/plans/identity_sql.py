@@ -44,7 +44,8 @@ FROM {table})"""
 
 
 KNOWN_CONTACTS = f"""
-SELECT id, if(n IS NULL, 'none', ['email', 'tel', 'name'][kind]) AS matched_on, customer_id, coalesce(n, 0) AS n_candidates
+SELECT id, if(n IS NULL, 'none', ['email', 'tel', 'name'][kind]) AS matched_on, customer_id,
+       coalesce(n, 0) AS n_candidates
 FROM {_contact_keys(NAMED_CONTACTS)}
 LEFT JOIN (SELECT kind, key, min(id) AS customer_id, count(*) AS n FROM {_contact_keys("table_entree")}
            GROUP BY kind, key HAVING kind = 3 OR n <= 20) USING (kind, key)

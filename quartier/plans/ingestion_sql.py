@@ -11,7 +11,8 @@ def _odd_quotes(record: str) -> str:
 
 
 def _unless_missing(field: str) -> str:
-    return f"if({field} IN ('', 'NA', 'N/A', 'n/a', '#N/A', '<NA>', 'NULL', 'null', 'NaN', 'nan', 'None'), NULL, {field})"
+    spellings = "('', 'NA', 'N/A', 'n/a', '#N/A', '<NA>', 'NULL', 'null', 'NaN', 'nan', 'None')"
+    return f"if({field} IN {spellings}, NULL, {field})"
 
 
 def _is_integer(value: str) -> str:
@@ -22,7 +23,9 @@ def integer(value: str) -> str:
     return f"try_cast(if({_is_integer(value)}, {value}, NULL) AS INT)"
 
 
-_HEADERS = f"(SELECT *, coalesce({_fields('header_line')}, []) AS headers, list_transform(headers, lambda h: lower(h)) AS names FROM csv_files)"
+_HEADERS = f"""(
+SELECT *, coalesce({_fields("header_line")}, []) AS headers, list_transform(headers, lambda h: lower(h)) AS names
+FROM csv_files)"""
 
 _RECORDS = f"""(
 SELECT *, {_fields("record_text")} AS fields, row_number() OVER (PARTITION BY file_id ORDER BY record_id) AS id
@@ -34,7 +37,8 @@ SELECT f.*, lower(file_name[:-5]) AS table_name, coalesce(n_rows, 0) AS n_rows,
            AND coalesce(NOT unclosed AND widest <= len(names), true)
            AND file_id = min(file_id) OVER (PARTITION BY lower(file_name)) AS loaded
 FROM {_HEADERS} f
-LEFT JOIN (SELECT file_id, count(*) AS n_rows, bool_or({_odd_quotes("record_text")}) AS unclosed, max(len(fields)) AS widest
+LEFT JOIN (SELECT file_id, count(*) AS n_rows, bool_or({_odd_quotes("record_text")}) AS unclosed,
+                  max(len(fields)) AS widest
            FROM {_RECORDS} GROUP BY file_id) USING (file_id)
 WHERE suffix(file_name, '.csv') AND NOT contains(file_name, '/'))"""
 
@@ -56,7 +60,8 @@ COLUMN_TYPES = f"""
 SELECT table_name, ordinal, column_name,
        CASE WHEN n_rows = 0 THEN 'VARCHAR(255)'
             WHEN count(*) FILTER ({_is_integer("value")}) = n_rows THEN 'INT'
-            WHEN bool_and(value IS NULL OR regexp_full_match(value, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *'))
+            WHEN bool_and(value IS NULL
+                          OR regexp_full_match(value, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *'))
                 THEN 'DECIMAL(10, 2)'
             ELSE 'VARCHAR(255)' END AS sql_type,
        n_rows - count(value) AS n_missing

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 
 from quartier.operators.demographics import GEOCODE_LINK_COLUMNS, AgeSexOptions, with_age_and_sex
 from quartier.operators.geocode import BestMatch, geocode
-from quartier.operators.joins import balanced
 from quartier.operators.profile import with_best_age_and_sex
 from quartier.sources.archive import restore_folder
 from quartier.sources.drop_folder import CsvFile, inspect_folder
-from quartier.sources.scratch import materialize
 from quartier.sources.tables import Tables
+from quartier.toolkit.joins import balanced
+from quartier.toolkit.scratch import materialize
 
 # The year to which the ages in a data folder refer.
 DATA_YEAR = 2024

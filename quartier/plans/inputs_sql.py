@@ -23,7 +23,7 @@ def bare_key(text: str) -> str:
 
 
 def first_rows(table: str, key: str) -> str:
-    return f"(SELECT * FROM {table} WHERE {key} IS NOT NULL QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY id) = 1)"
+    return f"(FROM {table} WHERE {key} IS NOT NULL QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY id) = 1)"
 
 
 def birth_year(age: str) -> str:

@@ -52,7 +52,9 @@ def individual_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     national = archived_table(*archive, NATIONAL_SHARES_FILE, "tmm double, tm double, tp double, tpp double")
     occupations = national.dropna().where("least(tmm, tm, tp, tpp) > 0").orderBy("id").drop("id").first()
     coefficients = social_class.coefficients_by_age(brackets)
-    return social_class.class_scores(inputs.people(), inputs.indicators, inputs.census, coefficients, {"occupation": occupations})
+    return social_class.class_scores(
+        inputs.people(), inputs.indicators, inputs.census, coefficients, {"occupation": occupations}
+    )
 
 
 def income_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from quartier.functions.base import utc_month
 from quartier.operators import history
 from quartier.operators.geocode import BestMatch
-from quartier.operators.joins import balanced
 from quartier.plans.inputs import Inputs
 from quartier.sources.keyed_table import REMOVED, KeyedTable
-from quartier.sources.scratch import materialize
 from quartier.sources.store import Store
+from quartier.toolkit.joins import balanced
+from quartier.toolkit.scratch import materialize
 
 
 class ClientRegister:

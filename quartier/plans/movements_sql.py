@@ -25,7 +25,8 @@ islands AS (
            min(event_ts) AS valid_from, count(*) AS n_movements, min(place) AS start
     FROM (SELECT *, place - row_number() OVER (PARTITION BY id_client, codgeo ORDER BY place) AS island FROM states)
     GROUP BY id_client, codgeo, island)
-SELECT *, lead(valid_from) OVER later AS valid_to, lead(c_insee) OVER later AS next_insee, lead(codgeo) OVER later AS next_area
+SELECT *, lead(valid_from) OVER later AS valid_to, lead(c_insee) OVER later AS next_insee,
+       lead(codgeo) OVER later AS next_area
 FROM islands WINDOW later AS (PARTITION BY id_client ORDER BY start) QUALIFY codgeo <> 'closed')"""
 
 ADDRESS_SPELLS = f"SELECT first_mvt_id, id_client, codgeo, c_insee, valid_from, valid_to, n_movements FROM {_SPELLS}"

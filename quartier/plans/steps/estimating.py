@@ -56,12 +56,14 @@ def blend_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def declared_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age columns of each customer when declared ages are trusted."""
-    return demographics.with_declared_age(Inputs.in_folder(spark, data_dir).customers.select("id", "age_declare"), "age_declare")
+    customers = Inputs.in_folder(spark, data_dir).customers
+    return demographics.with_declared_age(customers.select("id", "age_declare"), "age_declare")
 
 
 def shrink_to_group_mean(spark: SparkSession, data_dir: str, group: str = "c_insee") -> DataFrame:
     """Each age before and after moving halfway to the mean of its commune, or of another group."""
-    return Inputs.in_folder(spark, data_dir).estimates(shrink=True, shrink_by=group).select("id", group, "e_age_raw", "e_age")
+    shrunk = Inputs.in_folder(spark, data_dir).estimates(shrink=True, shrink_by=group)
+    return shrunk.select("id", group, "e_age_raw", "e_age")
 
 
 def shrink_to_global_mean(spark: SparkSession, data_dir: str) -> DataFrame:

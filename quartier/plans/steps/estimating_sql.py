@@ -6,7 +6,8 @@ from quartier.plans.inputs_sql import ESTIMATES, NAME_AGES, NAME_SEX, PAIRED, TI
 NEEDED_COLUMNS = "SELECT prenom, sexe, age_declare, id FROM table_entree"
 
 PAIRING_KEYS = """
-SELECT id::VARCHAR AS row_key, id_client AS client_key, coalesce(row_key = client_key, false) AS same_key FROM table_entree"""
+SELECT id::VARCHAR AS row_key, id_client AS client_key, coalesce(row_key = client_key, false) AS same_key
+FROM table_entree"""
 
 PAIRED_GEOCODES = f"SELECT id, c_insee, c_iris, c_qualite_iris, codgeo FROM {PAIRED}"
 

@@ -12,31 +12,38 @@ from quartier.plans.ingestion import cells, sound_files, union_all
 from quartier.plans.inputs import Inputs
 from quartier.sources import ingest
 from quartier.sources.csv_export import read_csv
-from quartier.sources.literal import literal_table
 from quartier.sources.store import Store
+from quartier.toolkit.literal import literal_table
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every sound CSV file as it was written, before any typing."""
     files = sound_files(spark, data_dir)
-    return cells(spark, ((file.table_name, [column.name for column in file.columns], file.text_rows()) for file in files))
+    tables = ((file.table_name, [column.name for column in file.columns], file.text_rows()) for file in files)
+    return cells(spark, tables)
 
 
 def surrogate_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw record behind each row id of each loaded table."""
-    numbered = (file.records.select(F.lit(file.table_name), "record_no", "text") for file in sound_files(spark, data_dir))
+    files = sound_files(spark, data_dir)
+    numbered = (file.records.select(F.lit(file.table_name), "record_no", "text") for file in files)
     return union_all(spark, numbered, "table_name string, id bigint, record_text string")
 
 
 def lowercase_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each header field of the sound files with the column name that it gets."""
-    names = [(file.table_name, column.header, column.name) for file in sound_files(spark, data_dir) for column in file.columns]
+    names = [
+        (file.table_name, column.header, column.name)
+        for file in sound_files(spark, data_dir)
+        for column in file.columns
+    ]
     return literal_table(spark, names, "table_name string, header string, column_name string")
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's inferred kind, and the type that is wide enough to store it."""
-    return ingest.manifest(spark, sound_files(spark, data_dir)).select("table_name", "column_name", "sql_type", "stored_type")
+    manifest = ingest.manifest(spark, sound_files(spark, data_dir))
+    return manifest.select("table_name", "column_name", "sql_type", "stored_type")
 
 
 def create_if_absent(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

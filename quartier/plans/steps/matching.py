@@ -23,19 +23,25 @@ def select_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_full_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contact's name field with the title, first name and surname that come of it."""
     contacts = Inputs.in_folder(spark, data_dir).contacts.withColumn("full_name", F.col("nom"))
-    return geocode.split_full_name(contacts, where=F.col("top_tnp") == 1).select("id", "full_name", "gender", "prenom", "nom")
+    split = geocode.split_full_name(contacts, where=F.col("top_tnp") == 1)
+    return split.select("id", "full_name", "gender", "prenom", "nom")
 
 
 def place_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's town and locality with the keys on which they are matched."""
     return Inputs.in_folder(spark, data_dir).customers.select(
-        "id", "ville", text.town_key("ville").alias("town_key"), "lieu_dit", text.locality_key("lieu_dit").alias("locality_key")
+        "id",
+        "ville",
+        text.town_key("ville").alias("town_key"),
+        "lieu_dit",
+        text.locality_key("lieu_dit").alias("locality_key"),
     )
 
 
 def pad_commune_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each commune code of the postcode table with its lost leading zero restored."""
-    return geocode.keyed_communes(Inputs.in_folder(spark, data_dir).postcodes).select("id", "code_commune_insee", "c_insee")
+    communes = geocode.keyed_communes(Inputs.in_folder(spark, data_dir).postcodes)
+    return communes.select("id", "code_commune_insee", "c_insee")
 
 
 def join_commune(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +76,5 @@ def build_codgeo(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_area_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer with every row of the indicator table that reaches them, and its main figures."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return areas.attach_area_profile(_matches(inputs), inputs.indicators).select("id", "codgeo", "area_id", *VIEW_INDICATORS)
+    profiled = areas.attach_area_profile(_matches(inputs), inputs.indicators)
+    return profiled.select("id", "codgeo", "area_id", *VIEW_INDICATORS)

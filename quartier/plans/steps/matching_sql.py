@@ -9,7 +9,8 @@ FROM table_entree"""
 SPLIT_NAMES = f"SELECT id, full_name, gender, prenom, nom FROM {NAMED_CONTACTS}"
 
 ADDRESS_KEYS = f"""
-SELECT id, ville, {town_key("ville")} AS town_key, lieu_dit, {place_key("lieu_dit")} AS locality_key FROM table_entree"""
+SELECT id, ville, {town_key("ville")} AS town_key, lieu_dit, {place_key("lieu_dit")} AS locality_key
+FROM table_entree"""
 
 PADDED_CODES = f"SELECT id, code_commune_insee, c_insee FROM {COMMUNES}"
 

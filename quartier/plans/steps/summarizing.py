@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from quartier.functions import person
 from quartier.operators import aggregates, areas, reports
-from quartier.operators.ordering import with_position
 from quartier.plans.inputs import Inputs
 from quartier.plans.sheets import sheet_and_rows
+from quartier.toolkit.ordering import with_position
 
 
 def value_counts(spark: SparkSession, data_dir: str, column: str = "prenom") -> DataFrame:
@@ -41,7 +41,8 @@ def crosstab(spark: SparkSession, data_dir: str, column: str = "cp") -> DataFram
 def group_mean(spark: SparkSession, data_dir: str, column: str = "dept", indicator: str = "rev") -> DataFrame:
     """The mean of an area indicator over the customers of each dept, or of each value of another column."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return aggregates.group_mean(areas.with_indicators(inputs.located(), inputs.indicators, [indicator]), column, indicator)
+    rows = areas.with_indicators(inputs.located(), inputs.indicators, [indicator])
+    return aggregates.group_mean(rows, column, indicator)
 
 
 def column_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ FIRST_NAME_COUNTS = counts("table_entree", "prenom")
 
 COUNTRY_SHARES = shares("table_entree", "pays", "share")
 
-RANKED_SURNAMES = f"SELECT *, row_number() OVER (ORDER BY counts DESC, nom) AS pos FROM ({counts('table_entree', 'nom')})"
+RANKED_SURNAMES = f"""
+SELECT *, row_number() OVER (ORDER BY counts DESC, nom) AS pos FROM ({counts("table_entree", "nom")})"""
 
 ORDERED_POSTCODES = f"SELECT *, row_number() OVER (ORDER BY cp) AS pos FROM ({counts('table_entree', 'cp')})"
 

@@ -1 +1 @@
-"""Reading and writing: input tables, CSV drop folders, the result store, databases and scratch space."""
+"""Reading and writing: input tables, CSV drop folders and exports, the result store and databases."""

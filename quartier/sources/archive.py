@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from quartier.functions.csv_text import split_fields, typed_value
 from quartier.functions.text import is_blank
-from quartier.operators.joins import look_up
-from quartier.sources import files
-from quartier.sources.scratch import scratch_folder
+from quartier.toolkit import files
+from quartier.toolkit.joins import look_up
+from quartier.toolkit.scratch import scratch_folder
 
 
 def _stays_inside(file_name: str) -> bool:

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartier.functions.csv_text import has_odd_quotes, is_strictly_quoted
-from quartier.operators.joins import look_up, task_count
-from quartier.sources import files
-from quartier.sources.scratch import materialize
+from quartier.toolkit import files
+from quartier.toolkit.joins import look_up, task_count
+from quartier.toolkit.scratch import materialize
 
 # Spark would not split a file of this size anyway, so it is cut into records by a single pattern.
 SMALL_FILE_BYTES = 4 * 2**20

@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType, DecimalType, DoubleType, IntegerType, Lo
 
 from quartier.functions import csv_text
 from quartier.sources.csv_reader import CsvRecords, list_csv_files
-from quartier.sources.files import Entry
+from quartier.toolkit.files import Entry
 
 # The three kinds of column, under their SQL names.
 INTEGER = "INT"

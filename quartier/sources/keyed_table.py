@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quartier.sources import files
 from quartier.sources.store import Store
+from quartier.toolkit import files
 
 # The optional boolean column by which a change removes its key.
 REMOVED = "removed"

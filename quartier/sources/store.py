@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quartier.sources import files
 from quartier.sources.csv_export import write_csv
-from quartier.sources.scratch import scratch_folder
+from quartier.toolkit import files
+from quartier.toolkit.scratch import scratch_folder
 
 
 def _digest(text: str) -> str:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartier.concurrency import run_concurrently
+from quartier.toolkit.concurrency import run_concurrently
 
 TABLE_NAMES = {
     "customers": "table_entree",

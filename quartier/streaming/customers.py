@@ -7,19 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartier.concurrency import run_concurrently
 from quartier.functions import person
 from quartier.functions.base import ratio
 from quartier.operators import intake
 from quartier.operators.areas import with_indicators
 from quartier.operators.profile import with_best_age_and_sex
 from quartier.plans.inputs import DATA_YEAR, Inputs
-from quartier.sources import files
 from quartier.sources.keyed_table import KeyedTable
 from quartier.sources.schemas import CSV_RECORD_SCHEMA, CUSTOMER_SCHEMA
 from quartier.sources.store import Store
 from quartier.sources.tables import TABLE_NAMES, table_path
 from quartier.streaming.runner import catch_up, read_stream
+from quartier.toolkit import files
+from quartier.toolkit.concurrency import run_concurrently
 
 ENRICHED_COLUMNS = ("id", "id_client", "c_insee", "c_qualite_iris", "codgeo", "e_age", "indice_conf_age", "sex", "rev")
 
@@ -42,7 +42,10 @@ def take_in_records(records: DataFrame, listing: DataFrame, store: Store) -> Dat
             rows.write.mode("overwrite").parquet(folder)
             return store.spark.read.schema(rows.schema).parquet(files.literal_path(folder))
 
-        writes = [partial(append, "customers", intake.accepted(judged)), partial(append, "quarantine", intake.rejected(judged))]
+        writes = [
+            partial(append, "customers", intake.accepted(judged)),
+            partial(append, "quarantine", intake.rejected(judged)),
+        ]
         good, bad = run_concurrently(batch.sparkSession, writes)
         stored = good.withColumn("verdict", F.lit(intake.OK)).unionByName(bad, allowMissingColumns=True)
         summed = (

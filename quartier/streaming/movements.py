@@ -98,7 +98,8 @@ def keep_edit_sessions(movements: DataFrame, best_match: BestMatch, store: Store
         sessions.merge(_session_changes(stored.unionByName(slots, allowMissingColumns=True), gap_micros), batch_no)
 
     edits = best_match(movements.where(~is_closure() & F.isnotnull("id_client")))
-    for_each_first_delivery(edits.select("mvt_id", "id_client", "event_ts", "c_qualite_iris"), add, store, "edit_sessions")
+    graded = edits.select("mvt_id", "id_client", "event_ts", "c_qualite_iris")
+    for_each_first_delivery(graded, add, store, "edit_sessions")
     return sessions.read().selectExpr(
         "id_client",
         "opening.event_ts AS first_ts",

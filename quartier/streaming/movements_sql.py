@@ -16,10 +16,12 @@ FROM {LOCATED_MOVEMENTS} WHERE mvt_type IS DISTINCT FROM 'S' GROUP BY event_day"
 
 EDIT_SESSIONS = f"""
 WITH gaps AS (
-    SELECT *, epoch_us(event_ts) - lag(epoch_us(event_ts)) OVER (PARTITION BY id_client ORDER BY event_ts, mvt_id) AS gap
+    SELECT *,
+           epoch_us(event_ts) - lag(epoch_us(event_ts)) OVER (PARTITION BY id_client ORDER BY event_ts, mvt_id) AS gap
     FROM {LOCATED_MOVEMENTS} WHERE id_client IS NOT NULL AND mvt_type IS DISTINCT FROM 'S')
 SELECT id_client, min(event_ts) AS first_ts, max(event_ts) AS last_ts, count(*) AS n_movements,
        first(c_qualite_iris ORDER BY event_ts, mvt_id) AS first_grade,
        last(c_qualite_iris ORDER BY event_ts, mvt_id) AS last_grade
-FROM (SELECT *, count(*) FILTER (gap > 1800e6) OVER (PARTITION BY id_client ORDER BY event_ts, mvt_id) AS session FROM gaps)
+FROM (SELECT *, count(*) FILTER (gap > 1800e6) OVER (PARTITION BY id_client ORDER BY event_ts, mvt_id) AS session
+      FROM gaps)
 GROUP BY id_client, session"""

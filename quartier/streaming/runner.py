@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quartier.sources import files
 from quartier.sources.store import Store
+from quartier.toolkit import files
 
 # Session settings for state that grows with the stream: keep it on disk, and checkpoint only its changes.
 LARGE_STATE = {
@@ -54,7 +54,9 @@ def catch_up(writer: DataStreamWriter, store: Store, name: str, settings: Mappin
         query.stop()
 
 
-def for_each_first_delivery(stream: DataFrame, handle: Callable[[DataFrame, int], None], store: Store, name: str) -> None:
+def for_each_first_delivery(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], store: Store, name: str
+) -> None:
     """Catch up with a stream, handing each distinct row to ``handle`` in the batch that first brings it.
 
     There is no watermark, so no row is too late and no copy too far from the first. Unlike

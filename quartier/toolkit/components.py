@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartier.operators.joins import look_up
-from quartier.sources.scratch import materialize
+from quartier.toolkit.joins import look_up
+from quartier.toolkit.scratch import materialize
 
 # The most edges that a task holds in memory at once.
 EDGES_PER_CHUNK = 4_000_000

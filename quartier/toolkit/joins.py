@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartier.functions.base import quoted
-from quartier.sources.scratch import materialize
+from quartier.toolkit.scratch import materialize
 
 # The session setting, and its default, for the most bytes of stored data that may be broadcast.
 BROADCAST_SETTING = "spark.quartier.broadcastBytes"

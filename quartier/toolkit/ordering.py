@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartier.functions.base import ColumnOrName
-from quartier.operators.joins import look_up
-from quartier.sources.literal import literal_table
-from quartier.sources.scratch import materialize
+from quartier.toolkit.joins import look_up
+from quartier.toolkit.literal import literal_table
+from quartier.toolkit.scratch import materialize
 
 SLICE = "_slice"
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quartier.sources import files
+from quartier.toolkit import files
 
 
 def _shared_folder(spark: SparkSession) -> str:

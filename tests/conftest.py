@@ -6,8 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from quartier.session import session_builder
-from quartier.sources.literal import literal_table
+from quartier.toolkit.literal import literal_table
+from quartier.toolkit.session import session_builder
 from tests import odd_tables
 
 

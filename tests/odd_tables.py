@@ -21,11 +21,21 @@ from quartier.sources.tables import TABLE_NAMES, table_path
 POSTCODES = [1000, 1000, 1000, 20000, 42000, 42100, 97100, 999, 100000, None]
 COMMUNE_NAMES = ["SAINT FERAN", "SAINT FERAN", "CŒUR D'ILE", "STE ANNE", "Ajaccio", "BOURG", "NONE", "", None]
 TOWNS = [
-    *COMMUNE_NAMES, "Saint-Féran", "Saint-Fe\N{COMBINING ACUTE ACCENT}ran", "St Féran CEDEX 2", "Saint–Féran", "saint ferrand",
-    "coeur d’île", "Sainte-Anne", "Bourg ", "Borg", "Cedex", " ", "Ailleurs",
+    *COMMUNE_NAMES, "Saint-Féran", "Saint-Fe\N{COMBINING ACUTE ACCENT}ran", "St Féran CEDEX 2", "Saint–Féran",
+    "saint ferrand", "coeur d’île", "Sainte-Anne", "Bourg ", "Borg", "Cedex", " ", "Ailleurs",
 ]
 COMMUNES = ["01053", "01054", "2A004", "42218", "97101"]
-LOCALITIES = ["Centre-Ville", "centre ville", "Préfecture", "PREFECTURE", "Gare", "Gare\N{NO-BREAK SPACE}Sud", "Gare Sud", "", None]
+LOCALITIES = [
+    "Centre-Ville",
+    "centre ville",
+    "Préfecture",
+    "PREFECTURE",
+    "Gare",
+    "Gare\N{NO-BREAK SPACE}Sud",
+    "Gare Sud",
+    "",
+    None,
+]
 SUFFIXES = ["0000", "0101", "0102", "0103"]
 AREAS = [commune + suffix for commune in COMMUNES for suffix in SUFFIXES]
 LOOKUP_NAMES = ["JEAN", "Jean", "LEA", "LÉA", "MARIE", "ZOÉ", "JEAN-PIERRE", "EMMA", " LUCA", "", None]
@@ -49,10 +59,16 @@ def _person(draw: random.Random, n: int) -> dict:
         "lieu_dit": draw.choice(LOCALITIES),
         "cp": draw.choice(POSTCODES),
         "ville": draw.choice(TOWNS),
-        "id_client": draw.choice([str(n), str(n), str(draw.randint(1, 400)), "7", "7", f"{n} ", f"00{n}", " ", "", None]),
+        "id_client": draw.choice(
+            [str(n), str(n), str(draw.randint(1, 400)), "7", "7", f"{n} ", f"00{n}", " ", "", None]
+        ),
         "pays": draw.choice(["France", "FR", None]),
-        "email": draw.choice([f"p{draw.randint(1, 150)}@a.example", f" P{n // 2}@A.example", "no@a.example", "broken", None]),
-        "tel": draw.choice([f"+999 000 {draw.randint(100, 300)}", f"999000{n // 3 + 100}", "0000000000", "12345678", None]),
+        "email": draw.choice(
+            [f"p{draw.randint(1, 150)}@a.example", f" P{n // 2}@A.example", "no@a.example", "broken", None]
+        ),
+        "tel": draw.choice(
+            [f"+999 000 {draw.randint(100, 300)}", f"999000{n // 3 + 100}", "0000000000", "12345678", None]
+        ),
     }
 
 
@@ -77,13 +93,17 @@ def _movements(draw: random.Random) -> list[dict]:
     rows = []
     for mvt_id in range(1, 401):
         burst = datetime(2024, draw.choice([1, 2, 3, 6]), 1, tzinfo=UTC)
-        happened = burst + timedelta(minutes=draw.choice([-61, -30, 0, 0, 30, 60, 91]), microseconds=draw.choice([0, 0, 1]))
+        happened = burst + timedelta(
+            minutes=draw.choice([-61, -30, 0, 0, 30, 60, 91]), microseconds=draw.choice([0, 0, 1])
+        )
         delay = draw.choice([timedelta(0), timedelta(days=1), timedelta(days=1, microseconds=1), timedelta(days=45)])
         rows.append(
             _person(draw, mvt_id)
             | {
                 "mvt_id": mvt_id,
-                "id_client": draw.choice(["COMPTOIR", "COMPTOIR", str(draw.randint(1, 25)), f"N{draw.randint(1, 9)}", "", None]),
+                "id_client": draw.choice(
+                    ["COMPTOIR", "COMPTOIR", str(draw.randint(1, 25)), f"N{draw.randint(1, 9)}", "", None]
+                ),
                 "mvt_type": draw.choice(["C", "M", "M", "S", "s", None]),
                 "event_ts": happened,
                 "recu_ts": happened + delay,
@@ -120,14 +140,18 @@ def _lookups(draw: random.Random) -> dict[str, list[dict]]:
         + [{"codgeo": draw.choice(codes)} | _figures(draw, [*BAND_AGES, "f", "m"], 0.02) for _ in range(35)],
         "maj_references": [{"codgeo": draw.choice(codes)} | _figures(draw, indicators, 0.05) for _ in range(35)],
         "table_prenoms": [
-            {"prenom": name} | _figures(draw, [f"n{draw.randint(1913, 2014)}" for _ in range(0 if name == "EMMA" else 8)], 0.1)
+            {"prenom": name} | _figures(
+                draw, [f"n{draw.randint(1913, 2014)}" for _ in range(0 if name == "EMMA" else 8)], 0.1
+            )
             for name in LOOKUP_NAMES * 2
         ],
         "dept_region": [
             {"dept": dept, "region": region, "region_9": draw.choice(["Est", "Sud", None])}
             for dept, region in [("01", "Rhône"), ("01", "Autre"), ("42", "Rhône"), ("2A", None), (None, "Nulle part")]
         ],
-        "enfants": [{"sexe_age": key} | _figures(draw, CHILD_CHANCES, 0.1) for key in ("F34", "F34", "M34", "M21", "H20", None)],
+        "enfants": [
+            {"sexe_age": key} | _figures(draw, CHILD_CHANCES, 0.1) for key in ("F34", "F34", "M34", "M21", "H20", None)
+        ],
     }
 
 
@@ -139,14 +163,30 @@ def _drop_folder(draw: random.Random) -> dict[str, list[dict]]:
     columns = ["civilite", "prenom", "nom", "complement_adrs", "lieu_dit", "cp", "ville", "id_client"]
     people = [_person(draw, n) for n in range(1, 121)]
     contents = [
-        ("Entree_Lot1.csv", ",".join(columns), [record(*(row[name] for name in columns)) for row in people] + ["M.", None, " "]),
-        ("Entree_Lot2.csv", '"Ville",CP,Num_Voie,Autre', ['Bourg, 01000 ,5F,x', '"a\n\nb",99999999999,+7', "NA,1000.0,,"]),
-        ("Entree_Lot3.csv", "cp,num_voie,ville", ['1,2,"a', "1,2,3,4", "1,2", "x,y,z", "1,2.0,z", " 7 ,NA, z ", '1,2,"b']),
+        (
+            "Entree_Lot1.csv",
+            ",".join(columns),
+            [record(*(row[name] for name in columns)) for row in people] + ["M.", None, " "],
+        ),
+        (
+            "Entree_Lot2.csv",
+            '"Ville",CP,Num_Voie,Autre',
+            ['Bourg, 01000 ,5F,x', '"a\n\nb",99999999999,+7', "NA,1000.0,,"],
+        ),
+        (
+            "Entree_Lot3.csv",
+            "cp,num_voie,ville",
+            ['1,2,"a', "1,2,3,4", "1,2", "x,y,z", "1,2.0,z", " 7 ,NA, z ", '1,2,"b'],
+        ),
         ("Entree_Lot4.csv", None, ["1,2"]),
         (
             "Nombres Clés.csv",
             "Entier,Grand,Troué,Réel,Vide,Presque,a.b `c`",
-            ["-007,3000000000,1,4.2e-05,,1,x", "+5,-123456789012345678,NA,-0.004,NULL,12F", ' 0 ,1,"3",-1234567890.125,"",20_24'],
+            [
+                "-007,3000000000,1,4.2e-05,,1,x",
+                "+5,-123456789012345678,NA,-0.004,NULL,12F",
+                ' 0 ,1,"3",-1234567890.125,"",20_24',
+            ],
         ),
         ("NOMBRES CLÉS.csv", "x", ["1"]),
         ("doublon.csv", "Code,code", ["1,2"]),
@@ -160,8 +200,12 @@ def _drop_folder(draw: random.Random) -> dict[str, list[dict]]:
     ]
     texts = [(file_id, text) for file_id, (_, _, records) in enumerate(contents) for text in records] + [(99, "orphan")]
     return {
-        "csv_files": [{"file_id": n, "file_name": name, "header_line": header} for n, (name, header, _) in enumerate(contents)],
-        "csv_records": [{"record_id": 3 * n - 5, "file_id": file, "record_text": text} for n, (file, text) in enumerate(texts)],
+        "csv_files": [
+            {"file_id": n, "file_name": name, "header_line": header} for n, (name, header, _) in enumerate(contents)
+        ],
+        "csv_records": [
+            {"record_id": 3 * n - 5, "file_id": file, "record_text": text} for n, (file, text) in enumerate(texts)
+        ],
     }
 
 
@@ -170,7 +214,10 @@ def build(seed: int) -> dict[str, list[dict]]:
     draw = random.Random(seed)
     growing = {"table_entree": _customers(draw), "fichier_tnp": _contacts(draw), "mouvements": _movements(draw)}
     tables = growing | _lookups(draw) | _drop_folder(draw)
-    return {name: draw.sample([row | {"id": n} for n, row in enumerate(rows, 1)], len(rows)) for name, rows in tables.items()}
+    return {
+        name: draw.sample([row | {"id": n} for n, row in enumerate(rows, 1)], len(rows))
+        for name, rows in tables.items()
+    }
 
 
 def write(folder: Path, schemas_from: str, tables: dict[str, list[dict]]) -> str:

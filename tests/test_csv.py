@@ -10,10 +10,11 @@ import pytest
 
 from quartier import Store, ingest_folder
 from quartier.plans import ingestion, ingestion_sql
-from quartier.sources import csv_reader, drop_folder, files, ingest
+from quartier.sources import csv_reader, drop_folder, ingest
 from quartier.sources.archive import restore_folder
 from quartier.sources.csv_export import read_csv, write_csv
 from quartier.sources.drop_folder import inspect_folder
+from quartier.toolkit import files
 from tests import odd_tables
 from tests.compare import assert_same_rows, run_sql
 
@@ -145,7 +146,9 @@ def test_deliveries_go_into_a_declared_schema(spark, drop):
 
 def test_a_large_archived_file_is_restored_in_pieces(spark, table, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    listing = table("file_id bigint, file_name string, header_line string", (1, "t.csv", "n,text"), (2, "../out.csv", "a"))
+    listing = table(
+        "file_id bigint, file_name string, header_line string", (1, "t.csv", "n,text"), (2, "../out.csv", "a")
+    )
     records = spark.range(2000).selectExpr("-id AS record_id", "1L AS file_id", """id || ',"a\nb"' AS record_text""")
     folder = restore_folder(listing, records)
     assert len(files.list_folder(spark, f"{folder}/t.csv")) > 1 and not files.exists(spark, f"{folder}/../out.csv")
@@ -168,7 +171,9 @@ def test_an_export_survives_both_readers_and_replaces_the_last(spark, table, tmp
     schema, folder = "first string, number int, last string", str(tmp_path / "export")
     write_csv(table("old int", (1,)), folder)
     write_csv(table(schema, *rows), folder)
-    assert read_csv(spark, folder, schema).orderBy("number").collect() == [(a or None, n, b or None) for a, n, b in rows]
+    assert read_csv(spark, folder, schema).orderBy("number").collect() == [
+        (a or None, n, b or None) for a, n, b in rows
+    ]
 
     by_python = []
     for path in Path(folder).glob("*.csv"):

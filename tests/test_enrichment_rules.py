@@ -11,8 +11,8 @@ from quartier.operators.census import BAND_AGES
 from quartier.operators.columns import normalize_columns
 from quartier.operators.demographics import AGE_SEX_COLUMNS
 from quartier.operators.geocode import GEOCODE_COLUMNS
-from quartier.sources.scratch import materialize
 from quartier.sources.tables import nan_to_null
+from quartier.toolkit.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -92,8 +92,15 @@ def test_geocodes(geocoded):
 
 
 def test_best_match_prefers_the_commune_that_has_the_locality(table, places):
-    postcodes = table(places[0].schema.toDDL(), (1, None, "A", 1), (2, "42218", "A", 1), (3, "1053", "a", 1), (4, "01053", "A", 1))
-    addresses = table("id int, cp int, ville string, lieu_dit string", (1, 1, "A", "Centre Ville"), (2, 1, "A", "x"), (3, 2, "A", None))
+    postcodes = table(
+        places[0].schema.toDDL(), (1, None, "A", 1), (2, "42218", "A", 1), (3, "1053", "a", 1), (4, "01053", "A", 1)
+    )
+    addresses = table(
+        "id int, cp int, ville string, lieu_dit string",
+        (1, 1, "A", "Centre Ville"),
+        (2, 1, "A", "x"),
+        (3, 2, "A", None),
+    )
     located = BestMatch(postcodes, places[1])(addresses)
     assert sorted(located.select("id", "nom_de_la_commune", "codgeo", "n_candidates").collect()) == [
         (1, "a", "010530101", 4),
@@ -103,7 +110,12 @@ def test_best_match_prefers_the_commune_that_has_the_locality(table, places):
 
 
 def test_roles_bind_any_column_names(table, places):
-    layout = table("`Localité` string, `C.P.` string, unused int", ("Ajaccio", "20000", 1), ("Bourg en Bresse", "01000", 1), ("x", "2A", 1))
+    layout = table(
+        "`Localité` string, `C.P.` string, unused int",
+        ("Ajaccio", "20000", 1),
+        ("Bourg en Bresse", "01000", 1),
+        ("x", "2A", 1),
+    )
     result = geocode(layout, *places, Roles(cp="C.P.", ville="Localité"))
     assert result.columns == ["c_p_", "localit_", *GEOCODE_COLUMNS]
     assert column(result, "codgeo", "c_p_") == ["010530000", "2A0040000", "2A0040000", "0000"]
@@ -113,7 +125,10 @@ def test_full_names_are_split_and_all_columns_kept(customers, places):
     named = customers.where("id <= 2").withColumn("nom", F.expr("if(id = 1, 'M. Jean Le Gall', 'Martin')"))
     result = geocode(named, *places, full_names=True)
     assert result.columns == [*customers.columns, "gender", *GEOCODE_COLUMNS]
-    assert sorted(result.select("id", "gender", "prenom", "nom").collect()) == [(1, "M.", "Jean", "Le"), (2, "Martin", None, None)]
+    assert sorted(result.select("id", "gender", "prenom", "nom").collect()) == [
+        (1, "M.", "Jean", "Le"),
+        (2, "Martin", None, None),
+    ]
 
 
 def test_absent_and_clashing_columns_are_named(table, customers, places, estimate):
@@ -132,7 +147,16 @@ def test_absent_and_clashing_columns_are_named(table, customers, places, estimat
 def test_estimates(estimate):
     result = estimate()
     assert tuple(result.columns) == AGE_SEX_COLUMNS
-    shown = ("id", "e_sexe", "e_age_geo", "e_age_prenom", "e_age", "e_top_age_ok", "e_annee_naissance", "indice_conf_age")
+    shown = (
+        "id",
+        "e_sexe",
+        "e_age_geo",
+        "e_age_prenom",
+        "e_age",
+        "e_top_age_ok",
+        "e_annee_naissance",
+        "indice_conf_age",
+    )
     assert sorted(result.select(*shown).collect()) == [
         (1, "M", 341.5 / 9, 54, (341.5 / 9 + 54) / 2, 2, 1978, "Confiance"),
         (2, "F", 32, 33, 32.5, 2, 1992, "Confiance ++"),
@@ -154,7 +178,9 @@ def test_declared_values_are_trusted(estimate):
     result = estimate(declared_sex="sexe", declared_age="age")
     assert column(result, "e_sexe") == ["H", "F", "F", "M", "M", "H", "H"]
     assert column(result, "e_annee_naissance")[:3] == [1983, 2024, 1025]
-    assert result.select("e_top_age_ok", "indice_conf_age", "e_age_geo").distinct().collect() == [(1, "Confiance --", None)]
+    assert result.select("e_top_age_ok", "indice_conf_age", "e_age_geo").distinct().collect() == [
+        (1, "Confiance --", None)
+    ]
 
 
 def test_graded_confidence(estimate):
@@ -174,7 +200,10 @@ def test_geocodes_are_paired_by_row_number_unless_told_otherwise(customers, esti
     renumbered = customers.where("id <= 2").withColumn("id", F.col("id") * 4).withColumnRenamed("prenom", "Pré.nom")
     assert column(estimate(renumbered, first_name="Pré.nom"), "codgeo") == ["010530000", None]
     by_client = estimate(renumbered, first_name="Pré.nom", customer_key="id_client")
-    assert sorted(by_client.select("prenom", "codgeo", "e_age_prenom").collect()) == [("Jean", "010530101", 54), ("Léa", "422180102", 33)]
+    assert sorted(by_client.select("prenom", "codgeo", "e_age_prenom").collect()) == [
+        ("Jean", "010530101", 54),
+        ("Léa", "422180102", 33),
+    ]
 
 
 def test_geocode_sheets(geocoded):

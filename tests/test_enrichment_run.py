@@ -12,15 +12,17 @@ from quartier.plans import enrichment, enrichment_sql
 from quartier.sources.csv_export import read_csv
 from tests.compare import assert_same_rows, run_sql
 
+CUSTOMER_COLUMNS = "civilite,prenom,nom,lieu_dit,cp,ville,id_client"
 INDICATORS = "rev,propr,locat,locat_hlm,et_niv0,et_niv1,et_niv2,tx_fammono,tx_coupsenf,tx_coupaenf"
+QUALITY_INDEXES = "c_indice_qualite_rev,c_indice_qualite_logement"
 
 CSV_FILES = {
-    "Clients.csv": "civilite,prenom,nom,lieu_dit,cp,ville,id_client\nMme,Léa,A,Centre,01000,Bourg,1\nM.,Jean,B,,,Nulle,2\n",
+    "Clients.csv": f"{CUSTOMER_COLUMNS}\nMme,Léa,A,Centre,01000,Bourg,1\nM.,Jean,B,,,Nulle,2\n",
     "refCP.csv": "Code_commune_INSEE,Nom_de_la_commune,Code_postal\n01053,BOURG,01000\n",
     "ref_iris.csv": "CODE_IRIS,LIB_IRIS,DEPCOM\n010530101,Centre,01053\n2A0040101,Port,2A004\n",
     "tbrefgeo.csv": f"codgeo,{','.join(BAND_AGES)}\n010530101,0,0,0,0,10.5,0,0,0,0\n2A0040101\n",
     "table_prenoms.csv": "prenom,n1990\nLEA,5\nJEAN,\n",
-    "maj_references.csv": f"codgeo,{INDICATORS},c_indice_qualite_rev,c_indice_qualite_logement\n010530101,21000.5,60\n2A0040101\n",
+    "maj_references.csv": f"codgeo,{INDICATORS},{QUALITY_INDEXES}\n010530101,21000.5,60\n2A0040101\n",
 }
 
 
@@ -38,7 +40,9 @@ def test_a_folder_of_csv_files_becomes_all_tables_and_a_rerun_doubles_nothing(sp
     assert main(["publish", output, database_url]) == 0
 
     store = Store(spark, output)
-    assert sum(store.read(report).count() for report in ("geocode_report", "age_report", "area_report")) == first.num_rows
+    assert sum(
+        store.read(report).count() for report in ("geocode_report", "age_report", "area_report")
+    ) == first.num_rows
     assert Store(spark, store.path("loaded")).read("clients").count() == 2
     for name in (enrichment.GEOCODED_TABLE, enrichment.AGE_SEX_TABLE, enrichment.AREA_PROFILE_TABLE):
         assert_same_rows(read_csv(spark, store.path("csv", name), store.read(name).schema), store.read(name))

@@ -20,19 +20,37 @@ CASES = {
     "fold": (
         text.fold,
         "string",
-        {"HÉLÈNE": "helene", f"Le{ACUTE}a": "lea", "Œ Æ ß Ø": "oe ae ss o", "Jean-Luc ": "jean-luc ", "İ": "i", None: None},
+        {
+            "HÉLÈNE": "helene",
+            f"Le{ACUTE}a": "lea",
+            "Œ Æ ß Ø": "oe ae ss o",
+            "Jean-Luc ": "jean-luc ",
+            "İ": "i",
+            None: None,
+        },
     ),
     "fold_other_scripts": (text.fold, "string", {"ЙОШКАР": "йошкар", f"и{ACUTE}": f"и{ACUTE}", "Łódź 東京": "łodz 東京"}),
     "town_key": (
         text.town_key,
         "string",
-        {"Saint-Féran": "saint feran", " St  Féran": " st  feran", f"L’Île–d{NBSP}Or": "l'ile-d or", "": "", None: "none"},
+        {
+            "Saint-Féran": "saint feran",
+            " St  Féran": " st  feran",
+            f"L’Île–d{NBSP}Or": "l'ile-d or",
+            "": "",
+            None: "none",
+        },
     ),
     "locality_key": (text.locality_key, "string", {"Centre-Ville": "centre ville", None: ""}),
     "loose_key": (
         text.loose_key,
         "string",
-        {" St-Féran CEDEX 2": "saint feran", "Ste.Anne\nstade": "sainte anne stade", "Cedexville": "cedexville", "cedex 9": None},
+        {
+            " St-Féran CEDEX 2": "saint feran",
+            "Ste.Anne\nstade": "sainte anne stade",
+            "Cedexville": "cedexville",
+            "cedex 9": None,
+        },
     ),
     "bare_key": (text.bare_key, "string", {"12, Rue d’Été": "12ruedete", "-": "", None: ""}),
     "pooled_name": (text.pooled_name, "string", {f" Marie-Ève{NBSP}": "marie-eve", " ": None, None: None}),
@@ -44,8 +62,16 @@ CASES = {
     "sex_from_title": (person.sex_from_title, "string", {"M.": "Homme", "Mr": "Homme", "M": "Femme", None: "Femme"}),
     "sex_from_first_name": (person.sex_from_first_name, "string", {"LUCA": "F", "Marie": "H", "Léa ": "H", "": None}),
     "declared_sex": (person.declared_sex, "string", {"m": "H", "H": "H", "f": "F", "F ": None, "?": None}),
-    "birth_year": (partial(person.birth_year, current_year=2024), "double", {32.5: 1992, 33.5: 1990, 32.51: 1991, None: 2024}),
-    "age_band": (person.age_band, "int", {0: None, 1: "<20", 20: "<20", 21: "20-40", 100: "80+", 101: None, None: None}),
+    "birth_year": (
+        partial(person.birth_year, current_year=2024),
+        "double",
+        {32.5: 1992, 33.5: 1990, 32.51: 1991, None: 2024},
+    ),
+    "age_band": (
+        person.age_band,
+        "int",
+        {0: None, 1: "<20", 20: "<20", 21: "20-40", 100: "80+", 101: None, None: None},
+    ),
     "mail_key": (contact.mail_key, "string", {" A@B.example ": "a@b.example", "a.example": None}),
     "phone_key": (contact.phone_key, "string", {"+999 12.34.56": "999123456", "99912345": None}),
     "utc_date": (
@@ -64,21 +90,37 @@ CASES = {
     "decimal_field": (
         partial(csv_text.typed_value, data_type=DecimalType(10, 2)),
         "string",
-        {"1.005": Decimal("1.01"), "-.125": Decimal("-0.13"), "5.": 5, " 1E+3 ": 1000, "1e-999999999": 0, "NaN": None, "1d": None},
+        {
+            "1.005": Decimal("1.01"),
+            "-.125": Decimal("-0.13"),
+            "5.": 5,
+            " 1E+3 ": 1000,
+            "1e-999999999": 0,
+            "NaN": None,
+            "1d": None,
+        },
+    ),
+    "whole_number": (
+        csv_text.whole_number,
+        "string",
+        {"01000": 1000, "1000.00": 1000, "1000.5": None, "2A": None, None: None},
     ),
-    "whole_number": (csv_text.whole_number, "string", {"01000": 1000, "1000.00": 1000, "1000.5": None, "2A": None, None: None}),
 }
 
 
 @pytest.mark.parametrize(("function", "kind", "expected"), CASES.values(), ids=CASES)
 def test_hand_worked_values(table, function, kind, expected):
     values = table(f"place int, value {kind}", *enumerate(expected))
-    assert [result for _, result in sorted(values.select("place", function("value")).collect())] == list(expected.values())
+    assert [
+        result for _, result in sorted(values.select("place", function("value")).collect())
+    ] == list(expected.values())
 
 
 def test_composed_and_combining_accents_fold_alike(table):
     letters = [chr(code) for code in [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)]]
-    forms = table("composed string, combining string", *((letter, unicodedata.normalize("NFD", letter)) for letter in letters))
+    forms = table(
+        "composed string, combining string", *((letter, unicodedata.normalize("NFD", letter)) for letter in letters)
+    )
     assert forms.where(text.fold("composed") != text.fold("combining")).collect() == []
 
 

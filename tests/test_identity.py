@@ -8,14 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from quartier.models.linkage import FIELDS, Linkage
-from quartier.operators.components import connected_components
 from quartier.operators.identity import identity_clusters
 from quartier.operators.near_duplicates import near_duplicates
 from quartier.plans import identity
 from quartier.plans.inputs_sql import bare_key
+from quartier.toolkit.components import connected_components
 from tests.compare import run_sql
 
-PERSON_SCHEMA = "id bigint, prenom string, nom string, adresse string, cp int, email string, tel string, num_voie int, lib_voie string"
+PERSON_SCHEMA = """
+    id bigint, prenom string, nom string, adresse string, cp int, email string, tel string,
+    num_voie int, lib_voie string
+"""
 
 
 def groups(pairs) -> set[frozenset]:
@@ -26,9 +29,13 @@ def groups(pairs) -> set[frozenset]:
 
 
 def test_components_of_a_random_graph_seen_in_small_chunks(table, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure(
+        {"spark.sql.execution.arrow.maxRecordsPerBatch": 50, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    )
     draw = random.Random(0)
-    edges = [(draw.randint(-300, 300), draw.randint(-300, 300)) for _ in range(330)] + [(2**63 - 1, -(2**63)), (999, 999)]
+    edges = [
+        (draw.randint(-300, 300), draw.randint(-300, 300)) for _ in range(330)
+    ] + [(2**63 - 1, -(2**63)), (999, 999)]
     component = {node: frozenset([node]) for edge in edges for node in edge}
     for a, b in edges:
         joined = component[a] | component[b]
@@ -57,7 +64,11 @@ def similar_pairs(entries) -> dict[tuple, float]:
         grams = {text[place : place + 3] for place in range(len(text) - 2)}
         if len(grams) >= 10:
             by_postcode[cp].append((row_id, grams))
-    pairs = {(a, b, cp): len(x & y) / len(x | y) for cp, rows in by_postcode.items() for (a, x), (b, y) in combinations(rows, 2)}
+    pairs = {
+        (a, b, cp): len(x & y) / len(x | y)
+        for cp, rows in by_postcode.items()
+        for (a, x), (b, y) in combinations(rows, 2)
+    }
     return {pair: similarity for pair, similarity in pairs.items() if similarity >= 0.8}
 
 
@@ -72,7 +83,9 @@ def assert_finds_nearly_all(found, true: dict[tuple, float]) -> None:
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
 def test_near_duplicates_against_all_pairs(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    texts = run_sql(f"SELECT id, cp, {bare_key('prenom')} || {bare_key('nom')} || {bare_key('adresse')} FROM table_entree", data_dir)
+    texts = run_sql(
+        f"SELECT id, cp, {bare_key('prenom')} || {bare_key('nom')} || {bare_key('adresse')} FROM table_entree", data_dir
+    )
     true = similar_pairs(tuple(row.values()) for row in texts.to_pylist())
     assert_finds_nearly_all(identity.near_duplicate_customers(spark, data_dir).collect(), true)
 
@@ -91,7 +104,13 @@ def families(draw: random.Random, n_people: int) -> list[list]:
     """People in homes of two, who share surname and address, and sometimes a phone."""
     surnames = [f"nom{draw.randrange(n_people)}" for _ in range(n_people)]
     return [
-        [f"prenom{draw.randrange(80)}", surnames[n // 2], f"{n // 2} rue", f"p{n}@a.example", f"999{n - (n % 8 == 1):06}"]
+        [
+            f"prenom{draw.randrange(80)}",
+            surnames[n // 2],
+            f"{n // 2} rue",
+            f"p{n}@a.example",
+            f"999{n - (n % 8 == 1):06}",
+        ]
         for n in range(n_people)
     ]
 

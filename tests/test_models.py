@@ -32,9 +32,13 @@ def standardized_areas(data_dir: str) -> pd.DataFrame:
 
 
 def test_linear_model_recovers_coefficients_despite_gaps_and_constants(table):
-    rows = table("x double, same double, absent double, y double", *((x, 1.0, None, 3 * x + 2) for x in range(50)), (None,) * 4)
+    rows = table(
+        "x double, same double, absent double, y double", *((x, 1.0, None, 3 * x + 2) for x in range(50)), (None,) * 4
+    )
     predicted = rows.select("x", fit_linear(rows, F.col("y"), ["x", "same", "absent"]).prediction()).collect()
-    assert [y for _, y in predicted] == pytest.approx([3 * (24.5 if x is None else x) + 2 for x, _ in predicted], abs=0.1)
+    assert [y for _, y in predicted] == pytest.approx(
+        [3 * (24.5 if x is None else x) + 2 for x, _ in predicted], abs=0.1
+    )
     assert fit_linear(rows, F.col("absent"), ["x"]) is None
 
 
@@ -52,24 +56,34 @@ def test_sex_model_judges_unseen_names_by_their_ending(table):
     known = [("Martine", "F"), ("Pauline", "f"), ("Justine", "F"), ("Paul", "H"), ("Raoul", "m"), ("Luc", "?")]
     model = SexModel(table("prenom string, sexe string", *known, *[("Antoine", "M")] * 9))
     predicted = model.predict(table("prenom string", ("Céline",), ("Saul",), (" ANTOINE",), (None,))).collect()
-    assert {row.prenom: row.predicted_sex for row in predicted if row.prenom} == {"Céline": "F", "Saul": "H", " ANTOINE": "H"}
+    assert {row.prenom: row.predicted_sex for row in predicted if row.prenom} == {
+        "Céline": "F",
+        "Saul": "H",
+        " ANTOINE": "H",
+    }
     assert all(0 < row.p_female < 1 for row in predicted)
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "medium_dir"])
 def test_age_model_beats_the_rules(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    rows = frame(models.age_model(spark, data_dir)).merge(sql("SELECT id, age_declare FROM table_entree", data_dir), how="outer")
+    rows = frame(models.age_model(spark, data_dir)).merge(
+        sql("SELECT id, age_declare FROM table_entree", data_dir), how="outer"
+    )
     assert rows.id.is_unique and rows.predicted_age.between(1, 110).all() and rows.baseline_age.notna().all()
     unseen = rows[rows.held_out & rows.age_declare.between(1, 110)]
-    assert (unseen.predicted_age - unseen.age_declare).abs().mean() < 0.9 * (unseen.baseline_age - unseen.age_declare).abs().mean()
+    assert (unseen.predicted_age - unseen.age_declare).abs().mean() < 0.9 * (
+        unseen.baseline_age - unseen.age_declare
+    ).abs().mean()
 
 
 def test_age_model_ignores_held_out_ages(spark, odd_dir):
     inputs = Inputs.in_folder(spark, odd_dir)
     people = inputs.people()
     altered = people.withColumn("age_declare", F.when(is_held_out(), 99).otherwise(F.col("age_declare")))
-    assert_same_rows(*(predict_ages(rows, inputs.first_names, inputs.census, 2024, is_held_out()) for rows in (people, altered)))
+    assert_same_rows(
+        *(predict_ages(rows, inputs.first_names, inputs.census, 2024, is_held_out()) for rows in (people, altered))
+    )
 
 
 def test_income_is_imputed_far_better_than_by_the_mean(spark, small_dir):
@@ -89,7 +103,9 @@ def test_income_model_ignores_held_out_and_taxable_income(spark, odd_dir):
 
 def test_demand_model_beats_a_flat_rate(spark, large_dir):
     rows = frame(models.area_demand_model(spark, large_dir))
-    assert rows.codgeo.is_unique and np.isfinite(rows.predicted_customers).all() and (rows.predicted_customers > 0).all()
+    assert rows.codgeo.is_unique and np.isfinite(rows.predicted_customers).all() and (
+        rows.predicted_customers > 0
+    ).all()
     seen, unseen = rows[~rows.held_out], rows[rows.held_out]
     flat = unseen.population * seen.n_customers.sum() / seen.population.sum()
     assert (unseen.predicted_customers - unseen.n_customers).abs().mean() < (flat - unseen.n_customers).abs().mean()
@@ -181,7 +197,9 @@ def birth_years_customer_by_customer(data_dir: str, iterations: int) -> tuple[li
     for name, age, born in sql(f"FROM {inputs_sql.POOLED_BIRTHS}", data_dir).itertuples(index=False):
         births[name][2024 - age] = float(born)
         all_births[2024 - age] += float(born)
-    names = [name for name in sql(f"SELECT {inputs_sql.POOLED_NAME} AS n FROM table_entree", data_dir).n if name in births]
+    names = [
+        name for name in sql(f"SELECT {inputs_sql.POOLED_NAME} AS n FROM table_entree", data_dir).n if name in births
+    ]
     shares = dict.fromkeys(range(1913, 2015), 1 / 102)
     for _ in range(iterations):
         received = dict.fromkeys(shares, 0.0)
@@ -207,18 +225,46 @@ def test_birth_year_mix_equals_the_customer_by_customer_version(spark, request,
 def test_birth_year_mix_of_too_many_names_to_collect(spark, odd_dir):
     inputs = Inputs.in_folder(spark, odd_dir)
     found = birth_years.birth_year_mix(inputs.customers, inputs.first_names, iterations=3, max_names_in_memory=0)
-    assert [row.share for row in sorted(found.collect())] == pytest.approx(birth_years_customer_by_customer(odd_dir, 3)[0])
+    assert [row.share for row in sorted(found.collect())] == pytest.approx(
+        birth_years_customer_by_customer(odd_dir, 3)[0]
+    )
 
 
 def test_class_scores_tilt_area_rates_by_age(table):
     rates = [rate for ladder in social_class.LADDERS.values() for rate in ladder]
-    poor, rich = (40, 30, 20, 10, 50, 30, 20, 20, 30, 50, 25, 25, 25, 25), (10, 20, 30, 40, 20, 30, 50, 0, 10, 90, 25, 25, 25, 25)
+    poor, rich = (40, 30, 20, 10, 50, 30, 20, 20, 30, 50, 25, 25, 25, 25), (
+        10,
+        20,
+        30,
+        40,
+        20,
+        30,
+        50,
+        0,
+        10,
+        90,
+        25,
+        25,
+        25,
+        25,
+    )
     schema = f"id bigint, codgeo string, rev double, {', '.join(f'{rate} double' for rate in rates)}"
     indicators = table(schema, (1, "poor", 10_000, *poor), (2, "rich", 50_000, *rich))
     bands = "age_0_5 age_6_10 age_11_17 age_18_24 age_25_39 age_40_54 age_55_64 age_65_79 age_over_80".split()
-    census = table(f"id bigint, codgeo string, {' int, '.join(bands)} int", (1, "poor", *[30] * 9), (2, "rich", *[10] * 9))
-    brackets = table("id bigint, match_age string, coeff_age double", (1, "40_44", 4.0), (2, "44_50", 9.0), (3, "tous", 2.0))
-    people = table("id bigint, codgeo string, age int", (1, "poor", 30), (2, "poor", 44), (3, "rich", None), (4, "unknown", 30), (5, "rich", 40))
+    census = table(
+        f"id bigint, codgeo string, {' int, '.join(bands)} int", (1, "poor", *[30] * 9), (2, "rich", *[10] * 9)
+    )
+    brackets = table(
+        "id bigint, match_age string, coeff_age double", (1, "40_44", 4.0), (2, "44_50", 9.0), (3, "tous", 2.0)
+    )
+    people = table(
+        "id bigint, codgeo string, age int",
+        (1, "poor", 30),
+        (2, "poor", 44),
+        (3, "rich", None),
+        (4, "unknown", 30),
+        (5, "rich", 40),
+    )
 
     scores = social_class.class_scores(people, indicators, census, social_class.coefficients_by_age(brackets))
     young, older, wealthy, unplaced, wealthiest = sorted(scores.collect())

@@ -6,10 +6,10 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from quartier.operators import joins
-from quartier.operators.ordering import stored_place, with_running_counts, with_stored_position
 from quartier.plans import audits, customer_base, demographics, enrichment, geocoding, identity, movements, sheets
-from quartier.sources.scratch import materialize
+from quartier.toolkit import joins
+from quartier.toolkit.ordering import stored_place, with_running_counts, with_stored_position
+from quartier.toolkit.scratch import materialize
 from tests.compare import assert_same_rows, run_sql
 from tests.sql_pairs import JOBS
 
@@ -91,7 +91,9 @@ def test_a_hot_key_is_split_when_joined_to_a_large_summary(spark, configure):
 def test_left_join_with_hot_partners_equals_the_plain_join(spark, configure):
     configure(NOTHING_IS_SMALL)
     rows = spark.range(200).selectExpr("id", "nullif(string(id % 150), '9') AS key")
-    partners = spark.range(900).selectExpr("CASE id % 4 WHEN 0 THEN '7' WHEN 1 THEN 'x' WHEN 2 THEN string(id) END AS key", "id AS n")
+    partners = spark.range(900).selectExpr(
+        "CASE id % 4 WHEN 0 THEN '7' WHEN 1 THEN 'x' WHEN 2 THEN string(id) END AS key", "id AS n"
+    )
     assert sorted(joins.hot_keys(partners, "key", 100)) == ["7", "x"]
     plain = rows.join(partners, "key", "left")
     for hot_rows in (100, 1000):

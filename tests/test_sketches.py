@@ -23,7 +23,9 @@ def test_distinct_counts_are_exact_while_they_fit_the_sketch(spark, data_dir):
 
 
 def test_large_distinct_counts_are_close_and_unmoved_by_repeats(spark):
-    rows = spark.range(300_000).selectExpr("string(id % 2) AS dept", "string(id) AS id_client", "id DIV 3 || '@a.example' AS email")
+    rows = spark.range(300_000).selectExpr(
+        "string(id % 2) AS dept", "string(id) AS id_client", "id DIV 3 || '@a.example' AS email"
+    )
     once, twice = (sketches.distinct_clients(df).drop("n_rows") for df in (rows, rows.union(rows).repartition(3)))
     assert_same_rows(once, twice)
     expected = {"0": (150_000, 100_000), "1": (150_000, 100_000), "all": (300_000, 100_000)}
@@ -32,7 +34,9 @@ def test_large_distinct_counts_are_close_and_unmoved_by_repeats(spark):
 
 
 def test_percentiles_are_within_one_point_of_rank(spark, data_dir):
-    profiles = run_sql(f"SELECT coalesce(region, 'unknown') AS region, rev::DOUBLE AS rev, age FROM {PROFILES}", data_dir).to_pandas()
+    profiles = run_sql(
+        f"SELECT coalesce(region, 'unknown') AS region, rev::DOUBLE AS rev, age FROM {PROFILES}", data_dir
+    ).to_pandas()
     groups = {"all": profiles, **dict(list(profiles.groupby("region")))}
     found = customer_base.approx_profile_quantiles(spark, data_dir).collect()
     assert len(found) == 5 * sum(rows[measure].notna().any() for rows in groups.values() for measure in ("rev", "age"))
@@ -51,7 +55,9 @@ def test_frequent_towns_are_those_above_the_share(spark, data_dir):
 
 
 def test_audit_sample_takes_ten_per_stratum_and_weighs_up_to_the_table(spark, data_dir):
-    rows = run_sql(f"SELECT id, coalesce(dept, 'unknown') AS dept, c_qualite_iris, codgeo FROM {LOCATED}", data_dir).to_pandas()
+    rows = run_sql(
+        f"SELECT id, coalesce(dept, 'unknown') AS dept, c_qualite_iris, codgeo FROM {LOCATED}", data_dir
+    ).to_pandas()
     strata = ["dept", "c_qualite_iris"]
     rows["stratum_size"] = rows.groupby(strata).id.transform("size")
     sample = geocoding.geocode_audit_sample(spark, data_dir).toArrow().to_pandas()

@@ -7,9 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from quartier import Database, Store, Tables
-from quartier.sources import files
 from quartier.sources.keyed_table import KeyedTable
-from quartier.sources.scratch import materialize, scratch_folder
+from quartier.toolkit import files
+from quartier.toolkit.scratch import materialize, scratch_folder
 
 
 def test_create_leaves_a_table_alone_and_replace_does_not(spark, table):
@@ -45,7 +45,9 @@ def test_keyed_table_through_updates_removals_replays_and_compaction(spark, tabl
     def changes(*rows):
         return table("key string, version int, value string, removed boolean", *rows)
 
-    keyed = KeyedTable(Store(spark), "t", "key string, version int, value string", ["key"], ["version"], compact_every=2)
+    keyed = KeyedTable(
+        Store(spark), "t", "key string, version int, value string", ["key"], ["version"], compact_every=2
+    )
     assert keyed.is_new() and keyed.read().collect() == []
     keyed.merge(changes(("a", 1, "old", False), ("b", 1, "old", False), ("c", 1, "old", False)), 0)
     keyed.merge(changes(("a", 3, None, False), ("b", 3, None, True)), 1)
@@ -96,5 +98,7 @@ def test_database_replace_append_and_split_read(spark, table, database_url):
     database.append("t", table("cp int, text string", rows[-1]).select("text", "cp"))
     for bounds in (None, (0, 100)):
         read = database.read(spark, "t", split_on="cp", bounds=bounds)
-        assert read.rdd.getNumPartitions() == 3 and sorted(map(tuple, read.collect()), key=repr) == sorted(rows, key=repr)
+        assert read.rdd.getNumPartitions() == 3 and sorted(map(tuple, read.collect()), key=repr) == sorted(
+            rows, key=repr
+        )
     assert database.read(spark, "t", ["text"]).columns == ["text"]
