@@ -29,7 +29,8 @@ _WIDENING = {
 # The limit of Spark's own CSV reader.
 MAX_COLUMNS = 20_480
 
-SPARK_ERRORS = (Py4JJavaError, PySparkException)
+# The errors of Spark that are a file's fault. Any other says nothing about the file, and stops the load.
+_UNREADABLE = ("FAILED_READ_FILE", "PATH_NOT_FOUND")
 
 
 @dataclass(frozen=True)
@@ -175,7 +176,9 @@ def _inspect(spark: SparkSession, entries: Sequence[Entry]) -> list[CsvFile]:
     try:
         records = CsvRecords(spark, entries)
         statistics = sorted(_field_statistics(records.of_all_files()), key=lambda row: row.place)
-    except SPARK_ERRORS as error:
+    except (Py4JJavaError, PySparkException) as error:
+        if not any(condition in str(error) for condition in _UNREADABLE):
+            raise
         if len(entries) == 1:
             return [CsvFile(entries[0].name, first_line(error))]
         return [file for entry in entries for file in _inspect(spark, [entry])]

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from quartier import Store, ingest_folder
 from quartier.plans import ingestion, ingestion_sql
@@ -21,9 +22,9 @@ from tests.compare import assert_same_rows, run_sql
 
 @pytest.fixture
 def in_blocks(configure, monkeypatch):
-    """Makes every file count as large, and cuts it every 257 bytes."""
+    """Makes every file count as large, and cuts it into blocks of at most 257 bytes."""
     monkeypatch.setattr(csv_reader, "SMALL_FILE_BYTES", -1)
-    configure({"spark.sql.files.maxPartitionBytes": 257, "spark.sql.files.openCostInBytes": 0})
+    configure({"spark.sql.files.maxPartitionBytes": 257, "spark.sql.files.openCostInBytes": 1})
 
 
 @pytest.fixture(params=["whole", "in_blocks"])
@@ -116,6 +117,12 @@ def test_a_file_that_vanishes_stops_no_other(spark, drop, monkeypatch):
     assert gone.error and (kept.error, kept.n_rows) == (None, 1)
 
 
+def test_a_failure_of_the_cluster_is_not_blamed_on_a_file(spark, drop, monkeypatch):
+    monkeypatch.setattr(drop_folder, "_field_statistics", lambda _: spark.sql("SELECT raise_error('lost')").collect())
+    with pytest.raises(PySparkException, match="lost"):
+        inspect_folder(spark, drop({"sound.csv": "a\n1\n"}))
+
+
 def test_loading_again_appends_by_name_or_replaces(spark, drop):
     store = Store(spark)
     ingest_folder(drop({"t.csv": "a,b\n1,x\n2,y\n"}), store)
