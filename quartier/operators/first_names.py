@@ -45,13 +45,17 @@ def with_name_age(customers: DataFrame, first_names: DataFrame, current_year: in
 
 
 def pooled_births(first_names: DataFrame) -> DataFrame:
-    """``births`` per pooled ``name`` and ``year``, summed over all spellings. Years without any have no row."""
-    named = first_names.select(pooled_name("prenom").alias("name"), _births(first_names).alias("births"))
+    """``births`` per pooled ``name`` and ``year``, summed over all spellings. Years without any have no row.
+
+    Births are in whole hundredths, so that their sums are exact.
+    """
     return (
-        named.select("name", F.posexplode("births").alias("offset", "n"))
-        .where("name IS NOT NULL AND n > 0")
-        .groupBy("name", (F.col("offset") + BIRTH_YEARS.start).alias("year"))
-        .agg(F.expr("sum(CAST(n AS decimal(20, 6))) AS births"))
+        with_column_once(first_names, "name", pooled_name("prenom"))
+        .select("name", F.posexplode_outer(_births(first_names)).alias("offset", "n"))
+        .selectExpr("name", f"offset + {BIRTH_YEARS.start} AS year", "bigint(rint(100 * n)) AS births")
+        .where("name IS NOT NULL AND births > 0")
+        .groupBy("name", "year")
+        .agg(F.sum("births").alias("births"))
     )
 
 

@@ -111,7 +111,7 @@ def _candidates(texts: DataFrame, threshold: float, crowded_band: int) -> DataFr
     # Each bit in which the bitmaps differ is a gram that only one text has; too many rule the pair out.
     is_possible = f"bit_count(a.bitmap ^ b.bitmap) * {1 + threshold}D <= (a.length + b.length) * {1 - threshold}D"
     pairs = left.join(right, ["bucket", "tile"]).where(f"a.text_id < b.text_id AND {is_possible}")
-    return pairs.selectExpr("a.text_id AS text_a", "b.text_id AS text_b").distinct()
+    return pairs.selectExpr("a.text_id AS text_a", "b.text_id AS text_b")
 
 
 def _similar(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -142,7 +142,7 @@ def near_duplicates(customers: DataFrame, threshold: float = 0.8, crowded_band:
 
     repeated = texts.where("copies > 1")
     candidates = _candidates(texts, threshold, crowded_band).union(repeated.select("text_id", "text_id"))
-    similar = _similar(candidates, texts, threshold)
+    similar = _similar(spread(candidates, "text_a", "text_b").distinct(), texts, threshold)
 
     copies = look_up(rows, repeated.select("cp", "text", "text_id", "copies"), ["cp", "text"], "inner")
     firsts = copies.selectExpr("text_id AS text_a", "id AS copy_a")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from quartier.operators.geocode import BestMatch
 from quartier.plans.inputs import Inputs
 from quartier.sources.keyed_table import REMOVED, KeyedTable
 from quartier.sources.store import Store
+from quartier.toolkit.concurrency import run_concurrently
 from quartier.toolkit.joins import balanced
 from quartier.toolkit.scratch import materialize
 
@@ -47,10 +50,14 @@ class ClientRegister:
         """Merge one batch of movements."""
         self._table.merge(self._changes(movements))
 
-    def merge_by_month(self, movements: DataFrame) -> None:
-        """Merge a backlog in batches, one per UTC month of receipt. It is geocoded and cut up in one pass."""
+    def replay(self, customers: DataFrame, movements: DataFrame) -> None:
+        """Start from ``customers``, and merge a backlog in batches, one per UTC month of receipt.
+
+        The backlog is geocoded and cut up in one pass, while the starting table is being stored.
+        """
         changes = self._changes(balanced(movements, "mvt_id")).withColumn("month", utc_month("recu_ts"))
-        backlog = materialize(changes, "backlog", partition_by=["month"])
+        cut_up = partial(materialize, changes, "backlog", partition_by=["month"])
+        backlog, _ = run_concurrently(movements.sparkSession, [cut_up, partial(self.start_from, customers)])
         for (month,) in sorted(backlog.select("month").distinct().collect()):
             self._table.merge(backlog.where(F.col("month") == month))
 
@@ -63,8 +70,7 @@ def geocode_upsert(spark: SparkSession, data_dir: str, output: str | None = None
     """Store the geocoded clients, merge the monthly batches of changes into them, and return the result."""
     inputs = Inputs.in_folder(spark, data_dir)
     register = ClientRegister(Store(spark, output), inputs.best_match)
-    register.start_from(inputs.customers)
-    register.merge_by_month(inputs.movements)
+    register.replay(*inputs.open("customers", "movements"))
     return register.clients().drop("event_ts")
 
 

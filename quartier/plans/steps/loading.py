@@ -26,7 +26,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw record behind each row id of each loaded table."""
     files = sound_files(spark, data_dir)
-    numbered = (file.records.select(F.lit(file.table_name), "record_no", "text") for file in files)
+    numbered = (file.records().select(F.lit(file.table_name), "record_no", "text") for file in files)
     return union_all(spark, numbered, "table_name string, id bigint, record_text string")
 
 

@@ -8,7 +8,7 @@ picks the right one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -115,43 +115,54 @@ def _records_of_large_files(lines: DataFrame, max_record_bytes: int) -> DataFram
     return single.unionByName(joined)
 
 
-def _records_of_small_file(spark: SparkSession, path: str, file_no: int) -> DataFrame:
+def _records_of_small_files(spark: SparkSession, entries: Mapping[int, files.Entry]) -> DataFrame:
     text = "trim(LEADING '\N{BYTE ORDER MARK}' FROM value)"
     records = f"filter(regexp_extract_all({text}, r'{_WHOLE_RECORD}', 0), line -> {_IS_FILLED})"
     # The pattern's results have a replacement character wherever the bytes were not UTF-8.
     undamaged = f"transform({records}, line -> if(contains(line, '\N{REPLACEMENT CHARACTER}'), NULL, line))"
+    numbers = F.map_from_arrays(F.lit([entry.name for entry in entries.values()]), F.lit(list(entries)))
+    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
     return (
-        spark.read.text(files.literal_path(path), wholetext=True)
-        .selectExpr(f"posexplode(if(is_valid_utf8(value), {records}, {undamaged}))")
-        .selectExpr(f"{file_no} AS file_no", "bigint(pos) AS record_no", "col AS line")
+        spark.read.text([files.literal_path(entry.path) for entry in entries.values()], wholetext=True)
+        .withColumn("file_no", numbers[file_name])
+        .selectExpr("file_no", f"posexplode(if(is_valid_utf8(value), {records}, {undamaged}))")
+        .selectExpr("file_no", "bigint(pos) AS record_no", "col AS line")
     )
 
 
+def _checked(records: DataFrame) -> DataFrame:
+    """Two unclosed quotes look like one record that spans lines, so such a record must be flawless to count."""
+    text = F.rtrim("line", F.lit("\r"))
+    is_suspect = has_odd_quotes("line") | F.col("line").contains("\n")
+    is_readable = F.is_valid_utf8("line") & (~is_suspect | is_strictly_quoted(text))
+    return records.select(*_RECORD, F.when(is_readable, text).alias("text"))
+
+
 class CsvRecords:
-    """The records of some CSV files, without blank lines.
+    """The records of some CSV files of one folder, without blank lines.
 
     ``file_no`` is the file's place in ``entries``. ``record_no`` is 0 for the header and then rises without
     gaps. ``text`` is null for a record with an unclosed quote or with bytes that are not UTF-8.
     """
 
     def __init__(self, spark: SparkSession, entries: Sequence[files.Entry], max_record_bytes: int = MAX_RECORD_BYTES):
+        self._spark = spark
         self._small, lines = {}, []
         for file_no, entry in enumerate(entries):
             if entry.is_folder or entry.size > SMALL_FILE_BYTES:
                 lines.append(_lines(spark, entry.path, file_no))
             else:
-                self._small[file_no] = _records_of_small_file(spark, entry.path, file_no)
+                self._small[file_no] = entry
         self._large = _records_of_large_files(reduce(DataFrame.union, lines), max_record_bytes) if lines else None
 
-        # Two unclosed quotes look like one record that spans lines, so such a record must be flawless to count.
-        text = F.rtrim("line", F.lit("\r"))
-        is_suspect = has_odd_quotes("line") | F.col("line").contains("\n")
-        self._text = F.when(F.is_valid_utf8("line") & (~is_suspect | is_strictly_quoted(text)), text).alias("text")
-
     def of_all_files(self) -> DataFrame:
-        parts = [part for part in (*self._small.values(), self._large) if part is not None]
-        return reduce(DataFrame.union, parts).select(*_RECORD, self._text)
-
-    def of_file(self, file_no: int) -> DataFrame:
-        records = self._small[file_no] if file_no in self._small else self._large.where(f"file_no = {file_no}")
-        return records.select("record_no", self._text)
+        small = _records_of_small_files(self._spark, self._small) if self._small else None
+        return _checked(reduce(DataFrame.union, (part for part in (small, self._large) if part is not None)))
+
+    def body_of(self, file_no: int) -> DataFrame:
+        """The records of one file after its header."""
+        if file_no in self._small:
+            records = _records_of_small_files(self._spark, {file_no: self._small[file_no]})
+        else:
+            records = self._large.where(f"file_no = {file_no}")
+        return _checked(records.where("record_no > 0"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -55,7 +56,7 @@ class CsvFile:
     error: str | None = None
     columns: tuple[CsvColumn, ...] = ()
     n_rows: int = 0
-    records: DataFrame | None = None
+    records: Callable[[], DataFrame] | None = None
 
     @property
     def table_name(self) -> str:
@@ -71,7 +72,7 @@ class CsvFile:
         return [spare if name == "id" else name for name in names]
 
     def _fields(self) -> DataFrame:
-        return self.records.select(F.col("record_no").alias("id"), csv_text.split_fields("text").alias("fields"))
+        return self.records().select(F.col("record_no").alias("id"), csv_text.split_fields("text").alias("fields"))
 
     def text_rows(self) -> DataFrame:
         """``id``, which counts the records from 1, and each field as written. Absent fields are null."""
@@ -158,7 +159,7 @@ def _fault(names: Sequence[str], values: Sequence[Row]) -> str | None:
     return None
 
 
-def _describe(name: str, statistics: Sequence[Row], records: DataFrame) -> CsvFile:
+def _describe(name: str, statistics: Sequence[Row], records: Callable[[], DataFrame]) -> CsvFile:
     names = [row.name for row in statistics if row.name is not None]
     values = [row for row in statistics if row.name is None]
     if fault := _fault(names, values):
@@ -186,7 +187,7 @@ def _inspect(spark: SparkSession, entries: Sequence[Entry]) -> list[CsvFile]:
         _describe(
             entry.name,
             [row for row in statistics if row.file_no == file_no],
-            records.of_file(file_no).where("record_no > 0"),
+            partial(records.body_of, file_no),
         )
         for file_no, entry in enumerate(entries)
     ]

@@ -73,8 +73,8 @@ def test_a_lone_text_at_the_end_of_a_long_file_decides_the_type(spark, drop):
 
 def test_a_runaway_quote_is_not_gathered(spark, in_blocks, drop):
     folder = drop({"t.csv": 'a\n"short\none"\n"' + "line\n" * 100 + '"\nlast\n'})
-    records = csv_reader.CsvRecords(spark, csv_reader.list_csv_files(spark, folder), max_record_bytes=100).of_file(0)
-    assert [row.text for row in records.orderBy("record_no").collect()] == ["a", '"short\none"', None, "last"]
+    records = csv_reader.CsvRecords(spark, csv_reader.list_csv_files(spark, folder), max_record_bytes=100).body_of(0)
+    assert [row.text for row in records.orderBy("record_no").collect()] == ['"short\none"', None, "last"]
 
 
 def test_types_are_inferred_from_all_values_and_widened(spark, drop):
@@ -99,12 +99,12 @@ def test_bad_files_are_reported_and_stop_no_other(spark, either_way, drop):
         "twice.csv": ("a,A\n", "repeated name"),
         "empty.csv": ("", "no header"),
     }
-    others = {"Été [1] 100%.csv": "a,b\n1\n", "sub/x.csv": "a\n", "old.csv/x.csv": "a\n", "x.CSV": "a\n"}
+    others = {"Été [1]+ 100%.csv": "a,b\n1\n", "sub/x.csv": "a\n", "old.csv/x.csv": "a\n", "x.CSV": "a\n"}
     store = Store(spark)
     statuses = ingest_folder(drop({name: content for name, (content, _) in faults.items()} | others), store)
     assert sorted(statuses) == sorted(ingest.read_status(store).collect())
     errors = {status.file_name: status.error for status in statuses}
-    assert errors.pop("Été [1] 100%.csv") is None and store.read("été [1] 100%").collect() == [(1, 1, None)]
+    assert errors.pop("Été [1]+ 100%.csv") is None and store.read("été [1]+ 100%").collect() == [(1, 1, None)]
     assert errors.keys() == faults.keys()
     assert all(message in errors[name] and not store.exists(name[:-4]) for name, (_, message) in faults.items())
 
