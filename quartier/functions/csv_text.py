@@ -15,7 +15,8 @@ MISSING_VALUES = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN",
 INTEGER = r"\A *[+-]?[0-9]+ *\z"
 NUMBER = r"\A *[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = f'"{_INSIDE_QUOTES}"'
 _FIELD_AND_COMMA = rf"({_QUOTED}[^,]*+|[^,]*+),"
 _STRICT_FIELD = rf'(?:{_QUOTED}|[^",\n]*+)'
 _STRICT_RECORD = rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z"
@@ -31,8 +32,8 @@ def is_strictly_quoted(record: ColumnOrName) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    inner = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def split_fields(record: ColumnOrName) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quartier.functions.contact import PLACEHOLDER_ROWS, client_key, mail_key, phone_key
 from quartier.functions.text import bare_key, place_key
 from quartier.operators.columns import with_column_once
-from quartier.toolkit.components import connected_components
+from quartier.toolkit.components import sized_components
 from quartier.toolkit.joins import balanced, join_summary
 
 CONTACT_COLUMNS = ("civilite", "prenom", "nom", "email", "tel")
@@ -64,11 +64,9 @@ def identity_clusters(customers: DataFrame, placeholder_rows: int = PLACEHOLDER_
         .select(F.col("id").alias("a"), F.min("id").over(same_key).alias("b"), F.count("*").over(same_key).alias("n"))
         .where(f"a != b AND n <= {placeholder_rows}")
     )
-    linked = connected_components(links).toDF("id", "component")
-    clusters = linked.groupBy("component").agg(F.min("id").alias("lowest"), F.count("*").alias("size"))
     return (
         customers.select("id")
-        .join(join_summary(linked, clusters, "component"), "id", "left")
+        .join(sized_components(links).withColumnRenamed("node", "id"), "id", "left")
         .selectExpr("id", "coalesce(lowest, id) AS cluster_id", "coalesce(size, 1) AS cluster_size")
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quartier.functions.text import bare_key
 from quartier.operators.columns import with_column_once
+from quartier.toolkit.components import sized_components
 from quartier.toolkit.joins import balanced, join_summary, look_up, spread
 from quartier.toolkit.scratch import materialize
 
@@ -52,6 +53,7 @@ def _with_signatures(texts: DataFrame, threshold: float) -> DataFrame:
             values = (values ^ values >> 27) * 0x94D049BB133111EB
             return values ^ values >> 31
 
+        # All texts lie end to end. Their grams are hashed at once, less the two that run past each text's end.
         words = batch.to_pylist()
         letters = np.frombuffer("".join(words).encode() + b"  ", np.uint8).astype(np.uint64)
         n_grams = np.array([len(word) - 2 for word in words])
@@ -127,11 +129,22 @@ def _similar(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataF
     )
 
 
-def near_duplicates(customers: DataFrame, threshold: float = 0.8, crowded_band: int = CROWDED_BAND) -> DataFrame:
-    """Pairs ``id_a`` < ``id_b`` of one ``cp`` whose first name, surname and address reach the similarity.
+def _pairs_of_entries(similar: DataFrame, copies: DataFrame) -> DataFrame:
+    """From pairs of texts to pairs of ids. A text that is not among ``copies`` has the id of its only entry."""
+    firsts = copies.selectExpr("text_id AS text_a", "id AS copy_a")
+    seconds = copies.select(F.col("text_id").alias("text_b"), _every_tile("copies"), F.col("id").alias("copy_b"))
+    halves = similar.join(firsts, "text_a", "left").withColumn("a", F.coalesce("copy_a", "text_a"))
+    return (
+        spread(halves.select("*", _own_tile("a", "copies")), "text_b", "tile")
+        .join(seconds, ["text_b", "tile"], "left")
+        .withColumn("b", F.coalesce("copy_b", "text_b"))
+        .where("text_a != text_b OR a < b")
+        .selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "cp", "similarity")
+    )
 
-    Pairs of similarity 1 are all found, so n copies of an entry give n(n-1)/2 rows.
-    """
+
+def _similar_texts(customers: DataFrame, threshold: float, crowded_band: int) -> tuple[DataFrame, DataFrame]:
+    """The similar pairs of texts, with each repeated text paired to itself, and the entries of those texts."""
     if not 0.7 <= threshold <= 1:
         raise ValueError("the threshold must be from 0.7 to 1")
     text = F.concat(bare_key("prenom"), bare_key("nom"), bare_key("adresse"))
@@ -140,18 +153,23 @@ def near_duplicates(customers: DataFrame, threshold: float = 0.8, crowded_band:
     texts = rows.groupBy("cp", "text").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
     texts = materialize(_with_signatures(texts, threshold), "texts")
 
-    repeated = texts.where("copies > 1")
+    repeated = texts.where("copies > 1").select("cp", "text", "text_id", "copies")
     candidates = _candidates(texts, threshold, crowded_band).union(repeated.select("text_id", "text_id"))
     similar = _similar(spread(candidates, "text_a", "text_b").distinct(), texts, threshold)
+    return similar, look_up(rows, repeated, ["cp", "text"], "inner")
 
-    copies = look_up(rows, repeated.select("cp", "text", "text_id", "copies"), ["cp", "text"], "inner")
-    firsts = copies.selectExpr("text_id AS text_a", "id AS copy_a")
-    seconds = copies.select(F.col("text_id").alias("text_b"), _every_tile("copies"), F.col("id").alias("copy_b"))
-    halves = similar.join(firsts, "text_a", "left").withColumn("a", F.coalesce("copy_a", "text_a"))
-    return (
-        spread(halves.select("*", _own_tile("a", "copies")), "text_b", "tile")
-        .join(seconds, ["text_b", "tile"], "left")
-        .withColumn("b", F.coalesce("copy_b", "text_b"))
-        .where("text_a != text_b OR a < b")
-        .selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "cp", "similarity")
-    )
+
+def near_duplicates(customers: DataFrame, threshold: float = 0.8, crowded_band: int = CROWDED_BAND) -> DataFrame:
+    """Pairs ``id_a`` < ``id_b`` of one ``cp`` whose first name, surname and address reach the similarity.
+
+    Pairs of similarity 1 are all found, so n copies of an entry give n(n-1)/2 rows. Where an entry may have
+    very many copies, use ``near_duplicate_groups``.
+    """
+    return _pairs_of_entries(*_similar_texts(customers, threshold, crowded_band))
+
+
+def near_duplicate_groups(customers: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Each ``id`` that has a near duplicate, with the lowest id and the size of its chain of them."""
+    similar, copies = _similar_texts(customers, threshold, CROWDED_BAND)
+    links = similar.select("text_a", "text_b").union(copies.select("id", "text_id")).toDF("a", "b")
+    return sized_components(links).toDF("id", "group_id", "group_size")

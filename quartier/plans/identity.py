@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quartier.models.linkage import Linkage
 from quartier.operators import identity
 from quartier.operators.geocode import split_full_name
-from quartier.operators.near_duplicates import near_duplicates
+from quartier.operators.near_duplicates import near_duplicate_groups, near_duplicates
 from quartier.plans.inputs import Inputs
 
 
@@ -36,6 +36,11 @@ def near_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(Inputs.in_folder(spark, data_dir).customers)
 
 
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups that chains of near duplicates form: one row per entry, however many copies it has."""
+    return near_duplicate_groups(Inputs.in_folder(spark, data_dir).customers)
+
+
 def contact_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which contacts are already customers, by mail address, phone, or name and postcode."""
     inputs = Inputs.in_folder(spark, data_dir)

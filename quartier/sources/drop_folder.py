@@ -160,6 +160,8 @@ def _fault(names: Sequence[str], values: Sequence[Row]) -> str | None:
 
 
 def _describe(name: str, statistics: Sequence[Row], records: Callable[[], DataFrame]) -> CsvFile:
+    if name.startswith(("_", ".")):
+        return CsvFile(name, "Spark does not read files whose names start with '_' or '.'")
     names = [row.name for row in statistics if row.name is not None]
     values = [row for row in statistics if row.name is None]
     if fault := _fault(names, values):

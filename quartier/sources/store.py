@@ -83,8 +83,10 @@ class Store:
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows by column name, all or none. Columns that they lack are null; others are an error."""
-        aligned = self.read(name).where(F.lit(False)).drop(*df.columns).unionByName(df, allowMissingColumns=True)
-        aligned.write.saveAsTable(self._catalog_name(name), "parquet", "append")
+        given = {column.lower() for column in df.columns}
+        absent = (field for field in self.read(name).schema if field.name.lower() not in given)
+        completed = df.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+        completed.write.saveAsTable(self._catalog_name(name), "parquet", "append")
 
     def append_numbered(self, name: str, df: DataFrame) -> None:
         """Append rows whose ``id`` counts from 1, shifting it to continue from the highest stored id."""

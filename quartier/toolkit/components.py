@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartier.toolkit.joins import look_up
+from quartier.toolkit.joins import join_summary, look_up
 from quartier.toolkit.scratch import materialize
 
 # The most edges that a task holds in memory at once.
@@ -82,3 +82,10 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -
         merged = look_up(levels.pop(), labels.toDF("component", "merged_into"), "component")
         labels = merged.selectExpr("node", "coalesce(merged_into, component) AS component")
     return labels
+
+
+def sized_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of the edges with the ``lowest`` node and the ``size`` of its component."""
+    labels = connected_components(edges)
+    components = labels.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
+    return join_summary(labels, components, "component").select("node", "lowest", "size")

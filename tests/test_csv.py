@@ -98,6 +98,7 @@ def test_bad_files_are_reported_and_stop_no_other(spark, either_way, drop):
         "latin.csv": ("a\nété\n".encode("latin-1"), "not UTF-8"),
         "twice.csv": ("a,A\n", "repeated name"),
         "empty.csv": ("", "no header"),
+        "_hidden.csv": ("a\n1\n", "does not read"),
     }
     others = {"Été [1]+ 100%.csv": "a,b\n1\n", "sub/x.csv": "a\n", "old.csv/x.csv": "a\n", "x.CSV": "a\n"}
     store = Store(spark)

@@ -82,6 +82,11 @@ CASES = {
             datetime(1969, 12, 31, 1, tzinfo=UTC): date(1969, 12, 31),
         },
     ),
+    "split_fields": (
+        csv_text.split_fields,
+        "string",
+        {',"",': ["", "", ""], '"a,b" c,d': ["a,b c", "d"], 'a "b" c,\\': ['a "b" c', "\\"], None: None},
+    ),
     "integer_field": (
         partial(csv_text.typed_value, data_type=IntegerType()),
         "string",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quartier.models.linkage import FIELDS, Linkage
 from quartier.operators.identity import identity_clusters
-from quartier.operators.near_duplicates import near_duplicates
+from quartier.operators.near_duplicates import near_duplicate_groups, near_duplicates
 from quartier.plans import identity
 from quartier.plans.inputs_sql import bare_key
 from quartier.toolkit.components import connected_components
@@ -28,6 +28,14 @@ def groups(pairs) -> set[frozenset]:
     return set(map(frozenset, members.values()))
 
 
+def components(edges) -> set[frozenset]:
+    component = {node: frozenset([node]) for edge in edges for node in edge}
+    for a, b in edges:
+        joined = component[a] | component[b]
+        component |= dict.fromkeys(joined, joined)
+    return set(component.values())
+
+
 def test_components_of_a_random_graph_seen_in_small_chunks(table, configure):
     configure(
         {"spark.sql.execution.arrow.maxRecordsPerBatch": 50, "spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -36,12 +44,8 @@ def test_components_of_a_random_graph_seen_in_small_chunks(table, configure):
     edges = [
         (draw.randint(-300, 300), draw.randint(-300, 300)) for _ in range(330)
     ] + [(2**63 - 1, -(2**63)), (999, 999)]
-    component = {node: frozenset([node]) for edge in edges for node in edge}
-    for a, b in edges:
-        joined = component[a] | component[b]
-        component |= dict.fromkeys(joined, joined)
     found = connected_components(table("a bigint, b bigint", *edges), chunk_edges=50).collect()
-    assert len(found) == len(component) and groups(found) == set(component.values())
+    assert len(found) == len(dict(found)) and groups(found) == components(edges)
 
 
 def test_components_of_a_long_chain_and_a_hub(spark, configure):
@@ -100,6 +104,19 @@ def test_near_duplicates_at_one_crowded_address_with_many_copies(table):
     assert_finds_nearly_all(near_duplicates(table(PERSON_SCHEMA, *rows), crowded_band=100).collect(), true)
 
 
+def test_duplicate_groups_are_the_chains_of_the_pairs(spark, odd_dir):
+    pairs = identity.near_duplicate_customers(spark, odd_dir).select("id_a", "id_b").collect()
+    expected = [(member, min(group), len(group)) for group in components(pairs) for member in group]
+    assert sorted(identity.duplicate_groups(spark, odd_dir).collect()) == sorted(expected)
+
+
+def test_duplicate_groups_of_more_copies_than_could_be_paired(spark):
+    copies = spark.range(300_000).selectExpr(
+        "id", "'Léa' AS prenom", "'Martin' AS nom", "'12 rue des Lila' || if(id % 2 = 0, 's', '') AS adresse", "1 AS cp"
+    )
+    assert near_duplicate_groups(copies).groupBy("group_id", "group_size").count().collect() == [(0, 300_000, 300_000)]
+
+
 def families(draw: random.Random, n_people: int) -> list[list]:
     """People in homes of two, who share surname and address, and sometimes a phone."""
     surnames = [f"nom{draw.randrange(n_people)}" for _ in range(n_people)]

@@ -14,6 +14,7 @@ from quartier.models.regression import fit_linear, is_held_out
 from quartier.models.sex import SexModel
 from quartier.plans import inputs_sql, models
 from quartier.plans.inputs import Inputs
+from tests import odd_tables
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -52,6 +53,13 @@ def test_sex_model_beats_the_last_letter_rule(spark, medium_dir):
     assert (unseen.predicted_sex == unseen.sex).mean() > 0.9 > (by_rule == unseen.sex).mean()
 
 
+def test_sex_model_ignores_held_out_labels(spark, small_dir, odd_dir, tmp_path):
+    tables = odd_tables.build(seed=1)
+    tables["table_entree"] = [row if row["id"] % 5 else row | {"sexe": "F"} for row in tables["table_entree"]]
+    altered = odd_tables.write(tmp_path, small_dir, tables)
+    assert_same_rows(models.sex_model(spark, altered), models.sex_model(spark, odd_dir))
+
+
 def test_sex_model_judges_unseen_names_by_their_ending(table):
     known = [("Martine", "F"), ("Pauline", "f"), ("Justine", "F"), ("Paul", "H"), ("Raoul", "m"), ("Luc", "?")]
     model = SexModel(table("prenom string, sexe string", *known, *[("Antoine", "M")] * 9))
@@ -111,6 +119,15 @@ def test_demand_model_beats_a_flat_rate(spark, large_dir):
     assert (unseen.predicted_customers - unseen.n_customers).abs().mean() < (flat - unseen.n_customers).abs().mean()
 
 
+def test_demand_model_ignores_the_customers_of_held_out_areas(spark, odd_dir):
+    inputs = Inputs.in_folder(spark, odd_dir)
+    predicted = models.area_demand_model(spark, odd_dir)
+    assert all(0 < row.predicted_customers < np.inf for row in predicted.collect())
+    more = inputs.located().select("codgeo").union(predicted.where("held_out").select("codgeo"))
+    again = areas.predict_demand(more, inputs.indicators, inputs.census)
+    assert_same_rows(again.drop("n_customers"), predicted.drop("n_customers"))
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_similar_areas_are_nearly_all_the_true_nearest(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

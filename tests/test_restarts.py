@@ -11,6 +11,7 @@ from quartier.plans import movements as batch_movements
 from quartier.plans.movements_sql import CURRENT_CLIENTS
 from quartier.sources.keyed_table import KeyedTable
 from quartier.streaming import customers, customers_sql, movements, movements_sql
+from quartier.streaming.runner import LARGE_STATE
 from tests.compare import assert_same_rows, run_sql
 
 STREAMS = [
@@ -66,6 +67,8 @@ def test_first_deliveries_are_still_new_when_their_batch_is_retried(spark, odd_d
         movements.stream_daily_match_rate(spark, odd_dir, str(tmp_path))
     resumed = movements.stream_daily_match_rate(spark, odd_dir, str(tmp_path))
     assert_same_rows(resumed, run_sql(movements_sql.DAILY_MATCH_RATES, odd_dir))
+    assert any(tmp_path.glob("progress/*/state/**/*.changelog")), "the state belongs in RocksDB"
+    assert not any(spark.conf.get(key, None) for key in LARGE_STATE), "the session must keep its own settings"
 
 
 def test_monthly_batches_replayed_after_a_stop_change_nothing(spark, odd_dir, tmp_path, monkeypatch):
