@@ -50,7 +50,7 @@ def lookup_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_inflation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that repeated keys turn into several rows of an enriched table."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return audits.row_inflation(inputs.customers, inputs.postcodes, inputs.neighbourhoods, inputs.indicators)
+    return audits.row_inflation(balanced(inputs.customers), inputs.postcodes, inputs.neighbourhoods, inputs.indicators)
 
 
 def client_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

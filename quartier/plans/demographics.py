@@ -10,6 +10,7 @@ from quartier.operators import census, evaluation, first_names
 from quartier.operators.demographics import AgeSexOptions, with_age_and_sex
 from quartier.operators.reports import with_report_age
 from quartier.plans.inputs import DATA_YEAR, Inputs
+from quartier.toolkit.joins import balanced
 
 
 def area_mean_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,8 @@ def name_age_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's age by the births of their first name, with the chance of being within five years."""
     inputs = Inputs.in_folder(spark, data_dir)
     ages = first_names.weighted_name_ages(inputs.first_names, DATA_YEAR)
-    return first_names.by_pooled_name(inputs.customers, ages).select("id", "mean_age", "median_age", "p_5ans")
+    aged = first_names.by_pooled_name(balanced(inputs.customers), ages)
+    return aged.select("id", "mean_age", "median_age", "p_5ans")
 
 
 def area_age_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,9 @@ GEOCODED_TABLE = "enriched_clients"
 AGE_SEX_TABLE = "age_sexe_results"
 AREA_PROFILE_TABLE = "enriched_clients_with_references"
 
-# The stages in their order. Each is a method of ``Enrichment``.
-STAGES = ("geocode_customers", "geocode_report", "estimate_age_sex", "age_report", "attach_area_profile", "area_report")
+# Each stage is a method of ``Enrichment``. After geocoding come three branches that do not depend on each other.
+BRANCHES = (("geocode_report",), ("estimate_age_sex", "age_report"), ("attach_area_profile", "area_report"))
+STAGES = ("geocode_customers", *chain(*BRANCHES))
 
 # The table of a data folder's CSV files that holds the customers.
 DELIVERED_CUSTOMERS = "entree_lot1"
@@ -110,20 +112,27 @@ class Enrichment:
     def area_report(self) -> DataFrame:
         return self._publish("area_report", reports.AREA_SHEETS, self.store.read(AREA_PROFILE_TABLE))
 
-    def run(self, resume: bool = False) -> DataFrame:
+    def run(self, resume: bool = False, side_by_side: bool = False) -> DataFrame:
         """Run all stages, and list each with the attempt that finished it and the rows that it stored.
 
-        An error stops the run. ``resume`` takes it up at the first stage that is not recorded as finished,
-        which replaces whatever it had half written before any later stage reads it.
+        An error stops the run, or only its own branch if the ``BRANCHES`` go ``side_by_side``. ``resume`` skips
+        the stages that are recorded as finished. Any other replaces whatever it had half written before a
+        later stage reads it.
         """
         log = RunLog(self.store, asdict(self.options) | {"report_year": self.report_year}, resume)
-        outcomes = []
-        for pos, stage in enumerate(STAGES, start=1):
-            if not log.finished(stage):
-                logger.info("attempt %d: running %s", log.attempt, stage)
-                log.finish(stage, getattr(self, stage)().count())
-            outcome = log.finished(stage)
-            outcomes.append((stage, pos, outcome["attempt"], outcome["n_rows"]))
+
+        def run_in_order(stages: Sequence[str]) -> None:
+            for stage in stages:
+                if not log.finished(stage):
+                    logger.info("attempt %d: running %s", log.attempt, stage)
+                    log.finish(stage, getattr(self, stage)().count())
+
+        if side_by_side:
+            run_in_order(STAGES[:1])
+            run_concurrently(self.store.spark, [partial(run_in_order, branch) for branch in BRANCHES])
+        else:
+            run_in_order(STAGES)
+        outcomes = [(stage, pos, *log.finished(stage)) for pos, stage in enumerate(STAGES, start=1)]
         return literal_table(self.store.spark, outcomes, "stage string, pos int, attempt int, n_rows bigint")
 
     def all_reports(self) -> DataFrame:
@@ -170,7 +179,7 @@ def enrich_folder(
         customers = literal_table(spark, [], CUSTOMER_SCHEMA)
     options = AgeSexOptions(current_year=current_year)
     enrichment = Enrichment(customers, lookups or Tables(spark, read_fresh, **table_names), results, options)
-    enrichment.run()
+    enrichment.run(side_by_side=True)
     return enrichment.all_reports()
 
 

@@ -13,6 +13,7 @@ from quartier.models.sex import SexModel
 from quartier.operators.areas import with_customer_counts
 from quartier.plans.inputs import DATA_YEAR, Inputs
 from quartier.sources.archive import archived_table
+from quartier.toolkit.joins import balanced
 
 # The files of the drop folder that hold the coefficient of each age bracket and the national occupation shares.
 AGE_COEFFICIENTS_FILE = "coeff_tranches.csv"
@@ -22,7 +23,7 @@ NATIONAL_SHARES_FILE = "National_Taux.csv"
 def sex_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's probability of being a woman, learned from first names with a declared sex."""
     customers = Inputs.in_folder(spark, data_dir).customers.withColumn("held_out", is_held_out())
-    predicted = SexModel(customers.where("NOT held_out")).predict(customers)
+    predicted = SexModel(customers.where("NOT held_out")).predict(balanced(customers))
     return predicted.select("id", "held_out", "p_female", "predicted_sex")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quartier.sources.store import Store
 from quartier.toolkit import files
+from quartier.toolkit.joins import balanced
 
 # Session settings for state that grows with the stream: keep it on disk, and checkpoint only its changes.
 LARGE_STATE = {
@@ -22,11 +23,12 @@ LARGE_STATE = {
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
-    """Stream a folder into which Parquet files arrive, or a single file."""
+    """Stream a folder into which Parquet files arrive, or a single file. The first column identifies a row."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder, while a pattern may match either.
-    parent, name = files.qualified(spark, path).rsplit("/", 1)
-    return reader.parquet(f"{files.literal_path(parent)}/{{{files.literal_path(name)}}}")
+    parent, name = files.literal_path(files.qualified(spark, path)).rsplit("/", 1)
+    stream = reader.parquet(f"{parent}/{{{name}}}")
+    return balanced(stream, stream.columns[0], files.total_size(spark, path))
 
 
 @contextmanager

@@ -40,6 +40,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all the files under a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """The direct children of a folder."""
     system, location = _resolve(spark, folder)

@@ -14,7 +14,9 @@ from quartier.toolkit.scratch import materialize
 BROADCAST_SETTING = "spark.quartier.broadcastBytes"
 BROADCAST_BYTES = 16 * 2**20
 
-# The usual size of a Parquet row group, which only one task can read.
+# The size of a table that one task gets through sooner than a shuffle would, and the usual size of a Parquet
+# row group, which only one task can read.
+ONE_TASK_BYTES = 2**19
 ROW_GROUP_BYTES = 128 * 2**20
 
 # A key is hot from this many rows. Beyond the hottest ones, no key can hold a thousandth of a table.
@@ -49,12 +51,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *keys)
 
 
-def balanced(table: DataFrame, key: str = "id") -> DataFrame:
+def balanced(table: DataFrame, key: str = "id", size: int | None = None) -> DataFrame:
     """Share out a table that is too large for one task but may be a single Parquet row group.
 
-    A larger table is already read by many tasks, and is not shuffled.
+    A larger table is already read by many tasks, and is not shuffled. A stream must be given its ``size``.
     """
-    if not 2**19 < estimated_bytes(table) <= ROW_GROUP_BYTES:
+    if not ONE_TASK_BYTES < (estimated_bytes(table) if size is None else size) <= ROW_GROUP_BYTES:
         return table
     return table.repartition(table.sparkSession.sparkContext.defaultParallelism, key)
 

@@ -85,6 +85,14 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, odd_dir, tmp_path)
     assert_same_rows(store.read("age_report").drop("series"), run_sql(enrichment_sql.AGE_REPORT, odd_dir))
 
 
+def test_a_failed_stage_stops_only_the_stages_that_depend_on_it(spark, odd_dir):
+    run = enrichment.enrichment_of(spark, odd_dir)
+    run.lookups.census = run.lookups.census.drop("age_0_5")
+    with pytest.raises(ValueError, match="'age_0_5'"):
+        run.run(side_by_side=True)
+    assert [run.store.exists(name) for name in ("geocode_report", "age_report", "area_report")] == [True, False, True]
+
+
 def test_command_line_lists_jobs_runs_one_and_reports_failed_files(spark, odd_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0 and "stream_edit_sessions" in capsys.readouterr().out
     assert main(["job", "sex_rule_agreement", odd_dir, "--save", str(tmp_path / "result")]) == 0
