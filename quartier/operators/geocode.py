@@ -7,6 +7,7 @@ as the lookup tables are small enough to broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,8 +50,8 @@ class Roles:
     def bound(self) -> dict[str, str]:
         return {role: column for role, column in asdict(self).items() if column is not None}
 
-    def normalized(self) -> Roles:
-        return Roles(**{role: normalize_name(column) for role, column in self.bound().items()})
+    def renamed(self, new_name: Callable[[str], str]) -> Roles:
+        return Roles(**{role: new_name(column) for role, column in self.bound().items()})
 
 
 STANDARD_ROLES = Roles.same_named("civilite", "prenom", "nom", "lieu_dit", "cp", "ville", "id_client")
@@ -135,8 +136,14 @@ def _with_area_codes(matched: DataFrame) -> DataFrame:
 def with_all_matches(
     customers: DataFrame, postcodes: DataFrame, neighbourhoods: DataFrame, roles: Roles = STANDARD_ROLES
 ) -> DataFrame:
-    """Add ``GEOCODE_COLUMNS`` to the columns as they are, with one row per combination of matches."""
-    located = join_commune(customers.drop("code_iris", *GEOCODE_COLUMNS), postcodes, roles)
+    """Add ``GEOCODE_COLUMNS`` to the columns as they are, with one row per combination of matches.
+
+    A column that already has one of these names is replaced, or gets the suffix ``_client`` if it plays a role.
+    """
+    added = ("code_iris", *GEOCODE_COLUMNS)
+    kept = {name: f"{name}_client" for name in roles.bound().values() if name in added}
+    roles = roles.renamed(lambda name: kept.get(name, name))
+    located = join_commune(customers.withColumnsRenamed(kept).drop(*added), postcodes, roles)
     return _with_area_codes(join_iris(located, neighbourhoods, roles))
 
 
@@ -161,7 +168,7 @@ def geocode(
     else:
         flagged = normalize_columns(customers.withColumn("_split", F.lit(full_names)))
         prepared = split_full_name(flagged, normalize_name(roles.nom), F.col("_split")).drop("_split")
-    return with_all_matches(prepared, postcodes, neighbourhoods, roles.normalized())
+    return with_all_matches(prepared, postcodes, neighbourhoods, roles.renamed(normalize_name))
 
 
 def _communes_by_town(postcodes: DataFrame) -> DataFrame:
@@ -246,16 +253,16 @@ class BestMatch:
             )
         )
         c_insee, c_iris = F.col("_best.commune.c_insee"), geo.iris_suffix("_best.code_iris")
-        values = (
-            F.col("_best.commune.name"),
-            c_insee,
-            geo.dept_of(c_insee),
-            c_iris,
-            F.col("_best.grade"),
-            geo.area_code(c_insee, c_iris),
-            F.col("_n"),
-        )
-        return chosen.withColumns(dict(zip(BEST_MATCH_COLUMNS, values))).drop("_best", "_n")
+        values = {
+            "nom_de_la_commune": F.col("_best.commune.name"),
+            "c_insee": c_insee,
+            "dept": geo.dept_of(c_insee),
+            "c_iris": c_iris,
+            "c_qualite_iris": F.col("_best.grade"),
+            "codgeo": geo.area_code(c_insee, c_iris),
+            "n_candidates": F.col("_n"),
+        }
+        return chosen.withColumns(values).drop("_best", "_n")
 
     def within_commune(self, addresses: DataFrame) -> DataFrame:
         """Add ``c_iris``, ``c_qualite_iris`` and ``codgeo`` to rows whose ``c_insee`` was found some other way."""

@@ -22,7 +22,8 @@ class KeyedTable:
 
     A merge therefore costs as much as its batch, not as the table. Every ``compact_every`` merges the batches
     are folded into a snapshot, which keeps reads short. A folder counts only once it is marked as finished,
-    so a stop at any point leaves the table as it was before or after the merge.
+    so a stop at any point leaves the table as it was before or after the merge. Folders older than the latest
+    snapshot are never read again, and are left for the operator to expire.
 
     ``latest_by`` names the columns that say which row of a key is the last; by default the later batch wins.
     A removal is remembered, so an older change that comes after it does not bring the key back.

@@ -17,7 +17,7 @@ from quartier.toolkit.scratch import materialize
 EDGES_PER_CHUNK = 4_000_000
 
 
-def _contract(seed: int, chunk_edges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _merge_locally(seed: int, chunk_edges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The work of one task: map each node of its edges to one root per component of those edges.
 
     The functions are nested so that they travel with the task, and executors need not install this package.
@@ -59,7 +59,7 @@ def _contract(seed: int, chunk_edges: int) -> Callable[[Iterator[pa.RecordBatch]
 def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -> DataFrame:
     """Label each ``node`` of the edges (``a``, ``b``), two non-null bigints, with a ``component``.
 
-    In each pass every task contracts the part of the graph that it sees. A node that got different roots in
+    In each pass every task merges the part of the graph that it sees. A node that got different roots in
     different tasks links those roots, and these links are the smaller graph of the next pass. A constant
     share of the nodes goes each time, so the passes grow with the logarithm of the size, not with the length
     of the chains. The edges of a hub are split between tasks, and a node has at most one root per chunk.
@@ -69,8 +69,8 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -
         both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
         # Sorted, a task that runs again after the loss of an executor cuts the same chunks as before.
         in_order = both_ways.sortWithinPartitions("a", "b")
-        contracted = in_order.mapInArrow(_contract(seed, chunk_edges), "node bigint, root bigint")
-        roots = materialize(contracted.groupBy("node").agg(F.collect_set("root").alias("roots")), "components")
+        merged_locally = in_order.mapInArrow(_merge_locally(seed, chunk_edges), "node bigint, root bigint")
+        roots = materialize(merged_locally.groupBy("node").agg(F.collect_set("root").alias("roots")), "components")
         levels.append(roots.selectExpr("node", "array_min(roots) AS component"))
         contested = roots.where("size(roots) > 1")
         if contested.isEmpty():

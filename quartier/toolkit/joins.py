@@ -12,7 +12,7 @@ from quartier.toolkit.scratch import materialize
 
 # The session setting, and its default, for the most bytes of stored data that may be broadcast.
 BROADCAST_SETTING = "spark.quartier.broadcastBytes"
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 10 * 2**20
 
 # The size of a table that one task gets through sooner than a shuffle would, and the usual size of a Parquet
 # row group, which only one task can read.
@@ -29,13 +29,10 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_small(df: DataFrame) -> bool:
-    return estimated_bytes(df) <= int(df.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-
-
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Ask for a broadcast join if the frame's size allows it, and leave it to a shuffle join if not."""
-    return F.broadcast(df) if is_small(df) else df
+    limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df
 
 
 def task_count(spark: SparkSession) -> int:
@@ -93,11 +90,9 @@ def left_join_many(rows: DataFrame, partners: DataFrame, key: str, hot_rows: int
     Adaptive execution cannot split the right side of a left join. Hot keys are sure to have partners, so
     they take an inner join of their own, where either side can be split or broadcast at run time.
     """
-    if is_small(partners):
-        return rows.join(F.broadcast(partners), key, "left")
     hot = hot_keys(partners, key, hot_rows)
     if not hot:
-        return rows.join(partners, key, "left")
+        return look_up(rows, partners, key)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    ordinary = rows.where(~is_hot).join(partners.where(~is_hot), key, "left")
+    ordinary = look_up(rows.where(~is_hot), partners.where(~is_hot), key)
     return ordinary.unionByName(join_summary(partners.where(is_hot), rows.where(is_hot), key, "inner"))

@@ -121,6 +121,13 @@ def test_roles_bind_any_column_names(table, places):
     assert column(result, "codgeo", "c_p_") == ["010530000", "2A0040000", "2A0040000", "0000"]
 
 
+def test_a_bound_column_may_have_the_name_of_an_added_one(table, places):
+    layout = table("`Code Postal` int, `Nom de la commune` string", (1000, "Bourg-en-Bresse"))
+    result = geocode(layout, *places, Roles(cp="Code Postal", ville="Nom de la commune"))
+    assert result.columns == ["code_postal_client", "nom_de_la_commune_client", *GEOCODE_COLUMNS]
+    assert result.collect() == [(1000, "Bourg-en-Bresse", 1000, "BOURG EN BRESSE", "01053", "0000", 2, "010530000")]
+
+
 def test_full_names_are_split_and_all_columns_kept(customers, places):
     named = customers.where("id <= 2").withColumn("nom", F.expr("if(id = 1, 'M. Jean Le Gall', 'Martin')"))
     result = geocode(named, *places, full_names=True)
