@@ -197,8 +197,8 @@ def enrichment_of(
     return Enrichment(tables.customers, tables, Store(spark, output), AgeSexOptions(current_year=current_year))
 
 
-def _geocoded(spark: SparkSession, data_dir: str, output: str | None) -> Enrichment:
-    enrichment = enrichment_of(spark, data_dir, output)
+def _geocoded(spark: SparkSession, data_dir: str, output: str | None, current_year: int = DATA_YEAR) -> Enrichment:
+    enrichment = enrichment_of(spark, data_dir, output, current_year)
     enrichment.geocode_customers(export=False)
     return enrichment
 
@@ -213,9 +213,11 @@ def geocode_report(spark: SparkSession, data_dir: str, output: str | None = None
     return _geocoded(spark, data_dir, output).geocode_report()
 
 
-def estimate_age_sex(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def estimate_age_sex(
+    spark: SparkSession, data_dir: str, output: str | None = None, current_year: int = DATA_YEAR
+) -> DataFrame:
     """Estimate sex, age and birth year from first name and neighbourhood; store and export them."""
-    return _geocoded(spark, data_dir, output).estimate_age_sex()
+    return _geocoded(spark, data_dir, output, current_year).estimate_age_sex()
 
 
 def age_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -237,7 +239,9 @@ def area_report(spark: SparkSession, data_dir: str, output: str | None = None) -
     return enrichment.area_report().drop("series")
 
 
-def full_enrichment_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def full_enrichment_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, current_year: int = DATA_YEAR
+) -> DataFrame:
     """Run everything on the archived drop folder, from its CSV files to the eighteen report sheets."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return enrich_folder(spark, inputs.drop_folder(), output, DATA_YEAR, inputs, customers=DELIVERED_CUSTOMERS)
+    return enrich_folder(spark, inputs.drop_folder(), output, current_year, inputs, customers=DELIVERED_CUSTOMERS)

@@ -73,12 +73,14 @@ class KeyedTable:
     def merge(self, changes: DataFrame, batch_no: int | None = None) -> None:
         """Apply a batch of changes.
 
-        A stream that is the table's only writer passes its own ``batch_no``, and a replayed one is ignored.
+        A stream that is the table's only writer passes its own ``batch_no``, and a replay of the last is ignored.
         """
         parts = self._parts()
         last = parts[-1][0] if parts else -1
         batch_no = last + 1 if batch_no is None else batch_no
-        if batch_no <= last:
+        if batch_no < last:
+            raise ValueError(f"{self._folder} is past batch {batch_no}; the stream has lost its progress")
+        if batch_no == last:
             return
         removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
         self._write("batch", batch_no, changes.withColumns({REMOVED: removed, _BATCH: F.lit(batch_no)}))

@@ -5,12 +5,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from quartier import AgeSexOptions, BestMatch, Roles, attach_area_profile, estimate_age_sex, geocode
+from quartier import AgeSexOptions, BestMatch, Roles, Store, attach_area_profile, estimate_age_sex, geocode
 from quartier.operators import reports
 from quartier.operators.census import BAND_AGES
 from quartier.operators.columns import normalize_columns
 from quartier.operators.demographics import AGE_SEX_COLUMNS
 from quartier.operators.geocode import GEOCODE_COLUMNS
+from quartier.plans.geocoding import GEOCODES_TABLE, refresh_geocodes, store_geocodes
 from quartier.sources.tables import nan_to_null
 from quartier.toolkit.scratch import materialize
 
@@ -109,6 +110,22 @@ def test_best_match_prefers_the_commune_that_has_the_locality(table, places):
     ]
 
 
+def test_stored_geocodes_follow_a_new_edition_once(spark, table, customers, places):
+    postcodes, neighbourhoods = places
+    renamed = [(1, "1053", "BOURG EN BRESSE", 1000), (2, "42218", "ST ETIENNE", 42000), (3, "2A005", "AJACCIO", 20000)]
+    edition = BestMatch(table(postcodes.schema.toDDL(), *renamed), neighbourhoods)
+    store = Store(spark)
+    store_geocodes(store, customers, BestMatch(postcodes, neighbourhoods))
+    assert sorted(refresh_geocodes(store, customers, edition).collect()) == [
+        (2, "422180102", "0000", 1, 8, "lost"),
+        (3, "422180102", "0000", 1, 8, "lost"),
+        (5, "0000", "422180000", 8, 2, "gained"),
+        (6, "2A0040000", "2A0050000", 2, 2, "recoded"),
+    ]
+    assert column(store.read(GEOCODES_TABLE), "c_insee") == ["01053", None, None, "01053", "42218", "2A005"]
+    assert refresh_geocodes(store, customers, edition).isEmpty()
+
+
 def test_roles_bind_any_column_names(table, places):
     layout = table(
         "`Localité` string, `C.P.` string, unused int",

@@ -56,6 +56,8 @@ def test_keyed_table_through_updates_removals_replays_and_compaction(spark, tabl
     assert all("snapshot" in path for path in keyed.read().inputFiles())
     keyed.merge(changes(("a", 2, "late", False), ("b", 2, "late", False)))
     assert sorted(keyed.read().collect()) == [("a", 3, None), ("c", 1, "old"), ("d", 1, "new")]
+    with pytest.raises(ValueError, match="lost its progress"):
+        keyed.merge(changes(), 0)
 
 
 def test_keyed_table_ignores_a_batch_that_was_not_marked_finished(spark, table, monkeypatch):
