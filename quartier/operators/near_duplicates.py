@@ -94,6 +94,7 @@ def _shared(buckets: DataFrame) -> DataFrame:
 
 
 def _own_tile(member: str, size: str) -> Column:
+    """The tile of a member of a large group. Its partners go to every tile, which shares out the pairing."""
     return F.expr(f"pmod(xxhash64({member}), 1 + {size} DIV {ROWS_PER_TILE}) AS tile")
 
 
@@ -102,6 +103,7 @@ def _every_tile(size: str) -> Column:
 
 
 def _candidates(texts: DataFrame, threshold: float, crowded_band: int) -> DataFrame:
+    """The pairs of texts that share a bucket and could be similar, some of them several times."""
     bands = texts.selectExpr(*_SUMMARY, "cp", "explode(bands) AS band")
     buckets = _shared(bands.selectExpr(*_SUMMARY, "xxhash64(cp, band) AS bucket"))
     crowded = buckets.where(F.col("count") >= crowded_band)
@@ -117,6 +119,7 @@ def _candidates(texts: DataFrame, threshold: float, crowded_band: int) -> DataFr
 
 
 def _similar(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The candidates whose exact ``similarity`` reaches the threshold."""
     pairs = look_up(candidates, texts.selectExpr("text_id AS text_a", "text AS a"), "text_a", "inner")
     pairs = look_up(pairs, texts.selectExpr("text_id AS text_b", "text AS b", "cp", "copies"), "text_b", "inner")
     grams = pairs.selectExpr("*", f"{_grams('a')} AS grams_a", f"{_grams('b')} AS grams_b")

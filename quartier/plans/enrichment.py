@@ -88,28 +88,34 @@ class Enrichment:
         return run_concurrently(spark, [store_summaries, store_details])[0]
 
     def geocode_customers(self, export: bool = True) -> DataFrame:
+        """Match the customers' addresses, into ``GEOCODED_TABLE``."""
         rows = geocode(self.customers, *self.lookups.open("postcodes", "neighbourhoods"))
         return self._save(GEOCODED_TABLE, rows, export)
 
     def geocode_report(self) -> DataFrame:
+        """Summarise ``GEOCODED_TABLE`` in seven sheets."""
         rows = reports.with_title_sex(self.store.read(GEOCODED_TABLE))
         return self._publish("geocode_report", reports.GEOCODE_SHEETS, rows)
 
     def estimate_age_sex(self, export: bool = True) -> DataFrame:
+        """Estimate from the customers and ``GEOCODED_TABLE``, into ``AGE_SEX_TABLE``."""
         geocoded = self.store.read(GEOCODED_TABLE, GEOCODE_LINK_COLUMNS)
         census, first_names = self.lookups.open("census", "first_names")
         rows = demographics.estimate_age_sex(self.customers, geocoded, census, first_names, self.options)
         return self._save(AGE_SEX_TABLE, rows, export)
 
     def age_report(self) -> DataFrame:
+        """Summarise ``AGE_SEX_TABLE`` in four sheets."""
         rows = reports.with_report_age(self.store.read(AGE_SEX_TABLE), self.report_year)
         return self._publish("age_report", reports.AGE_SHEETS, rows)
 
     def attach_area_profile(self, export: bool = True) -> DataFrame:
+        """Add the area indicators to ``GEOCODED_TABLE``, into ``AREA_PROFILE_TABLE``."""
         rows = areas.attach_area_profile(self.store.read(GEOCODED_TABLE), self.lookups.indicators)
         return self._save(AREA_PROFILE_TABLE, rows, export)
 
     def area_report(self) -> DataFrame:
+        """Summarise ``AREA_PROFILE_TABLE`` in seven sheets."""
         return self._publish("area_report", reports.AREA_SHEETS, self.store.read(AREA_PROFILE_TABLE))
 
     def run(self, resume: bool = False, side_by_side: bool = False) -> DataFrame:

@@ -109,6 +109,7 @@ def _join_lines(spanning: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def _records_of_large_files(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Most records are one line and stay where they are; only the lines of the others are regrouped."""
     numbered = _number_lines(materialize(_count_within_blocks(lines), "lines"))
     single = numbered.where("filled AND NOT spans").select(*_RECORD, "line")
     joined = materialize(_join_lines(numbered.where("spans"), max_record_bytes), "records")
@@ -116,6 +117,7 @@ def _records_of_large_files(lines: DataFrame, max_record_bytes: int) -> DataFram
 
 
 def _records_of_small_files(spark: SparkSession, entries: Mapping[int, files.Entry]) -> DataFrame:
+    """Cut each file at the line breaks that are outside quotes."""
     text = "trim(LEADING '\N{BYTE ORDER MARK}' FROM value)"
     records = f"filter(regexp_extract_all({text}, r'{_WHOLE_RECORD}', 0), line -> {_IS_FILLED})"
     # The pattern's results have a replacement character wherever the bytes were not UTF-8.

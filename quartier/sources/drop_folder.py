@@ -146,6 +146,7 @@ def _infer_column(name: str, values: Row | None, n_rows: int) -> CsvColumn:
 
 
 def _fault(names: Sequence[str], values: Sequence[Row]) -> str | None:
+    """Why a file cannot be loaded, from its header and the statistics of its field places; None if it can."""
     if values and values[0].first_unreadable is not None:
         return f"record {values[0].first_unreadable} has an unclosed quote or is not UTF-8"
     if not names:
