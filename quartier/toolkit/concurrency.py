@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,8 +19,8 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     """Run actions that do not depend on each other, so that small ones do not leave the cluster idle.
 
     Results come in the order given. The first error is raised once every action has ended. The caller's job
-    group and tags carry over, so cancelling it cancels them all.
+    group, tags and scratch scope carry over, so cancelling it cancels them all.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

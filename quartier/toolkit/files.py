@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -64,13 +65,22 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that goes away when the application ends. An existing path is refused."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Make a new folder that goes away when the application ends, or when the returned function is called.
+
+    An existing path is refused.
+    """
     system, location = _resolve(spark, path)
     if system.exists(location) or not system.mkdirs(location):
         raise OSError(f"cannot make a new folder at {path}")
     system.deleteOnExit(location)
 
+    def remove() -> None:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+    return remove
+
 
 def replaceable(spark: SparkSession, path: str) -> str:
     """Return a path that Spark may overwrite: one that is absent, empty, or an earlier output of Spark's."""

@@ -2,31 +2,42 @@
 
 from __future__ import annotations
 
+import os
 import re
-import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quartier.toolkit import files
+from quartier.toolkit.session import settings
+
+# Names the scratch folder of a local session that has no checkpoint folder.
+LOCAL_SCRATCH_VARIABLE = "QUARTIER_LOCAL_SCRATCH"
+
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quartier-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make an empty shared folder that lasts until the application ends."""
-    path = f"{_shared_folder(spark)}/quartier-{label}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, path)
+    """Make an empty shared folder that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
+    path = f"{_shared_folder(spark).rstrip('/')}/quartier-{label}-{uuid.uuid4().hex}"
+    remove = files.make_temporary_folder(spark, path)
+    if (scope := _scope.get()) is not None:
+        scope.callback(remove)
     return path
 
 
@@ -40,3 +51,26 @@ def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = ()) ->
     path = f"{scratch_folder(spark, label)}/rows"
     df.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that were made in it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+def frees_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator of many steps, whose first argument is a frame, leave nothing behind but its stored result.
+
+    The shuffle files of each step go when that step ends, and the scratch tables when the result is stored.
+    """
+
+    @wraps(operator)
+    def run(df: DataFrame, *args, **kwargs) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope(), settings(df.sparkSession, _RELEASE_SHUFFLE_FILES):
+            return outside.run(materialize, operator(df, *args, **kwargs), "result")
+
+    return run

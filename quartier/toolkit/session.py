@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # A run is a few hundred short stages, so the time spent on planning and compiling each one adds up.
@@ -18,3 +21,19 @@ SETTINGS = {
 def session_builder() -> SparkSession.Builder:
     """A builder with ``SETTINGS``. Master, memory and ``spark.checkpoint.dir`` are left to the cluster."""
     return SparkSession.builder.appName("quartier").config(map=SETTINGS)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings until the block ends."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

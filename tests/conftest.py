@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
         # Far from UTC, so that a job which takes the session's day for the UTC day fails.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
