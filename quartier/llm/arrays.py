@@ -15,6 +15,8 @@ Batches = Iterator[pa.RecordBatch]
 # The text that a task works on at once. Its working arrays take some twenty times as much.
 SLICE_BYTES = 2 * 2**20
 
+BLOCK_SCHEMA = "part int, block binary"
+
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
@@ -128,11 +130,14 @@ class Words(NamedTuple):
         hashes[long] += list_sums(scramble(parts + skipped.view(np.uint64) * _ODD_MULTIPLIER), offsets_of(more))
         return scramble(hashes)
 
+    def take(self, chosen: np.ndarray) -> pa.Array:
+        """The bytes of the words with the given numbers."""
+        words_and_gaps = binary_array(self.data, np.append(self.edges, len(self.data)))
+        return words_and_gaps.take(2 * chosen)
+
     def joined(self, chosen: np.ndarray, counts: np.ndarray) -> pa.Array:
         """Strings of ``counts`` words each, taken in turn from the word numbers ``chosen`` and joined by a space."""
-        words_and_gaps = binary_array(self.data, np.append(self.edges, len(self.data)))
-        lists = pa.ListArray.from_arrays(offsets_of(counts), words_and_gaps.take(2 * chosen))
-        return pc.binary_join(lists, b" ").view(pa.string())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets_of(counts), self.take(chosen)), b" ").view(pa.string())
 
 
 def shingle_hashes(word_hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -149,27 +154,36 @@ def shingle_hashes(word_hashes: np.ndarray, offsets: np.ndarray, width: int) ->
     return scramble(rolled[ranges(starts, shingles)]), offsets_of(shingles)
 
 
+def _byte_planes(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """One row for each byte of each column. Bytes of equal weight then lie together, and compress well."""
+    return np.stack([column.view(np.uint8)[low :: column.itemsize] for column in columns for low in range(column.itemsize)])
+
+
+def _compressed(planes: np.ndarray) -> bytes:
+    return planes.size.to_bytes(8) + pa.compress(planes.ravel(), "zstd", asbytes=True)
+
+
 def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Arrays of one length as one block. Bytes of equal weight lie together, where the constant ones compress well."""
-    planes = b"".join(column.view(np.uint8).reshape(-1, column.itemsize).T.tobytes() for column in columns)
-    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+    """Arrays of one length as one compressed block."""
+    return _compressed(_byte_planes(columns))
 
 
 def unpack(blocks: Iterable[bytes], types: Sequence[type]) -> list[np.ndarray]:
     """The columns of one or more packed blocks, end to end."""
     rows = offsets_of([np.dtype(kind).itemsize for kind in types])
-    opened = (pa.decompress(block[8:], int.from_bytes(block[:8]), "zstd") for block in blocks)
-    planes = np.hstack([np.frombuffer(block, np.uint8).reshape(rows[-1], -1) for block in opened])
-    return [np.stack(planes[low:high], 1).view(kind)[:, 0] for kind, (low, high) in zip(types, pairwise(rows))]
-
-
-BLOCK_SCHEMA = "part int, block binary"
+    columns = [[] for _ in types]
+    for block in blocks:
+        planes = np.frombuffer(pa.decompress(block[8:], int.from_bytes(block[:8]), "zstd"), np.uint8).reshape(rows[-1], -1)
+        for parts, (low, high) in zip(columns, pairwise(rows)):
+            parts.append(np.stack(planes[low:high], axis=1))
+    return [np.concatenate(parts).view(kind)[:, 0] for parts, kind in zip(columns, types)]
 
 
 def deal(parts: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
     """Pack records into one row of ``BLOCK_SCHEMA`` per part, so that a shuffle moves a few bytes per record."""
-    order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
-    parts, columns = parts[order], [column[order] for column in columns]
+    parts = parts.astype(np.min_scalar_type(parts.max(initial=0)))
+    order = np.argsort(parts, kind="stable")
+    parts, planes = parts.take(order), _byte_planes([column.take(order) for column in columns])
     starts = np.flatnonzero(run_heads(parts))
-    blocks = [pack([column[start:end] for column in columns]) for start, end in pairwise([*starts, len(parts)])]
+    blocks = [_compressed(planes[:, start:end]) for start, end in pairwise([*starts, len(parts)])]
     return pa.record_batch({"part": parts[starts].astype(np.int32), "block": pa.array(blocks, pa.binary())})
