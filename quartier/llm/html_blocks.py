@@ -16,6 +16,8 @@ _MARKUP = re.compile(
       | <[!?/][^>]*+>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+# Eight digits are already beyond the last character, and Python refuses to read very many.
+_OVERLONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup"
     " time tt u var wbr".split()
@@ -88,7 +90,7 @@ def text_blocks(page: str) -> Iterator[Block]:
     pieces, linked, in_link = [], 0, False
     for text, tag, closing, attributes in _tokens(page):
         if text:
-            pieces.append(text := html.unescape(text))
+            pieces.append(text := html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
             linked += len(" ".join(text.split())) if in_link else 0
         if tag == "a":
             in_link = not closing

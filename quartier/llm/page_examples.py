@@ -81,10 +81,12 @@ class _Page:
             f"<form><p>{self.words(3, 25)}</p><input></form>",
             self.part("footer", "footer", f"{self.links(2)}<div>{self.words(3, 14)}</div>"),
         ]
-        if self.style != "bare":
+        # Where the article is marked, the text around it need not be.
+        for _ in range(0 if self.style == "bare" else 9):
             unmarked = f"<div><p>{self.words(3, 70)}</p></div>"
             self.random.choice([above, below]).insert(self.random.randint(0, 4), unmarked)
-        body = "".join([*self.some(above, 0.7), self.article(), *self.some(below, 0.6)])
+        clutter = self.random.choice([0, 0.3, 0.7, 0.7, 1])
+        body = "".join([*self.some(above, clutter), self.article(), *self.some(below, clutter)])
         return f"<html><body>{body}</body></html>", "\n".join(self.main_lines)
 
 
