@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quartier.llm.arrays import Batches
 from quartier.llm.frames import one_row_per_id, text_or_empty
 from quartier.llm.logistic import Quadratic, calibrate, fit_logistic, sigmoid, with_intercept
-from quartier.llm.quality_features import content_view, describe, distinct_words, metadata_view
+from quartier.llm.quality_features import Cues, content_view, describe, distinct_words, metadata_view
 from quartier.toolkit.joins import join_summary, look_up
 from quartier.toolkit.scratch import frees_scratch, materialize
 
@@ -31,6 +31,8 @@ from quartier.toolkit.scratch import frees_scratch, materialize
 _RIDGES = (0.01, 10.0)
 # A cue word is in flawed documents at least this often, and by chance only with odds under exp(-_CUE_SURPRISE).
 _CUE_PRECISION, _CUE_SURPRISE = 0.9, 8.0
+# The most log odds that one view can give, however unlike all labelled documents a document is.
+_SUREST = 10.0
 _MAX_FLAWS = 15
 
 
@@ -56,7 +58,7 @@ class View(NamedTuple):
     calibration: np.ndarray
 
     def log_odds(self, design: np.ndarray) -> np.ndarray:
-        return with_intercept(design @ self.weights) @ self.calibration
+        return np.clip(with_intercept(design @ self.weights) @ self.calibration, -_SUREST, _SUREST)
 
 
 def standard_flaws() -> dict[str, Column]:
@@ -76,7 +78,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, flaws: list[Column], tr
     return chosen.withColumn("held_out", F.pmod(F.xxhash64("doc_id"), F.lit(1000)) < 1000 * training.held_out)
 
 
-def _cue_words(docs: DataFrame, sample: DataFrame, flaws: int) -> list[np.ndarray]:
+def _cue_words(docs: DataFrame, sample: DataFrame, flaws: int) -> list[Cues]:
     """For each flaw, the words of the sample that nearly only flawed documents have."""
     fitting = sample.where(~F.col("held_out"))
 
@@ -85,13 +87,15 @@ def _cue_words(docs: DataFrame, sample: DataFrame, flaws: int) -> list[np.ndarra
 
     totals = [count or 0 for count in fitting.agg(*tallies(F.lit(1))).first()]
     counted = distinct_words(look_up(docs, fitting, "doc_id", "inner")).groupBy("word").agg(*tallies(F.col("n")))
-    tests = []
+    supports = []
     for flaw in range(flaws):
         labelled, flawed = F.col(f"bit{2 * flaw}"), F.col(f"bit{2 * flaw + 1}")
         surprise = float(np.log((totals[2 * flaw] + 2) / (totals[2 * flaw + 1] + 1)))
-        tests.append((flawed >= _CUE_PRECISION * labelled) & (flawed * surprise >= _CUE_SURPRISE))
-    found = counted.select("word", F.array(*tests).alias("is_cue")).where(F.array_contains("is_cue", True)).collect()
-    return [np.array([word for word, is_cue in found if is_cue[flaw]], np.int64) for flaw in range(flaws)]
+        is_cue = (flawed >= _CUE_PRECISION * labelled) & (flawed * surprise >= _CUE_SURPRISE)
+        supports.append(F.when(is_cue, flawed).alias(f"support{flaw}"))
+    found = counted.select("word", *supports).dropna(thresh=2).toArrow()
+    lists = (found.select([0, 1 + flaw]).drop_null() for flaw in range(flaws))
+    return [Cues(*(column.to_numpy() for column in own.columns)) for own in lists]
 
 
 class _Learner:

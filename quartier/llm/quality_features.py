@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,13 @@ _TO_PLAIN_WORDS = bytes.maketrans(
 _PRIOR_BYTES, _PRIOR_WORDS = 40, 6
 
 
+class Cues(NamedTuple):
+    """The hashes of the words that betray a flaw, and the number of flawed documents in which each was seen."""
+
+    words: np.ndarray
+    support: np.ndarray
+
+
 def _plain_words(texts: pa.Array) -> Words:
     """The words of texts with A-Z lower-cased and punctuation taken for white space."""
     data, offsets = raw_bytes(texts)
@@ -63,7 +71,7 @@ def _byte_counts(texts: pa.Array) -> np.ndarray:
     return np.array([np.bincount(data[start:end], minlength=256) for start, end in pairwise(offsets.tolist())])
 
 
-def _content(words: Words, byte_counts: np.ndarray, cues: list[np.ndarray]) -> np.ndarray:
+def _content(words: Words, byte_counts: np.ndarray, cues: list[Cues]) -> np.ndarray:
     """The kinds of characters, the length and the repetition of words, and then the use of each list of cue words."""
     hashes, offsets, n_words = words.hashes(), words.offsets, words.counts
     vocabulary, vocabulary_offsets = distinct_per_list(hashes, offsets)
@@ -84,10 +92,11 @@ def _content(words: Words, byte_counts: np.ndarray, cues: list[np.ndarray]) -> n
         np.log((letters + 5 * _PRIOR_WORDS) / (n_words + _PRIOR_WORDS)),
         1 / np.sqrt(n_words + 1),
     ]
-    for cue_words in cues:
-        is_cue = pc.is_in(vocabulary.view(np.int64), pa.array(cue_words, pa.int64())).to_numpy(zero_copy_only=False)
-        used = list_sums(is_cue, vocabulary_offsets)
-        columns += [used >= 1, used >= 2, np.log1p(used), np.sqrt(used / (n_words + _PRIOR_WORDS))]
+    for cue_list in cues:
+        cue = pc.index_in(vocabulary.view(np.int64), pa.array(cue_list.words)).fill_null(-1).to_numpy()
+        used = list_sums(cue >= 0, vocabulary_offsets)
+        support = list_sums(np.append(cue_list.support, 0)[cue], vocabulary_offsets)
+        columns += [used > 0, np.log1p(used), np.log1p(support), np.sqrt(used / (n_words + _PRIOR_WORDS))]
     return np.column_stack(columns)
 
 
@@ -99,7 +108,7 @@ def matrix_of(rows: pa.Array, width: int) -> np.ndarray:
     return raw_bytes(rows)[0].view(np.float32).reshape(-1, width).astype(float)
 
 
-def describe(docs: DataFrame, cues: list[np.ndarray]) -> DataFrame:
+def describe(docs: DataFrame, cues: list[Cues]) -> DataFrame:
     """Each ``doc_id`` with ``n_words`` and its ``content`` and ``metadata`` features, packed as float32.
 
     The metadata are the source, the language, the stated and the real size, and the division into lines.
