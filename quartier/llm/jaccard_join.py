@@ -133,7 +133,8 @@ def _partial_overlaps(cells: DataFrame, tiles: DataFrame, bounds: list[int]) ->
         f"posexplode(array({cuts})) AS (fragment, segments)",
     ).where("exists(segments, segment -> size(segment) > 0)")
     segments = materialize(segments, "segments")
-    halves = look_up(tiles, segments.toDF("a", "a_sets", "fragment", "a_segments"), "a", "inner")
+    halves = tiles.join(segments.toDF("a", "a_sets", "fragment", "a_segments"), "a")
+    # Shuffled in any case, so that the many tiles of one cell are shared out between tasks.
     paired = halves.join(segments.toDF("b", "b_sets", "fragment", "b_segments").hint("merge"), ["b", "fragment"])
     counted = paired.mapInArrow(
         _count_in_fragment, "a bigint, b bigint, a_sets array<bigint>, b_sets array<bigint>, partial binary"
