@@ -226,10 +226,14 @@ def _repeat_borders(spelling: Spelling, blocks: list[bytes]) -> pa.Table:
         nodes = np.flatnonzero(depths < depth)
         return np.repeat(in_corpus_order[np.minimum.reduceat(ranks, nodes)], np.diff(nodes, append=len(ranks)))
 
+    def are_one(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        # A group of a crowded node may hold a first leaf twice: as its own and as a copy.
+        return (leaves.doc_id[some] == leaves.doc_id[others]) & (leaves.start[some] == leaves.start[others])
+
     own = np.arange(len(ranks))
     first, first_of_branch = first_under_node_at(spelling.depth), first_under_node_at(spelling.depth + 1)
     before = spelling.letter_before(leaves.label)
-    begins = own[(first != own) & ((before == 0) | (before != before[first]))]
+    begins = own[~are_one(first, own) & ((before == 0) | (before != before[first]))]
     ends = own[first_of_branch != first]
 
     at, source = np.concatenate([begins, ends]), np.concatenate([first[begins], first_of_branch[ends]])
@@ -238,7 +242,7 @@ def _repeat_borders(spelling: Spelling, blocks: list[bytes]) -> pa.Table:
         {
             "doc_id": leaves.doc_id[at],
             "start": leaves.start[at] + step,
-            "source_id": pa.array(leaves.doc_id[source], mask=source == at),
+            "source_id": pa.array(leaves.doc_id[source], mask=are_one(source, at)),
             "source_start": leaves.start[source] + step,
         }
     )
