@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from quartier.llm.arrays import Batches, Words, binary_array, list_sums, offsets_of, portions, ranges, slices
 from quartier.llm.frames import identified_texts
 from quartier.llm.suffix_trees import GROUP_SUFFIXES, maximal_repeats
-from quartier.toolkit.joins import join_summary, look_up
 from quartier.toolkit.scratch import frees_scratch, materialize
 
 # Sources are fetched in pages of this many windows, so that a document which is copied very often, and in many
@@ -64,13 +63,13 @@ def _read_excerpts(batches: Batches) -> Batches:
 
 def _compare_with_sources(texts: DataFrame, repeats: DataFrame, min_words: int) -> DataFrame:
     """Each piece of a repeat with the places, from 0, at which its words are not those of its source."""
-    with_wanted = join_summary(texts, _wanted_excerpts(repeats, min_words), "doc_id", "inner")
+    with_wanted = texts.join(materialize(_wanted_excerpts(repeats, min_words), "wanted"), "doc_id")
     excerpts = materialize(with_wanted.mapInArrow(_read_excerpts, _EXCERPT_SCHEMA), "excerpts")
     pages = excerpts.where("source_id IS NULL").selectExpr(
         "doc_id AS source_id", "start AS page", "split(excerpt, ' ') AS page_words"
     )
     pieces = excerpts.selectExpr("*", f"source_start - source_start % {_PAGE_WINDOWS} AS page")
-    paired = look_up(pieces, pages, ["source_id", "page"], "inner").selectExpr("*", "split(excerpt, ' ') AS words")
+    paired = pieces.join(pages, ["source_id", "page"]).selectExpr("*", "split(excerpt, ' ') AS words")
     compared = paired.selectExpr(
         "*", "filter(sequence(0, size(words) - 1), i -> words[i] != page_words[source_start - page + i]) AS misses"
     )
@@ -102,7 +101,7 @@ def _repeated_spans(compared: DataFrame, min_words: int) -> DataFrame:
             )))) AS shift""",
     ).selectExpr("doc_id", "start + shift AS start", f"concat_ws(' ', slice(words, shift + 1, {min_words})) AS window")
     shared = strays.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    later = join_summary(strays, shared.where("first_id < last_id"), "window", "inner").where("first_id < doc_id")
+    later = strays.join(materialize(shared.where("first_id < last_id"), "strays"), "window").where("first_id < doc_id")
     return confirmed.union(later.select("doc_id", "start", F.col("start") + min_words))
 
 
@@ -173,4 +172,4 @@ def remove_repeated_passages(
     """
     texts = identified_texts(docs)
     spans = _spans_per_document(texts, min_words, group_suffixes)
-    return look_up(texts, spans, "doc_id").mapInArrow(partial(_cut, keep_layout), _RESULT_SCHEMA)
+    return texts.join(spans, "doc_id", "left").mapInArrow(partial(_cut, keep_layout), _RESULT_SCHEMA)
