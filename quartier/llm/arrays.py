@@ -156,7 +156,7 @@ def shingle_hashes(word_hashes: np.ndarray, offsets: np.ndarray, width: int) ->
 
 def _byte_planes(columns: Sequence[np.ndarray]) -> np.ndarray:
     """One row for each byte of each column. Bytes of equal weight then lie together, and compress well."""
-    return np.stack([column.view(np.uint8)[low :: column.itemsize] for column in columns for low in range(column.itemsize)])
+    return np.stack([plane for column in columns for plane in column.view(np.uint8).reshape(-1, column.itemsize).T])
 
 
 def _compressed(planes: np.ndarray) -> bytes:
@@ -173,7 +173,8 @@ def unpack(blocks: Iterable[bytes], types: Sequence[type]) -> list[np.ndarray]:
     rows = offsets_of([np.dtype(kind).itemsize for kind in types])
     columns = [[] for _ in types]
     for block in blocks:
-        planes = np.frombuffer(pa.decompress(block[8:], int.from_bytes(block[:8]), "zstd"), np.uint8).reshape(rows[-1], -1)
+        opened = pa.decompress(block[8:], int.from_bytes(block[:8]), "zstd")
+        planes = np.frombuffer(opened, np.uint8).reshape(rows[-1], -1)
         for parts, (low, high) in zip(columns, pairwise(rows)):
             parts.append(np.stack(planes[low:high], axis=1))
     return [np.concatenate(parts).view(kind)[:, 0] for parts, kind in zip(columns, types)]

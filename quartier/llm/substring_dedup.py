@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartier.llm.arrays import Batches, Words, binary_array, list_sums, offsets_of, portions, ranges, slices
+from quartier.llm.arrays import Batches, Words, binary_array, list_sums, offsets_of, portions, ranges, run_heads, slices
 from quartier.llm.frames import identified_texts
 from quartier.llm.suffix_trees import GROUP_SUFFIXES, maximal_repeats
 from quartier.toolkit.scratch import frees_scratch, materialize
@@ -24,8 +24,11 @@ from quartier.toolkit.scratch import frees_scratch, materialize
 _PAGE_WINDOWS = 64
 _EXCERPT_WORDS_AT_ONCE = 1_000_000
 
-_EXCERPT_SCHEMA = "doc_id bigint, start int, source_id bigint, source_start int, excerpt string"
-_RESULT_SCHEMA = "doc_id bigint, text string, n_words bigint, n_removed bigint, removed array<struct<start:int, end:int>>"
+_EXCERPT_SCHEMA = "doc_id bigint, source_id bigint, source_start int, excerpt string, starts array<int>"
+_COMPARED_SCHEMA = "doc_id bigint, starts array<int>, length int, window string"
+_RESULT_SCHEMA = """
+    doc_id bigint, text string, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>
+"""
 
 
 def _wanted_excerpts(repeats: DataFrame, min_words: int) -> DataFrame:
@@ -50,59 +53,75 @@ def _wanted_excerpts(repeats: DataFrame, min_words: int) -> DataFrame:
 
 
 def _read_excerpts(batches: Batches) -> Batches:
+    """Cut out the wanted excerpts. Equal ones of one document and source, as periodic text has many, are one row."""
     for batch in slices(batches):
         words, wanted = Words.of(batch["text"]), batch["wanted"].flatten()
         rows = pc.list_parent_indices(batch["wanted"]).to_numpy()
         starts = words.offsets[rows] + wanted.field("start").to_numpy()
         lengths = np.minimum(wanted.field("length").to_numpy(), words.offsets[rows + 1] - starts)
         for part in portions(lengths, _EXCERPT_WORDS_AT_ONCE):
-            places = {name: wanted.field(name)[part] for name in ("start", "source_id", "source_start")}
-            excerpts = words.joined(ranges(starts[part], lengths[part]), lengths[part])
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(rows[part]), **places, "excerpt": excerpts})
+            key = {
+                "doc_id": batch["doc_id"].take(rows[part]),
+                "source_id": wanted.field("source_id")[part],
+                "source_start": wanted.field("source_start")[part],
+                "excerpt": words.joined(ranges(starts[part], lengths[part]), lengths[part]),
+            }
+            grouped = pa.table(key | {"start": wanted.field("start")[part]}).group_by(list(key), use_threads=False)
+            yield from grouped.aggregate([("start", "list")]).rename_columns({"start_list": "starts"}).to_batches()
+
+
+def _compare(min_words: int, batches: Batches) -> Batches:
+    """Compare excerpts with their sources' pages word by word, giving rows of ``_COMPARED_SCHEMA``.
+
+    A row without a ``window`` is a confirmed repeat of an earlier document. One with it is a stray: a window that
+    is spelt like its source but has other words.
+    """
+    for batch in slices(batches, "page_text"):
+        own, page = Words.of(batch["excerpt"]), Words.of(batch["page_text"])
+        in_page = ranges(page.offsets[:-1] + batch["source_start"].to_numpy() % _PAGE_WINDOWS, own.counts)
+        differs = pc.not_equal(own.take(np.arange(own.offsets[-1])), page.take(in_page))
+        misses_before = offsets_of(differs.to_numpy(zero_copy_only=False))
+        windows = ranges(own.offsets[:-1], own.counts - min_words + 1)
+        rows = np.repeat(np.arange(batch.num_rows), own.counts - min_words + 1)
+        is_stray = misses_before[windows + min_words] > misses_before[windows]
+
+        heads = np.flatnonzero(is_stray | run_heads(is_stray) | run_heads(rows))
+        lengths = np.diff(heads, append=len(windows)) + min_words - 1
+        matters = is_stray[heads] | (batch["source_id"].to_numpy() < batch["doc_id"].to_numpy())[rows[heads]]
+        heads, lengths = heads[matters], lengths[matters]
+        firsts, rows, is_stray = windows[heads], rows[heads], is_stray[heads]
+        stray_lengths = lengths * is_stray
+
+        starts = batch["starts"].take(rows)
+        shifted = starts.flatten().to_numpy() + np.repeat(firsts - own.offsets[rows], starts.value_lengths())
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(rows),
+                "starts": pa.ListArray.from_arrays(starts.offsets, shifted.astype(np.int32)),
+                "length": lengths.astype(np.int32),
+                "window": pc.if_else(is_stray, own.joined(ranges(firsts, stray_lengths), stray_lengths), None),
+            }
+        )
 
 
 def _compare_with_sources(texts: DataFrame, repeats: DataFrame, min_words: int) -> DataFrame:
-    """Each piece of a repeat with the places, from 0, at which its words are not those of its source."""
     with_wanted = texts.join(materialize(_wanted_excerpts(repeats, min_words), "wanted"), "doc_id")
     excerpts = materialize(with_wanted.mapInArrow(_read_excerpts, _EXCERPT_SCHEMA), "excerpts")
-    pages = excerpts.where("source_id IS NULL").selectExpr(
-        "doc_id AS source_id", "start AS page", "split(excerpt, ' ') AS page_words"
-    )
-    pieces = excerpts.selectExpr("*", f"source_start - source_start % {_PAGE_WINDOWS} AS page")
-    paired = pieces.join(pages, ["source_id", "page"]).selectExpr("*", "split(excerpt, ' ') AS words")
-    compared = paired.selectExpr(
-        "*", "filter(sequence(0, size(words) - 1), i -> words[i] != page_words[source_start - page + i]) AS misses"
-    )
-    return compared.selectExpr(
-        "doc_id", "start", "source_id", "size(words) AS length", "misses", "if(size(misses) > 0, excerpt, NULL) AS excerpt"
-    )
+    pages = excerpts.where("source_id IS NULL").selectExpr("doc_id", "starts[0]", "excerpt")
+    pieces = excerpts.withColumn("page", F.expr(f"source_start - source_start % {_PAGE_WINDOWS}"))
+    paired = pieces.join(pages.toDF("source_id", "page", "page_text"), ["source_id", "page"])
+    return paired.mapInArrow(partial(_compare, min_words), _COMPARED_SCHEMA)
 
 
-def _repeated_spans(compared: DataFrame, min_words: int) -> DataFrame:
-    """The word spans that an earlier document has too.
+def _repeated_spans(compared: DataFrame) -> DataFrame:
+    """The confirmed repeats, and the strays that an earlier document has too.
 
-    The stretches between misses are confirmed. A window with a miss only looked like the first of its spelling.
-    Any window with the very same words did so too, and so they all meet when such windows are grouped by words.
+    Any window with the words of a stray has its spelling and its source, and so is a stray as well.
     """
-    stretches = compared.where("source_id < doc_id").selectExpr(
-        "doc_id",
-        """inline(zip_with(array_prepend(misses, -1), array_append(misses, length),
-                           (a, b) -> struct(start + a + 1 AS start, start + b AS end)))""",
-    )
-    confirmed = stretches.where(F.col("end") - F.col("start") >= min_words)
-
-    with_misses = compared.where("excerpt IS NOT NULL").selectExpr("*", "split(excerpt, ' ') AS words")
-    strays = with_misses.selectExpr(
-        "doc_id",
-        "start",
-        "words",
-        f"""explode(array_distinct(flatten(transform(
-                misses, miss -> sequence(greatest(miss - {min_words - 1}, 0), least(miss, length - {min_words}))
-            )))) AS shift""",
-    ).selectExpr("doc_id", "start + shift AS start", f"concat_ws(' ', slice(words, shift + 1, {min_words})) AS window")
+    strays = compared.where("window IS NOT NULL")
     shared = strays.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     later = strays.join(materialize(shared.where("first_id < last_id"), "strays"), "window").where("first_id < doc_id")
-    return confirmed.union(later.select("doc_id", "start", F.col("start") + min_words))
+    return compared.where("window IS NULL").unionByName(later.drop("first_id", "last_id"))
 
 
 def _without_spans(words: Words, starts: np.ndarray, ends: np.ndarray, span_offsets: np.ndarray) -> pa.Array:
@@ -119,11 +138,11 @@ def _without_spans(words: Words, starts: np.ndarray, ends: np.ndarray, span_offs
 def _cut(keep_layout: bool, batches: Batches) -> Batches:
     for batch in slices(batches):
         words, spans = Words.of(batch["text"]), batch["spans"].flatten()
-        first_word = np.repeat(words.offsets[:-1], pc.list_value_length(batch["spans"]).fill_null(0))
-        opened, closed = (
-            np.bincount(first_word + spans.field(name).to_numpy(), minlength=words.offsets[-1] + 1)
-            for name in ("start", "end")
-        )
+        first_word = np.repeat(words.offsets[:-1], batch["spans"].value_lengths().fill_null(0))
+        places = spans.field("starts")
+        firsts = places.flatten().to_numpy() + np.repeat(first_word, places.value_lengths())
+        beyond = firsts + np.repeat(spans.field("length").to_numpy(), places.value_lengths())
+        opened, closed = (np.bincount(borders, minlength=words.offsets[-1] + 1) for borders in (firsts, beyond))
         covered = np.cumsum(opened - closed) > 0
         continues = covered & np.roll(covered, 1)
         continues[words.offsets] = False
@@ -151,8 +170,7 @@ def _cut(keep_layout: bool, batches: Batches) -> Batches:
 def _spans_per_document(texts: DataFrame, min_words: int, group_suffixes: int) -> DataFrame:
     repeats = maximal_repeats(texts, min_words, group_suffixes)
     compared = materialize(_compare_with_sources(texts, repeats, min_words), "compared")
-    spans = _repeated_spans(compared, min_words)
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return _repeated_spans(compared).groupBy("doc_id").agg(F.collect_list(F.struct("starts", "length")).alias("spans"))
 
 
 def remove_repeated_passages(
