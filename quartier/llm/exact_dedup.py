@@ -201,7 +201,8 @@ class TextIndex:
         directory = Directory(self.directory.buckets)
         stored, owned = self._make_room(directory, materialize(keys, "keys"))
 
-        incoming = texts.mapInArrow(
+        # Sorted, a task that runs again after the loss of an executor merges the same copies as before.
+        incoming = texts.sortWithinPartitions("doc_id").mapInArrow(
             distinct, "key bigint, text binary, size bigint, keep_id bigint, group_size bigint, copies array<bigint>"
         )
         folder = f"insert-{uuid.uuid4().hex}"
