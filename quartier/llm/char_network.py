@@ -35,10 +35,10 @@ class Finding(NamedTuple):
 def _spelt(finding: Finding) -> list[list[bytes]]:
     """The three zones of each piece, in ASCII with "?" for the rest. A marker keeps each from being empty."""
     pieces = [finding.value[start : start + _PIECE] for start in range(0, len(finding.value) or 1, _PIECE)]
-    zoned = [("\1" + finding.before[-BEFORE:], "\2" + piece, "\3" + finding.after[:AFTER]) for piece in pieces]
     # The padding keeps the kernel from reaching into the next example.
     edge = "\0" * (_KERNEL // 2)
-    return [[zone.encode("ascii", "replace") for zone in (edge + left, middle, right + edge)] for left, middle, right in zoned]
+    before, after = edge + "\1" + finding.before[-BEFORE:], "\3" + finding.after[:AFTER] + edge
+    return [[zone.encode("ascii", "replace") for zone in (before, "\2" + piece, after)] for piece in pieces]
 
 
 class _Activations(NamedTuple):

@@ -16,9 +16,11 @@ _ALPHANUMERIC = string.ascii_letters + string.digits
 _HEX = "0123456789abcdef"
 
 # The openings of the keys of well-known services.
-_KEY_PREFIXES = ("ghp_", "gho_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk-", "sk_live_", "AIza", "hf_", "npm_", "SG.")
+_KEY_PREFIXES = "ghp_ gho_ github_pat_ glpat- xoxb- xoxp- sk- sk_live_ AIza hf_ npm_ SG.".split()
 # Names under which secrets, and other values, are commonly set.
-_KEY_NAMES = "key api_key access_key secret_key private_key client_secret secret token auth_token auth credential".split()
+_KEY_NAMES = (
+    "key api_key access_key secret_key private_key client_secret secret token auth_token auth credential"
+).split()
 _PASSWORD_NAMES = "pwd pass passphrase password passwd db_pass admin_pwd".split()
 _DIGEST_NAMES = "commit sha1 sha256 md5 checksum digest etag revision".split()
 _PLAIN_NAMES = "id request_id name user host path file version mode type note see date order colour class ref".split()
@@ -26,7 +28,7 @@ _WORDS = (
     "the of and to in is for with on this use set your from as value config default example server client data"
     " request update release service manager module test build le de la des und der die el que para"
 ).split()
-_PLACEHOLDERS = ("your_{}_here", "YOUR-{}", "${{{}}}", "os.environ.get({})", "xxxxxxxxxxxx", "************", "[REDACTED]")
+_PLACEHOLDERS = "your_{}_here YOUR-{} ${{{}}} os.environ.get({}) xxxxxxxxxxxx ************ [REDACTED]".split()
 
 
 class _Writer(Random):
@@ -45,7 +47,8 @@ class _Writer(Random):
         return between.join(self.word() for _ in range(self.randint(fewest, most)))
 
     def prose(self) -> str:
-        text = self.words(0, 6, self.choice([" "] * 8 + [", ", ". ", "é ", " | ", "! ", "* "]))
+        noise = self.choice("!#$%&*") * self.randint(1, 3)
+        text = self.words(0, 6, self.choice([" "] * 8 + [", ", ". ", "é ", " | ", f"{noise} "]))
         return text.upper() if self.random() < 0.1 else text
 
     def setting(self, names: list[str]) -> tuple[str, str]:
