@@ -39,9 +39,22 @@ def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf
     return sides[0] if sides[0] is sides[1] else Split(int(feature), threshold, *sides)
 
 
+def grow_tree_per_value(
+    root: int, features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int
+) -> Split | bool:
+    """A tree that first tells apart the few values of the feature ``root``, and has a grown subtree for each."""
+    values = np.unique(features[:, root])
+    if len(values) < 2:
+        return grow_tree(features, labels, max_depth, min_leaf)
+    lowest = features[:, root] == values[0]
+    sides = [grow_tree_per_value(root, features[rows], labels[rows], max_depth, min_leaf) for rows in (lowest, ~lowest)]
+    return Split(root, float(values[:2].mean()), *sides)
+
+
 def classify(tree: Split | bool, features: np.ndarray) -> np.ndarray:
     if isinstance(tree, bool):
         return np.full(len(features), tree)
     goes_low, labels = features[:, tree.feature] <= tree.threshold, np.empty(len(features), bool)
-    labels[goes_low], labels[~goes_low] = classify(tree.low, features[goes_low]), classify(tree.high, features[~goes_low])
+    labels[goes_low] = classify(tree.low, features[goes_low])
+    labels[~goes_low] = classify(tree.high, features[~goes_low])
     return labels

@@ -26,6 +26,8 @@ _VOID = frozenset("area base br col embed hr input link meta source track".split
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = frozenset("p blockquote pre li dd dt figcaption".split())
 _ASIDE = frozenset("nav aside footer form menu dialog button select svg".split())
+# Elements that are part of the running text around them. Any other is a container with a text of its own.
+_FLOWING = _HEADINGS | _PROSE | frozenset("ul ol dl figure header hgroup".split())
 # Elements that the next of their kind ends.
 _SELF_ENDING = frozenset("p li dd dt td th tr option".split())
 
@@ -42,21 +44,24 @@ _HIDDEN = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|display\s*:\s*none""")
 
 
 class Setting(NamedTuple):
-    """What the elements around a block say about it."""
+    """What the elements around a block say about it. Its ``container`` and the one around that have numbers."""
 
     tag: str = ""
+    container: int = 0
+    outer_container: int = 0
     in_article: bool = False
     in_aside: bool = False
     in_header: bool = False
 
-    def within(self, tag: str, attributes: str) -> Setting:
+    def within(self, tag: str, attributes: str, number: int) -> Setting:
         attributes = "" if tag in ("html", "body") else attributes.lower()
         names = " ".join(_NAMES.findall(attributes)) if attributes else ""
         aside = tag in _ASIDE or bool(attributes and (_ASIDE_NAME.search(names) or _HIDDEN.search(attributes)))
         return Setting(
             tag,
+            *((self.container, self.outer_container) if tag in _FLOWING else (number, self.container)),
             self.in_article or tag in ("article", "main") or bool(names and _ARTICLE_NAME.search(names)),
-            self.in_aside or aside,
+            (self.in_aside or aside) and tag != "main",
             self.in_header or tag == "header" or bool(names and _HEADER_NAME.search(names)),
         )
 
@@ -67,8 +72,11 @@ class Block(NamedTuple):
     text: str
     n_words: int
     link_density: float
+    is_title: bool
     is_heading: bool
     is_prose: bool
+    container: int
+    outer_container: int
     in_article: bool
     in_aside: bool
     in_header: bool
@@ -88,7 +96,7 @@ def text_blocks(page: str) -> Iterator[Block]:
     """The non-empty blocks in page order, with character references decoded and white space made single spaces."""
     stack, open_count = [Setting()], Counter()
     pieces, linked, in_link = [], 0, False
-    for text, tag, closing, attributes in _tokens(page):
+    for number, (text, tag, closing, attributes) in enumerate(_tokens(page), start=1):
         if text:
             pieces.append(text := html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
             linked += len(" ".join(text.split())) if in_link else 0
@@ -99,7 +107,8 @@ def text_blocks(page: str) -> Iterator[Block]:
 
         if words := "".join(pieces).split():
             text, (inner, *around) = " ".join(words), stack[-1]
-            yield Block(text, len(words), linked / len(text), inner in _HEADINGS, inner in _PROSE, *around)
+            kinds = (inner == "h1", inner in _HEADINGS, inner in _PROSE)
+            yield Block(text, len(words), linked / len(text), *kinds, *around)
         pieces, linked = [], 0
 
         if open_count[tag] and (closing or (tag in _SELF_ENDING and stack[-1].tag == tag)):
@@ -108,5 +117,5 @@ def text_blocks(page: str) -> Iterator[Block]:
                 ended = stack.pop().tag
                 open_count[ended] -= 1
         if not closing and tag not in _VOID and not attributes.endswith("/"):
-            stack.append(stack[-1].within(tag, attributes))
+            stack.append(stack[-1].within(tag, attributes, number))
             open_count[tag] += 1

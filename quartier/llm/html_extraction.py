@@ -1,7 +1,7 @@
 """Extracting the main text of web pages from shallow features (after Kohlschütter et al., WSDM 2010).
 
 A page is flattened into blocks of text. A decision tree, learnt from a few labelled pages, keeps or drops each block
-by its words and link density, those of its two neighbours, and what the elements around it are called. Each page is
+by its words and link density, those of its two neighbours, and a few hints from the elements around it. Each page is
 handled where it is read, so there is no shuffle.
 """
 
@@ -15,40 +15,75 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartier.llm.arrays import SLICE_BYTES, decoded, list_sums, offsets_of, portions
-from quartier.llm.decision_tree import Split, classify, grow_tree
+from quartier.llm.arrays import SLICE_BYTES, decoded, offsets_of, portions, run_heads
+from quartier.llm.decision_tree import Split, classify, grow_tree_per_value
 from quartier.llm.html_blocks import Block, text_blocks
 
-_OWN = Block._fields[1:]
+_OWN = ("n_words", "link_density", "is_heading", "is_prose", "in_header")
 FEATURES = (
     *_OWN,
     "previous_n_words",
     "previous_link_density",
     "next_n_words",
     "next_link_density",
-    "page_share_in_article",
+    "placement",
 )
 
+# Where a block lies: in an element marked as the article; in the container with the most running text, or in one
+# just inside that; elsewhere; beside the marked article, or in an element marked as navigation, advert or the like.
+IN_ARTICLE, IN_MAIN_CONTAINER, JUST_INSIDE, ELSEWHERE, ASIDE = range(5)
+
+# How many times the words of a container or an article count if it also holds a title.
+_TITLE_BONUS = 5
+# A mark is taken for the whole article unless there are this many times more words outside it.
+_OUTNUMBERED = 4
+
+
+def _placement(column: dict[str, np.ndarray], page: np.ndarray) -> np.ndarray:
+    in_aside, in_article = column["in_aside"] > 0, column["in_article"] > 0
+    running_words = column["n_words"] * ~in_aside * (column["link_density"] < 0.5)
+    titles = column["is_title"] * (in_article | (column["in_header"] == 0))
+
+    def merit(group: np.ndarray, counted: np.ndarray | bool = True) -> np.ndarray:
+        bonus = np.where(np.bincount(group, titles * counted) > 0, _TITLE_BONUS, 1)
+        return (np.bincount(group, running_words * counted) * bonus)[group]
+
+    def numbered(containers: np.ndarray) -> np.ndarray:
+        return np.unique(page << 32 | containers.astype(int), return_inverse=True)[1]
+
+    # A container that is nothing but one bare block serves as a paragraph of the container around it.
+    own = numbered(column["container"])
+    is_paragraph = (np.bincount(own)[own] == 1) & (column["is_prose"] == 0)
+    home = np.where(is_paragraph, column["outer_container"], column["container"])
+    main = home[np.lexsort([-merit(numbered(home)), page])[run_heads(page)]][page]
+    is_marked = _OUTNUMBERED * merit(page, in_article) > np.bincount(page, running_words * ~in_article)[page]
+    tests = {
+        ASIDE: in_aside | (is_marked & ~in_article),
+        IN_ARTICLE: in_article,
+        IN_MAIN_CONTAINER: column["container"] == main,
+        JUST_INSIDE: column["outer_container"] == main,
+    }
+    return np.select(list(tests.values()), list(tests), ELSEWHERE)
+
 
 def block_features(pages: list[list[Block]]) -> np.ndarray:
     """The ``FEATURES`` of all blocks of some pages. Beyond the ends of a page, neighbours have no words or links."""
     counts = np.array([len(blocks) for blocks in pages if blocks], int)
-    offsets = offsets_of(counts)
-    own = np.array([block[1:] for blocks in pages for block in blocks], float).reshape(-1, len(_OWN))
-    column = dict(zip(_OWN, own.T))
+    offsets, page = offsets_of(counts), np.repeat(np.arange(len(counts)), counts)
+    figures = np.array([block[1:] for blocks in pages for block in blocks], float).reshape(-1, len(Block._fields) - 1)
+    column = dict(zip(Block._fields[1:], figures.T))
     shallow = np.column_stack([column["n_words"], column["link_density"]])
     previous, following = np.roll(shallow, 1, axis=0), np.roll(shallow, -1, axis=0)
     previous[offsets[:-1]] = following[offsets[1:] - 1] = 0
-    unmarked = column["n_words"] * (1 - column["in_aside"])
-    share = list_sums(unmarked * column["in_article"], offsets) / np.maximum(list_sums(unmarked, offsets), 1)
-    return np.column_stack([own, previous, following, np.repeat(share, counts)])
+    return np.column_stack([*(column[name] for name in _OWN), previous, following, _placement(column, page)])
 
 
-def train_block_tree(labelled: DataFrame, max_pages: int = 2000, max_depth: int = 8, min_leaf: int = 8) -> Split | bool:
+def train_block_tree(labelled: DataFrame, max_pages: int = 2000, max_depth: int = 8, min_leaf: int = 5) -> Split | bool:
     """Learn from at most ``max_pages`` distinct pages, chosen by a hash, with their ``html`` and ``main_text``.
 
     A block counts as main text if it is one of the lines of ``main_text``. Pages with a null in either column are
-    ignored, and without any block to learn from the tree keeps everything.
+    ignored, and without any block to learn from the tree keeps everything. The tree branches on the placement
+    first, so that what it learns from pages that mark nothing is not applied to those that do.
     """
     distinct = labelled.select("html", "main_text").dropna().distinct()
     rows = distinct.orderBy(F.xxhash64("html", "main_text")).limit(max_pages).collect()
@@ -56,7 +91,8 @@ def train_block_tree(labelled: DataFrame, max_pages: int = 2000, max_depth: int
     for row, blocks in zip(rows, pages):
         lines = {" ".join(line.split()) for line in row.main_text.split("\n")}
         labels += [block.text in lines for block in blocks]
-    return grow_tree(block_features(pages), np.array(labels, bool), max_depth, min_leaf)
+    root = FEATURES.index("placement")
+    return grow_tree_per_value(root, block_features(pages), np.array(labels, bool), max_depth, min_leaf)
 
 
 def main_texts(htmls: list[str], tree: Split | bool) -> list[str]:

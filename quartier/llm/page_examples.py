@@ -12,17 +12,23 @@ LABELLED_PAGES_SCHEMA = "html string, main_text string"
 
 
 class _Page:
-    """One page. Its parts are marked by their own elements, by class names, or not at all."""
+    """One page. Its parts are marked by their own elements, by class names, or not at all.
+
+    A flat page does not even put them in containers.
+    """
 
     def __init__(self, random: Random):
         self.random, self.main_lines = random, []
-        self.style = random.choice(["elements", "classes", "bare"])
+        self.style = random.choice(["elements", "classes", "bare", "bare"])
+        self.is_flat = self.style == "bare" and random.random() < 0.3
 
     def words(self, fewest: int, most: int) -> str:
         count = self.random.randint(fewest, most)
         return " ".join("".join(self.random.choices("aeioulnrst", k=self.random.randint(4, 8))) for _ in range(count))
 
     def part(self, element: str, name: str, inner: str) -> str:
+        if self.is_flat:
+            return f"{inner}<hr>"
         if self.style == "elements" and element != "div":
             return f"<{element}>{inner}</{element}>"
         return f"<div>{inner}</div>" if self.style == "bare" else f'<div class="{name}">{inner}</div>'
@@ -37,31 +43,33 @@ class _Page:
         if len(words := text.split()) > 8 and self.random.random() < 0.3:
             linked = self.random.randint(1, len(words) // 3)
             text = f'<a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}'
-        return f"<{tag}>{text}</{tag}>"
+        return f"{text}<br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
 
     def advert(self) -> str:
         text = self.words(3, 14)
-        return self.part("div", "ad", f'<a href="/">{text}</a>' if self.style == "bare" else text)
+        return self.part("div", "ad", self.random.choice([text, f'<a href="/">{text}</a>']))
 
     def comments(self) -> str:
-        longest = 12 if self.style == "bare" else 60
-        said = [f'<div><a href="/">{self.words(1, 2)}</a></div><p>{self.words(3, longest)}</p>' for _ in range(3)]
-        return self.part("div", "comments", "".join(said))
+        said = [f'<div><a href="/">{self.words(1, 2)}</a><p>{self.words(3, 50)}</p></div>' for _ in range(3)]
+        return self.part("div", "comments", f"<h3>{self.words(1, 2)}</h3>" + "".join(said))
 
     def article(self) -> str:
-        title = self.main("h1", 2, 12)
-        blocks = [self.random.choice([title, title, self.part("header", "entry-header", title)])]
-        for _ in range(self.random.randint(1, 9)):
+        blocks = [self.main(self.random.choice(["h1", "h1", "h2"]), 2, 12)] if self.random.random() < 0.75 else []
+        if blocks and self.style != "bare" and self.random.random() < 0.4:
+            blocks = [self.part("header", "entry-header", f"{blocks[0]}<p>{self.words(2, 8)}</p>")]
+        paragraph = self.random.choice(["p"] * 4 + ["div", "br"])
+        for _ in range(self.random.choice([1, 1, 2, 4, 6, 9])):
             draw = self.random.random()
             if draw < 0.1:
                 blocks.append(self.main("h2", 1, 6))
             elif draw < 0.2:
                 blocks.append(self.advert())
-            blocks.append(self.main(self.random.choice(["p"] * 6 + ["div", "blockquote"]), 15, 90))
+            blocks.append(self.main(paragraph, 15, 90))
             if draw > 0.9:
                 blocks.append("<ul>" + "".join(self.main("li", 2, 15) for _ in range(3)) + "</ul>")
             elif draw > 0.6:
-                blocks += [self.main("p", 1, 14) for _ in range(self.random.randint(1, 3))]
+                short = "br" if paragraph == "br" else "p"
+                blocks += [self.main(short, 1, 14) for _ in range(self.random.randint(1, 3))]
         extras = [self.part("div", "share", self.links(1)), f"<div>{self.links(6)}</div>", self.comments()]
         return self.part("article", "content", "".join(blocks + self.some(extras, 0.25)))
 
@@ -69,9 +77,11 @@ class _Page:
         return [part for part in parts if self.random.random() < chance]
 
     def write(self) -> tuple[str, str]:
+        if self.random.random() < 0.04:
+            return self.main("br", 5, 90), self.main_lines[0]
         above = [
             self.part("header", "header", f"<div>{self.words(1, 6)}</div>"),
-            self.part("div", "cookie-notice", f"{self.words(6, 14)} <button>{self.words(1, 1)}</button>"),
+            self.part("div", "cookie-notice", f"{self.words(6, 35)} <button>{self.words(1, 1)}</button>"),
             self.part("nav", "menu", self.links(2)),
             self.advert(),
         ]
@@ -79,10 +89,10 @@ class _Page:
             self.part("aside", "sidebar", f"<h3>{self.words(1, 3)}</h3>{self.links(8)}"),
             self.comments(),
             f"<form><p>{self.words(3, 25)}</p><input></form>",
-            self.part("footer", "footer", f"{self.links(2)}<div>{self.words(3, 14)}</div>"),
+            self.part("footer", "footer", f"{self.links(2)}<p>{self.words(3, 25)}</p>"),
         ]
         # Where the article is marked, the text around it need not be.
-        for _ in range(0 if self.style == "bare" else 9):
+        for _ in range(0 if self.style == "bare" else 2):
             unmarked = f"<div><p>{self.words(3, 70)}</p></div>"
             self.random.choice([above, below]).insert(self.random.randint(0, 4), unmarked)
         clutter = self.random.choice([0, 0.3, 0.7, 0.7, 1])
@@ -90,7 +100,7 @@ class _Page:
         return f"<html><body>{body}</body></html>", "\n".join(self.main_lines)
 
 
-def example_pages(spark: SparkSession, count: int = 300, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
     """Made-up pages with their main text, in ``LABELLED_PAGES_SCHEMA``; the same for the same seed."""
     random = Random(seed)
     return literal_table(spark, [_Page(random).write() for _ in range(count)], LABELLED_PAGES_SCHEMA)
