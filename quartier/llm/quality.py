@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from quartier.llm.arrays import Batches
 from quartier.llm.frames import one_row_per_id, text_or_empty
 from quartier.llm.logistic import Quadratic, calibrate, fit_logistic, sigmoid, with_intercept
-from quartier.llm.quality_features import Cues, content_view, describe, distinct_words, metadata_view
+from quartier.llm.quality_features import CUE_PRECISION, Cues, content_view, describe, distinct_words, metadata_view
 from quartier.toolkit.joins import join_summary, look_up
 from quartier.toolkit.scratch import frees_scratch, materialize
 
 # Of the content view and of the metadata view.
 _RIDGES = (0.01, 10.0)
-# A cue word is in flawed documents at least this often, and by chance only with odds under exp(-_CUE_SURPRISE).
-_CUE_PRECISION, _CUE_SURPRISE = 0.9, 8.0
+# A cue word is seen in so many flawed documents that by chance they would all be flawed only once in this many times.
+_CUE_ODDS = 400
 # The most log odds that one view can give, however unlike all labelled documents a document is.
 _SUREST = 10.0
 _MAX_FLAWS = 15
@@ -40,8 +40,8 @@ class CoTraining(NamedTuple):
     """How the classifiers learn.
 
     At most ``max_labelled`` labelled documents are used, chosen by a hash of their id, and the part ``held_out`` of
-    them only calibrates. A view gives a pseudo-label where its calibrated chance is at least ``confidence``. All
-    unlabelled documents together weigh ``pseudo_weight`` times as much as the labelled ones.
+    them is kept for calibration. A view gives a pseudo-label where its calibrated chance is at least
+    ``confidence``. All unlabelled documents together weigh ``pseudo_weight`` times as much as the labelled ones.
     """
 
     max_labelled: int = 30_000
@@ -73,29 +73,29 @@ def _designs(batch: pa.RecordBatch, flaw: int, flaws: int) -> list[np.ndarray]:
 def _labelled_sample(docs: DataFrame, labels: DataFrame, flaws: list[Column], training: CoTraining) -> DataFrame:
     """Labelled ids, whether each is ``held_out``, and a ``tag`` with two bits per flaw: labelled, and flawed."""
     states = [F.coalesce(F.max(flaw).cast("int") * 2 + 1, F.lit(0)) * 4**place for place, flaw in enumerate(flaws)]
-    tagged = labels.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(sum(states).alias("tag")).where("tag > 0")
-    chosen = tagged.join(docs, "doc_id", "semi").orderBy(F.xxhash64("doc_id")).limit(training.max_labelled)
+    tagged = labels.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(sum(states).alias("tag"))
+    usable = tagged.where("tag > 0").join(docs, "doc_id", "semi")
+    chosen = usable.orderBy(F.xxhash64("doc_id")).limit(training.max_labelled)
     return chosen.withColumn("held_out", F.pmod(F.xxhash64("doc_id"), F.lit(1000)) < 1000 * training.held_out)
 
 
 def _cue_words(docs: DataFrame, sample: DataFrame, flaws: int) -> list[Cues]:
-    """For each flaw, the words of the sample that nearly only flawed documents have."""
-    fitting = sample.where(~F.col("held_out"))
+    """For each flaw, the words of the sample that mostly flawed documents have, or would have but for one other."""
+    tallies = [F.sum(F.getbit("tag", F.lit(bit))).alias(f"bit{bit}") for bit in range(2 * flaws)]
+    totals = np.array([count or 0 for count in sample.agg(*tallies).first()])
+    least_flawed = (np.log(_CUE_ODDS) / np.log((totals[0::2] + 2) / (totals[1::2] + 1))).tolist()
+    counted = distinct_words(look_up(docs, sample, "doc_id", "inner")).groupBy("word").agg(*tallies)
+    tests = [
+        F.expr(f"bit{2 * flaw + 1} >= greatest({CUE_PRECISION}D * (bit{2 * flaw} - 1), {least}D) AS may{flaw}")
+        for flaw, least in enumerate(least_flawed)
+    ]
+    found = counted.select("*", *tests).where(" OR ".join(f"may{flaw}" for flaw in range(flaws))).toArrow()
 
-    def tallies(weight: Column) -> list[Column]:
-        return [F.sum(F.getbit("tag", F.lit(bit)) * weight).alias(f"bit{bit}") for bit in range(2 * flaws)]
+    def cues(flaw: int) -> Cues:
+        own = found.filter(found[f"may{flaw}"]).select(["word", f"bit{2 * flaw}", f"bit{2 * flaw + 1}"])
+        return Cues(*(column.to_numpy() for column in own.columns), least_flawed[flaw])
 
-    totals = [count or 0 for count in fitting.agg(*tallies(F.lit(1))).first()]
-    counted = distinct_words(look_up(docs, fitting, "doc_id", "inner")).groupBy("word").agg(*tallies(F.col("n")))
-    supports = []
-    for flaw in range(flaws):
-        labelled, flawed = F.col(f"bit{2 * flaw}"), F.col(f"bit{2 * flaw + 1}")
-        surprise = float(np.log((totals[2 * flaw] + 2) / (totals[2 * flaw + 1] + 1)))
-        is_cue = (flawed >= _CUE_PRECISION * labelled) & (flawed * surprise >= _CUE_SURPRISE)
-        supports.append(F.when(is_cue, flawed).alias(f"support{flaw}"))
-    found = counted.select("word", *supports).dropna(thresh=2).toArrow()
-    lists = (found.select([0, 1 + flaw]).drop_null() for flaw in range(flaws))
-    return [Cues(*(column.to_numpy() for column in own.columns)) for own in lists]
+    return [cues(flaw) for flaw in range(flaws)]
 
 
 class _Learner:
@@ -145,7 +145,9 @@ def _exchange(unlabelled: DataFrame, models: list[list[View]], confidence: float
     return {(flaw, view): sums.to_numpy().reshape(-1, len(models[flaw][view].weights)) for (flaw, view), sums in summed}
 
 
-def _co_train(features: DataFrame, sample: DataFrame, flaws: int, training: CoTraining) -> list[tuple[list[View], np.ndarray]]:
+def _co_train(
+    features: DataFrame, sample: DataFrame, flaws: int, training: CoTraining
+) -> list[tuple[list[View], np.ndarray]]:
     """For each flaw, its two views and the weights that combine them."""
     table = look_up(features, sample, "doc_id", "inner").toArrow().sort_by("doc_id")
     labelled = pa.record_batch([column.combine_chunks() for column in table.columns], table.column_names)
@@ -188,7 +190,8 @@ def score_documents(
     docs = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"), "source", "lang", "n_chars")
     docs = one_row_per_id(docs)
     sample = materialize(_labelled_sample(docs, labels, list(flaws.values()), training), "labelled")
-    features = materialize(describe(docs, _cue_words(docs, sample, len(flaws))), "features")
+    cues = _cue_words(docs, sample, len(flaws))
+    features = materialize(describe(look_up(docs, sample, "doc_id"), cues), "features")
     models = _co_train(features, sample, len(flaws), training)
     names = [f"p_{flaw}{view}" for flaw in flaws for view in ("", "_content", "_metadata")]
 
@@ -202,7 +205,8 @@ def score_documents(
             kept = (batch["n_words"].to_numpy() > 0) & (chances[::3] <= threshold).all(axis=0)
             yield pa.record_batch([batch["doc_id"], kept, *chances], ["doc_id", "kept", *names])
 
-    return features.mapInArrow(score, ", ".join(["doc_id bigint, kept boolean", *(f"`{name}` double" for name in names)]))
+    chance_columns = ", ".join(f"`{name}` double" for name in names)
+    return features.mapInArrow(score, f"doc_id bigint, kept boolean, {chance_columns}")
 
 
 def drop_flawed(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:

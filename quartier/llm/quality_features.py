@@ -26,6 +26,7 @@ from quartier.llm.arrays import (
 
 CONTENT_FEATURES = 15
 CUE_FEATURES = 4
+CUE_PRECISION = 0.75
 SOURCE_SLOTS, LANGUAGE_SLOTS = 64, 16
 
 _SENTENCE_MARKS = ".,"
@@ -33,17 +34,34 @@ _SYMBOLS = "".join(set(string.punctuation) - set(_SENTENCE_MARKS))
 _CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, _SENTENCE_MARKS, _SYMBOLS, "!?", "#$%&*", "|<>{}[]")
 _IN_CLASS = np.array([[chr(code) in members for members in _CHARACTER_CLASSES] for code in range(256)], float)
 _TO_PLAIN_WORDS = bytes.maketrans(
-    (string.ascii_uppercase + string.punctuation).encode(), string.ascii_lowercase.encode() + b" " * len(string.punctuation)
+    (string.ascii_uppercase + string.punctuation).encode(),
+    string.ascii_lowercase.encode() + b" " * len(string.punctuation),
 )
 # Shares are taken as if so many ordinary bytes and words were added, so that tiny texts do not look extreme.
 _PRIOR_BYTES, _PRIOR_WORDS = 40, 6
 
 
 class Cues(NamedTuple):
-    """The hashes of the words that betray a flaw, and the number of flawed documents in which each was seen."""
+    """The hashes of the words that may betray a flaw, and the labelled and the flawed documents seen with each.
+
+    A word is a cue if at least ``least_flawed`` of these are flawed, and at least the part ``CUE_PRECISION``.
+    """
 
     words: np.ndarray
-    support: np.ndarray
+    labelled: np.ndarray
+    flawed: np.ndarray
+    least_flawed: float
+
+    def support(self, words: np.ndarray, own_state: np.ndarray) -> np.ndarray:
+        """For each word of a document, the flawed documents that make it a cue; 0 if it is none.
+
+        A document that was itself counted, as its two bits of ``own_state`` tell, is taken out again. Otherwise
+        cues would look far more reliable in training than they are.
+        """
+        place = pc.index_in(words.view(np.int64), pa.array(self.words)).fill_null(-1).to_numpy()
+        labelled = np.append(self.labelled, 0)[place] - (own_state & 1)
+        flawed = np.append(self.flawed, 0)[place] - (own_state >> 1 & 1)
+        return flawed * (flawed >= np.maximum(CUE_PRECISION * labelled, self.least_flawed))
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -53,17 +71,25 @@ def _plain_words(texts: pa.Array) -> Words:
 
 
 def distinct_words(docs: DataFrame) -> DataFrame:
-    """Rows with a ``text`` and an int ``tag`` as partial counts ``n`` of the texts of a ``tag`` that have a ``word``."""
+    """The ``tag`` and each distinct ``word`` of each document, but only of one of several near copies.
+
+    Near copies are known by the least hash of their word trigrams. Otherwise any rare word of a much copied text
+    would look like a sign of its tag.
+    """
 
-    def count(batches: Batches) -> Batches:
+    def vocabularies(batches: Batches) -> Batches:
         for batch in slices(batches):
             words = _plain_words(batch["text"])
-            hashes, offsets = distinct_per_list(words.hashes(), words.offsets)
-            found = pa.table({"word": hashes.view(np.int64), "tag": np.repeat(batch["tag"].to_numpy(), np.diff(offsets))})
-            counts = found.group_by(["word", "tag"], use_threads=False).aggregate([([], "count_all")])
-            yield from counts.rename_columns({"count_all": "n"}).to_batches()
+            hashes = words.hashes()
+            trigrams, trigram_offsets = distinct_per_list(*shingle_hashes(hashes, words.offsets, 3))
+            family = np.append(trigrams.view(np.int64), 0)[trigram_offsets[:-1]] * (words.counts > 0)
+            vocabulary, offsets = distinct_per_list(hashes, words.offsets)
+            listed = pa.ListArray.from_arrays(offsets, vocabulary.view(np.int64))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "tag": batch["tag"], "family": family, "words": listed})
 
-    return docs.select("text", "tag").mapInArrow(count, "word bigint, tag int, n bigint")
+    schema = "doc_id bigint, tag int, family bigint, words array<bigint>"
+    families = docs.select("doc_id", "text", "tag").mapInArrow(vocabularies, schema).groupBy("family", "tag")
+    return families.agg(F.min_by("words", "doc_id").alias("words")).select("tag", F.explode("words").alias("word"))
 
 
 def _byte_counts(texts: pa.Array) -> np.ndarray:
@@ -71,7 +97,7 @@ def _byte_counts(texts: pa.Array) -> np.ndarray:
     return np.array([np.bincount(data[start:end], minlength=256) for start, end in pairwise(offsets.tolist())])
 
 
-def _content(words: Words, byte_counts: np.ndarray, cues: list[Cues]) -> np.ndarray:
+def _content(words: Words, byte_counts: np.ndarray, cues: list[Cues], tags: np.ndarray) -> np.ndarray:
     """The kinds of characters, the length and the repetition of words, and then the use of each list of cue words."""
     hashes, offsets, n_words = words.hashes(), words.offsets, words.counts
     vocabulary, vocabulary_offsets = distinct_per_list(hashes, offsets)
@@ -92,10 +118,9 @@ def _content(words: Words, byte_counts: np.ndarray, cues: list[Cues]) -> np.ndar
         np.log((letters + 5 * _PRIOR_WORDS) / (n_words + _PRIOR_WORDS)),
         1 / np.sqrt(n_words + 1),
     ]
-    for cue_list in cues:
-        cue = pc.index_in(vocabulary.view(np.int64), pa.array(cue_list.words)).fill_null(-1).to_numpy()
-        used = list_sums(cue >= 0, vocabulary_offsets)
-        support = list_sums(np.append(cue_list.support, 0)[cue], vocabulary_offsets)
+    for flaw, own_cues in enumerate(cues):
+        supports = own_cues.support(vocabulary, np.repeat(tags >> 2 * flaw, np.diff(vocabulary_offsets)))
+        used, support = list_sums(supports > 0, vocabulary_offsets), list_sums(supports, vocabulary_offsets)
         columns += [used > 0, np.log1p(used), np.log1p(support), np.sqrt(used / (n_words + _PRIOR_WORDS))]
     return np.column_stack(columns)
 
@@ -111,7 +136,8 @@ def matrix_of(rows: pa.Array, width: int) -> np.ndarray:
 def describe(docs: DataFrame, cues: list[Cues]) -> DataFrame:
     """Each ``doc_id`` with ``n_words`` and its ``content`` and ``metadata`` features, packed as float32.
 
-    The metadata are the source, the language, the stated and the real size, and the division into lines.
+    The metadata are the source, the language, the stated and the real size, and the division into lines. The
+    documents from which the cues were counted have their ``tag``.
     """
 
     def features(batches: Batches) -> Batches:
@@ -119,14 +145,14 @@ def describe(docs: DataFrame, cues: list[Cues]) -> DataFrame:
             words, byte_counts = _plain_words(batch["text"]), _byte_counts(batch["text"])
             sizes = np.log1p([byte_counts.sum(axis=1), byte_counts[:, ord("\n")], batch["stated"].to_numpy()])
             metadata = np.column_stack([batch["source"].to_numpy(), batch["lang"].to_numpy(), *sizes])
-            content = _content(words, byte_counts, cues)
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "n_words": words.counts, "content": _rows(content), "metadata": _rows(metadata)}
-            )
+            content = _content(words, byte_counts, cues, batch["tag"].fill_null(0).to_numpy())
+            views = {"content": _rows(content), "metadata": _rows(metadata)}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": words.counts, **views})
 
     known = docs.select(
         "doc_id",
         "text",
+        "tag",
         F.pmod(F.xxhash64("source"), F.lit(SOURCE_SLOTS)).alias("source"),
         F.pmod(F.xxhash64("lang"), F.lit(LANGUAGE_SLOTS)).alias("lang"),
         F.greatest(F.col("n_chars").cast("bigint"), F.lit(0)).alias("stated"),
