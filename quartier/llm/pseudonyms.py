@@ -11,7 +11,7 @@ import math
 import re
 import unicodedata
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 from string import ascii_lowercase
 from typing import NamedTuple
 
@@ -109,8 +109,8 @@ def _date(permute: Feistel, value: str) -> str | None:
         return None
     if not FIRST_DAY <= day <= LAST_DAY:
         return None
-    moved = permute((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date")
-    return _with_digits(value, format(date.fromordinal(FIRST_DAY.toordinal() + moved), "%Y%m%d" if year_first else "%d%m%Y"))
+    moved = FIRST_DAY + timedelta(permute((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date"))
+    return _with_digits(value, format(moved, "%Y%m%d" if year_first else "%d%m%Y"))
 
 
 def _permute_places(permute: Feistel, values: list, alphabets: list, tweak: str) -> list:
@@ -152,27 +152,25 @@ class Kind(NamedTuple):
     replace: Callable[[Feistel, str], str | None]
 
 
-_NUMBER = r"(?<![0-9A-Za-z])(?<![0-9][.,/-])(?:{})(?![0-9A-Za-z]|[.,-][0-9])"
-
-# Where two kinds start at the same place, the earlier one holds.
+# Where two kinds start at the same place, the earlier one holds. All but the first are numbers.
 KINDS = {
     "email": Kind(r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)++", _email),
-    "iban": Kind(_NUMBER.format("[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"), _iban),
-    "card": Kind(
-        _NUMBER.format("[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"), _card
-    ),
-    "ssn": Kind(_NUMBER.format("[0-9]{3}-[0-9]{2}-[0-9]{4}"), _social_security),
-    "date": Kind(_NUMBER.format("[0-9]{4}[/-][0-9]{2}[/-][0-9]{2}|[0-9]{2}[./-][0-9]{2}[./-][0-9]{4}"), _date),
-    "ip": Kind(_NUMBER.format(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), _ip_address),
+    "iban": Kind("[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _iban),
+    "card": Kind("[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}", _card),
+    "ssn": Kind("[0-9]{3}-[0-9]{2}-[0-9]{4}", _social_security),
+    "date": Kind("[0-9]{4}[/-][0-9]{2}[/-][0-9]{2}|[0-9]{2}[./-][0-9]{2}[./-][0-9]{4}", _date),
+    "ip": Kind(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _ip_address),
     "phone": Kind(
-        _NUMBER.format(
-            r"(?:\+?1[ .-]?)?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|(?:\+1[ .-]|1-)?[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}"
-            r"|\+[0-9](?:[ .-]?[0-9]){7,14}|0[0-9](?:[ .-]?[0-9]{2}){4}"
-        ),
+        r"(?:\+?1[ .-]?)?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|(?:\+1[ .-]|1-)?[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}"
+        r"|\+[0-9](?:[ .-]?[0-9]){7,14}|0[0-9](?:[ .-]?[0-9]{2}){4}",
         _phone,
     ),
 }
-_CANDIDATE = re.compile("|".join(f"(?P<{name}>{kind.pattern})" for name, kind in KINDS.items()))
+_EMAIL, *_NUMBERS = (f"(?P<{name}>{kind.pattern})" for name, kind in KINDS.items())
+# A number must not be part of a longer word or number. Its first character is tested first, which is quick.
+_BEFORE_NUMBER = "(?=[0-9A-Z+(])(?<![0-9A-Za-z])(?<![0-9][.,/-])"
+_AFTER_NUMBER = "(?![0-9A-Za-z]|[.,-][0-9])"
+_CANDIDATE = re.compile(f"{_EMAIL}|{_BEFORE_NUMBER}(?:{'|'.join(_NUMBERS)}){_AFTER_NUMBER}")
 # Every candidate has this in it, and most texts do not.
 _HINT = "@|[0-9][ .-]?[0-9]"
 
