@@ -34,7 +34,7 @@ def _window_starts(width: Column) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The distinct windows of each item: ``item_id``, ``item_words`` and ``item_hash``. A shorter item is one window."""
+    """Each ``item_id`` with the ``item_words`` and ``item_hash`` of its windows. A shorter item is one window."""
     items = benchmark.select("item_id", _words(text_or_empty()).alias("words")).where(F.size("words") > 0)
     windows = items.withColumn("start", _window_starts(F.lit(window_words))).select(
         "item_id", F.slice("words", F.col("start") + 1, window_words).alias("item_words")
@@ -74,10 +74,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     widths = sorted({window_words, *(row[0] for row in known.select(F.size("item_words")).distinct().collect())})
 
     tokenized = identified_texts(docs).select("doc_id", _words(F.col("text")).alias("words"))
-    started = tokenized.withColumn("width", F.explode(F.lit(widths))).withColumn("start", _window_starts(F.col("width")))
-    windows = started.select(
-        "doc_id", F.size("words").alias("n_words"), "start", F.slice("words", F.col("start") + 1, "width").alias("window")
-    )
+    per_width = tokenized.withColumn("width", F.explode(F.lit(widths)))
+    started = per_width.withColumn("start", _window_starts(F.col("width")))
+    window = F.slice("words", F.col("start") + 1, "width").alias("window")
+    windows = started.select("doc_id", F.size("words").alias("n_words"), "start", window)
     # Written as an equality, the check of the words would become part of the join's key.
     verified = (F.xxhash64("window") == F.col("item_hash")) & F.array_contains(F.array("item_words"), F.col("window"))
     is_hit = F.isnotnull("item_hash")

@@ -171,7 +171,8 @@ def _forest(left: _Cell, right: _Cell, linked: np.ndarray) -> np.ndarray:
         if np.array_equal(lowered, left_roots):
             break
         left_roots = lowered
-    sets = np.hstack([[left.doc_id, left_roots, linked @ right.copies], [right.doc_id, right_roots, left.copies @ linked]])
+    of_left = [left.doc_id, left_roots, linked @ right.copies]
+    sets = np.hstack([of_left, [right.doc_id, right_roots, left.copies @ linked]])
     return sets[:, sets[2] > 0]
 
 

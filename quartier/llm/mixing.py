@@ -108,7 +108,8 @@ def _source_plan(units: DataFrame, target: MixTarget) -> DataFrame:
     temperature = solve_temperature([tuple(row) for row in sizes.groupBy("size").count().collect()], target)
     weight = F.pow("size", F.lit(temperature.exponent)) / temperature.normaliser
     quota = F.least(F.round(weight * temperature.budget).cast("bigint"), F.floor(F.col("size") * target.max_epochs))
-    return sizes.withColumns({"weight": weight, "quota": quota, "n_blocks": F.ceil(F.col("size") / target.block_tokens)})
+    n_blocks = F.ceil(F.col("size") / target.block_tokens)
+    return sizes.withColumns({"weight": weight, "quota": quota, "n_blocks": n_blocks})
 
 
 def _in_blocks(rows: DataFrame, plan: DataFrame) -> DataFrame:
