@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +15,19 @@ from quartier.sources.csv_export import write_csv
 from quartier.toolkit import files
 from quartier.toolkit.scratch import scratch_folder
 
+# The files of a table may lie in subfolders, which are no columns of it.
+_WITH_SUBFOLDERS = {"recursiveFileLookup": "true"}
+
 
 def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:12]
 
 
-def _identifier(name: str) -> str:
-    """A name that the catalog accepts. Tables are named after files, which may be called anything."""
-    if re.fullmatch(r"[a-z0-9][a-z0-9_]*", name):
+def identifier(name: str) -> str:
+    """A name that any catalog accepts. Tables are named after files, which may be called anything."""
+    if re.fullmatch(r"[a-z0-9][a-z0-9_]{0,59}", name):
         return name
-    return f"t_{re.sub(r'[^a-z0-9]', '_', name.lower())}_{_digest(name)}"
+    return f"t_{re.sub(r'[^a-z0-9]', '_', name.lower())[:40]}_{_digest(name)}"
 
 
 class Store:
@@ -36,7 +40,7 @@ class Store:
     def __init__(self, spark: SparkSession, location: str | None = None, database: str | None = None):
         self.spark = spark
         self.location = files.qualified(spark, location or scratch_folder(spark, "store"))
-        self.database = _identifier(database or f"quartier_{_digest(self.location)}")
+        self.database = identifier(database or f"quartier_{_digest(self.location)}")
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {{folder}}", folder=self.path("tables")
         )
@@ -44,19 +48,38 @@ class Store:
     def path(self, *parts: str) -> str:
         return "/".join([self.location, *parts])
 
-    def _table_path(self, name: str) -> str:
-        return self.path("tables", _identifier(name))
+    def table_path(self, name: str) -> str:
+        return self.path("tables", identifier(name))
+
+    def staging_path(self, name: str) -> str:
+        return self.path("staging", identifier(name))
 
     def _catalog_name(self, name: str) -> str:
-        return f"`{self.database}`.`{_identifier(name)}`"
+        return f"`{self.database}`.`{identifier(name)}`"
+
+    def _is_complete(self, folder: str) -> bool:
+        return files.exists(self.spark, f"{folder}/_SUCCESS")
+
+    def _register(self, name: str, schema: StructType | None = None) -> None:
+        folder = self.table_path(name)
+        self.spark.catalog.createTable(self._catalog_name(name), folder, "parquet", schema, **_WITH_SUBFOLDERS)
+
+    def _write(self, name: str, df: DataFrame) -> None:
+        folder = files.replaceable(self.spark, self.table_path(name))
+        df.write.saveAsTable(self._catalog_name(name), "parquet", "overwrite", path=folder, **_WITH_SUBFOLDERS)
+
+    def _install_staged(self, name: str) -> None:
+        self._write(name, self.spark.read.parquet(files.literal_path(self.staging_path(name))))
 
     def exists(self, name: str) -> bool:
-        """Whether the table exists. One that an earlier session left is registered on the way."""
+        """Whether the table exists. One that an earlier session left is registered, and a stopped switch finished."""
+        if not self._is_complete(self.table_path(name)) and self._is_complete(self.staging_path(name)):
+            self._install_staged(name)
         if self.spark.catalog.tableExists(self._catalog_name(name)):
             return True
-        if not files.exists(self.spark, f"{self._table_path(name)}/_SUCCESS"):
+        if not self._is_complete(self.table_path(name)):
             return False
-        self.spark.catalog.createTable(self._catalog_name(name), self._table_path(name), "parquet")
+        self._register(name)
         return True
 
     def read(self, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
@@ -72,13 +95,27 @@ class Store:
     def create_if_absent(self, name: str, schema: StructType) -> None:
         """Create an empty table. An existing one keeps its schema and rows."""
         if not self.exists(name):
-            files.make_folder(self.spark, self._table_path(name))
-            self.spark.catalog.createTable(self._catalog_name(name), self._table_path(name), "parquet", schema)
+            files.make_folder(self.spark, self.table_path(name))
+            self._register(name, schema)
+
+    @contextmanager
+    def staged(self, name: str, df: DataFrame, partition_by: str | None = None) -> Iterator[str]:
+        """Write new rows for a table beside it, and give their folder. It goes if the block ends well."""
+        remove = files.write_removable(df, self.staging_path(name), partition_by)
+        yield self.staging_path(name)
+        remove()
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a table, schema included, and return the stored rows."""
-        folder = files.replaceable(self.spark, self._table_path(name))
-        df.write.saveAsTable(self._catalog_name(name), "parquet", "overwrite", path=folder)
+        """Replace a table, schema included, and return the stored rows.
+
+        The old rows stay until the new ones are complete, so these may be computed from them, and a failure loses
+        nothing.
+        """
+        if self.exists(name):
+            with self.staged(name, df):
+                self._install_staged(name)
+        else:
+            self._write(name, df)
         return self._current(name)
 
     def append(self, name: str, df: DataFrame) -> None:
@@ -96,6 +133,6 @@ class Store:
 
     def export_csv(self, name: str) -> str:
         """Write a stored table as CSV, replacing any earlier export, and return the folder."""
-        folder = self.path("csv", _identifier(name))
+        folder = self.path("csv", identifier(name))
         write_csv(self.read(name), folder)
         return folder

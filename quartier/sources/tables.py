@@ -23,6 +23,8 @@ TABLE_NAMES = {
     "first_names": "table_prenoms",
     "regions": "dept_region",
     "children": "enfants",
+    "coefficients": "coeff_age",
+    "classes": "ref_classes",
 }
 
 

@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -41,12 +41,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def total_size(spark: SparkSession, path: str) -> int:
-    """The bytes of a file, or of all the files under a folder."""
-    system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """The direct children of a folder."""
     system, location = _resolve(spark, folder)
@@ -100,9 +94,20 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
-def set_modified(spark: SparkSession, path: str, modified_ms: int) -> None:
-    system, location = _resolve(spark, path)
-    system.setTimes(location, modified_ms, -1)
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a path that is not yet taken."""
+    (system, old), (target_system, new) = _resolve(spark, source), _resolve(spark, target)
+    # The local file system cannot name the checksum file of a file with a colon in its name.
+    system = system.getRawFileSystem() if system.getScheme() == "file" else system
+    settings = spark._jsc.hadoopConfiguration()
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(system, old, target_system, new, False, False, settings)
+
+
+def write_removable(df: DataFrame, folder: str, partition_by: str | None = None) -> Callable[[], None]:
+    """Write a Parquet folder, in place of any earlier output there. Returns the function that removes what it made."""
+    df.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partition_by)
+    system, location = _resolve(df.sparkSession, folder)
+    return lambda: system.delete(location, True)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
