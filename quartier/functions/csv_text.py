@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from decimal import MAX_EMAX, MAX_PREC, MIN_EMIN, ROUND_HALF_UP, Context, Decimal
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType
@@ -18,17 +21,20 @@ NUMBER = r"\A *[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = f'"{_INSIDE_QUOTES}"'
 _FIELD_AND_COMMA = rf"({_QUOTED}[^,]*+|[^,]*+),"
-_STRICT_FIELD = rf'(?:{_QUOTED}|[^",\n]*+)'
-_STRICT_RECORD = rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z"
+_SOUND_FIELD = rf'(?:{_QUOTED}(?=,|\r*\z)|(?:"(?:[^"\n]++|"")*+")?+[^,\n]*+)'
+_SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\r*\z"
+
+# Written out, a number with a higher exponent would be an absurdly long text.
+_LONGEST_EXPANSION = 1000
 
 
 def has_odd_quotes(text: ColumnOrName) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
 
 
-def is_strictly_quoted(record: ColumnOrName) -> Column:
-    """Whether every quote of a record opens a field, closes one, or is doubled inside one."""
-    return as_column(record).rlike(_STRICT_RECORD)
+def has_sound_line_breaks(record: ColumnOrName) -> Column:
+    """Whether every line break of a record lies in a field that is quoted from its start to its end."""
+    return as_column(record).rlike(_SOUND_RECORD)
 
 
 def _unquote(field: Column) -> Column:
@@ -58,6 +64,28 @@ def typed_value(field: str, data_type: DataType) -> Column:
     return F.expr(f"if({field} RLIKE r'{pattern}', {number}, NULL)")
 
 
+def number_as_text(field: str, decimals: int) -> Column:
+    """A field that is a number of any size, spelt plainly with so many decimals; null if it is no number.
+
+    Halves are rounded away from zero. Only a number with an exponent above a thousand is left as it is written.
+    """
+    step, longest = Decimal(10) ** -decimals, _LONGEST_EXPANSION
+
+    @F.arrow_udf("string")
+    def spelt(values: pa.Array) -> pa.Array:
+        exact = Context(MAX_PREC, ROUND_HALF_UP, MIN_EMIN, MAX_EMAX, traps=[])
+
+        def plain(text: str) -> str:
+            number = exact.create_decimal(text)
+            if number and (number.is_infinite() or number.as_tuple().exponent > longest):
+                return text
+            return format(exact.quantize(number, step), "zf")
+
+        return pa.array([value and plain(value.strip()) for value in values.to_pylist()], pa.string())
+
+    return spelt(F.expr(f"if({field} RLIKE r'{NUMBER}', {field}, NULL)"))
+
+
 def unless_missing(field: str) -> Column:
     """The text of a field, given as an SQL expression, or null if it spells a missing value."""
     return typed_value(field, StringType())

@@ -54,7 +54,8 @@ SELECT h.*, id, fields[ordinal] AS field, {_unless_missing("field")} AS value
 FROM {HEADER_FIELDS} h LEFT JOIN {_RECORDS} USING (file_id))"""
 
 FILE_OUTCOMES = f"""
-SELECT file_name, table_name, if(loaded, 'loaded', 'failed') AS status, if(loaded, n_rows, 0) AS n_rows FROM {FILES}"""
+SELECT file_id, file_name, table_name, if(loaded, 'loaded', 'failed') AS status, if(loaded, n_rows, 0) AS n_rows
+FROM {FILES}"""
 
 COLUMN_TYPES = f"""
 SELECT table_name, ordinal, column_name,

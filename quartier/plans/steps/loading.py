@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quartier.operators.demographics import GEOCODE_LINK_COLUMNS
 from quartier.plans.enrichment import GEOCODED_TABLE, enrichment_of
-from quartier.plans.geocoding import store_geocodes
-from quartier.plans.ingestion import cells, sound_files, union_all
+from quartier.plans.geocoding import GEOCODES_TABLE, best_geocodes
+from quartier.plans.ingestion import cells, load_archive, sound_files, union_all
 from quartier.plans.inputs import Inputs
 from quartier.sources import ingest
 from quartier.sources.csv_export import read_csv
@@ -26,7 +26,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw record behind each row id of each loaded table."""
     files = sound_files(spark, data_dir)
-    numbered = (file.records().select(F.lit(file.table_name), "record_no", "text") for file in files)
+    numbered = (file.records.select(F.lit(file.table_name), "id", "text") for file in files)
     return union_all(spark, numbered, "table_name string, id bigint, record_text string")
 
 
@@ -55,10 +55,11 @@ def create_if_absent(spark: SparkSession, data_dir: str, output: str | None = No
     return literal_table(spark, columns, "table_name string, column_name string, stored_type string")
 
 
-def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: whether each file of the drop folder would load, and with how many rows."""
-    statuses = map(ingest.status_of, Inputs.in_folder(spark, data_dir).inspected_files())
-    return literal_table(spark, statuses, ingest.STATUS_SCHEMA).drop("error")
+def ingest_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Reload the drop folder in place of the stored tables, and report each table's rows or why its file failed."""
+    store = Store(spark, output)
+    load_archive(Inputs.in_folder(spark, data_dir), store, replace=True)
+    return ingest.read_status(store).select("table_name", "status", "n_rows", "error")
 
 
 def table_scan(spark: SparkSession, data_dir: str, part: str = "customers") -> DataFrame:
@@ -74,9 +75,10 @@ def table_scan_columns(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def table_replace(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the stored table of best geocodes, whatever its schema was."""
-    inputs = Inputs.in_folder(spark, data_dir)
-    return store_geocodes(Store(spark, output), inputs.customers, inputs.best_match)
+    """Store the customers, and then replace that table by their best geocodes, which have another schema."""
+    inputs, store = Inputs.in_folder(spark, data_dir), Store(spark, output)
+    customers = store.replace(GEOCODES_TABLE, inputs.customers)
+    return store.replace(GEOCODES_TABLE, best_geocodes(customers, inputs.best_match))
 
 
 def csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

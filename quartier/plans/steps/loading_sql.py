@@ -13,7 +13,7 @@ STORED_TYPES = f"""
 SELECT table_name, column_name, sql_type,
        CASE sql_type WHEN 'INT' THEN if(max(abs(try_cast(value AS DOUBLE))) >= 2 ^ 31, 'bigint', 'int')
                      WHEN 'VARCHAR(255)' THEN 'string'
-                     ELSE if(max(abs(try_cast(value AS DOUBLE))) >= 1e8, 'decimal(38,2)', 'decimal(10,2)')
+                     ELSE if(max(abs(try_cast(value AS DOUBLE))) >= 1e8, 'decimal(31,2)', 'decimal(10,2)')
        END AS stored_type
 FROM ({COLUMN_TYPES}) JOIN {CELLS} USING (table_name, column_name) GROUP BY table_name, column_name, sql_type"""
 

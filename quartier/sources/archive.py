@@ -2,68 +2,47 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from quartier.functions.csv_text import split_fields, typed_value
+from quartier.functions.csv_text import has_odd_quotes
 from quartier.functions.text import is_blank
+from quartier.sources.csv_reader import CsvSource, write_listing
 from quartier.toolkit import files
-from quartier.toolkit.joins import look_up
+from quartier.toolkit.concurrency import run_concurrently
 from quartier.toolkit.scratch import scratch_folder
 
 
-def _stays_inside(file_name: str) -> bool:
-    return not {"", ".", ".."} & set(file_name.split("/"))
-
-
-def repeated_names(listing: DataFrame) -> DataFrame:
-    """The files that a folder cannot hold, since one with a lower ``file_id`` has the very same name."""
-    return listing.join(listing.groupBy("file_name").agg(F.min("file_id").alias("file_id")), "file_id", "anti")
-
-
 def restore_folder(listing: DataFrame, records: DataFrame) -> str:
-    """Write the archived files to a new scratch folder, oldest first by ``file_id``, and return its path.
+    """Write the archived files to a new scratch folder that ``list_csv_files`` can read, and return its path.
 
-    A file is its ``header_line`` and then its records by ``record_id``; without a header it is empty. All
-    tasks share the writing, so a file that spans several comes in pieces (see ``list_csv_files``).
+    A file is its ``header_line`` and then its records by ``record_id``; without a header it is empty. All tasks
+    share the writing, so a file comes in pieces. These are named by ``file_id``, so that a file's own name may be
+    anything and may repeat. Only the archive knows where each record ends, so odd quotes are looked for here: in
+    the file, two of them would pair up.
     """
     spark = listing.sparkSession
-    scratch = scratch_folder(spark, "drop")
-    staging, folder = f"{scratch}/staging", f"{scratch}/files"
+    folder = f"{scratch_folder(spark, 'drop')}/files"
 
-    headers = listing.where(~is_blank("header_line")).selectExpr("file_id", "header_line AS record_text")
-    bodies = look_up(records.where(~is_blank("record_text")), headers, "file_id", "semi")
-    lines = bodies.unionByName(headers, allowMissingColumns=True)
+    headers = listing.selectExpr("file_id", "header_line AS record_text")
+    lines = records.unionByName(headers, allowMissingColumns=True).where(~is_blank("record_text"))
     order = ["file_id", F.asc_nulls_first("record_id")]
-    in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    in_order.select("file_id", "record_text").write.partitionBy("file_id").text(staging)
+    in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order).select("file_id", "record_text")
+    with_odd_quotes = lines.where(has_odd_quotes("record_text")).groupBy("file_id").count()
+    _, odd, arrivals = run_concurrently(
+        spark,
+        [
+            lambda: in_order.write.partitionBy("file_id").text(folder),
+            lambda: dict(with_odd_quotes.collect()),
+            listing.select("file_id", "file_name", ~is_blank("header_line")).collect,
+        ],
+    )
 
-    files.make_folder(spark, folder)
-    arrivals = sorted(listing.select("file_id", "file_name").collect())
-    first_second = int(time.time()) - len(arrivals)
-    for second, (file_id, file_name) in enumerate(arrivals, start=first_second):
-        written, target = f"{staging}/file_id={file_id}", f"{folder}/{file_name}"
-        if not _stays_inside(file_name) or files.exists(spark, target):
-            continue
-        if files.exists(spark, written):
-            pieces = files.list_folder(spark, written)
-            files.rename(spark, pieces[0].path if len(pieces) == 1 else written, target)
-        else:
-            files.write_text(spark, target, "")
-        files.set_modified(spark, target, second * 1000)
+    sources = []
+    for file_id, name, has_header in sorted(arrivals):
+        written = files.list_folder(spark, f"{folder}/file_id={file_id}") if has_header else []
+        pieces = sorted((f"file_id={file_id}/{entry.name}" for entry in written), key=lambda piece: (len(piece), piece))
+        fault = f"{odd[file_id]} record(s) with an unclosed quote" if file_id in odd else None
+        sources.append(CsvSource(file_id, name, pieces, fault, quotes_checked=True))
+    write_listing(spark, folder, sources)
     return folder
-
-
-def archived_table(listing: DataFrame, records: DataFrame, file_name: str, schema: str) -> DataFrame:
-    """One file's records under a declared schema, without restoring it. ``id`` is the record's id."""
-    names = split_fields(F.lower("header_line")).alias("names")
-    header = listing.where(F.col("file_name") == file_name).select("file_id", names)
-    parsed = look_up(records, header, "file_id", "inner").withColumn("fields", split_fields("record_text"))
-    values = (
-        typed_value(f"get(fields, int(array_position(names, '{field.name}')) - 1)", field.dataType).alias(field.name)
-        for field in StructType.fromDDL(schema)
-    )
-    return parsed.select(F.col("record_id").alias("id"), *values)

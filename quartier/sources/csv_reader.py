@@ -1,170 +1,168 @@
 """Reading CSV files in parallel, with their records numbered in file order.
 
 Spark's own reader must choose between splitting a file and allowing line breaks inside quotes, and numbers
-no rows. Here every large file is split. Whether a block starts inside a quoted field depends only on the
-number of quotes before it, so each block counts its records for both cases, and a running sum over the blocks
-picks the right one.
+no rows. Here every file is split. Whether a block starts inside a quoted field depends only on the number of
+quotes before it, so the task that scans a block counts its records for both cases, and a running sum over the
+blocks picks the right one. Only the lines of records that span several are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+import json
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import pairwise
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartier.functions.csv_text import has_odd_quotes, is_strictly_quoted
+from quartier.functions.csv_text import has_odd_quotes, has_sound_line_breaks
 from quartier.toolkit import files
-from quartier.toolkit.joins import look_up, task_count
-from quartier.toolkit.scratch import materialize
+from quartier.toolkit.joins import look_up
+from quartier.toolkit.literal import literal_table
+from quartier.toolkit.scratch import materialize, scratch_folder
 
-# Spark would not split a file of this size anyway, so it is cut into records by a single pattern.
-SMALL_FILE_BYTES = 4 * 2**20
+# A folder with this file in it holds the CSV files that it lists, under any names.
+LISTING = "_listing.json"
 
-# A record that spans lines and is longer than this is taken for a quote that was never closed.
-MAX_RECORD_BYTES = 64 * 2**20
-
-_BLOCK = ["file_no", "piece", "start"]
-_RECORD = ["file_no", "record_no"]
-_IS_FILLED = r"btrim(line, ' \r') != ''"
-_WHOLE_RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
+_BLOCK = ["file_no", "piece_no", "start"]
+_LINE_SCHEMA = """
+    start bigint, line_no bigint, odd boolean, filled boolean, line string,
+    file_no int, piece_no int, flipped boolean, if_outside bigint, if_inside bigint
+"""
 
 
-def list_csv_files(spark: SparkSession, folder: str) -> list[files.Entry]:
-    """The files of a folder whose names end in '.csv', oldest first. Subfolders are not searched.
+class CsvSource(NamedTuple):
+    """A CSV file: its number in the order of arrival, its name, and the files whose texts, in order, make it up.
 
-    A large file may come in pieces: a folder of that name whose ``part-*`` files, in order, make up its text.
+    Whoever laid it out may know of a ``fault``, and may have ``quotes_checked`` record by record.
     """
 
-    def is_file(entry: files.Entry) -> bool:
-        pieces = files.list_folder(spark, entry.path) if entry.is_folder else None
-        return pieces is None or any(piece.name.startswith("part-") for piece in pieces)
+    file_id: int
+    name: str
+    pieces: Sequence[str]
+    fault: str | None = None
+    quotes_checked: bool = False
 
-    found = [entry for entry in files.list_folder(spark, folder) if entry.name.endswith(".csv") and is_file(entry)]
-    return sorted(found, key=lambda entry: (entry.modified_ms, entry.name))
 
-
-def _lines(spark: SparkSession, path: str, file_no: int) -> DataFrame:
-    return spark.read.text(files.literal_path(path), lineSep="\n").selectExpr(
-        f"{file_no} AS file_no",
-        "_metadata.file_name AS piece",
-        "_metadata.file_block_start AS start",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line",
-    )
+def write_listing(spark: SparkSession, folder: str, sources: Sequence[CsvSource]) -> None:
+    """Name the files of a folder, whose ``pieces`` are given relative to it."""
+    files.write_text(spark, f"{folder}/{LISTING}", json.dumps(sources))
 
 
-def _count_within_blocks(lines: DataFrame) -> DataFrame:
-    """Count the records that a block has begun up to each line, had it started outside or inside quotes."""
-    # Blocks keep the even spread that the scan gave them; hashing so few large groups would pile some up.
-    placed = lines.withColumn("task", F.spark_partition_id()).repartitionById(task_count(lines.sparkSession), "task")
-    so_far = Window.partitionBy(*_BLOCK, "task").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        placed.withColumns({"odd": has_odd_quotes("line"), "filled": F.expr(_IS_FILLED)})
-        .withColumn("flipped", (F.count_if("odd").over(so_far) % 2 == 1) != F.col("odd"))
-        .withColumns(
-            {
-                "size": F.octet_length("line") + 1,
-                "if_outside": F.count_if(F.expr("filled AND NOT flipped")).over(so_far),
-                "if_inside": F.count_if(F.expr("filled AND flipped")).over(so_far),
-            }
-        )
-    )
+def list_csv_files(spark: SparkSession, folder: str) -> list[CsvSource]:
+    """The files of a folder whose names end in '.csv', oldest first. Subfolders are not searched."""
+    if files.exists(spark, f"{folder}/{LISTING}"):
+        listed = (CsvSource(*entry) for entry in json.loads(files.read_text(spark, f"{folder}/{LISTING}")))
+        found = [source._replace(pieces=[f"{folder}/{piece}" for piece in source.pieces]) for source in listed]
+    else:
+        entries = sorted(files.list_folder(spark, folder), key=lambda entry: (entry.modified_ms, entry.name))
+        found = [CsvSource(n, entry.name, [entry.path]) for n, entry in enumerate(entries, 1) if not entry.is_folder]
+    return [source for source in found if source.name.endswith(".csv") and "/" not in source.name]
 
 
-def _number_lines(counted: DataFrame) -> DataFrame:
-    """Give each line the number of its record in the file, and tell whether that record ``spans`` lines."""
-    in_order = Window.partitionBy("file_no").orderBy(F.length("piece"), "piece", "start")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        counted.groupBy(_BLOCK)
-        .agg(F.count_if("odd").alias("n_odd"), F.max("if_outside").alias("n_out"), F.max("if_inside").alias("n_in"))
-        .withColumn("inside", F.nvl(F.sum("n_odd").over(earlier), F.lit(0)) % 2 == 1)
-        .select(
-            *_BLOCK,
-            "inside",
-            F.row_number().over(in_order).alias("block_no"),
-            F.nvl(F.sum(F.expr("if(inside, n_in, n_out)")).over(earlier), F.lit(0)).alias("records_before"),
-        )
-    )
-    return look_up(counted, materialize(blocks, "blocks"), _BLOCK, "inner").selectExpr(
-        "file_no",
-        "records_before + if(inside, if_inside, if_outside) - 1 AS record_no",
-        "odd OR inside != flipped AS spans",
-        "filled",
-        "size",
-        "block_no",
-        "line_no",
-        "line",
-    )
+def _readable(spark: SparkSession, path: str) -> str:
+    """The path of a file, or of a scratch copy if Spark would pass over its name or could not open it."""
+    name = path.rsplit("/", 1)[1]
+    if not name.startswith(("_", ".")) and ":" not in name:
+        return path
+    files.copy(spark, path, copy := f"{scratch_folder(spark, 'renamed')}/copy.csv")
+    return copy
 
 
-def _join_lines(spanning: DataFrame, max_bytes: int) -> DataFrame:
-    """Put together the records that span lines. One that is too long has no ``line``."""
-    too_long = spanning.groupBy(_RECORD).agg(F.sum("size").alias("size")).where(f"size > {max_bytes}").drop("size")
-    lines = F.array_sort(F.collect_list(F.struct("block_no", "line_no", "line")))["line"]
-    joined = spanning.join(too_long, _RECORD, "anti").groupBy(_RECORD).agg(F.array_join(lines, "\n").alias("line"))
-    return joined.unionByName(too_long, allowMissingColumns=True)
-
-
-def _records_of_large_files(lines: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Most records are one line and stay where they are; only the lines of the others are regrouped."""
-    numbered = _number_lines(materialize(_count_within_blocks(lines), "lines"))
-    single = numbered.where("filled AND NOT spans").select(*_RECORD, "line")
-    joined = materialize(_join_lines(numbered.where("spans"), max_record_bytes), "records")
-    return single.unionByName(joined)
-
-
-def _records_of_small_files(spark: SparkSession, entries: Mapping[int, files.Entry]) -> DataFrame:
-    """Cut each file at the line breaks that are outside quotes."""
-    text = "trim(LEADING '\N{BYTE ORDER MARK}' FROM value)"
-    records = f"filter(regexp_extract_all({text}, r'{_WHOLE_RECORD}', 0), line -> {_IS_FILLED})"
-    # The pattern's results have a replacement character wherever the bytes were not UTF-8.
-    undamaged = f"transform({records}, line -> if(contains(line, '\N{REPLACEMENT CHARACTER}'), NULL, line))"
-    numbers = F.map_from_arrays(F.lit([entry.name for entry in entries.values()]), F.lit(list(entries)))
-    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-    return (
-        spark.read.text([files.literal_path(entry.path) for entry in entries.values()], wholetext=True)
-        .withColumn("file_no", numbers[file_name])
-        .selectExpr("file_no", f"posexplode(if(is_valid_utf8(value), {records}, {undamaged}))")
-        .selectExpr("file_no", "bigint(pos) AS record_no", "col AS line")
-    )
+def _count_within_blocks(pieces: Mapping[str, tuple[int, int]]) -> Callable:
+    """The work of one task: count the records that a block has begun up to each line, had it started outside
+    or inside quotes. ``pieces`` gives the file's and the piece's number for each path.
 
+    The functions are nested so that they travel with the task, and executors need not install this package.
+    """
 
-def _checked(records: DataFrame) -> DataFrame:
-    """Two unclosed quotes look like one record that spans lines, so such a record must be flawless to count."""
-    text = F.rtrim("line", F.lit("\r"))
-    is_suspect = has_odd_quotes("line") | F.col("line").contains("\n")
-    is_readable = F.is_valid_utf8("line") & (~is_suspect | is_strictly_quoted(text))
-    return records.select(*_RECORD, F.when(is_readable, text).alias("text"))
-
-
-class CsvRecords:
-    """The records of some CSV files of one folder, without blank lines.
-
-    ``file_no`` is the file's place in ``entries``. ``record_no`` is 0 for the header and then rises without
-    gaps. ``text`` is null for a record with an unclosed quote or with bytes that are not UTF-8.
+    def ending(path: str) -> tuple[str, ...]:
+        return tuple(path.split("/")[-2:])
+
+    numbers = {ending(path): pair for path, pair in pieces.items()}
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = {}
+        for batch in batches:
+            paths, starts = batch["path"].dictionary_encode().indices.to_numpy(), batch["start"].to_numpy()
+            firsts = np.flatnonzero(np.diff(paths, prepend=-1) | np.diff(starts, prepend=-1))
+            for low, high in pairwise([*firsts, batch.num_rows]):
+                lines = batch[low:high].drop_columns("path")
+                block = (*numbers[ending(unquote(batch["path"][low].as_py()))], starts[low])
+                odd, filled = (lines[name].to_numpy(zero_copy_only=False) for name in ("odd", "filled"))
+                n_odd, if_outside, if_inside = reached.get(block, (0, 0, 0))
+                n_odd += np.cumsum(odd)
+                flipped = (n_odd - odd) % 2 == 1
+                if_outside += np.cumsum(filled & ~flipped)
+                if_inside += np.cumsum(filled & flipped)
+                reached[block] = n_odd[-1], if_outside[-1], if_inside[-1]
+                added = {
+                    "file_no": np.full(len(odd), block[0], np.int32),
+                    "piece_no": np.full(len(odd), block[1], np.int32),
+                    "flipped": flipped,
+                    "if_outside": if_outside,
+                    "if_inside": if_inside,
+                }
+                yield pa.record_batch(dict(zip(lines.column_names, lines.columns)) | added)
+
+    return task
+
+
+def _counted_lines(spark: SparkSession, sources: Sequence[CsvSource]) -> DataFrame:
+    pieces = {
+        _readable(spark, path): (file_no, piece_no)
+        for file_no, source in enumerate(sources)
+        for piece_no, path in enumerate(source.pieces)
+    }
+    lines = spark.read.text(list(map(files.literal_path, pieces)), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line_no"),
+        has_odd_quotes("value").alias("odd"),
+        F.expr(r"btrim(value, ' \r') != '' AS filled"),
+        F.col("value").alias("line"),
+    )
+    return materialize(lines.mapInArrow(_count_within_blocks(pieces), _LINE_SCHEMA), "lines")
+
+
+def _block_starts(counted: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """How each block starts, and the last record of each file that ends inside quotes. A row per block is collected."""
+    sums = counted.groupBy(_BLOCK).agg(F.count_if("odd"), F.max("if_outside"), F.max("if_inside"))
+    quotes, records, starts = Counter(), Counter(), []
+    for file_no, piece_no, start, n_odd, if_outside, if_inside in sorted(sums.collect()):
+        inside = quotes[file_no] % 2 == 1
+        starts.append((file_no, piece_no, start, inside, records[file_no]))
+        quotes[file_no] += n_odd
+        records[file_no] += if_inside if inside else if_outside
+    unclosed = {file_no: records[file_no] - 1 for file_no, count in quotes.items() if count % 2}
+    schema = "file_no int, piece_no int, start bigint, inside boolean, records_before bigint"
+    return literal_table(counted.sparkSession, [row for row in starts if row[0] not in unclosed], schema), unclosed
+
+
+def read_records(spark: SparkSession, sources: Sequence[CsvSource]) -> tuple[DataFrame, dict[int, int]]:
+    """The records of some CSV files without blank lines, and by ``file_no`` the record whose quote never closes.
+
+    ``file_no`` is the file's place in ``sources``, and a file with such a runaway quote has no rows. ``record_no``
+    is 0 for the header and then rises without gaps. ``text`` is null for a record that is not UTF-8. Unless a
+    file's quotes were checked, it is null too where a line break lies in no properly quoted field, as happens when
+    two unclosed quotes pair up.
     """
+    counted = _counted_lines(spark, sources)
+    starts, unclosed = _block_starts(counted)
+    numbered = look_up(counted, starts, _BLOCK, "inner").selectExpr(
+        "*", "records_before + if(inside, if_inside, if_outside) - 1 AS record_no", "odd OR inside != flipped AS spans"
+    )
+    single = numbered.where("filled AND NOT spans").select("file_no", "record_no", "line")
+
+    in_order = F.array_sort(F.collect_list(F.struct("piece_no", "start", "line_no", "line")))["line"]
+    joined = numbered.where("spans").groupBy("file_no", "record_no").agg(F.array_join(in_order, "\n").alias("line"))
+    is_checked = F.col("file_no").isin([number for number, source in enumerate(sources) if source.quotes_checked])
+    joined = joined.withColumn("line", F.when(is_checked | has_sound_line_breaks("line"), F.col("line")))
 
-    def __init__(self, spark: SparkSession, entries: Sequence[files.Entry], max_record_bytes: int = MAX_RECORD_BYTES):
-        self._spark = spark
-        self._small, lines = {}, []
-        for file_no, entry in enumerate(entries):
-            if entry.is_folder or entry.size > SMALL_FILE_BYTES:
-                lines.append(_lines(spark, entry.path, file_no))
-            else:
-                self._small[file_no] = entry
-        self._large = _records_of_large_files(reduce(DataFrame.union, lines), max_record_bytes) if lines else None
-
-    def of_all_files(self) -> DataFrame:
-        small = _records_of_small_files(self._spark, self._small) if self._small else None
-        return _checked(reduce(DataFrame.union, (part for part in (small, self._large) if part is not None)))
-
-    def body_of(self, file_no: int) -> DataFrame:
-        """The records of one file after its header."""
-        if file_no in self._small:
-            records = _records_of_small_files(self._spark, {file_no: self._small[file_no]})
-        else:
-            records = self._large.where(f"file_no = {file_no}")
-        return _checked(records.where("record_no > 0"))
+    text = F.when(F.is_valid_utf8("line"), F.rtrim("line", F.lit("\r")))
+    return single.union(joined).select("file_no", "record_no", text.alias("text")), unclosed

@@ -2,33 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, StringType, StructType
 
 from quartier.functions import csv_text
-from quartier.sources.csv_reader import CsvRecords, list_csv_files
-from quartier.toolkit.files import Entry
+from quartier.sources.csv_reader import CsvSource, list_csv_files, read_records
+from quartier.toolkit.scratch import materialize
 
 # The three kinds of column, under their SQL names.
 INTEGER = "INT"
 DECIMAL = "DECIMAL(10, 2)"
 TEXT = "VARCHAR(255)"
 
-# For each kind of number, the types in which it is stored and the magnitude up to which each will do.
+# For each kind of number, the types in which it is stored and the magnitude up to which each will do. The widest
+# have the 31 digits that every common database takes. A column with larger numbers is stored as their exact text.
 _WIDENING = {
-    INTEGER: ((IntegerType(), 2**31 - 1), (LongType(), 9.2e18), (DecimalType(38, 0), 9e37)),
-    DECIMAL: ((DecimalType(10, 2), 99_999_999.99), (DecimalType(38, 2), 9e35)),
+    INTEGER: ((IntegerType(), 2**31 - 1), (LongType(), 9.2e18), (DecimalType(31, 0), 9e30)),
+    DECIMAL: ((DecimalType(10, 2), 99_999_999.99), (DecimalType(31, 2), 9e28)),
 }
-
-# The limit of Spark's own CSV reader.
-MAX_COLUMNS = 20_480
+_DECIMALS = {INTEGER: 0, DECIMAL: 2}
 
 # The errors of Spark that are a file's fault. Any other says nothing about the file, and stops the load.
 _UNREADABLE = ("FAILED_READ_FILE", "PATH_NOT_FOUND")
@@ -47,16 +46,27 @@ class CsvColumn:
     def name(self) -> str:
         return self.header.lower()
 
+    def value(self, field: str) -> Column:
+        """The stored value of a field, which is given as an SQL expression."""
+        if self.sql_type != TEXT and self.stored_type == StringType():
+            return csv_text.number_as_text(field, _DECIMALS[self.sql_type])
+        return csv_text.typed_value(field, self.stored_type)
+
 
 @dataclass(frozen=True)
 class CsvFile:
-    """One inspected file. A file with an ``error`` has neither columns nor records."""
+    """One inspected file. Its ``records`` have an ``id`` and a ``text``, and its ``rows`` an ``id`` and ``fields``.
+
+    A file with an ``error`` has neither these nor columns.
+    """
 
+    file_id: int
     name: str
     error: str | None = None
     columns: tuple[CsvColumn, ...] = ()
     n_rows: int = 0
-    records: Callable[[], DataFrame] | None = None
+    records: DataFrame | None = None
+    rows: DataFrame | None = None
 
     @property
     def table_name(self) -> str:
@@ -71,21 +81,15 @@ class CsvFile:
             spare += "_"
         return [spare if name == "id" else name for name in names]
 
-    def _fields(self) -> DataFrame:
-        return self.records().select(F.col("record_no").alias("id"), csv_text.split_fields("text").alias("fields"))
-
     def text_rows(self) -> DataFrame:
         """``id``, which counts the records from 1, and each field as written. Absent fields are null."""
         fields = (f"get(fields, {place})" for place in range(len(self.columns)))
-        return self._fields().selectExpr("id", *fields).toDF("id", *self.stored_names)
+        return self.rows.selectExpr("id", *fields).toDF("id", *self.stored_names)
 
     def typed_rows(self) -> DataFrame:
         """``id`` and each field in its inferred type, with missing values as null."""
-        values = (
-            csv_text.typed_value(f"get(fields, {place})", column.stored_type)
-            for place, column in enumerate(self.columns)
-        )
-        return self._fields().select("id", *values).toDF("id", *self.stored_names)
+        values = (column.value(f"get(fields, {place})") for place, column in enumerate(self.columns))
+        return self.rows.select("id", *values).toDF("id", *self.stored_names)
 
     def rows_as(self, schema: StructType) -> DataFrame:
         """``id`` and the other columns of a declared schema, found by name. What does not fit is null."""
@@ -95,7 +99,7 @@ class CsvFile:
             for field in schema
             if field.name != "id"
         )
-        return self._fields().select("id", *values)
+        return self.rows.select("id", *values)
 
 
 def table_name(file_name: str) -> str:
@@ -108,18 +112,17 @@ def first_line(error: Exception) -> str:
     return message.strip().partition("\n")[0]
 
 
-def _field_statistics(records: DataFrame) -> list[Row]:
-    """One row per file and header field, with its ``name``, and one per file and field place, without."""
-    fields = F.coalesce(csv_text.split_fields("text"), F.array(F.lit(None)))
+def _field_statistics(rows: DataFrame, widths: Sequence[int]) -> list[Row]:
+    """One row per file and field place, up to the first place beyond the width of the file's header."""
+    width = F.from_json(F.lit(str(list(widths))), "array<int>")[F.col("file_no")]
     # Whatever can start a number sorts before a colon, which spares most text the pattern.
     is_number = (F.col("value") < ":") & F.col("value").rlike(csv_text.NUMBER)
     return (
-        records.withColumn("fields", fields)
-        .select("file_no", "record_no", F.posexplode_outer("fields").alias("place", "field"))
-        .where(F.col("place") <= MAX_COLUMNS)
+        rows.where("record_no > 0")
+        .select("file_no", "record_no", F.posexplode_outer(F.slice("fields", 1, width + 1)).alias("place", "field"))
         .withColumn("value", csv_text.unless_missing("field"))
         .withColumn("number", F.when(is_number, F.col("value").cast("double")))
-        .groupBy("file_no", "place", F.expr("if(record_no = 0, field, NULL) AS name"))
+        .groupBy("file_no", F.expr("coalesce(place, 0) AS place"))
         .agg(
             F.count("*").alias("n_fields"),
             F.count("value").alias("n_values"),
@@ -141,59 +144,61 @@ def _infer_column(name: str, values: Row | None, n_rows: int) -> CsvColumn:
     if n_rows == 0 or n_numbers < n_values:
         return CsvColumn(name, TEXT, StringType(), n_rows - n_values)
     kind = INTEGER if n_integers == n_rows else DECIMAL
-    stored_type = next((fit for fit, limit in _WIDENING[kind] if magnitude <= limit), DoubleType())
+    stored_type = next((fit for fit, limit in _WIDENING[kind] if magnitude <= limit), StringType())
     return CsvColumn(name, kind, stored_type, n_rows - n_values)
 
 
-def _fault(names: Sequence[str], values: Sequence[Row]) -> str | None:
+def _unreadable(record_no: int) -> str:
+    return f"record {record_no} has an unclosed quote or is not UTF-8"
+
+
+def _fault(names: Sequence[str] | None, values: Sequence[Row]) -> str | None:
     """Why a file cannot be loaded, from its header and the statistics of its field places; None if it can."""
+    if names is None:
+        return _unreadable(0)
     if values and values[0].first_unreadable is not None:
-        return f"record {values[0].first_unreadable} has an unclosed quote or is not UTF-8"
+        return _unreadable(values[0].first_unreadable)
     if not names:
         return "the file has no header"
     if "" in names or len({name.lower() for name in names}) < len(names):
         return "the header has an empty or repeated name"
-    if len(names) > MAX_COLUMNS:
-        return f"the header has more than {MAX_COLUMNS} names"
     if len(values) > len(names):
         return f"record {values[len(names)].first_record} has more fields than the header"
     return None
 
 
-def _describe(name: str, statistics: Sequence[Row], records: Callable[[], DataFrame]) -> CsvFile:
-    if name.startswith(("_", ".")):
-        return CsvFile(name, "Spark does not read files whose names start with '_' or '.'")
-    names = [row.name for row in statistics if row.name is not None]
-    values = [row for row in statistics if row.name is None]
-    if fault := _fault(names, values):
-        return CsvFile(name, fault)
-    n_rows = values[0].n_fields if values else 0
-    by_place = dict(enumerate(values))
-    columns = tuple(_infer_column(column, by_place.get(place), n_rows) for place, column in enumerate(names))
-    return CsvFile(name, None, columns, n_rows, records)
+def _inspect_together(spark: SparkSession, sources: Sequence[CsvSource]) -> list[CsvFile]:
+    """Split the records of all files once, and infer all their types in one pass."""
+    records, unclosed = read_records(spark, sources)
+    rows = materialize(records.select("file_no", "record_no", csv_text.split_fields("text").alias("fields")), "fields")
+    headers = defaultdict(list, rows.where("record_no = 0").select("file_no", "fields").collect())
+    statistics = defaultdict(list)
+    for row in sorted(_field_statistics(rows, [len(headers[file_no] or ()) for file_no in range(len(sources))])):
+        statistics[row.file_no].append(row)
 
+    def describe(file_no: int, source: CsvSource) -> CsvFile:
+        names, values = headers[file_no], statistics[file_no]
+        if fault := _unreadable(unclosed[file_no]) if file_no in unclosed else _fault(names, values):
+            return CsvFile(source.file_id, source.name, fault)
+        n_rows, by_place = values[0].n_fields if values else 0, dict(enumerate(values))
+        columns = tuple(_infer_column(name, by_place.get(place), n_rows) for place, name in enumerate(names))
+        own = f"file_no = {file_no} AND record_no > 0"
+        body = (frame.where(own).drop("file_no").withColumnRenamed("record_no", "id") for frame in (records, rows))
+        return CsvFile(source.file_id, source.name, None, columns, n_rows, *body)
 
-def _inspect(spark: SparkSession, entries: Sequence[Entry]) -> list[CsvFile]:
-    """Inspect all files in one pass. If one cannot be read at all, find it by inspecting each alone."""
-    if not entries:
-        return []
+    return [describe(file_no, source) for file_no, source in enumerate(sources)]
+
+
+def _inspect(spark: SparkSession, sources: Sequence[CsvSource]) -> list[CsvFile]:
+    """Inspect all files together. If one cannot be read at all, find it by inspecting each alone."""
     try:
-        records = CsvRecords(spark, entries)
-        statistics = sorted(_field_statistics(records.of_all_files()), key=lambda row: row.place)
+        return _inspect_together(spark, sources) if sources else []
     except (Py4JJavaError, PySparkException) as error:
         if not any(condition in str(error) for condition in _UNREADABLE):
             raise
-        if len(entries) == 1:
-            return [CsvFile(entries[0].name, first_line(error))]
-        return [file for entry in entries for file in _inspect(spark, [entry])]
-    return [
-        _describe(
-            entry.name,
-            [row for row in statistics if row.file_no == file_no],
-            partial(records.body_of, file_no),
-        )
-        for file_no, entry in enumerate(entries)
-    ]
+        if len(sources) == 1:
+            return [CsvFile(sources[0].file_id, sources[0].name, first_line(error))]
+        return [file for source in sources for file in _inspect(spark, [source])]
 
 
 def inspect_folder(spark: SparkSession, folder: str, only: Collection[str] | None = None) -> list[CsvFile]:
@@ -202,12 +207,15 @@ def inspect_folder(spark: SparkSession, folder: str, only: Collection[str] | Non
     A file is at fault if its header is absent or has an empty or repeated name, if a record has an unclosed
     quote or more fields than the header, or if an older file gives the same table name.
     """
-    entries = list_csv_files(spark, folder)
-    owners = {table_name(entry.name): entry for entry in reversed(entries)}
-    wanted = [entry for entry in entries if only is None or entry.name in only]
-    latecomers = [
-        CsvFile(entry.name, f"the table name is taken by {owner.name}")
-        for entry in wanted
-        if (owner := owners[table_name(entry.name)]) != entry
-    ]
-    return _inspect(spark, [entry for entry in wanted if entry in owners.values()]) + latecomers
+    owners, unread, to_read = {}, [], []
+    for source in list_csv_files(spark, folder):
+        owner = owners.setdefault(table_name(source.name), source)
+        if only is not None and source.name not in only:
+            continue
+        if owner is not source:
+            unread.append(CsvFile(source.file_id, source.name, f"the table name is taken by {owner.name}"))
+        elif source.fault or not source.pieces:
+            unread.append(CsvFile(source.file_id, source.name, source.fault or _fault([], [])))
+        else:
+            to_read.append(source)
+    return sorted(_inspect(spark, to_read) + unread, key=lambda file: file.file_id)

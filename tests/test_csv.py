@@ -9,22 +9,27 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from quartier import Store, ingest_folder
+from quartier import Database, Store, ingest_folder
 from quartier.plans import ingestion, ingestion_sql
+from quartier.plans.steps import loading
 from quartier.sources import csv_reader, drop_folder, ingest
 from quartier.sources.archive import restore_folder
 from quartier.sources.csv_export import read_csv, write_csv
+from quartier.sources.database import LoadedTables
 from quartier.sources.drop_folder import inspect_folder
+from quartier.sources.schemas import CSV_RECORD_SCHEMA
 from quartier.toolkit import files
 from tests import odd_tables
 from tests.compare import assert_same_rows, run_sql
 
+LISTING_SCHEMA = "file_id bigint, file_name string, header_line string"
+
 
 @pytest.fixture
-def in_blocks(configure, monkeypatch):
-    """Makes every file count as large, and cuts it into blocks of at most 257 bytes."""
-    monkeypatch.setattr(csv_reader, "SMALL_FILE_BYTES", -1)
+def in_blocks(configure):
+    """Cuts every file into blocks of at most 257 bytes, and those into batches of five lines."""
     configure({"spark.sql.files.maxPartitionBytes": 257, "spark.sql.files.openCostInBytes": 1})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 5})
 
 
 @pytest.fixture(params=["whole", "in_blocks"])
@@ -71,19 +76,41 @@ def test_a_lone_text_at_the_end_of_a_long_file_decides_the_type(spark, drop):
     assert (file.n_rows, file.columns[0].sql_type) == (400_001, "VARCHAR(255)")
 
 
-def test_a_runaway_quote_is_not_gathered(spark, in_blocks, drop):
-    folder = drop({"t.csv": 'a\n"short\none"\n"' + "line\n" * 100 + '"\nlast\n'})
-    records = csv_reader.CsvRecords(spark, csv_reader.list_csv_files(spark, folder), max_record_bytes=100).body_of(0)
-    assert [row.text for row in records.orderBy("record_no").collect()] == ['"short\none"', None, "last"]
+def test_a_runaway_quote_is_found_without_gathering_its_lines(spark, in_blocks, drop):
+    folder = drop({"t.csv": 'a\n"short\none"\n"' + "line\n" * 100})
+    records, unclosed = csv_reader.read_records(spark, csv_reader.list_csv_files(spark, folder))
+    assert unclosed == {0: 2} and records.isEmpty()
+
+
+def test_a_header_may_have_any_number_of_names(spark, drop):
+    names = ",".join(f"c{number}" for number in range(21_000))
+    (file,) = inspect_folder(spark, drop({"t.csv": f"{names}\n{',' * 20_999}7\n"}))
+    assert (file.error, len(file.columns), file.columns[-1].sql_type) == (None, 21_000, "INT")
+
+
+def test_one_huge_number_damages_no_other_value(spark, drop):
+    store, huge = Store(spark), "1234567890" * 4
+    text = f"n,x\n+007,2.345\n123456789012345678,1e40\n-0{huge},-0.004\n-0,{huge}.995\n"
+    text += "1,\n2,1e999999999\n3,1e-999999999\n"
+    ingest_folder(drop({"t.csv": text}), store)
+    assert [row[1:] for row in sorted(store.read("t").collect())] == [
+        ("7", "2.35"),
+        ("123456789012345678", f"1{'0' * 40}.00"),
+        (f"-{huge}", "0.00"),
+        ("0", f"{huge[:-1]}1.00"),
+        ("1", None),
+        ("2", "1e999999999"),
+        ("3", "0.00"),
+    ]
 
 
 def test_types_are_inferred_from_all_values_and_widened(spark, drop):
     store = Store(spark)
     text = "CP,Dept,Gap,Rate,Empty,Big,Huge,Id\n01000,01,1,0.513,,3000000000,1e12,7\n75001,2A,NA,7.9e-05,,-1,.5,8\n"
-    assert ingest_folder(drop({"Types.csv": text}), store) == [("Types.csv", "types", "loaded", 2, None)]
+    assert ingest_folder(drop({"Types.csv": text}), store) == [(1, "Types.csv", "types", "loaded", 2, None)]
     assert store.read("types").schema.simpleString() == (
         "struct<id:bigint,cp:int,dept:string,gap:decimal(10,2),rate:decimal(10,2),empty:decimal(10,2),"
-        "big:bigint,huge:decimal(38,2),id_:int>"
+        "big:bigint,huge:decimal(31,2),id_:int>"
     )
     assert sorted(store.read("types").collect()) == [
         (1, 1000, "01", 1, Decimal("0.51"), None, 3_000_000_000, 10**12, 7),
@@ -98,7 +125,7 @@ def test_bad_files_are_reported_and_stop_no_other(spark, either_way, drop):
         "latin.csv": ("a\nété\n".encode("latin-1"), "not UTF-8"),
         "twice.csv": ("a,A\n", "repeated name"),
         "empty.csv": ("", "no header"),
-        "_hidden.csv": ("a\n1\n", "does not read"),
+        "paired.csv": ('a,b\n1,"x\n2,"y\n', "record 1 has an unclosed quote"),
     }
     others = {"Été [1]+ 100%.csv": "a,b\n1\n", "sub/x.csv": "a\n", "old.csv/x.csv": "a\n", "x.CSV": "a\n"}
     store = Store(spark)
@@ -110,16 +137,54 @@ def test_bad_files_are_reported_and_stop_no_other(spark, either_way, drop):
     assert all(message in errors[name] and not store.exists(name[:-4]) for name, (_, message) in faults.items())
 
 
+def test_a_file_loads_whatever_it_is_called(spark, drop):
+    store, names = Store(spark), ["_lot", ".lot", "export 12:30", "good"]
+    statuses = ingest_folder(drop({f"{name}.csv": f'a,b\n"l1\nl2",{name} 5" x 3"\n' for name in names}), store)
+    assert [status.error for status in statuses] == [None] * 4
+    assert all(store.read(name).collect() == [(1, "l1\nl2", f'{name} 5" x 3"')] for name in names)
+
+
+def test_an_archive_is_judged_record_by_record_and_its_names_may_repeat(spark, table):
+    archive = [
+        ("paired.csv", ['Ana,"Roy', "Bob,Petit", 'Eva,Blanc"', "Luc,Noir"]),
+        ("_lot.csv", ['"l1\nl2",pipe 5" x 3"', None, " "]),
+        ("export 12:30.csv", ["x,y", "x,y"]),
+        ("export 12:30.csv", ["z,z"]),
+    ]
+    listing = table(LISTING_SCHEMA, *[(file_id, name, "a,b") for file_id, (name, _) in enumerate(archive)])
+    texts = [(file_id, text) for file_id, (_, records) in enumerate(archive) for text in records]
+    store, records = Store(spark), table(CSV_RECORD_SCHEMA, *[(number, *text) for number, text in enumerate(texts)])
+    assert [status[:5] for status in ingest_folder(restore_folder(listing, records), store)] == [
+        (0, "paired.csv", "paired", "failed", 0),
+        (1, "_lot.csv", "_lot", "loaded", 1),
+        (2, "export 12:30.csv", "export 12:30", "loaded", 2),
+        (3, "export 12:30.csv", "export 12:30", "failed", 0),
+    ]
+    assert store.read("_lot").collect() == [(1, "l1\nl2", 'pipe 5" x 3"')] and not store.exists("paired")
+
+
+def test_files_are_appended_to_database_tables_of_any_name(spark, drop, database_url):
+    store, database = Store(spark), Database(database_url)
+
+    def load(text: str) -> str:
+        return ingest_folder(drop({"Order.csv": text}), store, database=database)[0].status
+
+    assert load('Select,"Été ""1"""\n007," a\nb "\n2,NA\n') == load('"été ""1"""\nz\n') == "loaded"
+    assert {load(misfit) for misfit in ("other\n1\n", "select\n1\n3000000000\n", "select\ntext\n")} == {"failed"}
+    stored = LoadedTables(spark, database).read("order")
+    assert sorted(stored.collect()) == [(1, 7, " a\nb "), (2, 2, None), (3, None, "z")]
+
+
 def test_a_file_that_vanishes_stops_no_other(spark, drop, monkeypatch):
     folder = drop({"kept.csv": "a\n1\n"})
-    listing = [files.Entry(name, f"{folder}/{name}", False, 4, 0) for name in ("gone.csv", "kept.csv")]
+    listing = [csv_reader.CsvSource(1, name, [f"{folder}/{name}"]) for name in ("gone.csv", "kept.csv")]
     monkeypatch.setattr(drop_folder, "list_csv_files", lambda *_: listing)
     gone, kept = inspect_folder(spark, folder)
     assert gone.error and (kept.error, kept.n_rows) == (None, 1)
 
 
 def test_a_failure_of_the_cluster_is_not_blamed_on_a_file(spark, drop, monkeypatch):
-    monkeypatch.setattr(drop_folder, "_field_statistics", lambda _: spark.sql("SELECT raise_error('lost')").collect())
+    monkeypatch.setattr(drop_folder, "_field_statistics", lambda *_: spark.sql("SELECT raise_error('lost')").collect())
     with pytest.raises(PySparkException, match="lost"):
         inspect_folder(spark, drop({"sound.csv": "a\n1\n"}))
 
@@ -154,12 +219,11 @@ def test_deliveries_go_into_a_declared_schema(spark, drop):
 
 def test_a_large_archived_file_is_restored_in_pieces(spark, table, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    listing = table(
-        "file_id bigint, file_name string, header_line string", (1, "t.csv", "n,text"), (2, "../out.csv", "a")
-    )
+    listing = table(LISTING_SCHEMA, (1, "t.csv", "n,text"), (2, "../out.csv", "a"))
     records = spark.range(2000).selectExpr("-id AS record_id", "1L AS file_id", """id || ',"a\nb"' AS record_text""")
     folder = restore_folder(listing, records)
-    assert len(files.list_folder(spark, f"{folder}/t.csv")) > 1 and not files.exists(spark, f"{folder}/../out.csv")
+    assert len(csv_reader.list_csv_files(spark, folder)[0].pieces) > 1
+    assert not files.exists(spark, f"{folder}/../out.csv")
     (file,) = inspect_folder(spark, folder)
     assert sorted(file.typed_rows().collect()) == [(number, 2000 - number, "a\nb") for number in range(1, 2001)]
 
@@ -171,6 +235,7 @@ def test_outcomes_match_sql_also_when_a_name_is_listed_twice(spark, tmp_path, sm
         outcomes = ingestion.csv_folder_ingest(spark, data_dir)
         assert_same_rows(outcomes.drop("error"), run_sql(ingestion_sql.FILE_OUTCOMES, data_dir))
         assert outcomes.where("(error IS NULL) != (status = 'loaded')").isEmpty()
+    assert_same_rows(loading.ingest_status(spark, data_dir), outcomes.drop("file_id", "file_name"))
 
 
 def test_an_export_survives_both_readers_and_replaces_the_last(spark, table, tmp_path):

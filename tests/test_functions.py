@@ -139,4 +139,4 @@ def test_fields_come_back_as_a_csv_writer_was_given_them(table):
     records.append(('"' + 'ab""' * 50_000 + '",z', ['ab"' * 50_000, "z"]))
     rows = table("record string, fields array<string>", *records)
     assert rows.where(csv_text.split_fields("record") != rows["fields"]).collect() == []
-    assert rows.where(csv_text.has_odd_quotes("record") | ~csv_text.is_strictly_quoted("record")).collect() == []
+    assert rows.where(csv_text.has_odd_quotes("record") | ~csv_text.has_sound_line_breaks("record")).collect() == []
