@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,66 +9,89 @@ from quartier.functions.base import utc_month
 from quartier.operators import history
 from quartier.operators.geocode import BestMatch
 from quartier.plans.inputs import Inputs
-from quartier.sources.keyed_table import REMOVED, KeyedTable
+from quartier.sources.keyed_table import KeyedTable
 from quartier.sources.store import Store
-from quartier.toolkit.concurrency import run_concurrently
-from quartier.toolkit.joins import balanced
-from quartier.toolkit.scratch import materialize
+from quartier.toolkit.scratch import materialize, scratch_scope
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """Each client's row with the latest event time, and then the highest movement."""
+    values = F.struct([name for name in rows.columns if name != "id_client"])
+    latest = F.max_by(values, F.struct("event_ts", "last_mvt_id")).alias("latest")
+    return rows.groupBy("id_client").agg(latest).select("id_client", "latest.*")
 
 
 class ClientRegister:
-    """A stored table of geocoded clients that follows the change feed.
+    """The stored table ``clients`` of current, geocoded clients, which follows the change feed.
 
-    A client's row comes from their latest movement by event time, whichever batch brought it. Replaying a
-    batch therefore changes nothing, and a late movement neither undoes a newer one nor revives a closed client.
+    A client's row comes from their latest movement by event time, whichever batch brought it. The table
+    ``closures`` remembers each client's latest closure, so that a late movement does not revive a closed client.
+    A batch is known by its content, and one that was merged before is not even read against the table.
     """
 
-    _SCHEMA = """
+    _DETAILS = ("prenom", "nom", "lieu_dit", "cp", "ville")
+    _GEOCODE = ("c_insee", "c_qualite_iris", "codgeo")
+    _CLIENT_SCHEMA = """
         id_client string, prenom string, nom string, lieu_dit string, cp int, ville string, c_insee string,
         c_qualite_iris int, codgeo string, last_mvt_id bigint, event_ts timestamp
     """
-    _DETAILS = ("prenom", "nom", "lieu_dit", "cp", "ville")
+    _CLOSURE_SCHEMA = "id_client string, last_mvt_id bigint, event_ts timestamp"
 
     def __init__(self, store: Store, best_match: BestMatch):
         self._best_match = best_match
-        self._table = KeyedTable(store, "clients", self._SCHEMA, ["id_client"], latest_by=["event_ts", "last_mvt_id"])
+        self._clients = KeyedTable(store, "clients", self._CLIENT_SCHEMA, "id_client")
+        self._closures = KeyedTable(store, "closures", self._CLOSURE_SCHEMA, "id_client")
+
+    def _merge(self, batch_id: str, changes: DataFrame) -> None:
+        """Merge stored changes, one per client. Of each client's rows the latest stays, unless it ``closes``."""
 
+        def combine(stored: DataFrame) -> DataFrame:
+            closures = self._closures.read_buckets_of(changes).withColumn("closes", F.lit(True))
+            known = stored.withColumn("closes", F.lit(False)).unionByName(closures, allowMissingColumns=True)
+            return _latest(known.unionByName(changes, allowMissingColumns=True)).where("NOT closes")
+
+        self._clients.update(batch_id, changes, combine)
+
+    @scratch_scope()
     def start_from(self, customers: DataFrame) -> None:
-        """Fill a new register with the last entry of each client. One that is in use is left alone."""
-        if self._table.is_new():
+        """Add the last entry of each client of a customer file, once. Any movement of theirs overrules it."""
+        if not self._clients.has_applied("start"):
             entries = customers.where("id_client IS NOT NULL").groupBy("id_client")
             last = entries.agg(F.max_by(F.struct(*self._DETAILS), "id").alias("last")).select("id_client", "last.*")
-            self._table.merge(self._best_match(last))
-
-    def _changes(self, movements: DataFrame) -> DataFrame:
-        located = self._best_match(movements.where("id_client IS NOT NULL"))
-        return located.withColumns({"last_mvt_id": F.col("mvt_id"), REMOVED: history.is_closure()})
+            located = self._best_match(last).selectExpr("id_client", *self._DETAILS, *self._GEOCODE, "false AS closes")
+            self._merge("start", materialize(located, "clients"))
 
+    @scratch_scope()
     def merge(self, movements: DataFrame) -> None:
         """Merge one batch of movements."""
-        self._table.merge(self._changes(movements))
-
-    def replay(self, customers: DataFrame, movements: DataFrame) -> None:
-        """Start from ``customers``, and merge a backlog in batches, one per UTC month of receipt.
-
-        The backlog is geocoded and cut up in one pass, while the starting table is being stored.
-        """
-        changes = self._changes(balanced(movements, "mvt_id")).withColumn("month", utc_month("recu_ts"))
-        cut_up = partial(materialize, changes, "backlog", partition_by=["month"])
-        backlog, _ = run_concurrently(movements.sparkSession, [cut_up, partial(self.start_from, customers)])
+        stated = movements.withColumns({"closes": history.is_closure(), "last_mvt_id": F.col("mvt_id")})
+        stated = stated.select("id_client", *self._DETAILS, "last_mvt_id", "event_ts", "closes")
+        deciding = _latest(stated.where("id_client IS NOT NULL"))
+        changes = materialize(self._best_match(deciding).select(*deciding.columns, *self._GEOCODE), "changes")
+        if not (batch_id := changes.agg(F.hex(F.bit_xor(F.xxhash64("last_mvt_id")))).first()[0]):
+            return
+        closures = changes.where("closes").select("id_client", "last_mvt_id", "event_ts")
+        self._closures.update(batch_id, closures, lambda stored: _latest(stored.union(closures)))
+        self._merge(batch_id, changes)
+
+    @scratch_scope()
+    def replay(self, movements: DataFrame) -> None:
+        """Merge a backlog in batches, one per UTC month of receipt. It is cut up in one pass."""
+        backlog = materialize(movements.withColumn("month", utc_month("recu_ts")), "backlog", partition_by=["month"])
         for (month,) in sorted(backlog.select("month").distinct().collect()):
-            self._table.merge(backlog.where(F.col("month") == month))
+            self.merge(backlog.where(F.col("month") == month))
 
     def clients(self) -> DataFrame:
         """The clients that are not closed, each with the movement that decided, if any."""
-        return self._table.read()
+        return self._clients.read()
 
 
 def geocode_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the geocoded clients, merge the monthly batches of changes into them, and return the result."""
     inputs = Inputs.in_folder(spark, data_dir)
     register = ClientRegister(Store(spark, output), inputs.best_match)
-    register.replay(*inputs.open("customers", "movements"))
+    register.start_from(inputs.customers)
+    register.replay(inputs.movements)
     return register.clients().drop("event_ts")
 
 

@@ -1,93 +1,87 @@
-"""A stored table that takes updates and removals by key."""
+"""A stored table that is updated batch by batch."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quartier.sources.store import Store
 from quartier.toolkit import files
+from quartier.toolkit.literal import literal_table
 
-# The optional boolean column by which a change removes its key.
-REMOVED = "removed"
-
-_BATCH = "batch_no"
+# The session setting, and its default, for the buckets of a new table. Raise it with the size of the table.
+BUCKETS_SETTING = "spark.quartier.keyBuckets"
+BUCKETS = 8
 
 
 class KeyedTable:
-    """Parquet cannot be changed in place, so a merge stores its batch and a read keeps each key's last row.
-
-    A merge therefore costs as much as its batch, not as the table. Every ``compact_every`` merges the batches
-    are folded into a snapshot, which keeps reads short. A folder counts only once it is marked as finished,
-    so a stop at any point leaves the table as it was before or after the merge. Folders older than the latest
-    snapshot are never read again, and are left for the operator to expire.
+    """A table of a store whose rows lie in buckets by a hash of the column ``key``.
 
-    ``latest_by`` names the columns that say which row of a key is the last; by default the later batch wins.
-    A removal is remembered, so an older change that comes after it does not bring the key back.
+    A batch reads and rewrites only the buckets of its own keys. Their new rows are staged first, so an update that
+    was stopped half way is completed when the table is next opened.
     """
 
-    def __init__(
-        self,
-        store: Store,
-        name: str,
-        schema: str,
-        key: Sequence[str],
-        latest_by: Sequence[str] = (),
-        compact_every: int = 16,
-    ):
-        self._spark = store.spark
-        self._folder = store.path("keyed", name)
-        self._schema = StructType.fromDDL(f"{schema}, {REMOVED} boolean, {_BATCH} bigint")
-        self._key = list(key)
-        self._order = [*latest_by, _BATCH]
-        self._compact_every = compact_every
-        files.make_folder(self._spark, f"{self._folder}/finished")
-
-    def _parts(self) -> list[tuple[int, str]]:
-        """The number and kind of the latest snapshot and of every batch since, in order."""
-        marks = (entry.name.split("-") for entry in files.list_folder(self._spark, f"{self._folder}/finished"))
-        parts = sorted((int(number), kind) for kind, number in marks)
-        start = max((place for place, (_, kind) in enumerate(parts) if kind == "snapshot"), default=0)
-        return parts[start:]
-
-    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
-        rows.to(self._schema).write.mode("overwrite").parquet(f"{self._folder}/{kind}-{number}")
-        files.write_text(self._spark, f"{self._folder}/finished/{kind}-{number}", "")
-
-    def _stored(self) -> DataFrame:
-        paths = [files.literal_path(f"{self._folder}/{kind}-{number}") for number, kind in self._parts()]
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in self._schema.names if name not in self._key]
-        latest = F.expr(f"max_by(struct({', '.join(values)}), struct({', '.join(self._order)})) AS latest")
-        return rows.groupBy(self._key).agg(latest).select(*self._key, "latest.*")
-
-    def is_new(self) -> bool:
-        """Whether nothing has been merged yet."""
-        return not self._parts()
-
-    def merge(self, changes: DataFrame, batch_no: int | None = None) -> None:
-        """Apply a batch of changes.
-
-        A stream that is the table's only writer passes its own ``batch_no``, and a replay of the last is ignored.
+    def __init__(self, store: Store, name: str, schema: str, key: str):
+        self._store, self._spark, self._name = store, store.spark, name
+        self._empty = literal_table(store.spark, [], schema)
+        self._records = store.path("batches", name)
+        if not store.exists(name):
+            wanted = self._spark.conf.get(BUCKETS_SETTING, str(BUCKETS))
+            files.write_text(self._spark, f"{self._records}/buckets", wanted)
+            store.replace(name, self._empty)
+        buckets = int(files.read_text(self._spark, f"{self._records}/buckets"))
+        self._bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+        self._install_staged()
+
+    def read(self) -> DataFrame:
+        return self._store.read(self._name)
+
+    def read_buckets_of(self, batch: DataFrame) -> DataFrame:
+        """The rows of the buckets that hold any key of a batch."""
+        return self._read(self._touched_by(batch))
+
+    def has_applied(self, batch_id: int | str) -> bool:
+        return files.exists(self._spark, f"{self._records}/applied-{batch_id}")
+
+    def update(self, batch_id: int | str, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of the buckets that a batch touches with ``combine`` of them, unless it was applied before.
+
+        A stream passes its own batch number as the id.
         """
-        parts = self._parts()
-        last = parts[-1][0] if parts else -1
-        batch_no = last + 1 if batch_no is None else batch_no
-        if batch_no < last:
-            raise ValueError(f"{self._folder} is past batch {batch_no}; the stream has lost its progress")
-        if batch_no == last:
+        self._install_staged()
+        if isinstance(batch_id, int) and self.has_applied(batch_id + 1):
+            raise ValueError(f"'{self._name}' is past batch {batch_id}; the stream has lost its progress")
+        if self.has_applied(batch_id):
+            return
+        touched = self._touched_by(batch)
+        rows = combine(self._read(touched)).to(self._empty.schema).withColumn("bucket", self._bucket)
+        with self._store.staged(self._name, rows.hint("rebalance", "bucket"), partition_by="bucket") as folder:
+            files.write_text(self._spark, f"{folder}/_draft", json.dumps([batch_id, touched]))
+            files.rename(self._spark, f"{folder}/_draft", f"{folder}/_batch")
+            self._install_staged()
+
+    def _touched_by(self, batch: DataFrame) -> list[int]:
+        return [bucket for (bucket,) in batch.select(self._bucket).distinct().collect()]
+
+    def _read(self, buckets: Iterable[int]) -> DataFrame:
+        folder = self._store.table_path(self._name)
+        paths = [path for bucket in buckets if files.exists(self._spark, path := f"{folder}/bucket={bucket}")]
+        reader = self._spark.read.schema(self._empty.schema)
+        return reader.parquet(*map(files.literal_path, paths)) if paths else self._empty
+
+    def _install_staged(self) -> None:
+        staged, table = self._store.staging_path(self._name), self._store.table_path(self._name)
+        if not files.exists(self._spark, f"{staged}/_batch"):
+            return
+        batch_id, touched = json.loads(files.read_text(self._spark, f"{staged}/_batch"))
+        if self.has_applied(batch_id):
             return
-        removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
-        self._write("batch", batch_no, changes.withColumns({REMOVED: removed, _BATCH: F.lit(batch_no)}))
-        if len(parts) >= self._compact_every:
-            self._write("snapshot", batch_no, self._latest(self._stored()))
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that equal a row of ``among``, whose columns are part of the key."""
-        rows = self._stored() if among is None else self._stored().join(among, among.columns, "semi")
-        return self._latest(rows).where(~F.col(REMOVED)).select(self._schema.names[:-2])
+        rows = self._spark.read.schema(f"{self._empty.schema.toDDL()}, bucket int").parquet(files.literal_path(staged))
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(table, "overwrite", partitionBy="bucket")
+        for bucket in touched:
+            if not files.exists(self._spark, f"{staged}/bucket={bucket}"):
+                self._empty.write.parquet(f"{table}/bucket={bucket}", "overwrite")
+        files.write_text(self._spark, f"{self._records}/applied-{batch_id}", "")

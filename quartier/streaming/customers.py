@@ -32,7 +32,7 @@ def take_in_records(records: DataFrame, listing: DataFrame, store: Store) -> Dat
     Good records are appended to ``streams/customers`` of the store and the others to ``streams/quarantine``.
     Each batch is its own partition there, so a batch that is replayed replaces itself.
     """
-    totals = KeyedTable(store, "intake_totals", _TOTALS_SCHEMA, ["file_name", "verdict"])
+    totals = KeyedTable(store, "intake_totals", _TOTALS_SCHEMA, "file_name")
 
     def take_in(batch: DataFrame, batch_no: int) -> None:
         judged = intake.judge_records(batch, listing)
@@ -48,17 +48,13 @@ def take_in_records(records: DataFrame, listing: DataFrame, store: Store) -> Dat
         ]
         good, bad = run_concurrently(batch.sparkSession, writes)
         stored = good.withColumn("verdict", F.lit(intake.OK)).unionByName(bad, allowMissingColumns=True)
-        summed = (
-            totals.read()
-            .union(stored.selectExpr("file_name", "verdict", "1", "record_id", "record_id"))
-            .groupBy("file_name", "verdict")
-            .agg(
-                F.sum("n_records").alias("n_records"),
-                F.min("first_record_id").alias("first_record_id"),
-                F.max("last_record_id").alias("last_record_id"),
-            )
-        )
-        totals.merge(summed, batch_no)
+        added = stored.selectExpr("file_name", "verdict", "1", "record_id", "record_id")
+        figures = [
+            F.sum("n_records").alias("n_records"),
+            F.min("first_record_id").alias("first_record_id"),
+            F.max("last_record_id").alias("last_record_id"),
+        ]
+        totals.update(batch_no, added, lambda before: before.union(added).groupBy("file_name", "verdict").agg(*figures))
 
     catch_up(records.writeStream.foreachBatch(take_in), store, "record_intake")
     return totals.read()

@@ -11,7 +11,7 @@ from quartier.operators.geocode_repair import GRADE_COUNTS, count_grades
 from quartier.operators.history import is_closure
 from quartier.plans.inputs import Inputs
 from quartier.plans.movements import ClientRegister
-from quartier.sources.keyed_table import REMOVED, KeyedTable
+from quartier.sources.keyed_table import KeyedTable
 from quartier.sources.schemas import MOVEMENT_SCHEMA
 from quartier.sources.store import Store
 from quartier.sources.tables import TABLE_NAMES, table_path
@@ -21,7 +21,7 @@ _DAY_COUNTS = ("n_movements", *GRADE_COUNTS, "n_late")
 
 # A session's two ends are its first and last movement, as structs that sort in the order of the feed.
 _MOVEMENT = "struct<event_ts: timestamp, mvt_id: bigint, c_qualite_iris: int>"
-_SESSION_SCHEMA = f"id_client string, session_id bigint, opening {_MOVEMENT}, closing {_MOVEMENT}, n_movements bigint"
+_SESSION_SCHEMA = f"id_client string, opening {_MOVEMENT}, closing {_MOVEMENT}, n_movements bigint"
 
 
 def track_addresses(movements: DataFrame, best_match: BestMatch, store: Store) -> DataFrame:
@@ -36,12 +36,12 @@ def track_addresses(movements: DataFrame, best_match: BestMatch, store: Store) -
 def keep_daily_match_rates(movements: DataFrame, best_match: BestMatch, store: Store) -> DataFrame:
     """Keep the match grades of address changes per UTC day of event time. A late row corrects its day."""
     schema = ", ".join(["event_day date", *(f"{name} bigint" for name in _DAY_COUNTS)])
-    days = KeyedTable(store, "daily_match_rates", schema, ["event_day"])
+    days = KeyedTable(store, "daily_match_rates", schema, "event_day")
 
     def add(batch: DataFrame, batch_no: int) -> None:
         added = batch.groupBy("event_day").agg(F.count("*"), *count_grades(), F.count_if("is_late"))
-        summed = days.read().union(added).groupBy("event_day").agg(*(F.sum(name).alias(name) for name in _DAY_COUNTS))
-        days.merge(summed, batch_no)
+        sums = [F.sum(name).alias(name) for name in _DAY_COUNTS]
+        days.update(batch_no, batch, lambda stored: stored.union(added).groupBy("event_day").agg(*sums))
 
     graded = best_match(movements.where(~is_closure())).select(
         "mvt_id",
@@ -49,33 +49,23 @@ def keep_daily_match_rates(movements: DataFrame, best_match: BestMatch, store: S
         "c_qualite_iris",
         (F.unix_micros("recu_ts") - F.unix_micros("event_ts") > MICROS_PER_DAY).alias("is_late"),
     )
-    for_each_first_delivery(graded, add, store, "daily_match_rates")
+    for_each_first_delivery(graded, ["mvt_id"], add, store, "daily_match_rates")
     return days.read().selectExpr(
         "event_day", "n_movements", *GRADE_COUNTS, "(n_iris + n_commune_only) / n_movements AS match_rate", "n_late"
     )
 
 
-def _session_changes(pieces: DataFrame, gap_micros: int) -> DataFrame:
-    """Join a client's stretches of activity that overlap or are at most the gap apart.
-
-    The first stretch of a session carries it on. The others are removed, if they were stored at all.
-    """
+def _joined_sessions(pieces: DataFrame, gap_micros: int) -> DataFrame:
+    """Join a client's stretches of activity that overlap or are at most the gap apart."""
     in_order = Window.partitionBy("id_client").orderBy("opening")
     reached = F.max(F.unix_micros("closing.event_ts")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts = F.coalesce(F.unix_micros("opening.event_ts") - reached > gap_micros, F.lit(True))
-    session = Window.partitionBy("id_client", "session_no")
     return (
         pieces.withColumn("starts", starts)
         .withColumn("session_no", F.count_if("starts").over(in_order))
-        .withColumns(
-            {
-                "closing": F.max("closing").over(session),
-                "n_movements": F.sum("n_movements").over(session),
-                REMOVED: ~F.col("starts"),
-            }
-        )
-        .where("starts OR session_id IS NOT NULL")
-        .withColumn("session_id", F.col("opening.mvt_id"))
+        .groupBy("id_client", "session_no")
+        .agg(F.min("opening"), F.max("closing"), F.sum("n_movements"))
+        .toDF("id_client", "session_no", "opening", "closing", "n_movements")
     )
 
 
@@ -84,22 +74,21 @@ def keep_edit_sessions(movements: DataFrame, best_match: BestMatch, store: Store
 
     Movements in the same slot of the gap's length are in one session for sure, so a batch is first reduced
     to slots. That bounds a client's rows by time, however busy it is. The slots are then joined with the
-    stored sessions of their clients, which lets a late movement bridge two.
+    stored sessions in their clients' buckets, which lets a late movement bridge two.
     """
     gap_micros = gap_minutes * MICROS_PER_MINUTE
-    sessions = KeyedTable(store, "edit_sessions", _SESSION_SCHEMA, ["id_client", "session_id"])
+    sessions = KeyedTable(store, "edit_sessions", _SESSION_SCHEMA, "id_client")
 
     def add(batch: DataFrame, batch_no: int) -> None:
         movement = F.struct("event_ts", "mvt_id", "c_qualite_iris")
         slots = batch.groupBy("id_client", time_slot("event_ts", gap_micros).alias("slot")).agg(
             F.min(movement).alias("opening"), F.max(movement).alias("closing"), F.count("*").alias("n_movements")
         )
-        stored = sessions.read(among=batch.select("id_client").distinct())
-        sessions.merge(_session_changes(stored.unionByName(slots, allowMissingColumns=True), gap_micros), batch_no)
+        sessions.update(batch_no, batch, lambda stored: _joined_sessions(stored.union(slots.drop("slot")), gap_micros))
 
     edits = best_match(movements.where(~is_closure() & F.isnotnull("id_client")))
     graded = edits.select("mvt_id", "id_client", "event_ts", "c_qualite_iris")
-    for_each_first_delivery(graded, add, store, "edit_sessions")
+    for_each_first_delivery(graded, ["mvt_id", "id_client"], add, store, "edit_sessions")
     return sessions.read().selectExpr(
         "id_client",
         "opening.event_ts AS first_ts",

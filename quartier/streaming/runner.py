@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quartier.sources.store import Store
 from quartier.toolkit import files
-from quartier.toolkit.joins import balanced
+from quartier.toolkit.session import settings
 
 # Session settings for state that grows with the stream: keep it on disk, and checkpoint only its changes.
 LARGE_STATE = {
@@ -23,32 +22,20 @@ LARGE_STATE = {
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
-    """Stream a folder into which Parquet files arrive, or a single file. The first column identifies a row."""
+    """Stream a folder into which Parquet files arrive, or a single file."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder, while a pattern may match either.
     parent, name = files.literal_path(files.qualified(spark, path)).rsplit("/", 1)
-    stream = reader.parquet(f"{parent}/{{{name}}}")
-    return balanced(stream, stream.columns[0], files.total_size(spark, path))
+    return reader.parquet(f"{parent}/{{{name}}}")
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def catch_up(writer: DataStreamWriter, store: Store, name: str, settings: Mapping[str, str] | None = None) -> None:
+def catch_up(writer: DataStreamWriter, store: Store, name: str, defaults: Mapping[str, str] | None = None) -> None:
     """Process all that has arrived, then stop. Progress is kept in the store, where the next run resumes.
 
-    ``settings`` apply to this query, unless the session has its own values for them.
+    The settings ``defaults`` apply to this query, unless the session has its own values for them.
     """
-    with _defaults(store.spark, settings or {}):
+    unset = {key: value for key, value in (defaults or {}).items() if store.spark.conf.get(key, None) is None}
+    with settings(store.spark, unset):
         query = writer.option("checkpointLocation", store.path("progress", name)).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -57,15 +44,17 @@ def catch_up(writer: DataStreamWriter, store: Store, name: str, settings: Mappin
 
 
 def for_each_first_delivery(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], store: Store, name: str
+    stream: DataFrame, key: Sequence[str], handle: Callable[[DataFrame, int], None], store: Store, name: str
 ) -> None:
-    """Catch up with a stream, handing each distinct row to ``handle`` in the batch that first brings it.
+    """Catch up with a stream, handing the row of each ``key`` to ``handle`` in the batch that first brings it.
 
     There is no watermark, so no row is too late and no copy too far from the first. Unlike
     ``dropDuplicates``, an aggregate merges copies before the shuffle, so a flood of them loads no single task.
+    Its state can hold texts only as part of the key.
     """
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(stream.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+    values = (F.first(name).alias(name) for name in stream.columns if name not in key)
+    seen = stamped.groupBy(key).agg(*values, F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
 
     def handle_whole(batch: DataFrame, batch_no: int) -> None:
         # The state is saved only by computing the whole batch, which the handler of a replay may not do.

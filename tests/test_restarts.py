@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quartier import Store
 from quartier.plans import movements as batch_movements
 from quartier.plans.movements_sql import CURRENT_CLIENTS
 from quartier.sources.keyed_table import KeyedTable
@@ -50,7 +51,7 @@ def test_stream_in_three_shuffled_deliveries_with_a_replay(spark, odd_dir, tmp_p
 
 
 def stop_at_merge(monkeypatch, number: int) -> None:
-    merge, calls = KeyedTable.merge, []
+    merge, calls = KeyedTable.update, []
 
     def merge_or_stop(*args):
         calls.append(None)
@@ -58,7 +59,7 @@ def stop_at_merge(monkeypatch, number: int) -> None:
             raise InterruptedError
         merge(*args)
 
-    monkeypatch.setattr(KeyedTable, "merge", merge_or_stop)
+    monkeypatch.setattr(KeyedTable, "update", merge_or_stop)
 
 
 def test_first_deliveries_are_still_new_when_their_batch_is_retried(spark, odd_dir, tmp_path, monkeypatch):
@@ -76,3 +77,8 @@ def test_monthly_batches_replayed_after_a_stop_change_nothing(spark, odd_dir, tm
     with pytest.raises(InterruptedError):
         batch_movements.geocode_upsert(spark, odd_dir, str(tmp_path))
     assert_same_rows(batch_movements.geocode_upsert(spark, odd_dir, str(tmp_path)), run_sql(CURRENT_CLIENTS, odd_dir))
+    assert_same_rows(Store(spark, str(tmp_path)).read("clients").drop("event_ts"), run_sql(CURRENT_CLIENTS, odd_dir))
+
+    stored_files = sorted(tmp_path.rglob("*"))
+    batch_movements.geocode_upsert(spark, odd_dir, str(tmp_path))
+    assert sorted(tmp_path.rglob("*")) == stored_files

@@ -4,12 +4,16 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quartier import Database, Store, Tables
 from quartier.sources.keyed_table import KeyedTable
 from quartier.toolkit import files
-from quartier.toolkit.scratch import materialize, scratch_folder
+from quartier.toolkit.concurrency import run_concurrently
+from quartier.toolkit.scratch import frees_scratch, materialize, scratch_folder
+
+TOTALS = "key int, total bigint"
 
 
 def test_create_leaves_a_table_alone_and_replace_does_not(spark, table):
@@ -41,36 +45,73 @@ def test_a_failed_append_adds_nothing(spark):
     assert store.read("t").count() == 1
 
 
-def test_keyed_table_through_updates_removals_replays_and_compaction(spark, table):
-    def changes(*rows):
-        return table("key string, version int, value string, removed boolean", *rows)
-
-    keyed = KeyedTable(
-        Store(spark), "t", "key string, version int, value string", ["key"], ["version"], compact_every=2
-    )
-    assert keyed.is_new() and keyed.read().collect() == []
-    keyed.merge(changes(("a", 1, "old", False), ("b", 1, "old", False), ("c", 1, "old", False)), 0)
-    keyed.merge(changes(("a", 3, None, False), ("b", 3, None, True)), 1)
-    keyed.merge(changes(("c", 9, "a replay", False)), 1)
-    keyed.merge(changes(("d", 1, "new", False)))
-    assert all("snapshot" in path for path in keyed.read().inputFiles())
-    keyed.merge(changes(("a", 2, "late", False), ("b", 2, "late", False)))
-    assert sorted(keyed.read().collect()) == [("a", 3, None), ("c", 1, "old"), ("d", 1, "new")]
+def test_a_table_can_be_replaced_from_itself_and_survives_a_failed_replace(spark):
+    store = Store(spark)
+    doubled = store.replace("t", store.replace("t", spark.range(3)).selectExpr("2 * id AS twice"))
+    with pytest.raises(PySparkException):
+        store.replace("t", doubled.selectExpr("if(twice = 4, raise_error('stop'), twice) AS id"))
+    assert sorted(store.read("t").collect()) == [(0,), (2,), (4,)]
+
+
+def test_a_replace_that_stops_while_switching_is_finished_by_the_next_reader(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path))
+    store.replace("t", spark.range(1))
+    write, failing = store._write, "if(id = 1, raise_error('stop'), id) AS id"
+    monkeypatch.setattr(store, "_write", lambda name, df: write(name, df.selectExpr(failing)))
+    with pytest.raises(PySparkException):
+        store.replace("t", spark.range(2))
+    assert sorted(Store(spark, str(tmp_path)).read("t").collect()) == [(0,), (1,)]
+
+
+def add_up(keyed: KeyedTable, batch_id: int, batch) -> None:
+    """Add a batch to the totals of its keys, and drop those that come to 0."""
+    total = F.sum("total").alias("total")
+    keyed.update(batch_id, batch, lambda stored: stored.union(batch).groupBy("key").agg(total).where("total != 0"))
+
+
+def test_keyed_table_rewrites_only_touched_buckets_and_ignores_a_replay(spark, table):
+    store = Store(spark)
+    keyed = KeyedTable(store, "t", TOTALS, "key")
+    assert keyed.read().collect() == []
+    add_up(keyed, 0, table(TOTALS, *[(key, 1) for key in range(50)]))
+    before = set(keyed.read().inputFiles())
+    for _ in range(2):
+        add_up(keyed, 1, table(TOTALS, (7, 5)))
+    assert len(before - set(keyed.read().inputFiles())) == 1
+    add_up(keyed, 2, table(TOTALS, *[(key, -1) for key in range(50)]))
+    add_up(keyed, 3, table(TOTALS))
+    assert Store(spark, store.location, database="later_with_buckets").read("t").collect() == [(7, 5)]
     with pytest.raises(ValueError, match="lost its progress"):
-        keyed.merge(changes(), 0)
+        add_up(keyed, 0, table(TOTALS))
 
 
-def test_keyed_table_ignores_a_batch_that_was_not_marked_finished(spark, table, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
+@pytest.mark.parametrize("unwritten", ["_draft", "applied-1"])
+def test_keyed_table_counts_a_stopped_batch_once(spark, table, monkeypatch, unwritten):
+    def write_or_stop(session, path, text):
+        if path.endswith(unwritten):
+            raise InterruptedError
+        write_text(session, path, text)
 
-    keyed = KeyedTable(Store(spark), "t", "key int, value int", ["key"])
+    store, write_text = Store(spark), files.write_text
+    add_up(KeyedTable(store, "t", TOTALS, "key"), 0, table(TOTALS, (1, 1)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "write_text", stop)
-        keyed.merge(table("key int, value int", (1, 1)), 0)
-    assert keyed.read().collect() == []
-    keyed.merge(table("key int, value int", (2, 2)), 0)
-    assert keyed.read().collect() == [(2, 2)]
+        patch.setattr(files, "write_text", write_or_stop)
+        add_up(KeyedTable(store, "t", TOTALS, "key"), 1, table(TOTALS, (1, 10)))
+    add_up(KeyedTable(store, "t", TOTALS, "key"), 1, table(TOTALS, (1, 10)))
+    assert store.read("t").collect() == [(1, 11)]
+
+
+def test_an_operator_frees_its_scratch_tables_but_not_its_result(spark):
+    used = []
+
+    @frees_scratch
+    def doubled(df):
+        (step,) = run_concurrently(spark, [lambda: materialize(df, "step")])
+        used.extend(step.inputFiles())
+        return step.selectExpr("2 * id")
+
+    assert doubled(spark.range(1, 2)).collect() == [(2,)]
+    assert used and not any(files.exists(spark, path) for path in used)
 
 
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
@@ -98,8 +139,8 @@ def test_database_replace_append_and_split_read(spark, table, database_url):
     for _ in range(2):
         database.replace("t", table("cp int, text string", *rows[:-1]))
     database.append("t", table("cp int, text string", rows[-1]).select("text", "cp"))
-    for bounds in (None, (0, 100)):
-        read = database.read(spark, "t", split_on="cp", bounds=bounds)
+    for sharing in ({"split_on": "cp"}, {"split_on": "cp", "bounds": (0, 100)}, {"spread_by": ["text"]}):
+        read = database.read(spark, "t", **sharing)
         assert read.rdd.getNumPartitions() == 3 and sorted(map(tuple, read.collect()), key=repr) == sorted(
             rows, key=repr
         )
