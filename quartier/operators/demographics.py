@@ -14,6 +14,7 @@ from quartier.operators.census import with_area_age
 from quartier.operators.columns import require_columns
 from quartier.operators.first_names import with_name_age
 from quartier.toolkit.joins import join_summary, left_join_many
+from quartier.toolkit.scratch import materialize
 
 # What the estimates need from a geocoded table.
 GEOCODE_LINK_COLUMNS = ("id_client", "c_insee", "c_iris", "c_qualite_iris", "codgeo")
@@ -61,12 +62,17 @@ class AgeSexOptions:
         return [name for name in names if name is not None]
 
 
+def pairing_key(column: str) -> Column:
+    """A key as the text by which customers and geocodes are paired: 7 is '7' but not '007'."""
+    return as_column(column).cast("string")
+
+
 def attach_geocodes(customers: DataFrame, geocoded: DataFrame, customer_key: str = "id") -> DataFrame:
-    """Pair each customer with every geocoded row of the same key. Keys are text: 7 is '7' but not '007'."""
+    """Pair each customer with every geocoded row of the same ``pairing_key``."""
     client, *codes = GEOCODE_LINK_COLUMNS
     require_columns(geocoded, GEOCODE_LINK_COLUMNS, "the geocoded table")
-    keyed = customers.withColumn("_client", as_column(customer_key).cast("string")).drop(*codes)
-    geocodes = geocoded.select(F.col(client).cast("string").alias("_client"), *codes)
+    keyed = customers.withColumn("_client", pairing_key(customer_key)).drop(*codes)
+    geocodes = geocoded.select(pairing_key(client).alias("_client"), *codes)
     return left_join_many(keyed, geocodes, "_client").drop("_client")
 
 
@@ -121,7 +127,8 @@ def with_age_and_sex(
 ) -> DataFrame:
     """All customer columns with the estimates, among them ``e_age_raw``, the age before shrinking.
 
-    The two lookup tables are not needed if ages are declared.
+    The two lookup tables are not needed if ages are declared. Shrinking stores the rows once, to take the means
+    from them, so pass only the customer columns that are wanted.
     """
     require_columns(customers, options.needed_columns(), "the customer file")
     rows = attach_geocodes(customers, geocoded, options.customer_key)
@@ -135,10 +142,16 @@ def with_age_and_sex(
     else:
         rows = with_estimated_age(rows, census, first_names, options.current_year, options.first_name)
     rows = rows.withColumn("e_age_raw", F.col("e_age"))
-    if options.shrink and options.shrink_by in rows.columns:
-        rows = shrink_to_group_mean(rows, "e_age", options.shrink_by)
-    elif options.shrink:
-        rows = shrink_to_global_mean(rows, "e_age")
+    age = F.col("e_age")
+    if options.shrink:
+        rows = materialize(rows, "estimates")
+        if options.shrink_by and options.shrink_by.lower() in map(str.lower, rows.columns):
+            rows = shrink_to_group_mean(rows, "e_age", options.shrink_by)
+        else:
+            rows = shrink_to_global_mean(rows, "e_age")
+        # A mean depends in its last digits on the order of its terms, which must not decide how a half is rounded.
+        half = F.floor(age) + 0.5
+        age = F.when(F.abs(age - half) <= 1e-9, half).otherwise(age)
 
     if options.graded_confidence:
         confidence = person.graded_confidence("e_age_geo", "e_age_prenom")
@@ -146,7 +159,7 @@ def with_age_and_sex(
         confidence = person.confidence("e_top_age_ok", "e_age_geo", "e_age_prenom")
     return rows.withColumns(
         {
-            "e_annee_naissance": person.birth_year("e_age", options.current_year),
+            "e_annee_naissance": person.birth_year(age, options.current_year),
             "e_p_5ans": F.lit(NOMINAL_P_5ANS),
             "indice_conf_age": confidence,
         }
@@ -164,8 +177,10 @@ def estimate_age_sex(
 
     There is one row per pair of ``attach_geocodes``. Columns that the customer file lacks are null.
     """
-    rows = with_age_and_sex(customers, geocoded, census, first_names, options or AgeSexOptions())
+    options = options or AgeSexOptions()
+    wanted = {name.lower() for name in (*AGE_SEX_COLUMNS, *options.needed_columns(), options.shrink_by or "")}
+    narrow = customers.select([quoted(name) for name in customers.columns if name.lower() in wanted])
+    rows = with_age_and_sex(narrow, geocoded, census, first_names, options)
     present = {name.lower() for name in rows.columns}
     absent = {name: F.lit(None).cast("string") for name in AGE_SEX_COLUMNS if name not in present}
-    first_name = as_column(options.first_name if options else "prenom")
-    return rows.withColumns({**absent, "prenom": first_name}).select(*AGE_SEX_COLUMNS)
+    return rows.withColumns({**absent, "prenom": as_column(options.first_name)}).select(*AGE_SEX_COLUMNS)

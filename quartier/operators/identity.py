@@ -9,7 +9,7 @@ from quartier.functions.contact import PLACEHOLDER_ROWS, client_key, mail_key, p
 from quartier.functions.text import bare_key, place_key
 from quartier.operators.columns import with_column_once
 from quartier.toolkit.components import sized_components
-from quartier.toolkit.joins import balanced, join_summary
+from quartier.toolkit.joins import join_summary
 
 CONTACT_COLUMNS = ("civilite", "prenom", "nom", "email", "tel")
 ADDRESS_COLUMNS = ("adresse", "cp", "ville", "codgeo", "c_qualite_iris")
@@ -48,7 +48,7 @@ def households(located: DataFrame) -> DataFrame:
 
 def _keys_by_kind(rows: DataFrame, keys: list[Column]) -> DataFrame:
     """One row per ``id`` and key, with the key's place in the list as its ``kind``."""
-    return balanced(rows).withColumn("keys", F.array(*keys)).select("id", F.posexplode("keys").alias("kind", "key"))
+    return rows.withColumn("keys", F.array(*keys)).select("id", F.posexplode("keys").alias("kind", "key"))
 
 
 def identity_clusters(customers: DataFrame, placeholder_rows: int = PLACEHOLDER_ROWS) -> DataFrame:

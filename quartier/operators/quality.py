@@ -9,7 +9,7 @@ from quartier.functions import person
 from quartier.functions.base import quoted
 from quartier.functions.text import is_blank
 from quartier.operators.columns import require_columns
-from quartier.toolkit.joins import look_up
+from quartier.toolkit.joins import join_summary, look_up
 
 CHECKED_COLUMNS = ("id", "prenom", "ville", "id_client", "cp", "age_declare", "sexe")
 
@@ -40,10 +40,11 @@ def _row_findings(customers: DataFrame, postcodes: DataFrame) -> DataFrame:
 def _repeats(keyed: DataFrame, rule: str) -> DataFrame:
     """All rows but the first of each ``key``.
 
-    The firsts are taken away by their unique id, so no step holds all the rows of one key.
+    Only the keys that repeat are joined back, and that join splits a key with very many rows.
     """
-    firsts = keyed.groupBy("key").agg(F.min("id").alias("id"))
-    return keyed.join(firsts, "id", "anti").select("id", F.lit(rule).alias("rule"))
+    repeated = keyed.groupBy("key").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    later = join_summary(keyed, repeated.where("first_id < last_id"), "key", "inner").where("id > first_id")
+    return later.select("id", F.lit(rule).alias("rule"))
 
 
 def find_problems(customers: DataFrame, postcodes: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from quartier.operators import census, evaluation, first_names
 from quartier.operators.demographics import AgeSexOptions, with_age_and_sex
 from quartier.operators.reports import with_report_age
 from quartier.plans.inputs import DATA_YEAR, Inputs
-from quartier.toolkit.joins import balanced
 
 
 def area_mean_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +35,13 @@ def age_sex_declared(spark: SparkSession, data_dir: str, sex: str = "sexe", age:
 
 def age_shrink_by_town(spark: SparkSession, data_dir: str, group: str = "ville") -> DataFrame:
     """Estimated ages moved halfway to the mean of their town, or of another grouping column."""
-    shrunk = Inputs.in_folder(spark, data_dir).estimates(shrink=True, shrink_by=group)
+    shrunk = Inputs.in_folder(spark, data_dir).shrunk_estimates(group)
     return shrunk.select("id", "ville", "e_age_raw", "e_age", "e_annee_naissance", "e_top_age_ok", "indice_conf_age")
 
 
 def age_shrink_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated ages moved halfway to the mean of the whole file, without guessing anyone's sex."""
-    shrunk = Inputs.in_folder(spark, data_dir).estimates(shrink=True, guess_sex=False)
+    shrunk = Inputs.in_folder(spark, data_dir).shrunk_estimates(guess_sex=False)
     return shrunk.select("id", "e_age_raw", "e_age", "e_annee_naissance", "e_top_age_ok", "e_sexe")
 
 
@@ -74,7 +73,7 @@ def name_age_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's age by the births of their first name, with the chance of being within five years."""
     inputs = Inputs.in_folder(spark, data_dir)
     ages = first_names.weighted_name_ages(inputs.first_names, DATA_YEAR)
-    aged = first_names.by_pooled_name(balanced(inputs.customers), ages)
+    aged = first_names.by_pooled_name(inputs.customers, ages)
     return aged.select("id", "mean_age", "median_age", "p_5ans")
 
 

@@ -12,8 +12,6 @@ from quartier.operators.profile import with_best_age_and_sex
 from quartier.sources.archive import restore_folder
 from quartier.sources.drop_folder import CsvFile, inspect_folder
 from quartier.sources.tables import Tables
-from quartier.toolkit.joins import balanced
-from quartier.toolkit.scratch import materialize
 
 # The year to which the ages in a data folder refer.
 DATA_YEAR = 2024
@@ -39,12 +37,12 @@ class Inputs(Tables):
     def located(self) -> DataFrame:
         """Each customer once, with their best geocode."""
         self.open(*_GEOCODING)
-        return self.best_match(balanced(self.customers))
+        return self.best_match(self.customers)
 
     def geocoded(self) -> DataFrame:
         """Each customer once per combination of matches."""
         customers, postcodes, neighbourhoods = self.open(*_GEOCODING)
-        return geocode(balanced(customers), postcodes, neighbourhoods)
+        return geocode(customers, postcodes, neighbourhoods)
 
     def people(self) -> DataFrame:
         """The ``located`` customers with their best known age and sex."""
@@ -52,11 +50,19 @@ class Inputs(Tables):
         return with_best_age_and_sex(self.located(), self.census, self.first_names, DATA_YEAR)
 
     def geocode_links(self) -> DataFrame:
-        """The columns of ``geocoded`` that age estimates need, stored so that their size is known."""
-        return materialize(self.geocoded().select(*GEOCODE_LINK_COLUMNS), "geocodes")
+        """The columns of ``geocoded`` that age estimates need."""
+        return self.geocoded().select(*GEOCODE_LINK_COLUMNS)
 
     def estimates(self, **options) -> DataFrame:
         """The customers with their age and sex estimates, under the given ``AgeSexOptions``."""
         self.open(*_GEOCODING, *_AGE_LOOKUPS)
         chosen = AgeSexOptions(current_year=DATA_YEAR, **options)
-        return with_age_and_sex(balanced(self.customers), self.geocode_links(), self.census, self.first_names, chosen)
+        return with_age_and_sex(self.customers, self.geocode_links(), self.census, self.first_names, chosen)
+
+    def shrunk_estimates(self, group: str | None = None, **options) -> DataFrame:
+        """The ``estimates``, moved halfway to the mean of a group or of all, with each customer's id and town."""
+        self.open(*_GEOCODING, *_AGE_LOOKUPS)
+        chosen = AgeSexOptions(current_year=DATA_YEAR, shrink=True, shrink_by=group, **options)
+        wanted = ("ville", group, *chosen.needed_columns())
+        narrow = self.customers.select([name for name in self.customers.columns if name in wanted])
+        return with_age_and_sex(narrow, self.geocode_links(), self.census, self.first_names, chosen)

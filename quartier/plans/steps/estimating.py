@@ -21,9 +21,9 @@ def require_columns(spark: SparkSession, data_dir: str, sex: str = "sexe", age:
 
 def key_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's two keys as the texts by which they are paired with geocodes, and whether they agree."""
-    return Inputs.in_folder(spark, data_dir).customers.selectExpr(
-        "string(id) AS row_key", "string(id_client) AS client_key", "row_key <=> client_key AS same_key"
-    )
+    row_key, client_key = demographics.pairing_key("id"), demographics.pairing_key("id_client")
+    keys = Inputs.in_folder(spark, data_dir).customers.select(row_key, client_key, row_key.eqNullSafe(client_key))
+    return keys.toDF("row_key", "client_key", "same_key")
 
 
 def join_customer_geo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +62,13 @@ def declared_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shrink_to_group_mean(spark: SparkSession, data_dir: str, group: str = "c_insee") -> DataFrame:
     """Each age before and after moving halfway to the mean of its commune, or of another group."""
-    shrunk = Inputs.in_folder(spark, data_dir).estimates(shrink=True, shrink_by=group)
+    shrunk = Inputs.in_folder(spark, data_dir).shrunk_estimates(group)
     return shrunk.select("id", group, "e_age_raw", "e_age")
 
 
 def shrink_to_global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each age before and after moving halfway to the mean of all."""
-    return Inputs.in_folder(spark, data_dir).estimates(shrink=True).select("id", "e_age_raw", "e_age")
+    return Inputs.in_folder(spark, data_dir).shrunk_estimates().select("id", "e_age_raw", "e_age")
 
 
 def age_source_flag(spark: SparkSession, data_dir: str) -> DataFrame:

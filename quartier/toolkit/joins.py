@@ -14,14 +14,8 @@ from quartier.toolkit.scratch import materialize
 BROADCAST_SETTING = "spark.quartier.broadcastBytes"
 BROADCAST_BYTES = 10 * 2**20
 
-# The size of a table that one task gets through sooner than a shuffle would, and the usual size of a Parquet
-# row group, which only one task can read.
-ONE_TASK_BYTES = 2**19
-ROW_GROUP_BYTES = 128 * 2**20
-
-# A key is hot from this many rows. Beyond the hottest ones, no key can hold a thousandth of a table.
-HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 1_000
+# The most copies of one row that a single task writes out.
+COPIES_PER_TASK = 1_000_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -48,16 +42,6 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *keys)
 
 
-def balanced(table: DataFrame, key: str = "id", size: int | None = None) -> DataFrame:
-    """Share out a table that is too large for one task but may be a single Parquet row group.
-
-    A larger table is already read by many tasks, and is not shuffled. A stream must be given its ``size``.
-    """
-    if not ONE_TASK_BYTES < (estimated_bytes(table) if size is None else size) <= ROW_GROUP_BYTES:
-        return table
-    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, key)
-
-
 def first_per_key(lookup: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per non-null key of a lookup table: the first that was loaded, which has the lowest ``id``."""
     firsts = [F.expr(f"min_by({name}, id) AS {name}") for name in map(quoted, columns)]
@@ -78,21 +62,19 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     return look_up(rows, materialize(summary, "summary"), on, how)
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
-    """The most frequent non-null values of a column, among those that fill at least ``min_rows`` rows."""
-    counts = df.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") >= min_rows)
-    return [row[key] for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-
-
-def left_join_many(rows: DataFrame, partners: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Left join to a large table in which one key may have any number of rows.
+def left_join_many(rows: DataFrame, partners: DataFrame, key: str, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
+    """Left join to a large table in which one key may have any number of rows, of few distinct values.
 
-    Adaptive execution cannot split the right side of a left join. Hot keys are sure to have partners, so
-    they take an inner join of their own, where either side can be split or broadcast at run time.
+    Equal partners are counted before the shuffle, joined as one row, and multiplied afterwards. Copies beyond
+    ``copies_per_task`` are dealt out to other tasks in portions of that size.
     """
-    hot = hot_keys(partners, key, hot_rows)
-    if not hot:
-        return look_up(rows, partners, key)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    ordinary = look_up(rows.where(~is_hot), partners.where(~is_hot), key)
-    return ordinary.unionByName(join_summary(partners.where(is_hot), rows.where(is_hot), key, "inner"))
+    counted = partners.where(F.isnotnull(key)).groupBy(partners.columns).agg(F.count("*").alias("_copies"))
+    counted = materialize(counted, "partners")
+    joined = look_up(rows, counted, key)
+    crowded = counted.where(F.col("_copies") > copies_per_task)
+    if not crowded.isEmpty():
+        remainders = F.explode(F.sequence(F.col("_copies") - copies_per_task, F.lit(1), F.lit(-copies_per_task)))
+        portions = join_summary(rows, crowded, key, "inner").withColumn("_copies", remainders)
+        joined = joined.union(spread(portions, key, "_copies"))
+    portion = F.least(F.coalesce("_copies", F.lit(1)), F.lit(copies_per_task)).cast("int")
+    return joined.withColumn("_copies", F.explode(F.array_repeat(F.lit(True), portion))).drop("_copies")

@@ -94,10 +94,19 @@ def test_left_join_with_hot_partners_equals_the_plain_join(spark, configure):
     partners = spark.range(900).selectExpr(
         "CASE id % 4 WHEN 0 THEN '7' WHEN 1 THEN 'x' WHEN 2 THEN string(id) END AS key", "id AS n"
     )
-    assert sorted(joins.hot_keys(partners, "key", 100)) == ["7", "x"]
+    partners = partners.withColumn("n", F.expr("nullif(n % 3, 0)"))
     plain = rows.join(partners, "key", "left")
-    for hot_rows in (100, 1000):
-        assert_same_rows(joins.left_join_many(rows, partners, "key", hot_rows), plain)
+    for copies_per_task in (1, 25, 1000):
+        assert_same_rows(joins.left_join_many(rows, partners, "key", copies_per_task), plain)
+
+
+def test_a_client_with_a_third_of_the_geocodes_is_shared_out_between_tasks(spark, configure):
+    configure(NOTHING_IS_SMALL)
+    rows = spark.range(90_000).selectExpr("string(id) AS id_client")
+    geocodes = spark.range(90_000).selectExpr("string(if(id % 3 = 0, 0, id)) AS id_client", "'0000' AS codgeo")
+    hot = joins.left_join_many(rows, geocodes, "id_client", copies_per_task=500).where("id_client = '0'")
+    per_task = [count for _, count in hot.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 30_000 and max(per_task) < 8000
 
 
 def test_running_counts_cross_slices(spark, configure):
