@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from quartier.functions.base import ColumnOrName, as_column
 
+COMMUNE_CODE_LENGTH = 5
+AREA_CODE_LENGTH = 9
+
 # Values of c_qualite_iris, the match grade. Lower is better.
 GRADE_IRIS = 1
 GRADE_COMMUNE = 2

@@ -11,7 +11,7 @@ from quartier.functions import geo
 from quartier.functions.base import quoted, ratio
 from quartier.operators.aggregates import value_counts
 from quartier.operators.census import area_ages, inhabited_areas
-from quartier.operators.columns import require_columns
+from quartier.operators.columns import require_columns, with_text_codes
 from quartier.toolkit.joins import first_per_key, look_up
 from quartier.toolkit.ordering import with_running_counts
 
@@ -34,14 +34,15 @@ def attach_area_profile(geocoded: DataFrame, indicators: DataFrame) -> DataFrame
     require_columns(indicators, ["codgeo"], "the indicator table")
     taken = set(geocoded.columns) - {"codgeo"}
     areas = indicators.toDF(*(f"area_{name}" if name in taken else name for name in indicators.columns))
-    areas = areas.withColumn("codgeo", F.col("codgeo").cast("string"))
+    areas = with_text_codes(areas, codgeo=geo.AREA_CODE_LENGTH)
     added = [name for name in areas.columns if name != "codgeo"]
     return look_up(geocoded, areas, "codgeo").selectExpr(*map(quoted, geocoded.columns + added))
 
 
 def area_indicators(indicators: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ``codgeo`` with the given columns of its first row."""
-    return first_per_key(require_columns(indicators, columns, "the indicator table"), "codgeo", columns)
+    require_columns(indicators, ["codgeo", *columns], "the indicator table")
+    return first_per_key(with_text_codes(indicators, codgeo=geo.AREA_CODE_LENGTH), "codgeo", columns)
 
 
 def with_indicators(located: DataFrame, indicators: DataFrame, columns: Sequence[str]) -> DataFrame:

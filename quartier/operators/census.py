@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quartier.functions import geo
 from quartier.functions.base import head_count, ratio
-from quartier.operators.columns import require_columns
+from quartier.operators.columns import require_columns, with_text_codes
 from quartier.toolkit.joins import first_per_key, look_up
 
 # The census age bands, each with the age that stands for it.
@@ -35,7 +35,8 @@ def area_ages(census: DataFrame) -> DataFrame:
     require_columns(census, ("id", "codgeo", *BAND_AGES), "the census table")
     people = " + ".join(BAND_AGES)
     years = " + ".join(f"{band} * {age}" for band, age in BAND_AGES.items())
-    sums = census.selectExpr("id", "string(codgeo) AS codgeo", f"{people} AS population", f"{years} AS years")
+    coded = with_text_codes(census, codgeo=geo.AREA_CODE_LENGTH)
+    sums = coded.selectExpr("id", "codgeo", f"{people} AS population", f"{years} AS years")
     aged = sums.withColumn("e_age_geo", ratio("years", "population"))
     return first_per_key(aged, "codgeo", ("population", "e_age_geo"))
 
@@ -48,7 +49,8 @@ def inhabited_areas(census: DataFrame) -> DataFrame:
 def adult_counts(census: DataFrame) -> DataFrame:
     """Each ``codgeo`` with ``adults``, its inhabitants in each of ``ADULT_BANDS``."""
     counts = F.array(*map(head_count, ADULT_BANDS)).cast("array<double>")
-    return first_per_key(census, "codgeo", tuple(ADULT_BANDS)).select("codgeo", counts.alias("adults"))
+    coded = with_text_codes(census, codgeo=geo.AREA_CODE_LENGTH)
+    return first_per_key(coded, "codgeo", tuple(ADULT_BANDS)).select("codgeo", counts.alias("adults"))
 
 
 def with_area_age(customers: DataFrame, census: DataFrame) -> DataFrame:

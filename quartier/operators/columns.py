@@ -8,6 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
 def require_columns(df: DataFrame, names: Iterable[str], table: str = "the input") -> DataFrame:
@@ -33,6 +34,18 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+def with_text_codes(df: DataFrame, **lengths: int) -> DataFrame:
+    """Make columns of codes text. One that is stored as numbers gets back its leading zeros, up to its length."""
+    is_number = {field.name.lower(): isinstance(field.dataType, NumericType) for field in df.schema}
+
+    def as_text(name: str) -> Column:
+        if not is_number[name]:
+            return F.col(name).cast("string")
+        return F.when(F.isnotnull(name), F.format_string(f"%0{lengths[name]}d", F.col(name).cast("bigint")))
+
+    return df.withColumns({name: as_text(name) for name in lengths})
+
+
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column behind a generator, so that later filters read it instead of repeating its work."""
     return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

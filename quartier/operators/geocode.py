@@ -17,7 +17,7 @@ from quartier.functions import geo
 from quartier.functions.base import ColumnOrName, quoted
 from quartier.functions.csv_text import whole_number
 from quartier.functions.text import locality_key, town_key, words
-from quartier.operators.columns import normalize_columns, normalize_name, require_columns
+from quartier.operators.columns import normalize_columns, normalize_name, require_columns, with_text_codes
 from quartier.toolkit.joins import broadcast_if_small
 
 GEOCODE_COLUMNS = ("code_postal", "nom_de_la_commune", "c_insee", "c_iris", "c_qualite_iris", "codgeo")
@@ -102,8 +102,8 @@ def keyed_communes(postcodes: DataFrame) -> DataFrame:
 def keyed_neighbourhoods(neighbourhoods: DataFrame) -> DataFrame:
     """The neighbourhood table with the key of each label in ``iris_key``."""
     require_columns(neighbourhoods, ("depcom", "lib_iris", "code_iris"), "the neighbourhood table")
-    codes = {name: F.col(name).cast("string") for name in ("depcom", "code_iris")}
-    return neighbourhoods.withColumns({**codes, "iris_key": locality_key("lib_iris")})
+    coded = with_text_codes(neighbourhoods, depcom=geo.COMMUNE_CODE_LENGTH, code_iris=geo.AREA_CODE_LENGTH)
+    return coded.withColumn("iris_key", locality_key("lib_iris"))
 
 
 def join_commune(customers: DataFrame, postcodes: DataFrame, roles: Roles = STANDARD_ROLES) -> DataFrame:
@@ -223,6 +223,7 @@ class BestMatch:
     """
 
     def __init__(self, postcodes: DataFrame, neighbourhoods: DataFrame):
+        self.postcodes, self.neighbourhoods = postcodes, neighbourhoods
         labels = _labels_by_commune(neighbourhoods)
         by_commune = F.map_from_entries(F.collect_list(F.struct(_map_key("_label_commune"), "_label")))
         namesakes = labels.groupBy("_label_key").agg(by_commune).toDF("_namesake_key", "_namesakes")

@@ -167,13 +167,11 @@ def repair_geocodes(located: DataFrame, postcodes: DataFrame, best_match: BestMa
     )
 
 
-def geocode_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The customers whose area or grade differs between two geocodings, and whether they gained or lost."""
-    old = before.selectExpr("id", "codgeo AS old_codgeo", "c_qualite_iris AS old_grade")
-    new = after.selectExpr("id", "codgeo AS new_codgeo", "c_qualite_iris AS new_grade")
+def geocode_changes(located: DataFrame) -> DataFrame:
+    """The customers whose area or grade is not their ``old_codgeo`` or ``old_grade``, and whether they gained."""
     outcome = "CASE WHEN new_grade < old_grade THEN 'gained' WHEN new_grade > old_grade THEN 'lost' ELSE 'recoded' END"
     return (
-        old.join(new, "id")
+        located.withColumnsRenamed({"codgeo": "new_codgeo", "c_qualite_iris": "new_grade"})
         .where("old_codgeo != new_codgeo OR old_grade != new_grade")
         .selectExpr("id", "old_codgeo", "new_codgeo", "old_grade", "new_grade", f"{outcome} AS outcome")
     )

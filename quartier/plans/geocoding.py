@@ -14,40 +14,57 @@ from quartier.operators.geocode import BEST_MATCH_COLUMNS, BestMatch, geocode
 from quartier.operators.sketches import stratified_sample
 from quartier.plans.inputs import Inputs
 from quartier.sources.store import Store
-from quartier.toolkit.joins import balanced, join_summary
-from quartier.toolkit.scratch import materialize
+from quartier.toolkit.joins import join_summary
+from quartier.toolkit.scratch import materialize, scratch_scope
 
 GEOCODES_TABLE = "geocodes"
 CHANGES_TABLE = "geocode_changes"
+# The edition of the lookup tables that the stored geocodes were made with.
+EDITION_TABLES = ("geocodes_postcodes", "geocodes_neighbourhoods")
 
+_STORED_COLUMNS = ("id", "id_client", *BEST_MATCH_COLUMNS)
 
-def _geocodes(customers: DataFrame, best_match: BestMatch) -> DataFrame:
-    return best_match(balanced(customers)).select("id", "id_client", *BEST_MATCH_COLUMNS)
 
+def best_geocodes(customers: DataFrame, best_match: BestMatch) -> DataFrame:
+    return best_match(customers).select(*_STORED_COLUMNS)
 
-def store_geocodes(store: Store, customers: DataFrame, best_match: BestMatch) -> DataFrame:
-    """Store one geocode per customer."""
-    return store.replace(GEOCODES_TABLE, _geocodes(customers, best_match))
 
+def _store_edition(store: Store, edition: BestMatch) -> None:
+    for name, table in zip(EDITION_TABLES, (edition.postcodes, edition.neighbourhoods)):
+        store.replace(name, table)
 
+
+def store_geocodes(store: Store, customers: DataFrame, edition: BestMatch) -> None:
+    """Store one geocode per customer, and the lookup tables that gave it."""
+    store.replace(GEOCODES_TABLE, best_geocodes(customers, edition))
+    _store_edition(store, edition)
+
+
+@scratch_scope()
 def refresh_geocodes(store: Store, customers: DataFrame, new_edition: BestMatch) -> DataFrame:
-    """Bring the stored geocodes up to a new edition of the lookup tables, and list the customers affected."""
-    changes = geocode_repair.geocode_changes(store.read(GEOCODES_TABLE), _geocodes(customers, new_edition))
-    stored_changes = store.replace(CHANGES_TABLE, changes)
-    store_geocodes(store, customers, new_edition)
-    return stored_changes
+    """Bring the stored geocodes up to a new edition of the lookup tables, and list the customers whom it affects.
+
+    Each customer is matched against both editions in one pass, so no two large tables are joined.
+    """
+    old = BestMatch(*map(store.read, EDITION_TABLES))(customers)
+    old = old.withColumnsRenamed({"codgeo": "old_codgeo", "c_qualite_iris": "old_grade"})
+    both = materialize(new_edition(old).select(*_STORED_COLUMNS, "old_codgeo", "old_grade"), "editions")
+    changes = store.replace(CHANGES_TABLE, geocode_repair.geocode_changes(both))
+    store.replace(GEOCODES_TABLE, both.select(*_STORED_COLUMNS))
+    _store_edition(store, new_edition)
+    return changes
 
 
 def geocode_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one geocode per customer, with the number of candidates that it was chosen from."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return _geocodes(inputs.customers, inputs.best_match)
+    return best_geocodes(inputs.customers, inputs.best_match)
 
 
 def geocode_full_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geocode the contact file, splitting title and names where ``top_tnp`` says that they share a field."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return geocode(balanced(inputs.contacts), inputs.postcodes, inputs.neighbourhoods, full_names=F.col("top_tnp") == 1)
+    return geocode(inputs.contacts, inputs.postcodes, inputs.neighbourhoods, full_names=F.col("top_tnp") == 1)
 
 
 def place_keys(spark: SparkSession, data_dir: str) -> DataFrame:
