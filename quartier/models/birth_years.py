@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,12 +14,7 @@ from quartier.operators.aggregates import value_counts
 from quartier.operators.first_names import BIRTH_YEARS, pooled_births
 from quartier.toolkit.joins import look_up
 from quartier.toolkit.literal import literal_table
-from quartier.toolkit.scratch import materialize
-
-# Up to this many names, 40 MB of rates, the iterations run in memory. Beyond it each is a Spark job.
-MAX_NAMES_IN_MEMORY = 50_000
-
-Step = Callable[[np.ndarray], np.ndarray]
+from quartier.toolkit.scratch import materialize, scratch_scope
 
 
 def _name_rates(customers: DataFrame, first_names: DataFrame) -> DataFrame:
@@ -38,40 +33,28 @@ def _name_rates(customers: DataFrame, first_names: DataFrame) -> DataFrame:
     )
 
 
-def _step_in_memory(names: DataFrame) -> Step:
-    table = names.toArrow()
-    bearers = table["bearers"].to_numpy()
-    rates = table["rates"].combine_chunks().flatten().to_numpy().reshape(len(bearers), -1)
-    return lambda shares: shares * ((bearers / (rates @ shares)) @ rates)
-
-
-def _step_on_spark(names: DataFrame) -> Step:
-    def step(shares: np.ndarray) -> np.ndarray:
-        weighed = names.withColumn("weights", F.zip_with("rates", F.lit(shares), lambda rate, share: rate * share))
-        scaled = weighed.selectExpr(
-            "weights", "bearers / aggregate(weights, 0D, (sum, weight) -> sum + weight) AS scale"
-        )
-        totals = scaled.select("scale", F.posexplode("weights")).groupBy("pos").agg(F.expr("sum(scale * col)"))
-        return np.array([total for _, total in sorted(totals.collect())])
-
-    return step
+def _spread_over_years(names: DataFrame, shares: np.ndarray) -> np.ndarray:
+    """The bearers that each year gets under the given shares."""
+    by_year = F.from_json(F.lit(json.dumps(shares.tolist())), "array<double>")
+    weighed = names.withColumn("weights", F.zip_with("rates", by_year, lambda rate, share: rate * share))
+    scaled = weighed.selectExpr("weights", "bearers / aggregate(weights, 0D, (sum, weight) -> sum + weight) AS scale")
+    totals = scaled.select("scale", F.posexplode("weights")).groupBy("pos").agg(F.expr("sum(scale * col)"))
+    return np.array([total for _, total in sorted(totals.collect())])
 
 
-def birth_year_mix(
-    customers: DataFrame, first_names: DataFrame, iterations: int = 30, max_names_in_memory: int = MAX_NAMES_IN_MEMORY
-) -> DataFrame:
+@scratch_scope()
+def birth_year_mix(customers: DataFrame, first_names: DataFrame, iterations: int = 30) -> DataFrame:
     """Each ``birth_year`` with its ``share`` of the customers whose name has births; null without any.
 
     Customers are first reduced to a count per name. In each iteration a name's bearers are spread over the
     years in proportion to the year's share times the name's rate in it, which gives the next shares.
     """
     names = materialize(_name_rates(customers, first_names), "name-rates")
-    n_names, n_customers = names.agg(F.count("*"), F.sum("bearers")).first()
+    (n_customers,) = names.agg(F.sum("bearers")).first()
     rows = [(year, None, None) for year in BIRTH_YEARS]
-    if n_names:
-        spread_over_years = _step_in_memory(names) if n_names <= max_names_in_memory else _step_on_spark(names)
+    if n_customers:
         shares = np.full(len(BIRTH_YEARS), 1 / len(BIRTH_YEARS))
         for _ in range(iterations):
-            shares = spread_over_years(shares) / n_customers
+            shares = _spread_over_years(names, shares) / n_customers
         rows = [(year, share, share * n_customers) for year, share in zip(BIRTH_YEARS, shares.tolist())]
     return literal_table(customers.sparkSession, rows, "birth_year int, share double, expected_customers double")

@@ -13,6 +13,7 @@ Sets of fields are bit masks throughout.
 from __future__ import annotations
 
 from collections import Counter
+from decimal import Decimal
 from functools import partial
 from itertools import product
 
@@ -20,15 +21,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartier.functions.contact import PLACEHOLDER_ROWS, mail_key, phone_key
+from quartier.functions.contact import mail_key, phone_key
 from quartier.functions.text import bare_key
 from quartier.toolkit.concurrency import run_concurrently
-from quartier.toolkit.joins import balanced, join_summary, look_up
+from quartier.toolkit.joins import join_summary, look_up
 from quartier.toolkit.literal import literal_table
 from quartier.toolkit.scratch import materialize
 
 FIELDS = ("first_name", "surname", "address", "email", "phone")
 _PLACES = range(len(FIELDS))
+# The fields whose values belong to one person or home, unless they are placeholders.
+_PERSONAL_FIELDS = ("email", "phone")
 
 # Where the fit starts: the chance that each field agrees for the same person, the same home and strangers.
 _FIRST_GUESS = ((0.9, 0.9, 0.8, 0.8, 0.8), (0.01, 0.8, 0.8, 0.01, 0.1), (0.01, 0.001, 0.0001, 0.001, 0.001))
@@ -51,23 +54,28 @@ def _field_values() -> list[Column]:
 
 def _hashed(rows: DataFrame) -> DataFrame:
     """Each ``id`` with a hash of each of its ``FIELDS``; null where the field is."""
-    values = balanced(rows).select("id", *_field_values()).toDF("id", *FIELDS)
+    values = rows.select("id", *_field_values()).toDF("id", *FIELDS)
     hashes = (f"if({field} IS NULL, NULL, xxhash64({field}, '{field}')) AS {field}" for field in FIELDS)
     return materialize(values.selectExpr("id", *hashes), "fields")
 
 
-def _placeholders(hashed: DataFrame) -> DataFrame:
-    counts = hashed.select(F.expr("stack(2, email, phone) AS hash")).groupBy("hash").count()
-    return materialize(counts.where(F.col("count") > PLACEHOLDER_ROWS), "placeholders")
+def _comparable(hashed: DataFrame) -> DataFrame:
+    """Add the set of each row's ``filled`` fields and their ``hashes``."""
+    filled = " + ".join(f"if({field} IS NULL, 0, {1 << place})" for place, field in enumerate(FIELDS))
+    return hashed.selectExpr("*", f"{filled} AS filled", f"array({', '.join(FIELDS)}) AS hashes")
 
 
-def _comparable(hashed: DataFrame, placeholders: DataFrame) -> DataFrame:
-    """Each ``id`` with the set of its ``filled`` fields and their ``hashes``. A placeholder fills nothing."""
-    for field in ("email", "phone"):
-        marked = look_up(hashed, placeholders.toDF(field, "holders"), field)
-        hashed = marked.withColumn(field, F.expr(f"if(holders IS NULL, {field}, NULL)")).drop("holders")
-    filled = " + ".join(f"if({field} IS NULL, 0, {1 << place})" for place, field in enumerate(FIELDS))
-    return hashed.selectExpr("id", f"{filled} AS filled", f"array({', '.join(FIELDS)}) AS hashes")
+def _with_value_weights(contacts: DataFrame, customers: DataFrame, usual_holders: int) -> DataFrame:
+    """Add ``<field>_weight`` for each of ``_PERSONAL_FIELDS``: how far agreeing on the contact's value counts.
+
+    It falls with the square of the customers who hold the value, so that a placeholder, with all its holders
+    together, counts for less than one ordinary agreement.
+    """
+    for field in _PERSONAL_FIELDS:
+        common = customers.where(F.isnotnull(field)).groupBy(field).count().where(F.col("count") > usual_holders)
+        weights = common.select(field, F.pow(usual_holders / F.col("count"), 2).alias(f"{field}_weight"))
+        contacts = join_summary(contacts, weights, field).fillna(1.0, f"{field}_weight")
+    return contacts
 
 
 def _also_in(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -85,11 +93,11 @@ def _agreement_keys(rows: DataFrame) -> DataFrame:
     return (
         rows.withColumn("agreed", F.expr(f"explode(sequence(1, {2 ** len(FIELDS) - 1}))"))
         .where(f"agreed & ({hashed}) = agreed")
-        .selectExpr("id", "filled", "agreed", f"{key} AS key")
+        .withColumn("key", F.expr(key))
     )
 
 
-def _exact_counts(at_least: dict[Pattern, int]) -> dict[Pattern, int]:
+def _exact_counts(at_least: dict[Pattern, Decimal]) -> dict[Pattern, Decimal]:
     """From the pairs that agree on at least a set of the comparable fields, to those that agree on just it."""
     counts = dict(at_least)
     for bit in (1 << place for place in _PLACES):
@@ -106,36 +114,42 @@ def _as_bits(patterns: list[Pattern]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _agreements(contacts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per contact and pattern, the ``n`` customers who agree on at least its fields, and the first of them."""
+    """Per contact and pattern, the ``n`` customers who agree on at least its fields, the first, and the weight."""
     holders = (
         _agreement_keys(_also_in(customers, contacts))
         .groupBy("agreed", "key", F.col("filled").alias("customer_filled"))
         .agg(F.count("*").alias("n"), F.min("id").alias("customer_id"))
     )
     joined = join_summary(_agreement_keys(contacts), holders, ["agreed", "key"], "inner")
-    return joined.selectExpr("id", "filled & customer_filled AS comparable", "agreed", "n", "customer_id")
+    weight = " * ".join(f"if(agreed & {1 << FIELDS.index(field)} > 0, {field}_weight, 1)" for field in _PERSONAL_FIELDS)
+    return joined.selectExpr(
+        "id", "filled & customer_filled AS comparable", "agreed", "n", "customer_id", f"{weight} AS weight"
+    )
 
 
-def _count_pairs(agreements: DataFrame, contacts: DataFrame, customers: DataFrame) -> dict[Pattern, int]:
-    """The number of pairs with each pattern. There are at most 243 patterns."""
-    sums = agreements.groupBy("comparable", "agreed").agg(F.sum(F.col("n").cast("decimal(38, 0)")))
+def _count_pairs(agreements: DataFrame, contacts: DataFrame, customers: DataFrame) -> dict[Pattern, Decimal]:
+    """The weighted number of pairs with each pattern. There are at most 243 patterns."""
+    sums = agreements.groupBy("comparable", "agreed").agg(F.expr("sum(CAST(n * weight AS decimal(28, 9)))"))
     tallies = (sums, contacts.groupBy("filled").count(), customers.groupBy("filled").count())
     agreeing, *by_filled = run_concurrently(contacts.sparkSession, [tally.collect for tally in tallies])
-    at_least = Counter({(comparable, agreed): int(n) for comparable, agreed, n in agreeing})
+    at_least = Counter({(comparable, agreed): n for comparable, agreed, n in agreeing})
     for (contact_filled, n_contacts), (customer_filled, n_customers) in product(*by_filled):
         at_least[contact_filled & customer_filled, 0] += n_contacts * n_customers
     return _exact_counts(dict(sorted(at_least.items())))
 
 
 class Linkage:
-    """Fits the model on two files with the customer columns. ``chances`` holds the learned agreement rates."""
+    """Fits the model on two files with the customer columns. ``chances`` holds the learned agreement rates.
+
+    A mail address or phone that more than ``usual_holders`` customers share counts only in part as agreeing.
+    """
 
-    def __init__(self, contacts: DataFrame, customers: DataFrame):
+    def __init__(self, contacts: DataFrame, customers: DataFrame, usual_holders: int = 8):
         hashed = run_concurrently(contacts.sparkSession, [partial(_hashed, contacts), partial(_hashed, customers)])
-        placeholders = _placeholders(hashed[1])
-        contacts, customers = (_comparable(rows, placeholders) for rows in hashed)
-        self._contacts = hashed[0].select("id")
-        self._agreements = materialize(_agreements(contacts, customers), "agreements")
+        contacts, customers = map(_comparable, hashed)
+        self._contacts = contacts.select("id")
+        weighted = _with_value_weights(contacts, customers, usual_holders)
+        self._agreements = materialize(_agreements(weighted, customers), "agreements")
         self.pair_counts = _count_pairs(self._agreements, contacts, customers)
         self._fit()
 
@@ -147,7 +161,7 @@ class Linkage:
 
     def _fit(self) -> None:
         agrees, differs = _as_bits(list(self.pair_counts))
-        counts = np.array(list(self.pair_counts.values()), dtype=float)
+        counts = np.array(list(self.pair_counts.values()), dtype=float).clip(0)
         guess = np.array(_FIRST_GUESS)
         related = 1 + counts[agrees.sum(axis=1) >= 3].sum()
         self.chances = guess
@@ -190,6 +204,7 @@ class Linkage:
         merit = F.expr("struct(probability, bit_count(agreed), -customer_id)")
         best = F.max_by(F.struct("customer_id", "agrees_on", "probability", "n"), merit)
         scored = look_up(self._agreements, self._pattern_table(), ["comparable", "agreed"])
+        scored = scored.withColumn("probability", F.expr("probability * weight"))
         return self._contacts.join(scored.groupBy("id").agg(best.alias("best")), "id", "left").selectExpr(
             "id",
             "best.customer_id",

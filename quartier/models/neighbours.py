@@ -14,55 +14,70 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartier.toolkit.joins import spread
-from quartier.toolkit.scratch import materialize
+from quartier.toolkit.joins import join_summary, spread
+from quartier.toolkit.scratch import frees_scratch, materialize
 
-MAX_PIVOTS = 4096
 PROBED_CELLS = 16
+# A cell is searched in tiles, each of about this many of its members and of its probes at most.
+TILE_POINTS = 20_000
 
 # The most distances that a task holds in memory at once.
 _DISTANCES_PER_BLOCK = 2**20
 
 
 def _with_cells(places: DataFrame, n_probed: int) -> DataFrame:
-    """Add ``cells``, the numbers of a place's nearest pivots, its own first."""
-    n_pivots = min(MAX_PIVOTS, 2 * math.isqrt(places.count()) + n_probed)
+    """Add ``cells``, the numbers of a place's nearest pivots, its own first. n places have about 2 sqrt(n) pivots."""
+    n_pivots = 2 * math.isqrt(places.count()) + n_probed
     pivots = np.array([row.point for row in places.orderBy(F.xxhash64("point")).take(n_pivots)])
+    step = _DISTANCES_PER_BLOCK // n_pivots + 1
 
     def assign(batches):
-        for batch in batches:
-            points = batch["point"].flatten().to_numpy().reshape(batch.num_rows, pivots.shape[1])
+        for block in (batch[low : low + step] for batch in batches for low in range(0, batch.num_rows, step)):
+            points = block["point"].flatten().to_numpy().reshape(block.num_rows, pivots.shape[1])
             closeness = (pivots**2).sum(axis=1) - 2 * np.einsum("pd,cd->pc", points, pivots)
-            yield batch.append_column("cells", pa.array(np.argsort(closeness, axis=1)[:, :n_probed].tolist()))
+            yield block.append_column("cells", pa.array(np.argsort(closeness, axis=1)[:, :n_probed].tolist()))
 
     return places.mapInArrow(assign, f"{places.schema.toDDL()}, cells array<bigint>")
 
 
-def _search(filed: DataFrame, n_nearest: int) -> DataFrame:
-    """For each ``place``, its nearest ``other`` places in each cell that it probes, itself included."""
+def _in_tiles(filed: DataFrame, tile_points: int) -> DataFrame:
+    """Each cell's members and probes on a grid, so that every probe meets every member in exactly one tile."""
+    probes = filed.select("place", "point", F.posexplode("cells").alias("rank", "cell"))
+    sides = [F.ceil(count / tile_points) for count in (F.count_if(F.col("rank") == 0), F.count("*"))]
+    gridded = join_summary(probes, probes.groupBy("cell").agg(*sides).toDF("cell", "height", "width"), "cell")
+    own, every = "pmod(place, {})".format, "explode(sequence(0L, {} - 1))".format
+    as_members = gridded.selectExpr("*", f"{own('height')} AS y", f"{every('width')} AS x", "true AS is_member")
+    as_probes = gridded.selectExpr("*", f"{every('height')} AS y", f"{own('width')} AS x", "false")
+    return as_members.where("rank = 0").union(as_probes)
+
+
+def _search(tiles: DataFrame, n_nearest: int) -> DataFrame:
+    """For each ``place``, its nearest ``other`` places in each tile that it probes, itself included."""
     block_size = _DISTANCES_PER_BLOCK
 
-    def search_cell(cell: pa.Table) -> pa.Table:
-        places = cell["place"].to_numpy()
-        points = cell["point"].combine_chunks().flatten().to_numpy().reshape(len(places), -1)
-        members = np.flatnonzero(cell["rank"].to_numpy() == 0)
+    def search_tile(tile: pa.Table) -> pa.Table:
+        places, is_member = tile["place"].to_numpy(), tile["is_member"].to_numpy()
+        points = tile["point"].combine_chunks().flatten().to_numpy().reshape(len(places), -1)
+        members, probes = np.flatnonzero(is_member), np.flatnonzero(~is_member)
         kept = min(n_nearest, len(members))
         others, distances = [], []
-        for block in np.array_split(points, 1 + len(points) * len(members) // block_size):
+        for block in np.array_split(points[probes], 1 + len(probes) * len(members) // block_size):
             gaps = block[:, None, :] - points[members]
             squared = np.einsum("pmd,pmd->pm", gaps, gaps)
             nearest = np.argsort(squared, axis=1)[:, :kept]
             others.append(places[members[nearest]].ravel())
             distances.append(np.sqrt(np.take_along_axis(squared, nearest, axis=1)).ravel())
-        return pa.table(
-            {"place": places.repeat(kept), "other": np.concatenate(others), "distance": np.concatenate(distances)}
-        )
+        found = {"other": np.concatenate(others), "distance": np.concatenate(distances)}
+        return pa.table({"place": places[probes].repeat(kept), **found})
 
-    probes = spread(filed.select("place", "point", F.posexplode("cells").alias("rank", "cell")), "cell")
-    return probes.groupBy("cell").applyInArrow(search_cell, "place bigint, other bigint, distance double")
+    grouped = spread(tiles, "cell", "y", "x").groupBy("cell", "y", "x")
+    return grouped.applyInArrow(search_tile, "place bigint, other bigint, distance double")
 
 
-def nearest_neighbours(points: DataFrame, key: str, k: int = 5, probed_cells: int = PROBED_CELLS) -> DataFrame:
+@frees_scratch
+def nearest_neighbours(
+    points: DataFrame, key: str, k: int = 5, probed_cells: int = PROBED_CELLS, tile_points: int = TILE_POINTS
+) -> DataFrame:
     """For each ``key`` with its ``point``, ``k`` other keys as ``neighbour``, with ``pos`` and exact ``distance``.
 
     Equal points are searched once, as one place. Any ``k`` + 1 of a place's keys are as near as the others,
@@ -70,7 +85,8 @@ def nearest_neighbours(points: DataFrame, key: str, k: int = 5, probed_cells: in
     """
     placed = points.withColumn("place", F.xxhash64("point"))
     places = materialize(placed.select("place", "point").distinct(), "places")
-    found = _search(_with_cells(places, max(probed_cells, k + 1)), k + 1)
+    filed = materialize(_with_cells(places, max(probed_cells, k + 1)), "cells")
+    found = _search(_in_tiles(filed, tile_points), k + 1)
 
     def first(rows: DataFrame, count: int, per: str, *order: str) -> DataFrame:
         numbered = rows.withColumn("pos", F.row_number().over(Window.partitionBy(per).orderBy(*order)))

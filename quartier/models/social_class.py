@@ -1,115 +1,130 @@
 """From the rates of an area to the likely standing of one of its customers.
 
-Each dimension is a ladder of classes. A customer starts from the rates of their area, or from the national
-shares where those are unknown. Their age coefficient multiplies the odds of the top rung against the bottom
-one, and those between in proportion. The expected rung is then cut into classes at thresholds that would give
-the whole population its national shares.
+Occupation, education and tenure are ranked. Each of an area's rates counts for a class and has points. The area's
+mean points, against those of the national shares and times the coefficient of the customer's age and sex, are the
+customer's index, and thresholds cut it into classes. Income is indexed against the mean of all areas likewise.
+
+Household types have no order. There the coefficient weighs the rates that have points, and the likeliest type wins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quartier.functions import person
+from quartier.functions.base import ratio
 from quartier.operators.areas import area_indicators
-from quartier.operators.census import inhabited_areas
-from quartier.toolkit.joins import first_per_key, look_up
-from quartier.toolkit.scratch import materialize
+from quartier.toolkit.joins import look_up
 
-# The rate columns of each dimension, from the bottom rung to the top.
-LADDERS = {
-    "occupation": ("t_mm", "t_m", "t_p", "t_pp"),
-    "education": ("et_niv0", "et_niv1", "et_niv2"),
-    "tenure": ("locat_hlm", "locat", "propr"),
-    "household": ("tx_seul", "tx_fammono", "tx_coupsenf", "tx_coupaenf"),
-}
+RANKED = ("occupation", "education", "tenure")
+UNRANKED = ("household",)
+DIMENSIONS = ("income", *RANKED, *UNRANKED)
 
-# The income classes, each with the share of the population that it holds.
-INCOME_CLASSES = {"modest": 0.3, "middle": 0.5, "affluent": 0.2}
+# The income classes, each with the index at which it ends.
+INCOME_CLASSES = {"modest": 0.8, "middle": 1.25, "affluent": None}
 
-_RATES = [rate for ladder in LADDERS.values() for rate in ladder]
+# Stand for an unknown sex and age in the key of the coefficients.
+_NO_SEX, _NO_AGE = "", -1
 
 
-def coefficients_by_age(brackets: DataFrame) -> DataFrame:
-    """From brackets such as '20_24' in ``match_age`` with their ``coeff_age``, to one row per ``age``."""
-    low, high = (F.regexp_extract("match_age", r"^(\d+)_(\d+)$", group).try_cast("int") for group in (1, 2))
-    ages = brackets.where("coeff_age > 0").withColumn("age", F.expr(f"explode(sequence(0, {person.MAX_AGE}))"))
-    covered = ages.where(F.col("age").between(low, high)).withColumnRenamed("coeff_age", "age_coefficient")
-    return first_per_key(covered, "age", ["age_coefficient"])
+def coefficients_by_person(coefficients: DataFrame) -> DataFrame:
+    """Per ``sex_key`` and ``age_key``, each dimension's coefficient: that of the first row which covers them.
 
+    A row covers anyone where its ``sexe``, ``age_min`` or ``age_max`` is null.
+    """
+    people = coefficients.where("coeff > 0").withColumn("sex_key", F.explode(F.lit(["F", "H", _NO_SEX])))
+    people = people.withColumn("age_key", F.expr(f"explode(sequence({_NO_AGE}, {person.MAX_AGE}))"))
+    age = f"nullif(age_key, {_NO_AGE})"
+    covered = people.where(
+        f"""(sexe IS NULL OR sexe = sex_key)
+            AND (age_min IS NULL OR age_min <= {age}) AND (age_max IS NULL OR age_max >= {age})"""
+    )
+    firsts = [f"min_by(double(coeff), id) FILTER (WHERE dimension = '{name}') AS {name}_coeff" for name in DIMENSIONS]
+    return covered.groupBy("sex_key", "age_key").agg(*map(F.expr, firsts))
 
-def _expected_rung(weights: Sequence[str]) -> str:
-    rungs = " + ".join(f"{rung} * {weight}" for rung, weight in enumerate(weights, start=1))
-    return f"try_divide({rungs}, {' + '.join(weights)})"
 
+def _class_rows(classes: DataFrame, rates: Sequence[str]) -> dict[str, list[Row]]:
+    """By dimension, in order, the first row for each rate of the indicator table."""
+    known = classes.where(F.col("dimension").isin(*RANKED, *UNRANKED) & F.col("indicateur").isin(rates))
+    figures = "coalesce(points, 0) AS points, coalesce(double(part_nationale), 0) AS share, double(seuil) AS seuil"
+    rows = known.selectExpr(f"struct(id, dimension, indicateur, classe, {figures}) AS row")
+    firsts = rows.groupBy("row.dimension", "row.indicateur").agg(F.min("row").alias("row")).select("row.*")
+    by_dimension = defaultdict(list)
+    for row in sorted(firsts.collect()):
+        by_dimension[row.dimension].append(row)
+    return by_dimension
 
-def _class_at(score: str, classes: Sequence[str], thresholds: Sequence[float] | None) -> str:
-    if not thresholds:
-        return "string(NULL)"
-    steps = " ".join(f"WHEN {score} <= {limit!r}D THEN '{name}'" for name, limit in zip(classes, thresholds))
-    return f"CASE {steps} WHEN {score} IS NOT NULL THEN '{classes[-1]}' END"
 
+def _total(values: Iterable[Column]) -> Column:
+    return sum(values, F.lit(0.0))
 
-def _national_figures(areas: DataFrame, given: Mapping[str, Sequence[float]]) -> tuple[float | None, dict, dict]:
-    """The mean income, and for each dimension its national shares and the thresholds that reproduce them."""
-    by_people = "try_divide(sum({0} * people), sum(if({0} IS NULL, 0, people))) AS {0}"
-    means = areas.selectExpr(*map(by_people.format, ["rev", *_RATES])).first()
-    shares = {}
-    for dimension, ladder in LADDERS.items():
-        weights = given.get(dimension) or [means[rate] or 0.0 for rate in ladder]
-        shares[dimension] = [weight / sum(weights) if sum(weights) else 1 / len(ladder) for weight in weights]
 
-    def cuts(name: str, score: str, parts: Sequence[float]):
-        reached = ", ".join(f"{min(share, 1.0)!r}D" for share in accumulate(parts[:-1]))
-        return F.expr(f"percentile({score}, array({reached}), people) AS {name}")
+def _rates(rows: Sequence[Row]) -> list[Column]:
+    """The area's rates, or the national shares where one of them is unknown or all are 0."""
+    is_known = _total(F.col(row.indicateur) for row in rows) > 0
+    return [F.when(is_known, F.col(row.indicateur)).otherwise(row.share) for row in rows]
 
-    thresholds = areas.agg(
-        cuts("income", "rev", list(INCOME_CLASSES.values())),
-        *(cuts(dimension, _expected_rung(ladder), shares[dimension]) for dimension, ladder in LADDERS.items()),
-    )
-    return means.rev, shares, thresholds.first().asDict()
+
+def _first_class(conditions: Iterable[tuple[str, Column]]) -> Column:
+    return F.coalesce(*[F.when(holds, name) for name, holds in conditions], F.lit(None).cast("string"))
+
+
+def _class_at(index: Column, ends: Iterable[tuple[str, float | None]]) -> Column:
+    """The first class that ends above the index, or has no end."""
+    return _first_class((name, index.isNotNull() if end is None else index < end) for name, end in ends)
+
+
+def _ranked(dimension: str, rows: Sequence[Row]) -> dict[str, Column]:
+    def mean_points(weights: list[Column]) -> Column:
+        return ratio(_total(weight * row.points for weight, row in zip(weights, rows)), _total(weights))
+
+    national = mean_points([F.lit(row.share) for row in rows])
+    index = ratio(mean_points(_rates(rows)), national) * F.col(f"{dimension}_coeff")
+    ends = [(row.classe, row.seuil) for row in rows]
+    return {f"{dimension}_index": index, f"{dimension}_class": _class_at(index, ends)}
+
+
+def _unranked(dimension: str, rows: Sequence[Row]) -> dict[str, Column]:
+    weights = defaultdict(lambda: F.lit(0.0))
+    for rate, row in zip(_rates(rows), rows):
+        weights[row.classe] += rate * F.pow(f"{dimension}_coeff", F.lit(row.points))
+    highest = F.array_max(F.array(F.lit(0.0), *weights.values()))
+    likeliest = _first_class((name, weight == highest) for name, weight in weights.items())
+    return {f"{dimension}_probability": ratio(highest, _total(weights.values())), f"{dimension}_class": likeliest}
 
 
 def class_scores(
     people: DataFrame,
     indicators: DataFrame,
-    census: DataFrame,
-    age_coefficients: DataFrame,
-    national_shares: Mapping[str, Sequence[float]] | None = None,
-    thresholds: Mapping[str, Sequence[float]] | None = None,
+    coefficients: DataFrame,
+    classes: DataFrame,
+    income_classes: Mapping[str, float | None] = INCOME_CLASSES,
 ) -> DataFrame:
-    """Each customer's ``income`` and ``income_class``, and four columns for each dimension of ``LADDERS``.
+    """Each customer's ``income``, and one ``<dimension>_class`` for each of ``DIMENSIONS``.
 
-    These are ``likely_<dimension>`` with its ``<dimension>_probability``, and the expected rung
-    ``<dimension>_score`` with the ``<dimension>_class`` in which the thresholds put it. An age without a
-    coefficient gets 1. National shares and thresholds that are not given come from the areas, by population.
+    A ranked class comes with its ``<dimension>_index``, and an unranked one with its ``<dimension>_probability``.
+    ``coefficients`` has a ``coeff`` per ``dimension``, sex and age band; whoever it does not cover gets 1.
+    ``classes`` gives each rate (``indicateur``) of a ``dimension`` its ``classe``, ``points``, ``part_nationale``
+    and the ``seuil`` at which the class ends, from the lowest class up.
     """
-    figures = (f"if({name} >= 0, double({name}), NULL) AS {name}" for name in ["rev", *_RATES])
-    areas = area_indicators(indicators, ["rev", *_RATES]).join(inhabited_areas(census), "codgeo", "left")
-    areas = materialize(
-        areas.selectExpr("codgeo", "coalesce(bigint(ceil(population)), 0) AS people", *figures), "areas"
-    )
-    mean_income, shares, limits = _national_figures(areas.where("people > 0"), national_shares or {})
-    limits |= thresholds or {}
-
-    rows = look_up(look_up(people.select("id", "codgeo", "age"), areas, "codgeo"), age_coefficients, "age")
-    rows = rows.fillna(1.0, "age_coefficient")
-    weights = {"income": F.coalesce("rev", F.lit(mean_income)) * F.col("age_coefficient")}
-    columns = ["income", f"{_class_at('income', list(INCOME_CLASSES), limits['income'])} AS income_class"]
-    for dimension, ladder in LADDERS.items():
-        for rung, (rate, share) in enumerate(zip(ladder, shares[dimension])):
-            tilt = f"pow(age_coefficient, {rung / (len(ladder) - 1)})"
-            weights[rate] = F.expr(f"if({' + '.join(ladder)} > 0, {rate}, {share!r}D) * {tilt}")
-        highest, score = f"greatest({', '.join(ladder)})", _expected_rung(ladder)
-        likeliest = " ".join(f"WHEN {rate} THEN '{rate}'" for rate in ladder)
-        columns += [
-            f"CASE {highest} {likeliest} END AS likely_{dimension}",
-            f"{highest} / ({' + '.join(ladder)}) AS {dimension}_probability",
-            f"{score} AS {dimension}_score",
-            f"{_class_at(score, ladder, limits[dimension])} AS {dimension}_class",
-        ]
-    return rows.withColumns(weights).selectExpr("id", "codgeo", "age", "age_coefficient", *columns)
+    rows = _class_rows(classes, indicators.columns)
+    figures = ["rev", *sorted({row.indicateur for own in rows.values() for row in own} - {"rev"})]
+    areas = area_indicators(indicators, figures)
+    areas = areas.withColumns({name: F.when(F.col(name) >= 0, F.col(name).cast("double")) for name in figures})
+    mean_income = F.lit(areas.agg(F.avg("rev")).first()[0]).cast("double")
+
+    keys = {"sex_key": F.coalesce("sex", F.lit(_NO_SEX)), "age_key": F.coalesce("age", F.lit(_NO_AGE))}
+    located = look_up(people.select("id", "codgeo", "sex", "age").withColumns(keys), areas, "codgeo")
+    weighed = look_up(located, coefficients_by_person(coefficients), list(keys))
+    weighed = weighed.fillna(1.0, [f"{dimension}_coeff" for dimension in DIMENSIONS])
+
+    income = F.coalesce("rev", mean_income) * F.col("income_coeff")
+    index = ratio(income, mean_income)
+    columns = {"income": income, "income_index": index, "income_class": _class_at(index, income_classes.items())}
+    for dimension in RANKED + UNRANKED:
+        columns |= (_ranked if dimension in RANKED else _unranked)(dimension, rows[dimension])
+    return weighed.select("id", "codgeo", "sex", "age", *(value.alias(name) for name, value in columns.items()))

@@ -1,9 +1,7 @@
 """Finding entries of one postcode whose name and address are nearly the same.
 
 Similarity is the Jaccard index of the texts' three-character grams. Equal texts are merged first. Candidates
-then come from MinHash bands (Broder 1997), and every candidate is checked exactly. Where a band is crowded,
-as when many people share a long address, its texts are paired by their rarest grams instead (the prefix
-filter of Chaudhuri, Ganti and Kaushik 2006), which misses nothing.
+then come from MinHash bands (Broder 1997), and every candidate is checked exactly.
 """
 
 import math
@@ -16,8 +14,8 @@ from pyspark.sql import functions as F
 from quartier.functions.text import bare_key
 from quartier.operators.columns import with_column_once
 from quartier.toolkit.components import sized_components
-from quartier.toolkit.joins import balanced, join_summary, look_up, spread
-from quartier.toolkit.scratch import materialize
+from quartier.toolkit.joins import join_summary, look_up, spread
+from quartier.toolkit.scratch import frees_scratch, materialize
 
 # Shorter texts say too little to be compared.
 MIN_GRAMS = 10
@@ -26,8 +24,8 @@ HASHES_PER_BAND = 6
 # The chance of missing a pair that is exactly at the threshold. It falls quickly above it.
 MISS_RATE = 0.01
 
-# The texts in a band from which it counts as crowded, and the rows of a group that one task pairs up.
-CROWDED_BAND = 500
+# The texts whose bands one task sorts, and the rows of a group that one task pairs up.
+TEXTS_PER_SHARE = 20_000
 ROWS_PER_TILE = 500
 
 # What a text takes into its buckets.
@@ -72,25 +70,20 @@ def _with_signatures(texts: DataFrame, threshold: float) -> DataFrame:
     return signed.selectExpr(*texts.columns, "length(text) AS length", "signature.*")
 
 
-def _rare_gram_buckets(texts: DataFrame, threshold: float) -> DataFrame:
-    """Put each text in one bucket for each of its rarest grams; so many that similar texts must share one."""
-    grams = texts.selectExpr(*_SUMMARY, "cp", f"explode({_grams('text')}) AS gram")
-    grams = grams.selectExpr(*_SUMMARY, "xxhash64(cp, gram) AS bucket")
-    of_text = Window.partitionBy("text_id")
-    return (
-        join_summary(grams, grams.groupBy("bucket").count(), "bucket")
-        .withColumns(
-            {"rarity": F.row_number().over(of_text.orderBy("count", "bucket")), "n": F.count("*").over(of_text)}
-        )
-        .where(f"(n - rarity + 1) / n >= {threshold}D")
-        .select(*_SUMMARY, "bucket")
-    )
-
+def _shared_buckets(texts: DataFrame, texts_per_share: int) -> DataFrame:
+    """Each text in each ``bucket``, a band within a postcode, that holds several texts, with their ``count``.
 
-def _shared(buckets: DataFrame) -> DataFrame:
-    """The rows of the buckets that hold several texts, with their ``count``."""
-    sizes = buckets.groupBy("bucket").count().where("count > 1")
-    return materialize(join_summary(buckets, sizes, "bucket", "inner"), "buckets")
+    A postcode's bands are dealt into as many shares as its size needs. A text is shuffled once to each share in
+    which it has a band, and most bands, being unique, end there.
+    """
+    shares = texts.groupBy("cp").agg(F.ceil(F.count("*") / texts_per_share).alias("shares"))
+    sent = join_summary(texts, shares, "cp").selectExpr(
+        "*", "explode(array_distinct(transform(bands, band -> pmod(band, shares)))) AS share"
+    )
+    sent = sent.selectExpr(*_SUMMARY, "cp", "share", "filter(bands, band -> pmod(band, shares) = share) AS bands")
+    bands = spread(sent, "cp", "share").selectExpr(*_SUMMARY, "cp", "share", "explode(bands) AS band")
+    counted = bands.withColumn("count", F.count("*").over(Window.partitionBy("band", "cp", "share")))
+    return counted.where("count > 1").selectExpr(*_SUMMARY, "xxhash64(cp, band) AS bucket", "count")
 
 
 def _own_tile(member: str, size: str) -> Column:
@@ -102,14 +95,8 @@ def _every_tile(size: str) -> Column:
     return F.expr(f"explode(sequence(0L, {size} DIV {ROWS_PER_TILE})) AS tile")
 
 
-def _candidates(texts: DataFrame, threshold: float, crowded_band: int) -> DataFrame:
+def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
     """The pairs of texts that share a bucket and could be similar, some of them several times."""
-    bands = texts.selectExpr(*_SUMMARY, "cp", "explode(bands) AS band")
-    buckets = _shared(bands.selectExpr(*_SUMMARY, "xxhash64(cp, band) AS bucket"))
-    crowded = buckets.where(F.col("count") >= crowded_band)
-    if not crowded.isEmpty():
-        by_rare_grams = _shared(_rare_gram_buckets(texts.join(crowded, "text_id", "semi"), threshold))
-        buckets = buckets.where(F.col("count") < crowded_band).unionByName(by_rare_grams)
     left = spread(buckets.select("*", _own_tile("text_id", "count")), "bucket", "tile").alias("a")
     right = buckets.select("*", _every_tile("count")).alias("b")
     # Each bit in which the bitmaps differ is a gram that only one text has; too many rule the pair out.
@@ -119,7 +106,11 @@ def _candidates(texts: DataFrame, threshold: float, crowded_band: int) -> DataFr
 
 
 def _similar(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The candidates whose exact ``similarity`` reaches the threshold."""
+    """The candidates whose exact ``similarity`` reaches the threshold. Only the texts of candidates are shuffled."""
+    paired = candidates.selectExpr("stack(2, text_a, text_b) AS text_id").distinct()
+    texts = join_summary(texts.select("text_id", "text", "cp", "copies"), paired, "text_id", "semi")
+    texts = materialize(texts, "paired")
+    candidates = spread(candidates, "text_a", "text_b")
     pairs = look_up(candidates, texts.selectExpr("text_id AS text_a", "text AS a"), "text_a", "inner")
     pairs = look_up(pairs, texts.selectExpr("text_id AS text_b", "text AS b", "cp", "copies"), "text_b", "inner")
     grams = pairs.selectExpr("*", f"{_grams('a')} AS grams_a", f"{_grams('b')} AS grams_b")
@@ -146,33 +137,35 @@ def _pairs_of_entries(similar: DataFrame, copies: DataFrame) -> DataFrame:
     )
 
 
-def _similar_texts(customers: DataFrame, threshold: float, crowded_band: int) -> tuple[DataFrame, DataFrame]:
+def _similar_texts(customers: DataFrame, threshold: float, texts_per_share: int) -> tuple[DataFrame, DataFrame]:
     """The similar pairs of texts, with each repeated text paired to itself, and the entries of those texts."""
     if not 0.7 <= threshold <= 1:
         raise ValueError("the threshold must be from 0.7 to 1")
     text = F.concat(bare_key("prenom"), bare_key("nom"), bare_key("adresse"))
-    rows = with_column_once(balanced(customers).where("cp IS NOT NULL"), "text", text)
+    rows = with_column_once(customers.where("cp IS NOT NULL"), "text", text)
     rows = materialize(rows.where(F.length("text") >= MIN_GRAMS + 2).select("id", "cp", "text"), "entries")
     texts = rows.groupBy("cp", "text").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
     texts = materialize(_with_signatures(texts, threshold), "texts")
 
     repeated = texts.where("copies > 1").select("cp", "text", "text_id", "copies")
-    candidates = _candidates(texts, threshold, crowded_band).union(repeated.select("text_id", "text_id"))
-    similar = _similar(spread(candidates, "text_a", "text_b").distinct(), texts, threshold)
+    buckets = materialize(_shared_buckets(texts, texts_per_share), "buckets")
+    candidates = _candidates(buckets, threshold).union(repeated.select("text_id", "text_id"))
+    similar = _similar(materialize(candidates.distinct(), "candidates"), texts, threshold)
     return similar, look_up(rows, repeated, ["cp", "text"], "inner")
 
 
-def near_duplicates(customers: DataFrame, threshold: float = 0.8, crowded_band: int = CROWDED_BAND) -> DataFrame:
+def near_duplicates(customers: DataFrame, threshold: float = 0.8, texts_per_share: int = TEXTS_PER_SHARE) -> DataFrame:
     """Pairs ``id_a`` < ``id_b`` of one ``cp`` whose first name, surname and address reach the similarity.
 
     Pairs of similarity 1 are all found, so n copies of an entry give n(n-1)/2 rows. Where an entry may have
     very many copies, use ``near_duplicate_groups``.
     """
-    return _pairs_of_entries(*_similar_texts(customers, threshold, crowded_band))
+    return _pairs_of_entries(*_similar_texts(customers, threshold, texts_per_share))
 
 
+@frees_scratch
 def near_duplicate_groups(customers: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Each ``id`` that has a near duplicate, with the lowest id and the size of its chain of them."""
-    similar, copies = _similar_texts(customers, threshold, CROWDED_BAND)
+    similar, copies = _similar_texts(customers, threshold, TEXTS_PER_SHARE)
     links = similar.select("text_a", "text_b").union(copies.select("id", "text_id")).toDF("a", "b")
     return sized_components(links).toDF("id", "group_id", "group_size")

@@ -12,18 +12,12 @@ from quartier.models.regression import is_held_out
 from quartier.models.sex import SexModel
 from quartier.operators.areas import with_customer_counts
 from quartier.plans.inputs import DATA_YEAR, Inputs
-from quartier.sources.archive import archived_table
-from quartier.toolkit.joins import balanced
-
-# The files of the drop folder that hold the coefficient of each age bracket and the national occupation shares.
-AGE_COEFFICIENTS_FILE = "coeff_tranches.csv"
-NATIONAL_SHARES_FILE = "National_Taux.csv"
 
 
 def sex_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's probability of being a woman, learned from first names with a declared sex."""
     customers = Inputs.in_folder(spark, data_dir).customers.withColumn("held_out", is_held_out())
-    predicted = SexModel(customers.where("NOT held_out")).predict(balanced(customers))
+    predicted = SexModel(customers.where("NOT held_out")).predict(customers)
     return predicted.select("id", "held_out", "p_female", "predicted_sex")
 
 
@@ -48,14 +42,7 @@ def census_raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def individual_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's likely income, occupation, education, tenure and household type, from area and age."""
     inputs = Inputs.in_folder(spark, data_dir)
-    archive = (inputs.csv_files, inputs.csv_records)
-    brackets = archived_table(*archive, AGE_COEFFICIENTS_FILE, "match_age string, coeff_age double")
-    national = archived_table(*archive, NATIONAL_SHARES_FILE, "tmm double, tm double, tp double, tpp double")
-    occupations = national.dropna().where("least(tmm, tm, tp, tpp) > 0").orderBy("id").drop("id").first()
-    coefficients = social_class.coefficients_by_age(brackets)
-    return social_class.class_scores(
-        inputs.people(), inputs.indicators, inputs.census, coefficients, {"occupation": occupations}
-    )
+    return social_class.class_scores(inputs.people(), *inputs.open("indicators", "coefficients", "classes"))
 
 
 def income_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,7 +101,7 @@ def test_near_duplicates_at_one_crowded_address_with_many_copies(table):
     names += [name[:-1] for name in names[:100]] + [names[0]] * 600
     rows = [(n, name, "", address, 1000, None, None, None, None) for n, name in enumerate(names)]
     true = similar_pairs((n, 1000, name + address) for n, name in enumerate(names))
-    assert_finds_nearly_all(near_duplicates(table(PERSON_SCHEMA, *rows), crowded_band=100).collect(), true)
+    assert_finds_nearly_all(near_duplicates(table(PERSON_SCHEMA, *rows), texts_per_share=100).collect(), true)
 
 
 def test_duplicate_groups_are_the_chains_of_the_pairs(spark, odd_dir):
@@ -171,6 +171,16 @@ def test_linkage_finds_the_person_and_not_their_relative(table):
     assert weights["email"].agree_weight > weights["first_name"].agree_weight > 0 > weights["surname"].differ_weight
 
 
+def test_a_placeholder_links_nobody_and_leaves_other_mail_addresses_their_weight(table):
+    people = list(enumerate(families(random.Random(3), 1200)))
+    for _, person in people[::3]:
+        person[3] = "none@a.example"
+    linkage = Linkage(*(table(PERSON_SCHEMA, *as_rows(rows)) for rows in (people[800:], people[:1000])))
+    matches = linkage.best_matches().where("is_match").select("id", "customer_id").collect()
+    assert sorted(matches) == [(n, n) for n in range(800, 1000)]
+    assert linkage.field_weights().where("field = 'email'").first().agree_weight > 8
+
+
 def test_linkage_agrees_with_exact_mail_matches(spark, medium_dir):
     both = identity.record_linkage_model(spark, medium_dir).join(identity.contact_file_overlap(spark, medium_dir), "id")
     rates = dict(both.groupBy("matched_on").agg(F.avg(F.col("is_match").cast("int"))).collect())

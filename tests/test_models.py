@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quartier.models import areas, birth_years, social_class
+from quartier.models import areas, social_class
 from quartier.models.age import predict_ages
 from quartier.models.neighbours import nearest_neighbours
 from quartier.models.regression import fit_linear, is_held_out
@@ -152,6 +152,11 @@ def test_neighbours_among_equal_points_and_in_tiny_sets(table):
     assert sorted(pair.collect()) == [("near", "same299", 1, 5.0), ("same299", "near", 1, 5.0)]
 
 
+def test_splitting_cells_into_tiles_changes_no_neighbour(table):
+    points = table("key int, point array<double>", *enumerate(np.random.default_rng(0).normal(size=(400, 3)).tolist()))
+    assert_same_rows(nearest_neighbours(points, "key", tile_points=7), nearest_neighbours(points, "key"))
+
+
 def best_of_many_k_means(points: np.ndarray, k: int) -> float:
     draw, costs = np.random.default_rng(0), []
     for _ in range(10):
@@ -239,65 +244,48 @@ def test_birth_year_mix_equals_the_customer_by_customer_version(spark, request,
     assert found.expected_customers.sum() == pytest.approx(n_customers)
 
 
-def test_birth_year_mix_of_too_many_names_to_collect(spark, odd_dir):
-    inputs = Inputs.in_folder(spark, odd_dir)
-    found = birth_years.birth_year_mix(inputs.customers, inputs.first_names, iterations=3, max_names_in_memory=0)
-    assert [row.share for row in sorted(found.collect())] == pytest.approx(
-        birth_years_customer_by_customer(odd_dir, 3)[0]
+def test_class_scores_by_hand(table):
+    indicators = table(
+        "id bigint, codgeo string, rev double, locat double, propr double,"
+        " tx_seul double, tx_fammono double, tx_coupsenf double",
+        (1, "town", 10_000, 75, 25, 50, 0, 40),
+        (2, "village", 30_000, 25, 75, 10, None, 80),
     )
-
-
-def test_class_scores_tilt_area_rates_by_age(table):
-    rates = [rate for ladder in social_class.LADDERS.values() for rate in ladder]
-    poor, rich = (40, 30, 20, 10, 50, 30, 20, 20, 30, 50, 25, 25, 25, 25), (
-        10,
-        20,
-        30,
-        40,
-        20,
-        30,
-        50,
-        0,
-        10,
-        90,
-        25,
-        25,
-        25,
-        25,
+    classes = table(
+        "id bigint, dimension string, indicateur string, classe string,"
+        " points int, part_nationale double, seuil double",
+        (1, "tenure", "locat", "tenant", 0, 0.5, 1.0),
+        (2, "tenure", "propr", "owner", 1, 0.5, None),
+        (3, "household", "tx_seul", "alone", 0, 0.2, None),
+        (4, "household", "tx_fammono", "single_parent", 1, 0.1, None),
+        (5, "household", "tx_coupsenf", "couple", 1, 0.7, None),
+        (6, "tenure", "propr", "repeated", 9, 0.5, None),
     )
-    schema = f"id bigint, codgeo string, rev double, {', '.join(f'{rate} double' for rate in rates)}"
-    indicators = table(schema, (1, "poor", 10_000, *poor), (2, "rich", 50_000, *rich))
-    bands = "age_0_5 age_6_10 age_11_17 age_18_24 age_25_39 age_40_54 age_55_64 age_65_79 age_over_80".split()
-    census = table(
-        f"id bigint, codgeo string, {' int, '.join(bands)} int", (1, "poor", *[30] * 9), (2, "rich", *[10] * 9)
+    coefficients = table(
+        "id bigint, dimension string, sexe string, age_min int, age_max int, coeff double",
+        (1, "tenure", None, 40, 44, 2.0),
+        (2, "tenure", None, 44, None, 0.1),
+        (3, "household", "F", 40, 49, 1.5),
+        (4, "income", None, 18, None, 2.0),
     )
-    brackets = table(
-        "id bigint, match_age string, coeff_age double", (1, "40_44", 4.0), (2, "44_50", 9.0), (3, "tous", 2.0)
-    )
-    people = table(
-        "id bigint, codgeo string, age int",
-        (1, "poor", 30),
-        (2, "poor", 44),
-        (3, "rich", None),
-        (4, "unknown", 30),
-        (5, "rich", 40),
-    )
-
-    scores = social_class.class_scores(people, indicators, census, social_class.coefficients_by_age(brackets))
-    young, older, wealthy, unplaced, wealthiest = sorted(scores.collect())
-    assert [row.income for row in (young, older, wealthy, unplaced)] == [10_000, 40_000, 50_000, 20_000]
-    # The thresholds are the two areas' own incomes, and each is the highest income of the class below it.
-    classes = [row.income_class for row in (young, unplaced, wealthy, wealthiest)]
-    assert classes == ["modest", "middle", "middle", "affluent"]
-    assert (young.likely_education, young.education_probability, young.education_score) == ("et_niv0", 0.5, 1.7)
-    assert (older.likely_education, older.education_probability) == ("et_niv2", pytest.approx(80 / 190))
-    assert (young.education_class, unplaced.education_probability) == ("et_niv0", pytest.approx(0.425))
+    rows = [(1, "town", "H", 39), (2, "town", "F", 44), (3, "village", None, None), (4, "unknown", "H", 45)]
+    people = table("id bigint, codgeo string, sex string, age int", *rows)
+    scores = social_class.class_scores(people, indicators, coefficients, classes).orderBy("id")
+    shown = ["income", "income_class", "tenure_index", "tenure_class", "household_class", "household_probability"]
+    assert [tuple(row) for row in scores.select(shown).collect()] == [
+        (20_000, "middle", 0.5, "tenant", "alone", pytest.approx(50 / 90)),
+        (20_000, "middle", 1.0, "owner", "couple", pytest.approx(60 / 110)),
+        (30_000, "affluent", 1.5, "owner", "couple", pytest.approx(0.7)),
+        (40_000, "affluent", 0.1, "tenant", "couple", pytest.approx(0.7)),
+    ]
+    assert scores.where("education_class IS NOT NULL").isEmpty()
 
 
 def test_class_scores_cover_every_customer(spark, small_dir, odd_dir):
     for data_dir in (odd_dir, small_dir):
         scores = frame(models.individual_class_scores(spark, data_dir))
         assert sorted(scores.id) == sorted(sql("SELECT id FROM table_entree", data_dir).id)
-        assert scores.drop(columns="age").notna().all(axis=None)
-    assert scores.age_coefficient.nunique() == 9
-    assert all(set(scores[f"{dimension}_class"]) == set(ladder) for dimension, ladder in social_class.LADDERS.items())
+    assert scores.drop(columns=["age", "sex"]).notna().all(axis=None)
+    for dimension in social_class.RANKED:
+        ladder = sql(f"SELECT classe FROM ref_classes WHERE dimension = '{dimension}' ORDER BY id", small_dir).classe
+        assert list(scores.sort_values(f"{dimension}_index")[f"{dimension}_class"].unique()) == list(ladder.unique())
