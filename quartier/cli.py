@@ -8,28 +8,33 @@ import inspect
 import logging
 import os
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 import quartier
-from quartier.plans.enrichment import enrich_folder, enrichment_of, publish_results
+from quartier import plans, streaming
+from quartier.operators.demographics import AgeSexOptions
+from quartier.operators.geocode import STANDARD_ROLES
+from quartier.operators.layout import Layout
+from quartier.plans.enrichment import Enrichment, RunSettings, enrich_database, enrich_folder, publish_results
 from quartier.sources.database import Database
 from quartier.sources.ingest import FAILED, ingest_folder
 from quartier.sources.store import Store
 from quartier.sources.tables import TABLE_NAMES, Tables
 from quartier.toolkit.session import session_builder
 
-_JOB_PACKAGES = ("quartier.plans.", "quartier.streaming.")
 _LOGIN_VARIABLES = {"user": "QUARTIER_DB_USER", "password": "QUARTIER_DB_PASSWORD"}
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The ready-made jobs by name: the public functions that take a session and a data folder to a DataFrame."""
     jobs = {}
-    for module in pkgutil.walk_packages(quartier.__path__, "quartier."):
-        if module.name.startswith(_JOB_PACKAGES):
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
                 signature = inspect.signature(function)
                 takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
@@ -42,36 +47,63 @@ def _session() -> SparkSession:
     return session_builder().getOrCreate()
 
 
-def _table_binding(text: str) -> tuple[str, str]:
-    part, _, name = text.partition("=")
-    if part not in TABLE_NAMES or not name:
-        raise argparse.ArgumentTypeError(f"expected PART=TABLE, where PART is one of {', '.join(TABLE_NAMES)}")
-    return part, name
+def _binding(choices: Collection[str], text: str) -> tuple[str, str]:
+    key, _, name = text.partition("=")
+    if key not in choices:
+        raise argparse.ArgumentTypeError(f"expected one of {', '.join(choices)} before '='")
+    return key, name
+
+
+def _database(url: str) -> Database:
+    return Database(url, {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ})
+
+
+def _settings(args: argparse.Namespace) -> RunSettings:
+    estimates = AgeSexOptions(
+        declared_sex=args.declared_sex,
+        declared_age=args.declared_age,
+        guess_sex=not args.no_sex_guess,
+        customer_key=args.customer_key,
+        shrink=bool(args.shrink),
+        shrink_by=args.shrink if isinstance(args.shrink, str) else None,
+        current_year=args.year,
+    )
+    roles = replace(STANDARD_ROLES, **{role: column or None for role, column in args.role})
+    return RunSettings(estimates, Layout(roles, args.full_names))
+
+
+def _show_sheets(rows: DataFrame) -> None:
+    rows.groupBy("sheet").count().orderBy("sheet").show(truncate=False)
 
 
 def _run(args: argparse.Namespace) -> int:
     spark, names = _session(), dict(args.table)
     lookups = Tables.in_folder(spark, args.lookups, **names) if args.lookups else None
-    rows = enrich_folder(spark, args.folder, args.output, args.year, lookups, **names)
-    rows.groupBy("sheet").count().orderBy("sheet").show(truncate=False)
+    _show_sheets(enrich_folder(spark, args.folder, args.output, _settings(args), lookups, **names))
     return 0
 
 
 def _ingest(args: argparse.Namespace) -> int:
-    statuses = ingest_folder(args.folder, Store(_session(), args.output), args.replace)
+    database = _database(args.database) if args.database else None
+    statuses = ingest_folder(args.folder, Store(_session(), args.output), args.replace, database)
     for status in statuses:
         print(f"{status.file_name}: {status.error or f'{status.n_rows} rows'}")
     return int(any(status.status == FAILED for status in statuses))
 
 
 def _enrich(args: argparse.Namespace) -> int:
-    enrichment_of(_session(), args.data_dir, args.output, args.year).run(args.resume).show(truncate=False)
+    spark, names = _session(), dict(args.table)
+    if args.source.startswith("jdbc:"):
+        _show_sheets(enrich_database(spark, _database(args.source), args.output, _settings(args), args.resume, **names))
+    else:
+        tables = Tables.in_folder(spark, args.source, **names)
+        enrichment = Enrichment(tables.customers, tables, Store(spark, args.output), _settings(args))
+        enrichment.run(args.resume).show(truncate=False)
     return 0
 
 
 def _publish(args: argparse.Namespace) -> int:
-    login = {name: os.environ[variable] for name, variable in _LOGIN_VARIABLES.items() if variable in os.environ}
-    publish_results(Store(_session(), args.output), Database(args.url, login))
+    publish_results(Store(_session(), args.output), _database(args.url))
     return 0
 
 
@@ -93,6 +125,25 @@ def _list_jobs(_args: argparse.Namespace) -> int:
     return 0
 
 
+def _add_run_options(parser: argparse.ArgumentParser) -> None:
+    def bindings(flag: str, choices: Collection[str], metavar: str, summary: str) -> None:
+        parse = partial(_binding, choices)
+        parser.add_argument(flag, type=parse, action="append", default=[], metavar=metavar, help=summary)
+
+    def switch_or_column(flag: str, summary: str) -> None:
+        parser.add_argument(flag, nargs="?", const=True, default=False, metavar="COLUMN", help=summary)
+
+    parser.add_argument("--year", type=int, default=date.today().year, help="the year to which ages refer")
+    bindings("--table", TABLE_NAMES, "PART=TABLE", "e.g. customers=clients")
+    bindings("--role", asdict(STANDARD_ROLES), "ROLE=COLUMN", "e.g. 'cp=CP Client', or lieu_dit= if there is none")
+    switch_or_column("--full-names", "the role nom holds title and names: in all rows, or where COLUMN is 1")
+    switch_or_column("--shrink", "move each age halfway to the mean of all, or of its group by COLUMN")
+    parser.add_argument("--declared-sex", metavar="COLUMN", help="keep the sexes that this column declares")
+    parser.add_argument("--declared-age", metavar="COLUMN", help="take the ages from this column")
+    parser.add_argument("--no-sex-guess", action="store_true", help="estimate nobody's sex")
+    parser.add_argument("--customer-key", default="id", metavar="COLUMN", help="the column matched to id_client")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quartier", description=quartier.__doc__)
     commands = parser.add_subparsers(required=True)
@@ -104,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "load a folder of CSV files, enrich its customers and publish the reports")
     ingest = command("ingest", _ingest, "load a folder of CSV files into typed tables")
-    enrich = command("enrich", _enrich, "enrich the customers of a Parquet data folder and publish the reports")
+    enrich = command("enrich", _enrich, "enrich the customers of a data folder or database and publish the reports")
     publish = command("publish", _publish, "copy a store's three enriched tables to a relational database")
     job = command("job", _job, "run one ready-made job on a Parquet data folder")
     command("jobs", _list_jobs, "list the ready-made jobs")
@@ -112,16 +163,14 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=available_jobs(), metavar="name", help="see the command 'jobs'")
     for added in (run, ingest):
         added.add_argument("folder", help="the folder of CSV files")
-    for added in (enrich, job):
-        added.add_argument("data_dir", help="the folder of Parquet tables")
+    enrich.add_argument("source", help="the folder of Parquet tables, or the JDBC URL of a database")
+    job.add_argument("data_dir", help="the folder of Parquet tables")
     for added in (run, ingest, enrich, publish):
         added.add_argument("output", help="the location of the store")
     for added in (run, enrich):
-        added.add_argument("--year", type=int, default=date.today().year, help="the year to which ages refer")
+        _add_run_options(added)
     run.add_argument("--lookups", help="a folder of Parquet lookup tables, if they are not among the CSV files")
-    run.add_argument(
-        "--table", type=_table_binding, action="append", default=[], metavar="PART=TABLE", help="e.g. customers=clients"
-    )
+    ingest.add_argument("--database", metavar="URL", help="load into this database; the store keeps the manifest")
     ingest.add_argument("--replace", action="store_true", help="replace the tables instead of appending to them")
     enrich.add_argument("--resume", action="store_true", help="keep the stages that the last run finished")
     publish.add_argument("url", help=f"the JDBC URL; the login is in {' and '.join(_LOGIN_VARIABLES.values())}")

@@ -15,10 +15,14 @@ def value_counts(df: DataFrame, key: str, name: str = "counts") -> DataFrame:
     return df.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias(name))
 
 
+def as_shares(df: DataFrame, column: str) -> DataFrame:
+    """Turn a column into fractions of its sum."""
+    return df.withColumn(column, ratio(column, df.agg(F.sum(column)).scalar()))
+
+
 def value_shares(df: DataFrame, key: str, name: str = "share") -> DataFrame:
     """Each value's fraction of the rows; the fractions sum to 1."""
-    counts = value_counts(df, key, name)
-    return counts.withColumn(name, ratio(name, counts.agg(F.sum(name)).scalar()))
+    return as_shares(value_counts(df, key, name), name)
 
 
 def crosstab(df: DataFrame, key: str, across: str, columns: Mapping[str, str]) -> DataFrame:
@@ -43,6 +47,7 @@ def column_totals(df: DataFrame, columns: Iterable[str], label: str = "label", n
     return _one_row_each(df, sums, label, name)
 
 
-def band_counts(df: DataFrame, key: str, bands: Iterable[str], name: str = "counts") -> DataFrame:
-    """The number of rows in each of the given bands, empty ones included."""
-    return _one_row_each(df, {band: F.count_if(F.col(key) == band) for band in bands}, key, name)
+def band_counts(df: DataFrame, key: str, bands: Iterable[str], weight: Column | int = 1) -> DataFrame:
+    """The ``counts`` of rows in each of the given bands, empty ones included. A row counts ``weight`` times."""
+    counts = {band: F.coalesce(F.sum(F.when(F.col(key) == band, weight)), F.lit(0)) for band in bands}
+    return _one_row_each(df, counts, key, "counts")

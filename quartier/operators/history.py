@@ -9,7 +9,7 @@ from quartier.functions import geo
 from quartier.functions.base import or_unknown, utc_month
 from quartier.operators.areas import area_indicators
 from quartier.operators.geocode import BestMatch
-from quartier.toolkit.joins import balanced, look_up
+from quartier.toolkit.joins import look_up
 from quartier.toolkit.ordering import SLICE, in_slices
 
 # The mvt_type of a movement that closes a client. Any other, null included, states the client's details.
@@ -20,6 +20,13 @@ def is_closure() -> Column:
     return F.col("mvt_type").eqNullSafe(CLOSURE)
 
 
+def closed_clients(movements: DataFrame) -> DataFrame:
+    """Each ``id_client`` whose latest movement by event time is a closure."""
+    is_closed = F.max_by(is_closure(), F.struct("event_ts", "mvt_id")).alias("is_closed")
+    clients = movements.where("id_client IS NOT NULL").groupBy("id_client").agg(is_closed)
+    return clients.where("is_closed").select("id_client")
+
+
 def _join_up(pieces: DataFrame) -> DataFrame:
     """Within each slice of a client, join pieces of the same area that follow each other into one.
 
@@ -50,7 +57,7 @@ def address_spells(movements: DataFrame, best_match: BestMatch) -> DataFrame:
     slice can reach beyond it, and only those are then brought together.
     """
     is_open = ~is_closure()
-    stays = best_match(balanced(movements, "mvt_id").where("id_client IS NOT NULL")).select(
+    stays = best_match(movements.where("id_client IS NOT NULL")).select(
         "id_client",
         F.col("event_ts").alias("valid_from"),
         F.col("mvt_id").alias("first_mvt_id"),

@@ -5,7 +5,7 @@ A sheet is the small table behind a chart, together with the row-level columns t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import starmap
@@ -23,61 +23,98 @@ REPORT_YEAR = 2023
 # The column that counts each sex in a cross-tabulation.
 SEX_COLUMNS = {"Femme": "femme", "Homme": "homme"}
 
+_COUNTS = {"counts": "count(*)"}
+_OF_ALL_ROWS = "of_all_rows"
+
 
 @dataclass(frozen=True)
 class Sheet:
     """One summary.
 
-    aggregate: makes the summary, with its label in the first column and its figures in the others.
+    key: the column whose non-null values it has a row for; None if it sums up all rows.
+    figures: the SQL aggregates that it needs, by names that mean the same throughout a report.
+    present: makes the summary of the key and the figures, with its label in the first column.
     detail: the row-level columns that go with it.
     rank: an SQL expression on the summary that orders it. Labels break ties, and order it alone by default.
     """
 
-    aggregate: Callable[[DataFrame], DataFrame]
+    key: str | None
+    figures: Mapping[str, str]
+    present: Callable[[DataFrame], DataFrame]
     detail: tuple[str, ...]
     rank: str = "0"
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        """The summary in its order."""
-        summary = self.aggregate(rows)
+    def of_figures(self, figures: DataFrame) -> DataFrame:
+        """The summary in its order, from the ``report_figures`` of any sheets among which it is."""
+        own = figures.where(F.isnotnull(self.key) if self.key else F.col(_OF_ALL_ROWS))
+        summary = self.present(own.select(*filter(None, [self.key]), *self.figures))
         return summary.orderBy(F.expr(f"double({self.rank})"), summary.columns[0])
 
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        """The summary of some rows, in its order."""
+        return self.of_figures(report_figures(rows, [self]))
+
 
-def _counts(key: str, label: str | None = None, also: Sequence[str] = ()) -> Sheet:
-    return Sheet(lambda rows: aggregates.value_counts(rows, key).toDF(label or key, "counts"), (key, *also), "-counts")
+def report_figures(rows: DataFrame, sheets: Collection[Sheet]) -> DataFrame:
+    """The figures of several sheets from one scan and one shuffle: a row per value of each key, the others null."""
+    keys = list(dict.fromkeys(sheet.key for sheet in sheets))
+    named = [key for key in keys if key]
+    figures = {name: F.expr(f"{figure} AS {name}") for sheet in sheets for name, figure in sheet.figures.items()}
+    if not named:
+        return rows.agg(*figures.values(), F.lit(True).alias(_OF_ALL_ROWS))
+    groups = rows.groupingSets([[key] if key else [] for key in keys], *named)
+    return groups.agg(*figures.values(), (F.grouping_id() == 2 ** len(named) - 1).alias(_OF_ALL_ROWS))
+
+
+def _counts(key: str, label: str | None = None, also: Sequence[str] = (), rank: str = "-counts") -> Sheet:
+    return Sheet(key, _COUNTS, lambda counts: counts.toDF(label or key, "counts"), (key, *also), rank)
 
 
 def _shares(key: str, label: str | None = None) -> Sheet:
-    return Sheet(
-        lambda rows: aggregates.value_shares(rows, key).toDF(label or key, "pourcentage"), (key,), "-pourcentage"
-    )
+    def present(counts: DataFrame) -> DataFrame:
+        return aggregates.as_shares(counts, "counts").toDF(label or key, "pourcentage")
+
+    return Sheet(key, _COUNTS, present, (key,), "-pourcentage")
+
+
+def _crosstab(key: str, across: str, columns: Mapping[str, str]) -> Sheet:
+    cells = {name: f"count_if({across} = '{value}')" for value, name in columns.items()}
+    return Sheet(key, cells, lambda counts: counts, (key, across))
+
+
+def _bands(key: str, bands: Collection[str]) -> Sheet:
+    def present(counts: DataFrame) -> DataFrame:
+        return aggregates.band_counts(counts, key, bands, weight=F.col("counts"))
+
+    return Sheet(key, _COUNTS, present, (key,), "-counts")
 
 
 def _means(key: str, value: str, name: str) -> Sheet:
-    return Sheet(lambda rows: aggregates.group_mean(rows, key, value, name), (key, value))
+    return Sheet(key, {f"mean_{value}": f"avg(double({value}))"}, lambda means: means.toDF(key, name), (key, value))
 
 
 def _totals(label: str, *columns: str) -> Sheet:
+    def present(sums: DataFrame) -> DataFrame:
+        return aggregates.column_totals(sums.toDF(*columns), columns, label, "counts")
+
     as_listed = f"find_in_set({label}, '{','.join(columns)}')"
-    return Sheet(lambda rows: aggregates.column_totals(rows, columns, label, "counts"), columns, as_listed)
+    return Sheet(None, {f"sum_{column}": f"sum({column})" for column in columns}, present, columns, as_listed)
 
 
 GEOCODE_SHEETS = {
     "count_by_title": _counts("civilite", also=("nom", "prenom")),
     "count_by_town": _counts("ville", also=("nom", "prenom")),
     "share_by_sex": _shares("sexe"),
-    "sex_by_town": Sheet(lambda rows: aggregates.crosstab(rows, "ville", "sexe", SEX_COLUMNS), ("ville", "sexe")),
+    "sex_by_town": _crosstab("ville", "sexe", SEX_COLUMNS),
     "count_by_commune": _counts("c_insee", "code_insee"),
     "share_by_commune": _shares("c_insee", "code_insee"),
     "share_by_town": _shares("ville"),
 }
 
 AGE_SHEETS = {
-    "age_distribution": Sheet(lambda rows: aggregates.value_counts(rows, "age"), ("age",), "age"),
+    "age_distribution": _counts("age", rank="age"),
     "mean_age_by_town": _means("ville", "age", "moyenne_age"),
-    "age_band_distribution": Sheet(
-        lambda rows: aggregates.band_counts(rows, "tranche_age", person.AGE_BANDS), ("tranche_age",), "-counts"
-    ),
+    "age_band_distribution": _bands("tranche_age", person.AGE_BANDS),
     "mean_age_by_sex": _means("sexe", "age", "age_moyen"),
 }
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from itertools import chain
 
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from quartier.functions.base import as_column
 from quartier.functions.csv_text import whole_number
 from quartier.operators import areas, demographics, reports
-from quartier.operators.columns import require_columns
+from quartier.operators.columns import normalize_columns, require_columns
 from quartier.operators.demographics import GEOCODE_LINK_COLUMNS, AgeSexOptions
-from quartier.operators.geocode import STANDARD_ROLES, geocode
+from quartier.operators.geocode import geocode, with_all_matches
+from quartier.operators.layout import Layout
 from quartier.plans.inputs import DATA_YEAR, Inputs
 from quartier.sources.database import Database
 from quartier.sources.ingest import LOADED, ingest_folder
@@ -25,8 +26,8 @@ from quartier.sources.schemas import CUSTOMER_SCHEMA
 from quartier.sources.store import Store
 from quartier.sources.tables import TABLE_NAMES, Tables
 from quartier.toolkit.concurrency import run_concurrently
-from quartier.toolkit.joins import balanced
 from quartier.toolkit.literal import literal_table
+from quartier.toolkit.scratch import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -34,6 +35,9 @@ GEOCODED_TABLE = "enriched_clients"
 AGE_SEX_TABLE = "age_sexe_results"
 AREA_PROFILE_TABLE = "enriched_clients_with_references"
 
+# Text columns of all three, whose lengths vary enough to share their rows out between database connections.
+SPREAD_COLUMNS = ("civilite", "prenom", "ville")
+
 # Each stage is a method of ``Enrichment``. After geocoding come three branches that do not depend on each other.
 BRANCHES = (("geocode_report",), ("estimate_age_sex", "age_report"), ("attach_area_profile", "area_report"))
 STAGES = ("geocode_customers", *chain(*BRANCHES))
@@ -42,6 +46,18 @@ STAGES = ("geocode_customers", *chain(*BRANCHES))
 DELIVERED_CUSTOMERS = "entree_lot1"
 
 
+@dataclass(frozen=True)
+class RunSettings:
+    """How a run estimates, how its customer file is laid out, and the year in which its report counts ages.
+
+    The columns that ``estimates`` names may be the file's own or roles.
+    """
+
+    estimates: AgeSexOptions = field(default_factory=AgeSexOptions)
+    layout: Layout = Layout()
+    report_year: int = reports.REPORT_YEAR
+
+
 class Enrichment:
     """The stages of a run. Each reads earlier results from the store, stores its own and returns it.
 
@@ -49,21 +65,14 @@ class Enrichment:
     under its stage's name, and as two tables per sheet: ``<sheet>`` and ``<sheet>_detail``.
     """
 
-    def __init__(
-        self,
-        customers: DataFrame,
-        lookups: Tables,
-        store: Store,
-        options: AgeSexOptions | None = None,
-        report_year: int = reports.REPORT_YEAR,
-    ):
+    def __init__(self, customers: DataFrame, lookups: Tables, store: Store, settings: RunSettings | None = None):
         self.lookups = lookups
         self.store = store
-        self.options = options or AgeSexOptions()
-        self.report_year = report_year
-        needed = [*STANDARD_ROLES.bound().values(), *self.options.needed_columns()]
-        require_columns(customers, dict.fromkeys(needed), "the customer file")
-        self.customers = balanced(customers, self.options.customer_key)
+        self.settings = settings or RunSettings()
+        options = self.settings.estimates
+        named = [*options.needed_columns(), *filter(None, [options.shrink_by])]
+        standard = self.settings.layout.standardize(customers, keep=named)
+        self.customers = require_columns(standard, options.needed_columns(), "the customer file")
 
     def _save(self, table: str, rows: DataFrame, export: bool) -> DataFrame:
         stored = self.store.replace(table, rows)
@@ -71,42 +80,50 @@ class Enrichment:
             self.store.export_csv(table)
         return stored
 
+    def _to_report_on(self, table: str) -> DataFrame:
+        return self.store.read(table)
+
+    @scratch_scope()
     def _publish(self, report: str, sheets: Mapping[str, reports.Sheet], rows: DataFrame) -> DataFrame:
         spark, replace = self.store.spark, self.store.replace
 
-        def store_sheet(name: str) -> DataFrame:
-            return replace(name, sheets[name].summarize(rows))
-
         def store_summaries() -> DataFrame:
+            figures = materialize(reports.report_figures(rows, sheets.values()), "figures")
+
+            def store_sheet(name: str) -> DataFrame:
+                return replace(name, sheets[name].of_figures(figures))
+
             stored = run_concurrently(spark, [partial(store_sheet, name) for name in sheets])
             return replace(report, reports.long_form(dict(zip(sheets, stored))))
 
-        def store_details() -> None:
-            for name, sheet in sheets.items():
-                replace(f"{name}_detail", rows.selectExpr(*sheet.detail))
+        def store_detail(name: str) -> None:
+            replace(f"{name}_detail", rows.selectExpr(*sheets[name].detail))
 
-        return run_concurrently(spark, [store_summaries, store_details])[0]
+        return run_concurrently(spark, [store_summaries, *(partial(store_detail, name) for name in sheets)])[0]
 
     def geocode_customers(self, export: bool = True) -> DataFrame:
-        """Match the customers' addresses, into ``GEOCODED_TABLE``."""
-        rows = geocode(self.customers, *self.lookups.open("postcodes", "neighbourhoods"))
-        return self._save(GEOCODED_TABLE, rows, export)
+        """Match the customers' addresses, into ``GEOCODED_TABLE``. With full names it keeps all their columns."""
+        lookups = self.lookups.open("postcodes", "neighbourhoods")
+        if self.settings.layout.full_names:
+            return self._save(GEOCODED_TABLE, with_all_matches(normalize_columns(self.customers), *lookups), export)
+        return self._save(GEOCODED_TABLE, geocode(self.customers, *lookups), export)
 
     def geocode_report(self) -> DataFrame:
         """Summarise ``GEOCODED_TABLE`` in seven sheets."""
-        rows = reports.with_title_sex(self.store.read(GEOCODED_TABLE))
+        rows = reports.with_title_sex(self._to_report_on(GEOCODED_TABLE))
         return self._publish("geocode_report", reports.GEOCODE_SHEETS, rows)
 
+    @scratch_scope()
     def estimate_age_sex(self, export: bool = True) -> DataFrame:
         """Estimate from the customers and ``GEOCODED_TABLE``, into ``AGE_SEX_TABLE``."""
         geocoded = self.store.read(GEOCODED_TABLE, GEOCODE_LINK_COLUMNS)
         census, first_names = self.lookups.open("census", "first_names")
-        rows = demographics.estimate_age_sex(self.customers, geocoded, census, first_names, self.options)
+        rows = demographics.estimate_age_sex(self.customers, geocoded, census, first_names, self.settings.estimates)
         return self._save(AGE_SEX_TABLE, rows, export)
 
     def age_report(self) -> DataFrame:
         """Summarise ``AGE_SEX_TABLE`` in four sheets."""
-        rows = reports.with_report_age(self.store.read(AGE_SEX_TABLE), self.report_year)
+        rows = reports.with_report_age(self._to_report_on(AGE_SEX_TABLE), self.settings.report_year)
         return self._publish("age_report", reports.AGE_SHEETS, rows)
 
     def attach_area_profile(self, export: bool = True) -> DataFrame:
@@ -116,7 +133,7 @@ class Enrichment:
 
     def area_report(self) -> DataFrame:
         """Summarise ``AREA_PROFILE_TABLE`` in seven sheets."""
-        return self._publish("area_report", reports.AREA_SHEETS, self.store.read(AREA_PROFILE_TABLE))
+        return self._publish("area_report", reports.AREA_SHEETS, self._to_report_on(AREA_PROFILE_TABLE))
 
     def run(self, resume: bool = False, side_by_side: bool = False) -> DataFrame:
         """Run all stages, and list each with the attempt that finished it and the rows that it stored.
@@ -125,7 +142,7 @@ class Enrichment:
         the stages that are recorded as finished. Any other replaces whatever it had half written before a
         later stage reads it.
         """
-        log = RunLog(self.store, asdict(self.options) | {"report_year": self.report_year}, resume)
+        log = RunLog(self.store, asdict(self.settings), resume)
 
         def run_in_order(stages: Sequence[str]) -> None:
             for stage in stages:
@@ -147,9 +164,25 @@ class Enrichment:
         return self.store.read("geocode_report").union(unnamed)
 
 
-def _as_customers(table: DataFrame) -> DataFrame:
+class DatabaseEnrichment(Enrichment):
+    """A run that also replaces the three enriched tables of a database, and reports on what that then holds."""
+
+    def __init__(self, database: Database, tables: Tables, store: Store, settings: RunSettings):
+        super().__init__(tables.customers, tables, store, settings)
+        self.database = database
+
+    def _save(self, table: str, rows: DataFrame, export: bool) -> DataFrame:
+        stored = super()._save(table, rows, export)
+        self.database.replace(table, stored)
+        return stored
+
+    def _to_report_on(self, table: str) -> DataFrame:
+        return materialize(self.database.read(self.store.spark, table, spread_by=SPREAD_COLUMNS), table)
+
+
+def _as_customers(table: DataFrame, postcode: str | None) -> DataFrame:
     """Undo the accidents of type inference: the postcode is an integer and all other fields are text."""
-    typed = {"id": F.col("id"), "cp": whole_number("cp")}
+    typed = {"id": F.col("id")} | ({postcode.lower(): whole_number(postcode)} if postcode else {})
     return table.select([typed.get(name, as_column(name).cast("string")).alias(name) for name in table.columns])
 
 
@@ -157,7 +190,7 @@ def enrich_folder(
     spark: SparkSession,
     folder: str,
     output: str | None,
-    current_year: int,
+    settings: RunSettings,
     lookups: Tables | None = None,
     **table_names: str,
 ) -> DataFrame:
@@ -179,16 +212,39 @@ def enrich_folder(
 
     customer_table = (TABLE_NAMES | table_names)["customers"]
     if customer_table in fresh:
-        customers = _as_customers(loaded.read(customer_table))
+        customers = _as_customers(loaded.read(customer_table), settings.layout.roles.cp)
     else:
         logger.warning("no file of %s was loaded as '%s', so there are no customers", folder, customer_table)
-        customers = literal_table(spark, [], CUSTOMER_SCHEMA)
-    options = AgeSexOptions(current_year=current_year)
-    enrichment = Enrichment(customers, lookups or Tables(spark, read_fresh, **table_names), results, options)
+        customers, settings = literal_table(spark, [], CUSTOMER_SCHEMA), RunSettings()
+    enrichment = Enrichment(customers, lookups or Tables(spark, read_fresh, **table_names), results, settings)
     enrichment.run(side_by_side=True)
     return enrichment.all_reports()
 
 
+def enrich_database(
+    spark: SparkSession,
+    database: Database,
+    output: str | None,
+    settings: RunSettings,
+    resume: bool = False,
+    **table_names: str,
+) -> DataFrame:
+    """Enrich the customers of a database with its own lookup tables, and return the rows of all report sheets.
+
+    Each input table is read once, in ranges of its ``id``. The three enriched tables are replaced in the database,
+    and all results are kept in the store ``output``.
+    """
+
+    def read(name: str) -> DataFrame:
+        return materialize(database.read(spark, name, split_on="id"), "input")
+
+    store = Store(spark, output)
+    with scratch_scope():
+        enrichment = DatabaseEnrichment(database, Tables(spark, read, **table_names), store, settings)
+        enrichment.run(resume)
+    return enrichment.all_reports()
+
+
 def publish_results(store: Store, database: Database) -> None:
     """Replace the three enriched tables of a relational database with those of a store."""
     for table in (GEOCODED_TABLE, AGE_SEX_TABLE, AREA_PROFILE_TABLE):
@@ -200,7 +256,8 @@ def enrichment_of(
 ) -> Enrichment:
     """The enrichment of a data folder's customers."""
     tables = Tables.in_folder(spark, data_dir)
-    return Enrichment(tables.customers, tables, Store(spark, output), AgeSexOptions(current_year=current_year))
+    settings = RunSettings(AgeSexOptions(current_year=current_year))
+    return Enrichment(tables.customers, tables, Store(spark, output), settings)
 
 
 def _geocoded(spark: SparkSession, data_dir: str, output: str | None, current_year: int = DATA_YEAR) -> Enrichment:
@@ -249,5 +306,7 @@ def full_enrichment_run(
     spark: SparkSession, data_dir: str, output: str | None = None, current_year: int = DATA_YEAR
 ) -> DataFrame:
     """Run everything on the archived drop folder, from its CSV files to the eighteen report sheets."""
-    inputs = Inputs.in_folder(spark, data_dir)
-    return enrich_folder(spark, inputs.drop_folder(), output, current_year, inputs, customers=DELIVERED_CUSTOMERS)
+    inputs, output = Inputs.in_folder(spark, data_dir), Store(spark, output).location
+    settings = RunSettings(AgeSexOptions(current_year=current_year))
+    with scratch_scope():
+        return enrich_folder(spark, inputs.drop_folder(), output, settings, inputs, customers=DELIVERED_CUSTOMERS)

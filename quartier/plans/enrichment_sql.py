@@ -39,6 +39,9 @@ GEOCODE_REPORT = sheets_sql.SOURCES + _GEOCODE_ROWS
 AGE_REPORT = f"{sheets_sql.SOURCES} SELECT * EXCLUDE (series) FROM ({_AGE_ROWS})"
 AREA_REPORT = f"{sheets_sql.SOURCES} SELECT * EXCLUDE (series) FROM ({_AREA_ROWS})"
 
+ALL_SHEETS = f"{_GEOCODE_ROWS} UNION ALL {_AGE_ROWS} UNION ALL {_AREA_ROWS}"
+ALL_REPORTS = sheets_sql.SOURCES + ALL_SHEETS
+
 _DELIVERED_TEXTS = ", ".join(
     f"v['{name}'] AS {name}" for name in ("civilite", "prenom", "nom", "lieu_dit", "ville", "id_client")
 )
@@ -49,4 +52,4 @@ WITH table_entree AS (
            try_cast(if(regexp_full_match(v['cp'], ' *[+-]?[0-9]+([.]0*)? *'), v['cp'], NULL) AS INT) AS cp
     FROM (SELECT id, map(list(column_name), list(value)) AS v
           FROM ({STORED_VALUES}) WHERE table_name = 'entree_lot1' GROUP BY id))
-SELECT * FROM ({sheets_sql.SOURCES} {_GEOCODE_ROWS} UNION ALL {_AGE_ROWS} UNION ALL {_AREA_ROWS})"""
+SELECT * FROM ({ALL_REPORTS})"""

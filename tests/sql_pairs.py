@@ -9,6 +9,8 @@ from quartier.plans import (
     demographics_sql,
     enrichment,
     enrichment_sql,
+    erasure,
+    erasure_sql,
     geocoding,
     geocoding_sql,
     identity,
@@ -43,6 +45,7 @@ JOBS = [
     (enrichment.attach_area_profile, enrichment_sql.CUSTOMERS_WITH_INDICATORS),
     (enrichment.area_report, enrichment_sql.AREA_REPORT),
     (enrichment.full_enrichment_run, enrichment_sql.REPORTS_OF_DELIVERY),
+    (erasure.client_erasure, erasure_sql.REPORTS_AROUND_ERASURE),
     (ingestion.schema_catalog, ingestion_sql.COLUMN_TYPES),
     (ingestion.typed_load, ingestion_sql.STORED_VALUES),
     (ingestion.customer_file_quarantine, ingestion_sql.RECORD_VERDICTS),
@@ -124,7 +127,6 @@ SHEETS_AND_STEPS = [
     (loading.lowercase_columns, loading_sql.COLUMN_NAMES),
     (loading.infer_column_types, loading_sql.STORED_TYPES),
     (loading.create_if_absent, loading_sql.TABLE_COLUMNS),
-    (loading.ingest_status, ingestion_sql.FILE_OUTCOMES),
     (loading.table_scan, loading_sql.CUSTOMERS),
     (loading.table_scan_columns, loading_sql.GEOCODE_LINKS),
     (loading.table_replace, geocoding_sql.BEST_GEOCODES),

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from quartier import Database, Store, enrich_folder
+from quartier import AgeSexOptions, Database, RunSettings, Store, enrich_folder
 from quartier.cli import main
 from quartier.operators import reports
 from quartier.operators.census import BAND_AGES
@@ -12,6 +12,8 @@ from quartier.plans import enrichment, enrichment_sql
 from quartier.sources.csv_export import read_csv
 from tests.compare import assert_same_rows, run_sql
 
+IN_2024 = RunSettings(AgeSexOptions(current_year=2024))
+
 CUSTOMER_COLUMNS = "civilite,prenom,nom,lieu_dit,cp,ville,id_client"
 INDICATORS = "rev,propr,locat,locat_hlm,et_niv0,et_niv1,et_niv2,tx_fammono,tx_coupsenf,tx_coupaenf"
 QUALITY_INDEXES = "c_indice_qualite_rev,c_indice_qualite_logement"
@@ -19,10 +21,10 @@ QUALITY_INDEXES = "c_indice_qualite_rev,c_indice_qualite_logement"
 CSV_FILES = {
     "Clients.csv": f"{CUSTOMER_COLUMNS}\nMme,Léa,A,Centre,01000,Bourg,1\nM.,Jean,B,,,Nulle,2\n",
     "refCP.csv": "Code_commune_INSEE,Nom_de_la_commune,Code_postal\n01053,BOURG,01000\n",
-    "ref_iris.csv": "CODE_IRIS,LIB_IRIS,DEPCOM\n010530101,Centre,01053\n2A0040101,Port,2A004\n",
-    "tbrefgeo.csv": f"codgeo,{','.join(BAND_AGES)}\n010530101,0,0,0,0,10.5,0,0,0,0\n2A0040101\n",
+    "ref_iris.csv": "CODE_IRIS,LIB_IRIS,DEPCOM\n010530101,Centre,01053\n",
+    "tbrefgeo.csv": f"codgeo,{','.join(BAND_AGES)}\n010530101,0,0,0,0,10.5,0,0,0,0\n",
     "table_prenoms.csv": "prenom,n1990\nLEA,5\nJEAN,\n",
-    "maj_references.csv": f"codgeo,{INDICATORS},{QUALITY_INDEXES}\n010530101,21000.5,60\n2A0040101\n",
+    "maj_references.csv": f"codgeo,{INDICATORS},{QUALITY_INDEXES}\n010530101,21000.5,60\n",
 }
 
 
@@ -35,7 +37,7 @@ def write_folder(folder: Path, contents: dict[str, str]) -> str:
 
 def test_a_folder_of_csv_files_becomes_all_tables_and_a_rerun_doubles_nothing(spark, tmp_path, database_url):
     folder, output = write_folder(tmp_path / "drop", CSV_FILES), str(tmp_path / "out")
-    first = enrich_folder(spark, folder, output, 2024, customers="clients").toArrow()
+    first = enrich_folder(spark, folder, output, IN_2024, customers="clients").toArrow()
     assert main(["run", folder, output, "--year", "2024", "--table", "customers=clients"]) == 0
     assert main(["publish", output, database_url]) == 0
 
@@ -54,10 +56,31 @@ def test_a_folder_of_csv_files_becomes_all_tables_and_a_rerun_doubles_nothing(sp
     assert sorted(store.read("mean_income_by_town").collect()) == [("Bourg", 21000.5), ("Nulle", None)]
 
 
+@pytest.mark.parametrize("way", ["folder", "database"])
+def test_a_callers_own_file_goes_through_with_bindings_full_names_and_age_options(spark, tmp_path, database_url, way):
+    own = "contact,cp_client,commune,quartier,genre,age\n"
+    own += "Mme Léa A,01000,Bourg,Centre,,30\nM. Luca B,01000,Bourg,,H,50\n"
+    folder, output = write_folder(tmp_path / "drop", CSV_FILES | {"Clients.csv": own}), str(tmp_path / "out")
+    roles = ["nom=contact", "cp=CP_Client", "ville=commune", "lieu_dit=quartier", "civilite=", "prenom=", "id_client="]
+    options = "--year 2024 --table customers=clients --full-names"
+    options += " --declared-sex genre --declared-age age --shrink commune"
+    options = [*options.split(), *(f"--role={role}" for role in roles)]
+    if way == "folder":
+        assert main(["run", folder, output, *options]) == 0
+        estimates = Store(spark, output).read(enrichment.AGE_SEX_TABLE)
+    else:
+        assert main(["ingest", folder, output, "--database", database_url]) == 0
+        assert main(["enrich", database_url, output, *options]) == 0
+        estimates = Database(database_url).read(spark, enrichment.AGE_SEX_TABLE)
+    shown = estimates.select("prenom", "e_sexe", "e_age", "codgeo")
+    assert sorted(shown.collect()) == [("Luca", "H", 45, "010530000"), ("Léa", "F", 35, "010530101")]
+    assert Store(spark, output).read("mean_age_by_town").collect() == [("Bourg", 39)]
+
+
 def test_missing_columns_stop_a_run_before_it_enriches(spark, tmp_path):
     folder = write_folder(tmp_path / "drop", {"table_entree.csv": "prenom,cp\nLéa,1000\n"})
     with pytest.raises(ValueError, match="'ville'"):
-        enrich_folder(spark, folder, str(tmp_path / "out"), 2024)
+        enrich_folder(spark, folder, str(tmp_path / "out"), IN_2024)
     assert not Store(spark, str(tmp_path / "out")).exists(enrichment.GEOCODED_TABLE)
 
 
