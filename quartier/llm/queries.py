@@ -128,3 +128,17 @@ def hash_tree_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     placed = assign_shards(records, STANDARD_SHARDS)
     return placed.withColumn("grown_shard", STANDARD_SHARDS.grown().shard_of(F.col("doc_id").cast("bigint")))
+
+
+JOBS = (
+    html_extraction,
+    quality_classifier,
+    exact_dedup,
+    ngram_jaccard_join,
+    substring_dedup,
+    benchmark_decontamination,
+    secret_scan,
+    pii_pseudonyms,
+    temperature_mixing,
+    hash_tree_sharding,
+)

@@ -8,6 +8,7 @@ import zlib
 import pytest
 
 from quartier.llm import queries, queries_sql
+from quartier.llm.__main__ import main
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import by_id
 
@@ -75,3 +76,8 @@ def test_sharding_describes_each_record(spark, medium_dir, texts):
     assert {row.doc_id: (row.size, row.text_crc32, row.law) for row in rows} == records
     assert {row.shard for row in rows} == set(range(24))
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {24}
+
+
+def test_the_command_line_saves_a_result(spark, small_dir, tmp_path):
+    main(["hash_tree_sharding", small_dir, str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == queries.read_table(spark, small_dir).count()
