@@ -76,11 +76,12 @@ def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     return remove
 
 
-def replaceable(spark: SparkSession, path: str) -> str:
+def replaceable(spark: SparkSession, path: str, partition_by: str | None = None) -> str:
     """Return a path that Spark may overwrite: one that is absent, empty, or an earlier output of Spark's."""
     if not exists(spark, path) or exists(spark, f"{path}/_SUCCESS"):
         return path
-    if not all(entry.name.startswith(("part-", "_")) for entry in list_folder(spark, path)):
+    own = ("part-", "_", *([f"{partition_by}="] if partition_by else []))
+    if not all(entry.name.startswith(own) for entry in list_folder(spark, path)):
         raise FileExistsError(f"{path} holds files that are no earlier output, so it is not replaced")
     return path
 
@@ -105,7 +106,8 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
 
 def write_removable(df: DataFrame, folder: str, partition_by: str | None = None) -> Callable[[], None]:
     """Write a Parquet folder, in place of any earlier output there. Returns the function that removes what it made."""
-    df.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partition_by)
+    writer = df.write.option("partitionOverwriteMode", "static")
+    writer.parquet(replaceable(df.sparkSession, folder, partition_by), "overwrite", partition_by)
     system, location = _resolve(df.sparkSession, folder)
     return lambda: system.delete(location, True)
 
