@@ -1,8 +1,8 @@
-"""Array helpers for the code that runs inside tasks: words, hashes, ragged lists and packed blocks."""
+"""Array helpers for the code that runs inside tasks: words, hashes and ragged lists."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -15,8 +15,6 @@ Batches = Iterator[pa.RecordBatch]
 # The text that a task works on at once. Its working arrays take some twenty times as much.
 SLICE_BYTES = 2 * 2**20
 
-BLOCK_SCHEMA = "part int, block binary"
-
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
@@ -152,39 +150,3 @@ def shingle_hashes(word_hashes: np.ndarray, offsets: np.ndarray, width: int) ->
         rolled += padded[shift : shift - width]
     shingles = np.maximum(counts - width + 1, counts > 0)
     return scramble(rolled[ranges(starts, shingles)]), offsets_of(shingles)
-
-
-def _byte_planes(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """One row for each byte of each column. Bytes of equal weight then lie together, and compress well."""
-    return np.stack([plane for column in columns for plane in column.view(np.uint8).reshape(-1, column.itemsize).T])
-
-
-def _compressed(planes: np.ndarray) -> bytes:
-    return planes.size.to_bytes(8) + pa.compress(planes.ravel(), "zstd", asbytes=True)
-
-
-def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Arrays of one length as one compressed block."""
-    return _compressed(_byte_planes(columns))
-
-
-def unpack(blocks: Iterable[bytes], types: Sequence[type]) -> list[np.ndarray]:
-    """The columns of one or more packed blocks, end to end."""
-    rows = offsets_of([np.dtype(kind).itemsize for kind in types])
-    columns = [[] for _ in types]
-    for block in blocks:
-        opened = pa.decompress(block[8:], int.from_bytes(block[:8]), "zstd")
-        planes = np.frombuffer(opened, np.uint8).reshape(rows[-1], -1)
-        for parts, (low, high) in zip(columns, pairwise(rows)):
-            parts.append(np.stack(planes[low:high], axis=1))
-    return [np.concatenate(parts).view(kind)[:, 0] for parts, kind in zip(columns, types)]
-
-
-def deal(parts: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """Pack records into one row of ``BLOCK_SCHEMA`` per part, so that a shuffle moves a few bytes per record."""
-    parts = parts.astype(np.min_scalar_type(parts.max(initial=0)))
-    order = np.argsort(parts, kind="stable")
-    parts, planes = parts.take(order), _byte_planes([column.take(order) for column in columns])
-    starts = np.flatnonzero(run_heads(parts))
-    blocks = [_compressed(planes[:, start:end]) for start, end in pairwise([*starts, len(parts)])]
-    return pa.record_batch({"part": parts[starts].astype(np.int32), "block": pa.array(blocks, pa.binary())})

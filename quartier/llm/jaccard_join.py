@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartier.llm.arrays import Batches, offsets_of, pack, unpack
+from quartier.llm.arrays import Batches, offsets_of
 from quartier.llm.frames import identified_texts, one_row_per_id
+from quartier.llm.packed_shuffle import pack, unpack
 from quartier.llm.shingle_sets import least_overlap, possible_partners, shingles_of, summarize_sets
 from quartier.toolkit.components import sized_components
 from quartier.toolkit.joins import join_summary, look_up

@@ -15,11 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartier.llm.arrays import (
-    BLOCK_SCHEMA,
     Batches,
     Words,
     binary_array,
-    deal,
     distinct_per_list,
     list_sums,
     offsets_of,
@@ -28,9 +26,8 @@ from quartier.llm.arrays import (
     scramble,
     shingle_hashes,
     slices,
-    unpack,
 )
-from quartier.llm.frames import per_part
+from quartier.llm.packed_shuffle import BLOCK_SCHEMA, deal, per_part, unpack
 from quartier.toolkit.joins import task_count
 
 _PROBES_PER_PART = 1_000_000

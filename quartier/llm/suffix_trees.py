@@ -18,21 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartier.llm.arrays import (
-    BLOCK_SCHEMA,
-    Batches,
-    Words,
-    binary_array,
-    deal,
-    offsets_of,
-    ranges,
-    raw_bytes,
-    run_heads,
-    scramble,
-    slices,
-    unpack,
-)
-from quartier.llm.frames import per_part
+from quartier.llm.arrays import Batches, Words, binary_array, offsets_of, ranges, raw_bytes, run_heads, scramble, slices
+from quartier.llm.packed_shuffle import BLOCK_SCHEMA, deal, per_part, unpack
 from quartier.toolkit.scratch import materialize
 
 # The suffixes that one task sorts at once; each takes about 100 bytes of working memory.

@@ -3,7 +3,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quartier.llm.arrays import Words, deal, distinct_per_list, offsets_of, portions, unpack
+from quartier.llm.arrays import Words, distinct_per_list, offsets_of, portions
+from quartier.llm.packed_shuffle import deal, unpack
 
 examples = settings(deadline=None, database=None)
 
