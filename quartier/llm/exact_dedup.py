@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quartier.llm.arrays import SLICE_BYTES, Batches, offsets_of, slices
-from quartier.llm.frames import identified_texts
+from quartier.llm.frames import identified_texts, in_steps
 from quartier.toolkit import files
 from quartier.toolkit.joins import join_summary, look_up
 from quartier.toolkit.literal import literal_table
-from quartier.toolkit.scratch import frees_scratch, materialize, scratch_folder
+from quartier.toolkit.scratch import materialize, scratch_folder
 
 BUCKET_BYTES = 16 * 2**20
 KEY_BITS = 63
@@ -273,7 +273,7 @@ class TextIndex:
         return listed.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "sha256")
 
 
-@frees_scratch
+@in_steps
 def find_exact_copies(docs: DataFrame, ignore_case: bool = True) -> DataFrame:
     """Group equal texts through a ``TextIndex`` of their own; of each group the document with the highest id stays.
 

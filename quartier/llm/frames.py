@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartier.functions.base import as_column
 from quartier.toolkit.joins import look_up, task_count
-from quartier.toolkit.scratch import materialize
+from quartier.toolkit.scratch import frees_scratch, materialize
+from quartier.toolkit.session import settings
+
+# By default a batch of texts has up to 64 MB, and both the JVM and the Python worker hold several outside their heaps.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+
+def in_steps(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run an operator of many steps on small batches of text, and leave nothing behind but its stored result."""
+
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        with settings(docs.sparkSession, _SMALL_BATCHES):
+            return frees_scratch(operator)(docs, *args, **kwargs)
+
+    return run
 
 
 def text_or_empty() -> Column:

@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartier.llm.arrays import Batches, offsets_of
-from quartier.llm.frames import identified_texts, one_row_per_id
+from quartier.llm.frames import identified_texts, in_steps, one_row_per_id
 from quartier.llm.packed_shuffle import pack, unpack
 from quartier.llm.shingle_sets import least_overlap, possible_partners, shingles_of, summarize_sets
 from quartier.toolkit.components import sized_components
 from quartier.toolkit.joins import join_summary, look_up
-from quartier.toolkit.scratch import frees_scratch, materialize
+from quartier.toolkit.scratch import materialize
 
 # A rank in the global order is the binary logarithm of the shingle's frequency, followed by this many hash bits.
 _HASH_BITS = 57
@@ -202,7 +202,7 @@ def _join(docs: DataFrame, options: JoinOptions) -> tuple[DataFrame, DataFrame]:
     return members, _partial_overlaps(cells, _tiles(cells, ratio), _fragment_bounds(order, options.fragments))
 
 
-@frees_scratch
+@in_steps
 def similar_pairs(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
     """The links as ``first_id`` < ``second_id`` and their ``similarity``; see ``similarity_classes`` for the rules.
 
@@ -223,7 +223,7 @@ def similar_pairs(docs: DataFrame, options: JoinOptions = JoinOptions()) -> Data
     return tiles.mapInArrow(pairs, "first_id bigint, second_id bigint, similarity double").union(copies)
 
 
-@frees_scratch
+@in_steps
 def similarity_classes(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
     """Group the documents that chains of links connect.
 

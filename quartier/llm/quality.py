@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartier.llm.arrays import Batches
-from quartier.llm.frames import one_row_per_id, text_or_empty
+from quartier.llm.frames import in_steps, one_row_per_id, text_or_empty
 from quartier.llm.logistic import Quadratic, calibrate, fit_logistic, sigmoid, with_intercept
 from quartier.llm.quality_features import CUE_PRECISION, Cues, content_view, describe, distinct_words, metadata_view
 from quartier.toolkit.joins import join_summary, look_up
-from quartier.toolkit.scratch import frees_scratch, materialize
+from quartier.toolkit.scratch import materialize
 
 # Of the content view and of the metadata view.
 _RIDGES = (0.01, 10.0)
@@ -164,7 +164,7 @@ def _co_train(
     return [(views, learner.combination(views)) for views, learner in zip(models, learners)]
 
 
-@frees_scratch
+@in_steps
 def score_documents(
     docs: DataFrame,
     labels: DataFrame,

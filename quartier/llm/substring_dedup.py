@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartier.llm.arrays import Batches, Words, binary_array, list_sums, offsets_of, portions, ranges, run_heads, slices
-from quartier.llm.frames import identified_texts
+from quartier.llm.frames import identified_texts, in_steps
 from quartier.llm.suffix_trees import GROUP_SUFFIXES, maximal_repeats
-from quartier.toolkit.scratch import frees_scratch, materialize
+from quartier.toolkit.scratch import materialize
 
 # Sources are fetched in pages of this many windows, so that a document which is copied very often, and in many
 # different stretches, is still read out only once.
@@ -166,7 +166,7 @@ def _cut(keep_layout: bool, batches: Batches) -> Batches:
         )
 
 
-@frees_scratch
+@in_steps
 def _spans_per_document(texts: DataFrame, min_words: int, group_suffixes: int) -> DataFrame:
     repeats = maximal_repeats(texts, min_words, group_suffixes)
     compared = materialize(_compare_with_sources(texts, repeats, min_words), "compared")
