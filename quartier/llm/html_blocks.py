@@ -101,7 +101,7 @@ def text_blocks(page: str) -> Iterator[Block]:
             pieces.append(text := html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
             linked += len(" ".join(text.split())) if in_link else 0
         if tag == "a":
-            in_link = not closing
+            in_link = not closing and "href" in attributes.lower()
         if tag is None or tag in _INLINE:
             continue
 

@@ -51,7 +51,7 @@ def test_blocks_of_broken_pages(page, texts):
 
 
 def test_a_block_knows_its_words_and_link_density():
-    (block,) = text_blocks("<article><p>ab <a href=x>cd ef</a> g")
+    (block,) = text_blocks("<article><p>ab <a href=x>cd ef</a> <a name=y>g")
     assert block[:3] == ("ab cd ef g", 4, 0.5) and block.is_prose and block.in_article and not block.in_aside
 
 
