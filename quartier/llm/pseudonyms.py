@@ -26,6 +26,7 @@ from quartier.llm.frames import row_with, whole_row
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
+_MONTH_FIRST = "%m%d%Y"
 _CHARACTERS_AT_ONCE = 256
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 _RESULT = pa.struct({"text": pa.string(), "pii": _SPANS})
@@ -101,16 +102,24 @@ def _ip_address(permute: Feistel, value: str) -> str | None:
 
 
 def _date(permute: Feistel, value: str) -> str | None:
-    """Year first, or else day first."""
-    digits, year_first = _digits(value), value[:4].isdigit()
+    """Year first, or else day first. A date that can only be month first becomes another such date."""
+    digits = _digits(value)
+    if value[:4].isdigit():
+        layout, ordered = "%Y%m%d", digits
+    elif digits[2:4] <= "12":
+        layout, ordered = "%d%m%Y", digits[4:] + digits[2:4] + digits[:2]
+    else:
+        layout, ordered = _MONTH_FIRST, digits[4:] + digits[:4]
     try:
-        day = date.fromisoformat(digits if year_first else digits[4:] + digits[2:4] + digits[:2])
+        day = date.fromisoformat(ordered)
     except ValueError:
         return None
     if not FIRST_DAY <= day <= LAST_DAY:
         return None
-    moved = FIRST_DAY + timedelta(permute((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date"))
-    return _with_digits(value, format(moved, "%Y%m%d" if year_first else "%d%m%Y"))
+    while True:
+        day = FIRST_DAY + timedelta(permute((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date"))
+        if layout != _MONTH_FIRST or day.day > 12:
+            return _with_digits(value, format(day, layout))
 
 
 def _permute_places(permute: Feistel, values: list, alphabets: list, tweak: str) -> list:

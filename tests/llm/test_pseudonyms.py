@@ -1,7 +1,7 @@
 """All personal data here, and the secret, are made up for the tests."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 from ipaddress import ip_address
 from random import Random
 
@@ -23,6 +23,7 @@ VALUES = [
     ("ssn", "123-45-6789"),
     ("date", "1984-02-29"),
     ("date", "31/12/2020"),
+    ("date", "12/25/1984"),
     ("ip", "192.0.2.17"),
     ("phone", "+1 (017) 555-0113"),
     ("phone", "202-555-0113"),
@@ -67,6 +68,13 @@ def test_pseudonyms_are_as_valid_as_their_values():
     assert date.fromisoformat(pseudonym("1984-02-29")) and ip_address(pseudonym("255.10.0.99"))
 
 
+def test_month_first_dates_stay_month_first_and_distinct():
+    dates = [f"{month:02}/{day}/1999" for month in range(1, 13) for day in range(13, 29)]
+    changed = [pseudonym(value) for value in dates]
+    assert all(datetime.strptime(value, "%m/%d/%Y").day > 12 for value in changed)
+    assert [replace_values(value, BACKWARD)[0] for value in changed] == dates
+
+
 def test_equal_values_stay_linked_across_spellings():
     assert pseudonym("4111-1111-1111-1111").replace("-", "") == pseudonym("4111111111111111")
     assert pseudonym("31.12.2020").split(".")[::-1] == pseudonym("2020-12-31").split("-")
