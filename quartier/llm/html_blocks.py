@@ -25,7 +25,7 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr input link meta source track".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = frozenset("p blockquote pre li dd dt figcaption".split())
-_ASIDE = frozenset("nav aside footer form menu dialog button select svg".split())
+_ASIDE = frozenset("nav aside footer menu dialog button select svg".split())
 # Elements that are part of the running text around them. Any other is a container with a text of its own.
 _FLOWING = _HEADINGS | _PROSE | frozenset("ul ol dl figure header hgroup".split())
 # Elements that the next of their kind ends.
@@ -42,26 +42,39 @@ _ASIDE_NAME = re.compile(
 _HEADER_NAME = re.compile(r"(?<![a-z])(?:head|header)(?![a-z])")
 _HIDDEN = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|display\s*:\s*none""")
 
+NO_ASIDE, SURELY_ASIDE = 0, -1
+
 
 class Setting(NamedTuple):
-    """What the elements around a block say about it. Its ``container`` and the one around that have numbers."""
+    """What the elements around a block say about it. Its ``container`` and the one around that have numbers.
+
+    A form, or an element named like an aside, may also be a mere wrapper around the article. So ``aside`` is the
+    number of the nearest such element, unless it is ``NO_ASIDE`` or ``SURELY_ASIDE``.
+    """
 
     tag: str = ""
     container: int = 0
     outer_container: int = 0
     in_article: bool = False
-    in_aside: bool = False
+    aside: int = NO_ASIDE
     in_header: bool = False
 
     def within(self, tag: str, attributes: str, number: int) -> Setting:
         attributes = "" if tag in ("html", "body") else attributes.lower()
         names = " ".join(_NAMES.findall(attributes)) if attributes else ""
-        aside = tag in _ASIDE or bool(attributes and (_ASIDE_NAME.search(names) or _HIDDEN.search(attributes)))
+        aside = self.aside
+        if tag == "main":
+            aside = NO_ASIDE
+        elif aside == SURELY_ASIDE or tag in _ASIDE or (attributes and _HIDDEN.search(attributes)):
+            aside = SURELY_ASIDE
+        elif tag == "form" or (names and _ASIDE_NAME.search(names)):
+            aside = number
+        opens_article = tag in ("article", "main") or bool(names and _ARTICLE_NAME.search(names))
         return Setting(
             tag,
             *((self.container, self.outer_container) if tag in _FLOWING else (number, self.container)),
-            self.in_article or tag in ("article", "main") or bool(names and _ARTICLE_NAME.search(names)),
-            (self.in_aside or aside) and tag != "main",
+            opens_article or (self.in_article and aside != number),
+            aside,
             self.in_header or tag == "header" or bool(names and _HEADER_NAME.search(names)),
         )
 
@@ -78,7 +91,7 @@ class Block(NamedTuple):
     container: int
     outer_container: int
     in_article: bool
-    in_aside: bool
+    aside: int
     in_header: bool
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quartier.llm.arrays import SLICE_BYTES, decoded, offsets_of, portions, run_heads
 from quartier.llm.decision_tree import Split, classify, grow_tree_per_value
-from quartier.llm.html_blocks import Block, text_blocks
+from quartier.llm.html_blocks import NO_ASIDE, SURELY_ASIDE, Block, text_blocks
 
 _OWN = ("n_words", "link_density", "is_heading", "is_prose", "in_header")
 FEATURES = (
@@ -39,23 +39,34 @@ _TITLE_BONUS = 5
 _OUTNUMBERED = 4
 
 
+def _numbered(elements: np.ndarray, page: np.ndarray) -> np.ndarray:
+    """Numbers without gaps for the elements of all pages, from their numbers within each page."""
+    return np.unique((page << 32) + elements.astype(int), return_inverse=True)[1]
+
+
+def _in_aside(column: dict[str, np.ndarray], page: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A doubtful aside is none if it holds a titled article of far more ``words`` than lie outside all asides."""
+    element, is_outside = _numbered(column["aside"], page), column["aside"] == NO_ASIDE
+    titles, held = (np.bincount(element, part * column["in_article"])[element] for part in (column["is_title"], words))
+    wraps_article = (titles > 0) & (held > _OUTNUMBERED * np.bincount(page, words * is_outside)[page])
+    return (column["aside"] == SURELY_ASIDE) | ~(is_outside | wraps_article)
+
+
 def _placement(column: dict[str, np.ndarray], page: np.ndarray) -> np.ndarray:
-    in_aside, in_article = column["in_aside"] > 0, column["in_article"] > 0
-    running_words = column["n_words"] * ~in_aside * (column["link_density"] < 0.5)
+    plain_words = column["n_words"] * (column["link_density"] < 0.5)
+    in_aside, in_article = _in_aside(column, page, plain_words), column["in_article"] > 0
+    running_words = plain_words * ~in_aside
     titles = column["is_title"] * (in_article | (column["in_header"] == 0))
 
     def merit(group: np.ndarray, counted: np.ndarray | bool = True) -> np.ndarray:
         bonus = np.where(np.bincount(group, titles * counted) > 0, _TITLE_BONUS, 1)
         return (np.bincount(group, running_words * counted) * bonus)[group]
 
-    def numbered(containers: np.ndarray) -> np.ndarray:
-        return np.unique(page << 32 | containers.astype(int), return_inverse=True)[1]
-
     # A container that is nothing but one bare block serves as a paragraph of the container around it.
-    own = numbered(column["container"])
+    own = _numbered(column["container"], page)
     is_paragraph = (np.bincount(own)[own] == 1) & (column["is_prose"] == 0)
     home = np.where(is_paragraph, column["outer_container"], column["container"])
-    main = home[np.lexsort([-merit(numbered(home)), page])[run_heads(page)]][page]
+    main = home[np.lexsort([-merit(_numbered(home, page)), page])[run_heads(page)]][page]
     is_marked = _OUTNUMBERED * merit(page, in_article) > np.bincount(page, running_words * ~in_article)[page]
     tests = {
         ASIDE: in_aside | (is_marked & ~in_article),

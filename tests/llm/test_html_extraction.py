@@ -26,6 +26,12 @@ LAYOUTS = {
         <div><b>Bob</b><p>{OTHER}</div></div><div class=f><p>{OTHER}</p></div>""",
     "bare": f"""<table><tr><td>{MENU}<tr><td><h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p><tr><td>{MENU}
         <tr><td>All rights reserved</table>""",
+    "all in a form": f"""<form id=page><nav>{MENU}</nav><div class=content><h1>Flood</h1><p>{FIRST}<p>{SECOND}</div>
+        <div class=sidebar>{OTHER}</div><button>Send</button></form>""",
+    "wrapper named like an aside": f"""<div class=sidebar-layout><article class="post tag-social"><h1>Flood</h1>
+        <p>{FIRST}<p>{SECOND}</article><div id=comments>{f"<article><p>{OTHER}</article>" * 9}</div></div>""",
+    "titled pop-up": f"""<div class=modal-content><h1>Join us</h1><p>{OTHER}<p>{OTHER}<p>{OTHER}</div>
+        <article><h1>Flood</h1><p>{FIRST}<p>{SECOND}</article>""",
 }
 
 
@@ -52,7 +58,7 @@ def test_blocks_of_broken_pages(page, texts):
 
 def test_a_block_knows_its_words_and_link_density():
     (block,) = text_blocks("<article><p>ab <a href=x>cd ef</a> <a name=y>g")
-    assert block[:3] == ("ab cd ef g", 4, 0.5) and block.is_prose and block.in_article and not block.in_aside
+    assert block[:3] == ("ab cd ef g", 4, 0.5) and block.is_prose and block.in_article and not block.aside
 
 
 def test_a_tree_learns_a_rule_of_two_features():
@@ -66,6 +72,11 @@ def test_the_article_of_a_hand_written_page(tree, layout):
     assert main_texts([LAYOUTS[layout]], tree) == [f"Flood\n{FIRST}\n{SECOND}"]
 
 
+def test_a_page_of_only_a_form_or_a_teaser_has_no_main_text(tree):
+    form, teaser = f"<main><form><h1>Sign in</h1><p>{OTHER}", f"<aside><article><h1>More</h1><p>{OTHER}"
+    assert main_texts([form, teaser], tree) == ["", ""]
+
+
 def test_held_out_precision_and_recall_of_blocks(spark, tree):
     rows = extract_main_text(example_pages(spark, 200, seed=99), tree).collect()
     found, wanted = ({line for row in rows for line in row[name].split("\n")} for name in ("text", "main_text"))
