@@ -5,7 +5,8 @@ one segment per fragment. The overlap of two sets is counted in each fragment se
 
 Sets that look alike are gathered into cells of bounded size, and the unit of work is a tile: two cells whose sets
 share a shingle in their prefixes, as any two similar sets must. A large group of near copies is thus compared as
-many small matrices in many tasks, and never becomes a table of pairs.
+many small matrices in many tasks, and never becomes a table of pairs. Counting its links takes all those tiles;
+finding only the classes takes about one for each cell, as sets that are already connected are not compared.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartier.llm.arrays import Batches, offsets_of
@@ -31,6 +32,7 @@ from quartier.toolkit.scratch import materialize
 # A rank in the global order is the binary logarithm of the shingle's frequency, followed by this many hash bits.
 _HASH_BITS = 57
 _COLUMNS_AT_ONCE = 4096
+_NO_CIRCLE = "none"
 
 
 class JoinOptions(NamedTuple):
@@ -68,31 +70,46 @@ def _fragment_bounds(order: DataFrame, fragments: int) -> list[int]:
     return [0, *(int(level * 2**_HASH_BITS) for level in levels), 2**63 - 1]
 
 
-def _cells(sets: DataFrame, options: JoinOptions) -> DataFrame:
-    """Gather the sets into cells, by the least hash in their rarer half, which near copies tend to have in common."""
+def _family() -> Column:
+    """The least hash in the rarer half of a set's ``ranks``, which near copies tend to have in common."""
     rarer_half = "slice(ranks, 1, int((size(ranks) + 1) div 2))"
-    sets = sets.withColumn("family", F.expr(f"array_min(transform({rarer_half}, rank -> rank % {2**_HASH_BITS}))"))
-    sets = materialize(sets, "sets")
+    return F.expr(f"array_min(transform({rarer_half}, rank -> rank % {2**_HASH_BITS}))")
+
+
+def _cells(sets: DataFrame, options: JoinOptions, *apart: str) -> DataFrame:
+    """Store the sets that agree in ``family`` and the columns ``apart`` as ``n_cells`` cells, numbered by ``place``."""
+    kind = ["family", *apart]
     needed = F.greatest(F.count("*") / options.cell_sets, F.sum("n_shingles") / options.cell_shingles)
-    large = sets.groupBy("family").agg(F.ceil(needed).alias("n_cells")).where("n_cells > 1")
-    cell = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), F.coalesce("n_cells", F.lit(1))))
-    members = F.collect_list(F.struct("doc_id", "n_shingles", "copies", "prefix", "ranks"))
-    return join_summary(sets, large, "family").groupBy(cell.alias("cell")).agg(members.alias("members"))
+    large = sets.groupBy(kind).agg(F.ceil(needed).alias("n_cells")).where("n_cells > 1")
+    sets = join_summary(sets, large, kind).fillna({"n_cells": 1})
+    members = F.collect_list(F.struct("doc_id", "n_shingles", "copies", "prefix", "ranks")).alias("members")
+    cells = sets.groupBy(*kind, "n_cells", F.pmod(F.xxhash64("doc_id"), "n_cells").alias("place")).agg(members)
+    return materialize(cells.withColumn("cell", F.xxhash64(*kind, "place")), "cells")
 
 
-def _tiles(cells: DataFrame, ratio: Fraction) -> DataFrame:
-    """The cells ``a`` <= ``b`` that may hold a similar pair, by the prefix filter and by the sizes of their sets."""
-    prefixes = cells.selectExpr(
+def _prefixes(cells: DataFrame, side: str, *kept: str) -> DataFrame:
+    """Each ``rank`` in a prefix of a cell's sets, with the cell and the range of their sizes as the column ``side``."""
+    return cells.selectExpr(
         "explode(array_distinct(flatten(transform(members, member -> slice(member.ranks, 1, member.prefix))))) AS rank",
-        "struct(cell, array_min(members.n_shingles) AS least, array_max(members.n_shingles) AS most) AS side",
+        f"struct(cell, array_min(members.n_shingles) AS least, array_max(members.n_shingles) AS most) AS {side}",
+        *kept,
     )
-    met = prefixes.toDF("rank", "x").join(prefixes.toDF("rank", "y"), "rank")
-    across = met.where(
-        f"""x.cell < y.cell AND x.most * {ratio.denominator} >= y.least * {ratio.numerator}
-                            AND y.most * {ratio.denominator} >= x.least * {ratio.numerator}"""
+
+
+def _close_in_size(met: DataFrame, ratio: Fraction) -> DataFrame:
+    """The distinct tiles of the sides ``x`` and ``y`` whose sizes allow a similar pair."""
+    close = met.where(
+        f"""x.most * {ratio.denominator} >= y.least * {ratio.numerator}
+        AND y.most * {ratio.denominator} >= x.least * {ratio.numerator}"""
     )
+    return close.selectExpr("x.cell AS a", "y.cell AS b").distinct()
+
+
+def _tiles(cells: DataFrame, ratio: Fraction) -> DataFrame:
+    """The cells ``a`` <= ``b`` that may hold a similar pair, by the prefix filter and by the sizes of their sets."""
+    met = _prefixes(cells, "x").join(_prefixes(cells, "y"), "rank").where("x.cell < y.cell")
     within = cells.where("size(members.doc_id) > 1").select("cell", "cell")
-    return across.selectExpr("x.cell AS a", "y.cell AS b").distinct().union(within)
+    return _close_in_size(met, ratio).union(within)
 
 
 def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
@@ -177,8 +194,25 @@ def _forest(left: _Cell, right: _Cell, linked: np.ndarray) -> np.ndarray:
     return sets[:, sets[2] > 0]
 
 
-def _join(docs: DataFrame, options: JoinOptions) -> tuple[DataFrame, DataFrame]:
-    """Each document with the lowest id (``set_id``) and the ``copies`` of its set; and the tiles of distinct sets."""
+def _forests(tiles: DataFrame, ratio: Fraction) -> DataFrame:
+    """Store what ``_forest`` finds in each tile, as ``set_id``, ``root`` and ``n_links``."""
+
+    def forests(batches: Batches) -> Batches:
+        for batch in batches:
+            if found := [_forest(left, right, similarity > 0) for left, right, similarity in _links(batch, ratio)]:
+                yield pa.record_batch(list(np.hstack(found)), ["set_id", "root", "n_links"])
+
+    return materialize(tiles.mapInArrow(forests, "set_id bigint, root bigint, n_links bigint"), "forests")
+
+
+def _components(forests: DataFrame) -> DataFrame:
+    """Each linked ``set_id`` with the ``lowest`` id and the ``size`` of its component."""
+    edges = forests.selectExpr("set_id AS a", "root AS b").where("a != b")
+    return sized_components(edges).withColumnRenamed("node", "set_id")
+
+
+def _partition(docs: DataFrame, options: JoinOptions) -> tuple[DataFrame, DataFrame, list[int]]:
+    """The documents with the lowest id (``set_id``) and the ``copies`` of their set; the cells; the fragment bounds."""
     if options.width < 1 or not 0 < options.threshold <= 1:
         raise ValueError("the width must be positive, and the threshold above 0 and at most 1")
     texts, ratio = identified_texts(docs), options.ratio
@@ -197,9 +231,52 @@ def _join(docs: DataFrame, options: JoinOptions) -> tuple[DataFrame, DataFrame]:
     ranked = shingles.join(order, "shingle").select("doc_id", "rank").repartition("doc_id")
     sets = ranked.groupBy("doc_id").agg(F.sort_array(F.collect_list("rank")).alias("ranks")).join(contenders, "doc_id")
     sets = sets.withColumn("prefix", (F.size("ranks") - least_overlap(ratio) + 1).cast("int")).where("prefix > 0")
+    sets = materialize(sets.withColumn("family", _family()), "sets")
+    return members, _cells(sets, options), _fragment_bounds(order, options.fragments)
 
-    cells = materialize(_cells(sets, options), "cells")
-    return members, _partial_overlaps(cells, _tiles(cells, ratio), _fragment_bounds(order, options.fragments))
+
+def _join(docs: DataFrame, options: JoinOptions) -> tuple[DataFrame, DataFrame]:
+    """The documents of ``_partition``, and the partial overlaps of all its tiles."""
+    members, cells, bounds = _partition(docs, options)
+    return members, _partial_overlaps(cells, _tiles(cells, options.ratio), bounds)
+
+
+def _first_pass(cells: DataFrame, bounds: list[int], ratio: Fraction) -> DataFrame:
+    """The forests of the tiles between the families' first cells, and of a binary tree over each family's cells.
+
+    Near copies may be like their original without being like each other. So the cells of a large family all get its
+    most typical set, the one with the fewest shingles of its own and the most common rarest one.
+    """
+    crowded = cells.where("n_cells > 1").select("family", F.explode("members").alias("one"))
+    typical = F.expr("max_by(one, struct(size(one.ranks) - one.n_shingles, one.ranks[0], one.doc_id)) AS typical")
+    cells = join_summary(cells, crowded.groupBy("family").agg(typical), "family")
+    cells = cells.withColumn("members", F.expr("if(typical IS NULL, members, array_append(members, typical))"))
+    to_parents = cells.where("place > 0").select("cell", F.xxhash64("family", F.shiftright("place", 1)))
+    tiles = _tiles(cells.where("place = 0"), ratio).union(to_parents)
+    return _forests(_partial_overlaps(cells, tiles, bounds), ratio)
+
+
+def _second_pass(cells: DataFrame, components: DataFrame, bounds: list[int], options: JoinOptions) -> DataFrame:
+    """The forests of all the links that can still merge ``components`` of the first pass.
+
+    The sets are gathered anew by their ``circle``: their component if it is large, or else whether they were in a
+    first cell. Two sets of one circle are connected or have been compared, so their cells are never even paired.
+    """
+    circle = F.expr(
+        f"""CASE WHEN size >= {options.cell_sets} OR size * n_shingles >= {options.cell_shingles} THEN string(lowest)
+                 WHEN place = 0 THEN 'compared' ELSE '{_NO_CIRCLE}' END"""
+    )
+    sets = cells.select("family", "place", F.inline("members"))
+    sets = join_summary(sets, components.withColumnRenamed("set_id", "doc_id"), "doc_id")
+    cells = _cells(sets.withColumn("circle", circle), options, "circle")
+
+    is_loose = F.col("circle") == _NO_CIRCLE
+    others = _prefixes(cells.where(~is_loose), "y", "circle AS other")
+    facing = _prefixes(cells, "x", "circle").join(others.select("rank", "other").distinct(), "rank")
+    met = facing.where(is_loose | (F.col("circle") < F.col("other"))).join(others, ["rank", "other"])
+    tiles = materialize(_close_in_size(met, options.ratio).union(_tiles(cells.where(is_loose), options.ratio)), "tiles")
+    used = join_summary(cells, tiles.select(F.explode(F.array("a", "b")).alias("cell")).distinct(), "cell", "semi")
+    return _forests(_partial_overlaps(used, tiles, bounds), options.ratio)
 
 
 @in_steps
@@ -236,17 +313,9 @@ def similarity_classes(docs: DataFrame, options: JoinOptions = JoinOptions()) ->
     share one the greatest text counts. Other columns are ignored, and an empty table gives an empty result.
     """
     members, tiles = _join(docs, options)
-    ratio = options.ratio
-
-    def forests(batches: Batches) -> Batches:
-        for batch in batches:
-            if found := [_forest(left, right, similarity > 0) for left, right, similarity in _links(batch, ratio)]:
-                yield pa.record_batch(list(np.hstack(found)), ["set_id", "root", "n_links"])
-
-    linked = materialize(tiles.mapInArrow(forests, "set_id bigint, root bigint, n_links bigint"), "forests")
-    components = sized_components(linked.selectExpr("set_id AS a", "root AS b").where("a != b"))
+    linked = _forests(tiles, options.ratio)
     degrees = linked.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    classes = degrees.join(components.selectExpr("node AS set_id", "lowest"), "set_id")
+    classes = degrees.join(_components(linked), "set_id")
     return join_summary(members, classes, "set_id").selectExpr(
         "doc_id",
         "n_shingles",
@@ -255,7 +324,21 @@ def similarity_classes(docs: DataFrame, options: JoinOptions = JoinOptions()) ->
     )
 
 
+@in_steps
+def near_duplicate_classes(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
+    """The ``doc_id`` and ``component_id`` of ``similarity_classes``, exactly and by the same rules for odd rows.
+
+    No links are counted, so the work on a group of near copies grows with its size and not with the square of it.
+    """
+    members, cells, bounds = _partition(docs, options)
+    linked = _first_pass(cells, bounds, options.ratio)
+    if not cells.where("place > 0").isEmpty():
+        linked = linked.union(_second_pass(cells, _components(linked), bounds, options))
+    classes = join_summary(members, _components(linked), "set_id")
+    return classes.selectExpr("doc_id", "coalesce(lowest, set_id) AS component_id")
+
+
 def drop_near_duplicates(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
-    """Keep, with all its columns, the one row with the lowest id of each class of ``similarity_classes``."""
-    surplus = similarity_classes(docs, options).where("doc_id != component_id").select("doc_id")
+    """Keep, with all its columns, the one row with the lowest id of each class of ``near_duplicate_classes``."""
+    surplus = near_duplicate_classes(docs, options).where("doc_id != component_id").select("doc_id")
     return join_summary(one_row_per_id(docs), surplus, "doc_id", "anti")

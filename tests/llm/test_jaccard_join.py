@@ -4,7 +4,14 @@ from random import Random
 
 import pytest
 
-from quartier.llm.jaccard_join import JoinOptions, drop_near_duplicates, similar_pairs, similarity_classes
+from quartier.llm import jaccard_join
+from quartier.llm.jaccard_join import (
+    JoinOptions,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    similar_pairs,
+    similarity_classes,
+)
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, edited, numbered, words
 
 
@@ -44,6 +51,26 @@ def test_classes_match_brute_force(table, options):
     expected = {i: (len(sets[i]), min(classes[i]), sum(i in pair for pair in links)) for i in sets}
     found = similarity_classes(table(DOCUMENTS, *rows), options)
     assert by_id(found, "n_shingles", "component_id", "n_links") == expected
+    uncounted = near_duplicate_classes(table(DOCUMENTS, *rows), options)
+    assert by_id(uncounted, "component_id") == {i: min(classes[i]) for i in sets}
+
+
+@pytest.mark.parametrize("edits", [1, 3], ids=["like each other", "like their original only"])
+def test_the_classes_of_many_near_copies_take_few_tiles(table, monkeypatch, edits):
+    random, options, tile_counts = Random(edits), JoinOptions(cell_sets=20), []
+    original = words(random, 150, 10**6)
+    texts = [original] + [edited(random, original, edits) for _ in range(2999)]
+    count_overlaps = jaccard_join._partial_overlaps
+
+    def watched(cells, tiles, bounds):
+        tile_counts.append(tiles.count())
+        return count_overlaps(cells, tiles, bounds)
+
+    monkeypatch.setattr(jaccard_join, "_partial_overlaps", watched)
+    docs = table(DOCUMENTS, *enumerate(map(" ".join, texts)))
+    assert by_id(near_duplicate_classes(docs, options), "component_id") == dict.fromkeys(range(3000), 0)
+    # All pairs of the 150 cells would be over 11,000 tiles.
+    assert sum(tile_counts) < 600, tile_counts
 
 
 def test_pairs_lose_no_link_between_different_sets(table):
