@@ -271,8 +271,9 @@ def _second_pass(cells: DataFrame, components: DataFrame, bounds: list[int], opt
     cells = _cells(sets.withColumn("circle", circle), options, "circle")
 
     is_loose = F.col("circle") == _NO_CIRCLE
-    others = _prefixes(cells.where(~is_loose), "y", "circle AS other")
-    facing = _prefixes(cells, "x", "circle").join(others.select("rank", "other").distinct(), "rank")
+    prefixes = materialize(_prefixes(cells, "x", "circle"), "prefixes")
+    others = prefixes.where(~is_loose).toDF("rank", "y", "other")
+    facing = prefixes.join(others.select("rank", "other").distinct(), "rank")
     met = facing.where(is_loose | (F.col("circle") < F.col("other"))).join(others, ["rank", "other"])
     tiles = materialize(_close_in_size(met, options.ratio).union(_tiles(cells.where(is_loose), options.ratio)), "tiles")
     used = join_summary(cells, tiles.select(F.explode(F.array("a", "b")).alias("cell")).distinct(), "cell", "semi")
@@ -331,10 +332,9 @@ def near_duplicate_classes(docs: DataFrame, options: JoinOptions = JoinOptions()
     No links are counted, so the work on a group of near copies grows with its size and not with the square of it.
     """
     members, cells, bounds = _partition(docs, options)
-    linked = _first_pass(cells, bounds, options.ratio)
-    if not cells.where("place > 0").isEmpty():
-        linked = linked.union(_second_pass(cells, _components(linked), bounds, options))
-    classes = join_summary(members, _components(linked), "set_id")
+    first = _first_pass(cells, bounds, options.ratio)
+    second = _second_pass(cells, _components(first), bounds, options)
+    classes = join_summary(members, _components(first.union(second)), "set_id")
     return classes.selectExpr("doc_id", "coalesce(lowest, set_id) AS component_id")
 
 

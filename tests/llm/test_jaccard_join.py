@@ -98,5 +98,6 @@ def test_dropping_keeps_one_row_per_class_with_its_own_columns(table):
 
 def test_empty_table_and_impossible_threshold(table):
     assert similarity_classes(table(DOCUMENTS)).isEmpty()
+    assert near_duplicate_classes(table(DOCUMENTS)).isEmpty()
     with pytest.raises(ValueError, match="threshold"):
         similarity_classes(table(DOCUMENTS), JoinOptions(threshold=0))
