@@ -27,6 +27,8 @@ from quartier.toolkit.concurrency import run_concurrently
 from quartier.toolkit.joins import join_summary, look_up
 from quartier.toolkit.literal import literal_table
 from quartier.toolkit.scratch import materialize
+from quartier.toolkit.session import settings
+from quartier.toolkit.sizing import rows_per_task, small_tasks
 
 FIELDS = ("first_name", "surname", "address", "email", "phone")
 _PLACES = range(len(FIELDS))
@@ -145,11 +147,15 @@ class Linkage:
     """
 
     def __init__(self, contacts: DataFrame, customers: DataFrame, usual_holders: int = 8):
-        hashed = run_concurrently(contacts.sparkSession, [partial(_hashed, contacts), partial(_hashed, customers)])
+        spark = contacts.sparkSession
+        # A task reads at least one file, and makes a row of each field.
+        with settings(spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_task(spark) // len(FIELDS))}):
+            hashed = run_concurrently(spark, [partial(_hashed, contacts), partial(_hashed, customers)])
         contacts, customers = map(_comparable, hashed)
         self._contacts = contacts.select("id")
-        weighted = _with_value_weights(contacts, customers, usual_holders)
-        self._agreements = materialize(_agreements(weighted, customers), "agreements")
+        with small_tasks(spark, (contacts.count() + customers.count()) * (2 ** len(FIELDS) - 1)):
+            weighted = _with_value_weights(contacts, customers, usual_holders)
+            self._agreements = materialize(_agreements(weighted, customers), "agreements")
         self.pair_counts = _count_pairs(self._agreements, contacts, customers)
         self._fit()
 

@@ -4,6 +4,7 @@ import uuid
 
 import pytest
 
+from quartier.models.linkage import Linkage
 from quartier.operators import profile
 
 ROWS_SETTING = "spark.quartier.rowsPerTask"
@@ -35,3 +36,26 @@ def test_the_rollup_counts_clients_in_tasks_of_bounded_size(spark, configure, mo
     rows, tasks = most_tasks(lambda: profile.geo_rollup(view).collect())
     assert tasks >= 100 and [row.n_clients for row in rows] == [301] * 9
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
+def people(spark, count: int):
+    """Names and contact details that are made up for the test."""
+    return spark.range(count).selectExpr(
+        "id",
+        "concat('Anne', id % 7) AS prenom",
+        "concat('Roux', id) AS nom",
+        "int(id) AS num_voie",
+        "'Haute' AS lib_voie",
+        "string(NULL) AS adresse",
+        "1000 AS cp",
+        "concat('anne', id, '@mail.example') AS email",
+        "string(NULL) AS tel",
+    )
+
+
+def test_linkage_is_fitted_in_tasks_of_bounded_size(spark, configure, most_tasks):
+    contacts, customers = people(spark, 40), people(spark, 160)
+    expected = Linkage(contacts, customers).pair_counts
+    configure({ROWS_SETTING: 62})
+    linkage, tasks = most_tasks(lambda: Linkage(contacts, customers))
+    assert tasks >= 100 and linkage.pair_counts == expected
