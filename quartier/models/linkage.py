@@ -211,7 +211,7 @@ class Linkage:
         best = F.max_by(F.struct("customer_id", "agrees_on", "probability", "n"), merit)
         scored = look_up(self._agreements, self._pattern_table(), ["comparable", "agreed"])
         scored = scored.withColumn("probability", F.expr("probability * weight"))
-        return self._contacts.join(scored.groupBy("id").agg(best.alias("best")), "id", "left").selectExpr(
+        matches = self._contacts.join(scored.groupBy("id").agg(best.alias("best")), "id", "left").selectExpr(
             "id",
             "best.customer_id",
             "coalesce(best.agrees_on, '') AS agrees_on",
@@ -219,3 +219,5 @@ class Linkage:
             "coalesce(best.probability, 0D) AS probability",
             f"coalesce(best.probability >= {threshold}, false) AS is_match",
         )
+        with small_tasks(matches.sparkSession, self._agreements.count() + self._contacts.count()):
+            return materialize(matches, "matches")

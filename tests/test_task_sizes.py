@@ -59,3 +59,10 @@ def test_linkage_is_fitted_in_tasks_of_bounded_size(spark, configure, most_tasks
     configure({ROWS_SETTING: 62})
     linkage, tasks = most_tasks(lambda: Linkage(contacts, customers))
     assert tasks >= 100 and linkage.pair_counts == expected
+
+
+def test_best_matches_are_chosen_in_tasks_of_bounded_size(spark, configure, most_tasks):
+    linkage = Linkage(people(spark, 40), people(spark, 160))
+    configure({ROWS_SETTING: 6})
+    rows, tasks = most_tasks(lambda: linkage.best_matches().select("id", "customer_id").collect())
+    assert tasks >= 100 and sorted(rows) == [(number, number) for number in range(40)]
