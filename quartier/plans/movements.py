@@ -11,6 +11,7 @@ from quartier.operators.geocode import BestMatch
 from quartier.plans.inputs import Inputs
 from quartier.sources.keyed_table import KeyedTable
 from quartier.sources.store import Store
+from quartier.toolkit.joins import look_up
 from quartier.toolkit.scratch import materialize, scratch_scope
 
 
@@ -58,8 +59,13 @@ class ClientRegister:
         if not self._clients.has_applied("start"):
             entries = customers.where("id_client IS NOT NULL").groupBy("id_client")
             last = entries.agg(F.max_by(F.struct(*self._DETAILS), "id").alias("last")).select("id_client", "last.*")
-            located = self._best_match(last).selectExpr("id_client", *self._DETAILS, *self._GEOCODE, "false AS closes")
-            self._merge("start", materialize(located, "clients"))
+            located = materialize(self._best_match(last).select("id_client", *self._DETAILS, *self._GEOCODE), "clients")
+
+            def combine(stored: DataFrame) -> DataFrame:
+                moved = stored.select("id_client").union(self._closures.read().select("id_client"))
+                return stored.unionByName(look_up(located, moved, "id_client", "anti"), allowMissingColumns=True)
+
+            self._clients.update("start", located, combine)
 
     @scratch_scope()
     def merge(self, movements: DataFrame) -> None:

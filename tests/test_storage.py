@@ -145,3 +145,34 @@ def test_database_replace_append_and_split_read(spark, table, database_url):
             rows, key=repr
         )
     assert database.read(spark, "t", ["text"]).columns == ["text"]
+
+
+def test_a_batch_combines_only_the_rows_of_its_own_keys(spark, table):
+    keyed, given = KeyedTable(Store(spark), "t", TOTALS, "key"), []
+    keys = [None, *range(400)]
+    add_up(keyed, 0, table(TOTALS, *[(key, 1) for key in keys]))
+
+    def doubled(stored):
+        given.extend(row.key for row in stored.collect())
+        return stored.selectExpr("key", "2 * total AS total")
+
+    keyed.update(1, table(TOTALS, *[(key, 0) for key in keys[:40]]), doubled)
+    assert len(given) == 40 and set(given) == set(keys[:40])
+    rows = keyed.read().collect()
+    assert len(rows) == len(keys) and dict(rows) == dict.fromkeys(keys, 1) | dict.fromkeys(keys[:40], 2)
+
+
+def test_keyed_table_finishes_a_batch_that_stopped_between_two_files(spark, table, monkeypatch):
+    def move_or_stop(session, source, target):
+        moved.extend([target] * target.endswith(".parquet"))
+        if len(moved) == 3:
+            raise InterruptedError
+        rename(session, source, target)
+
+    store, rename, moved = Store(spark), files.rename, []
+    batch = table(TOTALS, *[(key, 1) for key in range(50)])
+    add_up(KeyedTable(store, "t", TOTALS, "key"), 0, batch)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "rename", move_or_stop)
+        add_up(KeyedTable(store, "t", TOTALS, "key"), 1, batch)
+    assert sorted(KeyedTable(store, "t", TOTALS, "key").read().collect()) == [(key, 2) for key in range(50)]
