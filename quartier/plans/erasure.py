@@ -34,7 +34,10 @@ def erase_clients(store: Store, clients: DataFrame, lookups: Tables, settings: R
     keyed = store.read(CUSTOMER_TABLE).withColumn("_client", pairing_key(settings.layout.roles.id_client or "id"))
     erased = clients.select(pairing_key("id_client").alias("_client")).distinct()
     remaining = join_summary(keyed, erased, "_client", "anti")
-    return enrich_and_keep(store, remaining.drop("_client"), lookups, settings)
+    enrichment = Enrichment(store.replace(CUSTOMER_TABLE, remaining.drop("_client")), lookups, store, settings)
+    with store.rebuilding():
+        enrichment.run(side_by_side=True)
+    return enrichment.all_reports()
 
 
 def client_erasure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
